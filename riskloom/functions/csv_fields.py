@@ -24,20 +24,19 @@ _TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-]{_HOUR_MIN
 
 
 def split_line(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
+    """The texts of a line's fields; null if the quoting is broken. Most lines have no quotes to mind."""
+    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), fields)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field of ``split_line`` stands for."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def null_if_missing(text: Column) -> Column:
-    """``text``, or null if it is empty or a null word."""
-    return F.when(~text.isin(*NULL_WORDS), text)
+    """``text``, or null if it is empty or a null word. Most texts are too long to need comparing."""
+    return F.when((F.octet_length(text) > max(map(len, NULL_WORDS))) | ~text.isin(*NULL_WORDS), text)
 
 
 def finite_number(text: Column, pattern: str = _DECIMAL) -> Column:

@@ -1,5 +1,8 @@
 """Numbers, missing values and equal-width bins."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -10,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(values: Sequence, kind: str) -> Column:
+    """A list, perhaps nested, as one literal. ``lit`` would make a JVM call and an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def number(name: str) -> Column:
     """A numeric column as a double in which NaN is null, so that aggregates and comparisons skip it."""
     return F.expr(f"nanvl(double({quoted(name)}), NULL)")

@@ -3,9 +3,9 @@
 Each saves the model with its preparation as ``models``, ready for ``promote_model``, and writes ``scores``.
 """
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import settings
@@ -15,110 +15,119 @@ from riskloom.models import learners
 from riskloom.models.model import Model, Term
 from riskloom.models.preparation import fit_terms
 from riskloom.operators import customers, profiling, split
-from riskloom.runtime import checkpoint, together
+from riskloom.runtime import checkpoint, spread, stored, together
+from riskloom.settings import SEED
 from riskloom.sources.readers import read_profiles, read_transactions
 from riskloom.sources.saved_models import save_models
 from riskloom.sources.tables import publish
 
 # Categories per column that get a weight of their own in the fraud model; rarer ones share the baseline.
-FRAUD_CATEGORIES = 20
-
-
-def _write(model: Model, scores: DataFrame, output: str) -> DataFrame:
-    spark = scores.sparkSession
-    writes = partial(publish, scores, f"{output}/scores"), partial(save_models, spark, f"{output}/models", model)
-    return together(spark, *writes)[0]
-
-
-def _features_with(spark: SparkSession, transactions: str, labels: DataFrame) -> DataFrame:
-    return checkpoint(customers.wide_features(read_transactions(spark, transactions)).join(labels, "customer_id"))
+FRAUD_CATEGORIES = 10
+FRAUD_TOLERANCE = 1e-5
 
 
 def fit_logistic(spark: SparkSession, profiles: str, output: str) -> DataFrame:
     """Fit the baseline logistic model on all labelled customers' RFM, and score every customer."""
     everyone = read_profiles(spark, profiles)
     train = everyone.where(risk.has_label())
-    with learners.training_set(train, "customer_id", "risk_label", fit_terms(train, settings.RFM)) as examples:
-        model = learners.fit_logistic(examples, settings.LOGISTIC_REGRESSION)
+    terms = fit_terms(train, settings.RFM)
+    model = learners.fit_logistic(train, terms, "risk_label", settings.LOGISTIC_REGRESSION)
     scores = everyone.select("customer_id", model.probability().alias("risk_probability"))
-    return _write(model, scores.withColumn("predicted_label", risk.risk_label(F.col("risk_probability"))), output)
+    predicted = risk.risk_label(F.col("risk_probability"))
+    return _write(model, scores.withColumn("predicted_label", predicted), output)
 
 
-def fit_forest(spark: SparkSession, profiles: str, output: str, seed: int = settings.SEED) -> DataFrame:
+def fit_forest(spark: SparkSession, profiles: str, output: str, seed: int = SEED) -> DataFrame:
     """Train the forest on the RFM of four fifths of the labelled customers, with feature importances."""
     labelled = read_profiles(spark, profiles).where(risk.has_label())
-    sets = split.stratified_split(labelled, "customer_id", "risk_label", seed=seed)
-    model, shares = learners.customer_forest(sets.where(split.is_train()), "risk_label", settings.RANDOM_FOREST, settings.RFM, seed=seed)
-    by_feature = {term.feature: share for term, share in zip(model.terms, shares)}
-    scores = sets.select(
-        "customer_id",
-        "risk_label",
-        "split",
-        model.probability().alias("risk_probability"),
-        F.lit([by_feature.get(name, 0.0) for name in settings.RFM]).alias("importances"),
-    )
-    return _write(model, scores, output)
+    model, shares, scores = _risk_forest(labelled, settings.RANDOM_FOREST, seed, settings.RFM)
+    importances = F.lit([shares.get(name, 0.0) for name in settings.RFM])
+    return _write(model, scores.withColumn("importances", importances), output)
 
 
-def fit_profile_risk(spark: SparkSession, profiles: str, output: str, seed: int = settings.SEED) -> DataFrame:
+def fit_profile_risk(spark: SparkSession, profiles: str, output: str, seed: int = SEED) -> DataFrame:
     """Train a forest on numeric and categorical profile features, and score every customer."""
-    sets = split.stratified_split(read_profiles(spark, profiles), "customer_id", "risk_label", seed=seed)
-    features = settings.PROFILE_NUMBERS, settings.CATEGORICAL
-    model, _ = learners.customer_forest(sets.where(split.is_train()), "risk_label", settings.PROFILE_RISK, *features, seed=seed)
-    scores = sets.select("customer_id", "risk_label", "split", model.probability().alias("risk_probability"))
+    everyone, features = read_profiles(spark, profiles), (settings.PROFILE_NUMBERS, settings.CATEGORICAL)
+    model, _, scores = _risk_forest(everyone, settings.PROFILE_RISK, seed, *features)
     return _write(model, scores, output)
 
 
-def fit_wide_risk(
-    spark: SparkSession, transactions: str, profiles: str, output: str, seed: int = settings.SEED
-) -> DataFrame:
+def fit_wide_risk(spark: SparkSession, transactions: str, profiles: str, output: str, seed: int = SEED) -> DataFrame:
     """Train the risk forest of loan decisions on the 26 ledger features and the profiles' labels."""
     labels = read_profiles(spark, profiles).where(risk.has_label()).select("customer_id", "risk_label")
-    sets = split.stratified_split(_features_with(spark, transactions, labels), "customer_id", "risk_label", seed=seed)
-    model, _ = learners.customer_forest(sets.where(split.is_train()), "risk_label", settings.WIDE_RISK, settings.WIDE_FEATURES, seed=seed)
-    scores = sets.select(
-        "customer_id",
-        F.col("total_transactions").cast("bigint"),
-        "risk_label",
-        "split",
-        model.probability().alias("risk_probability"),
-    )
+    labelled = _wide_features_with(labels, transactions)
+    shown = [F.col("total_transactions").cast("bigint")]
+    model, _, scores = _risk_forest(labelled, settings.WIDE_RISK, seed, settings.WIDE_FEATURES, shown=shown)
     return _write(model, scores, output)
 
 
 def fit_loan_amount(
-    spark: SparkSession,
-    transactions: str,
-    profiles: str,
-    output: str,
-    target: str = "loan_amount",
-    seed: int = settings.SEED,
+    spark: SparkSession, transactions: str, profiles: str, output: str, target: str = "loan_amount", seed: int = SEED
 ) -> DataFrame:
     """Train a regression forest for the profile column ``target`` on the 23 amount features.
 
     Unlike a linear model, a forest can't offer an extreme customer more than any customer was ever given.
     """
     labels = read_profiles(spark, profiles).select("customer_id", number(target).alias(target)).dropna()
-    sets = split.random_split(_features_with(spark, transactions, labels), "customer_id", seed=seed)
-    options = {"features_per_split": "onethird", "least_leaf_size": 5, "seed": seed}
-    model, _ = learners.customer_forest(sets.where(split.is_train()), target, settings.LOAN_AMOUNT, settings.AMOUNT_FEATURES, **options)
-    return _write(model, sets.select("customer_id", target, "split", model.output().alias("predicted_amount")), output)
+    sets = split.random_split(_wide_features_with(labels, transactions), "customer_id", seed=seed)
+    train = sets.where(split.is_train())
+    terms = fit_terms(train, settings.AMOUNT_FEATURES)
+    shape = learners.ForestSettings(features_per_split="onethird", seed=seed)
+    model, _ = learners.fit_forest(train, terms, target, settings.LOAN_AMOUNT, shape)
+    predicted = model.output().alias("predicted_amount")
+    return _write(model, spread(sets).select("customer_id", target, "split", predicted), output)
+
 
+def fit_fraud(spark: SparkSession, transactions: str, output: str, seed: int = SEED) -> DataFrame:
+    """Train a logistic fraud score on distinct transactions, with the rare class weighted up to parity.
 
-def fit_fraud(spark: SparkSession, transactions: str, output: str, seed: int = settings.SEED) -> DataFrame:
-    """Train a logistic fraud score on distinct transactions, with the rare class weighted up to parity."""
-    labelled = read_transactions(spark, transactions).where(risk.has_label("fraud_result"))
+    To score other transactions with the saved model, first add the columns of ``risk.fraud_numbers``.
+    """
     money = risk.fraud_numbers()
-    distinct = labelled.select("transaction_id", "fraud_result", "amount", "txn_value", *settings.CATEGORICAL).distinct()
-    sets = split.stratified_split(checkpoint(distinct.withColumns(money)), "transaction_id", "fraud_result", seed=seed)
+    labelled = read_transactions(spark, transactions).where(risk.has_label("fraud_result")).withColumns(money)
+    distinct = stored(labelled.select("transaction_id", "fraud_result", *money, *settings.CATEGORICAL).distinct())
+    sets = split.stratified_split(distinct, "transaction_id", "fraud_result", seed=seed)
     train = sets.where(split.is_train())
     numeric, common = together(
         spark,
         lambda: fit_terms(train, list(money)),
-        profiling.top_values(train, settings.CATEGORICAL, FRAUD_CATEGORIES).collect,
+        lambda: profiling.top_values(train, settings.CATEGORICAL, FRAUD_CATEGORIES).collect(),
     )
     terms = (*numeric, *(Term(row["column_name"], row["column_value"]) for row in sorted(common)))
-    with learners.training_set(train, "transaction_id", "fraud_result", terms) as examples:
-        model = learners.fit_logistic(examples, settings.FRAUD, balanced=True)
+    model = learners.fit_logistic(
+        train, terms, "fraud_result", settings.FRAUD, balanced=True, tolerance=FRAUD_TOLERANCE
+    )
     scores = sets.select("transaction_id", "fraud_result", "split", model.probability().alias("fraud_score"))
     return _write(model, scores, output)
+
+
+def _wide_features_with(labels: DataFrame, transactions: str) -> DataFrame:
+    features = customers.wide_features(read_transactions(labels.sparkSession, transactions))
+    return checkpoint(features.join(labels, "customer_id"))
+
+
+def _risk_forest(
+    rows: DataFrame,
+    name: str,
+    seed: int,
+    numeric: Sequence[str],
+    categorical: Sequence[str] = (),
+    shown: Sequence[Column] = (),
+) -> tuple[Model, dict[str, float], DataFrame]:
+    """Split the rows and fit on the training set. Returns the forest, its importances and all scores."""
+    sets = split.stratified_split(rows, "customer_id", "risk_label", seed=seed)
+    train = sets.where(split.is_train())
+    terms = fit_terms(train, numeric, categorical)
+    model, shares = learners.fit_forest(train, terms, "risk_label", name, learners.ForestSettings(seed=seed))
+    probability = model.probability().alias("risk_probability")
+    return model, shares, spread(sets).select("customer_id", *shown, "risk_label", "split", probability)
+
+
+def _write(model: Model, scores: DataFrame, output: str) -> DataFrame:
+    spark = scores.sparkSession
+    published, _ = together(
+        spark,
+        lambda: publish(scores, f"{output}/scores"),
+        lambda: save_models(spark, f"{output}/models", model),
+    )
+    return published

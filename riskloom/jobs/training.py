@@ -26,7 +26,7 @@ class TrainingRun:
     logistic: Model
     forest: Model
     segments: Model
-    importances: list[float]
+    importances: dict[str, float]
     scored: DataFrame
     logistic_auc: float | None
     forest_auc: float | None
@@ -105,12 +105,14 @@ def _train(ledger: DataFrame, output: str, seed: int) -> TrainingRun:
     with pinned(segments.proxy_labels(rfm, clusters)) as labelled:
         sets = split.stratified_split(labelled, "customer_id", "risk_label", seed=seed)
         train = sets.where(split.is_train())
-        with learners.training_set(train, "customer_id", "risk_label", fit_terms(train, settings.RFM)) as examples:
-            logistic, (forest, importances) = together(
-                ledger.sparkSession,
-                lambda: learners.fit_logistic(examples, settings.LOGISTIC_REGRESSION),
-                lambda: learners.fit_forest(examples, settings.RANDOM_FOREST, seed=seed),
-            )
+        terms = fit_terms(train, settings.RFM)
+        # The proxy label is a noiseless function of the features, so trees may grow down to single rows.
+        shape = learners.ForestSettings(leaf_size=1, seed=seed)
+        logistic, (forest, importances) = together(
+            ledger.sparkSession,
+            lambda: learners.fit_logistic(train, terms, "risk_label", settings.LOGISTIC_REGRESSION),
+            lambda: learners.fit_forest(train, terms, "risk_label", settings.RANDOM_FOREST, shape),
+        )
         probabilities = {"lr_probability": logistic.probability(), "rf_probability": forest.probability()}
         scored = publish(sets.withColumns(probabilities), f"{output}/customers")
     held_out = stack(scored.where(split.is_test()), {name: F.col(name) for name in probabilities}, "risk_label")
@@ -142,6 +144,5 @@ def _log_entries(run: TrainingRun, ledger: DataFrame, seed: int) -> dict[str, di
         "best_model_roc_auc": run.best_auc,
     }
     if run.forest_wins:
-        for term, importance in zip(run.forest.terms, run.importances):
-            metrics[f"feature_importance_{term.label}"] = importance
+        metrics.update({f"feature_importance_{name}": share for name, share in run.importances.items()})
     return {"param": parameters, "metric": metrics}

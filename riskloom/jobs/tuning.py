@@ -11,8 +11,9 @@ from riskloom import schemas, settings
 from riskloom.functions import risk
 from riskloom.models import learners
 from riskloom.models.model import Model
+from riskloom.models.preparation import fit_terms
 from riskloom.operators import roc, split
-from riskloom.runtime import local_frame, together
+from riskloom.runtime import checkpoint, local_frame, spread, together
 from riskloom.sources.readers import read_profiles
 from riskloom.sources.registry import Registry
 from riskloom.sources.saved_models import new_run_id, save_models
@@ -44,13 +45,15 @@ def tune_forest(
     Trees are independent and grow level by level, so every setting is a part of the largest forest: one
     fit per fold serves the whole grid. Writes ``trials``, and logs each as a run in ``registry``.
     """
-    labelled = read_profiles(spark, profiles).where(risk.has_label())
+    everyone = spread(read_profiles(spark, profiles))
+    labelled = checkpoint(everyone.where(risk.has_label()).select("customer_id", *settings.RFM, "risk_label"))
     folded = split.stratified_folds(labelled, "customer_id", "risk_label", FOLDS, seed)
     grid = [(trees, depth) for depth in sorted(depths) for trees in sorted(tree_counts)]
+    shape = learners.ForestSettings(max(tree_counts), max(depths), seed=seed)
 
     def largest_forest(train: DataFrame) -> Model:
-        size = {"trees": max(tree_counts), "depth": max(depths)}
-        return learners.customer_forest(train, "risk_label", settings.RANDOM_FOREST, settings.RFM, seed=seed, **size)[0]
+        terms = fit_terms(train, settings.RFM)
+        return learners.fit_forest(train, terms, "risk_label", settings.RANDOM_FOREST, shape)[0]
 
     def held_out_scores(fold: int) -> DataFrame:
         forest = largest_forest(folded.where(F.col("fold") != fold))

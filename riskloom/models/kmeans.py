@@ -4,7 +4,7 @@ MLlib's k-means takes neither several starts nor given centroids, and its seedin
 are partitioned. Here all starts advance in the same pass over the data, so ten starts cost about as many
 passes as one, and every random draw is a hash of a row's id. A pass returns only a sum per cluster.
 
-``points`` has a ``point`` array and a 64-bit ``id``, and should be cached.
+``points`` come from ``as_points`` and should be cached.
 """
 
 from collections.abc import Sequence
@@ -32,9 +32,13 @@ class Clustering:
     members: np.ndarray
 
 
-def as_points(rows: DataFrame, id_column: str, vector: Column) -> DataFrame:
-    """The narrow table that the passes read."""
-    return rows.select(F.xxhash64(id_column).alias("id"), vector.alias("point"))
+def as_points(rows: DataFrame, id_column: str, coordinates: Sequence[Column]) -> DataFrame:
+    """The narrow table that the passes read: a 64-bit id and one column per coordinate."""
+    return rows.select(F.xxhash64(id_column), *coordinates).toDF("id", *_axes(len(coordinates)))
+
+
+def _axes(dimensions: int) -> list[str]:
+    return [f"_x{axis}" for axis in range(dimensions)]
 
 
 def _literal(values: Sequence | float) -> str:
@@ -42,10 +46,11 @@ def _literal(values: Sequence | float) -> str:
 
 
 def _with_nearest(rows: DataFrame, clusters: int, dimensions: int) -> DataFrame:
-    """Add ``cluster``, the first nearest of a row's ``centroids`` to its ``point``, and ``squared_distance``."""
+    """Add ``cluster``, the first nearest of a row's ``centroids``, and its ``squared_distance``."""
     distances = {
         f"_to_{cluster}": " + ".join(
-            "{0} * {0}".format(f"(point[{axis}] - centroids[{cluster}][{axis}])") for axis in range(dimensions)
+            "{0} * {0}".format(f"({name} - centroids[{cluster}][{axis}])")
+            for axis, name in enumerate(_axes(dimensions))
         )
         for cluster in range(clusters)
     }
@@ -56,10 +61,11 @@ def _with_nearest(rows: DataFrame, clusters: int, dimensions: int) -> DataFrame:
     return measured.selectExpr(others, f"CASE {least} {choice} END AS cluster", f"{least} AS squared_distance")
 
 
-def assign(rows: DataFrame, vector: Column, centroids: Sequence[Sequence[float]]) -> DataFrame:
+def assign(rows: DataFrame, coordinates: Sequence[Column], centroids: Sequence[Sequence[float]]) -> DataFrame:
     """Add each row's nearest ``cluster``, the lowest on ties, and its ``squared_distance``."""
-    placed = rows.withColumns({"point": vector, "centroids": F.expr(_literal(centroids))})
-    return _with_nearest(placed, *np.shape(centroids)).drop("point")
+    axes = _axes(len(coordinates))
+    placed = rows.withColumns({**dict(zip(axes, coordinates)), "centroids": F.expr(_literal(centroids))})
+    return _with_nearest(placed, *np.shape(centroids)).drop(*axes)
 
 
 def _assign_for_each(points: DataFrame, starts: Sequence[np.ndarray]) -> DataFrame:
@@ -71,7 +77,7 @@ def _assign_for_each(points: DataFrame, starts: Sequence[np.ndarray]) -> DataFra
 def _step(points: DataFrame, starts: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all points and move each centroid to their mean. A centroid without points stays."""
     old = np.array(starts)
-    sums = ", ".join(f"sum(point[{axis}])" for axis in range(old.shape[2]))
+    sums = ", ".join(f"sum({name})" for name in _axes(old.shape[2]))
     totals = F.expr(f"struct(count(*), array({sums}), sum(squared_distance), bit_xor(id))")
     new, errors = old.copy(), np.zeros(old.shape[:2])
     sizes, members = np.zeros((2, *old.shape[:2]), dtype=np.int64)
@@ -104,12 +110,13 @@ def iterate(
     return [states[number] for number in sorted(states)]
 
 
-def _seed(points: DataFrame, dimensions: int, clusters: int, starts: int, seed: int) -> np.ndarray:
+def _seed(points: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:
     """K-means++ for all starts at once, in one pass per centroid.
 
     The point with the least exponential draw divided by its weight is a sample in proportion to weight.
     """
-    chosen = np.empty((starts, 0, dimensions))
+    axes = points.columns[1:]
+    chosen = np.empty((starts, 0, len(axes)))
     for step in range(clusters):
         if step == 0:
             weighted = points.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start", "1D AS squared_distance")
@@ -117,7 +124,7 @@ def _seed(points: DataFrame, dimensions: int, clusters: int, starts: int, seed:
             weighted = _assign_for_each(points, chosen).where("squared_distance > 0")
         uniform = f"(shiftrightunsigned(xxhash64(id, {int(seed)}, start, {step}), 12) + 0.5D) / {2**52}"
         drawn = weighted.withColumn("draw", F.expr(f"-ln({uniform}) / squared_distance"))
-        winner = ", ".join(f"min_by(point[{axis}], draw)" for axis in range(dimensions))
+        winner = ", ".join(f"min_by({name}, draw)" for name in axes)
         winners = sorted(drawn.groupBy("start").agg(F.expr(f"array({winner})")).collect())
         if len(winners) < starts:
             raise ValueError(f"{clusters} clusters need at least {clusters} distinct points, not {step}")
@@ -125,10 +132,8 @@ def _seed(points: DataFrame, dimensions: int, clusters: int, starts: int, seed:
     return chosen
 
 
-def best_clustering(
-    points: DataFrame, dimensions: int, clusters: int, starts: int = KMEANS_STARTS, seed: int = SEED
-) -> Clustering:
+def best_clustering(points: DataFrame, clusters: int, starts: int = KMEANS_STARTS, seed: int = SEED) -> Clustering:
     """The clustering with no empty cluster and the least squared error among several seeded starts."""
-    candidates = iterate(points, _seed(points, dimensions, clusters, starts, seed), COMPARISON_TOLERANCE)
+    candidates = iterate(points, _seed(points, clusters, starts, seed), COMPARISON_TOLERANCE)
     best = min(candidates, key=lambda state: ((state.sizes == 0).sum(), state.errors.sum()))
     return iterate(points, [best.centroids], FINAL_TOLERANCE)[0]

@@ -1,120 +1,116 @@
 """Distributed training with MLlib. Every fit ends as a ``Model``, the form that is saved and served."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import settings
 from riskloom.models.model import Model, Term
-from riskloom.models.preparation import fit_terms
 from riskloom.models.trees import Tree
 from riskloom.runtime import pinned, work_folder
 
 SPLIT_CANDIDATES = 32
-LOGISTIC_TOLERANCE = 1e-12
 # Partial sums arrive in any order; rounding the weights keeps that noise out of the saved model.
 WEIGHT_DECIMALS = 9
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Cached rows of prepared ``features`` and a ``label``, with the terms that prepared them."""
-
-    rows: DataFrame
-    terms: tuple[Term, ...]
-    size: int
-    label_sum: float
+def _prepared(rows: DataFrame, terms: tuple[Term, ...], label: str, *keep: Column) -> DataFrame:
+    if not terms:
+        raise ValueError(f"There are no feature values to learn {label} from")
+    features = array_to_vector(Model(settings.PREPARATION, terms).vector())
+    return rows.select(features.alias("features"), F.col(label).cast("double").alias("label"), *keep)
 
 
-@contextmanager
-def training_set(train: DataFrame, id_column: str, label: str, terms: tuple[Term, ...]) -> Iterator[TrainingSet]:
-    """Prepare and cache the rows to learn from.
+def _features_of(terms: tuple[Term, ...]) -> list[str]:
+    return list(dict.fromkeys(term.feature for term in terms))
 
-    MLlib draws its bootstrap samples per partition. Laying the rows out by their ids, in a number of
-    partitions that follows from their count alone, gives the same model on any cluster and file layout.
-    """
-    size, label_sum = train.agg(F.count("*"), F.sum(label)).first()
-    if not size or not terms:
-        raise ValueError(f"There is nothing to learn {label} from: {size} rows and {len(terms)} features")
-    laid_out = (
-        train.select(
-            F.xxhash64(id_column).alias("id"),
-            Model(settings.PREPARATION, terms).vector().alias("vector"),
-            F.col(label).cast("double").alias("label"),
-        )
-        .repartition(_partitions_for(size), "id")
-        .sortWithinPartitions("id", "label", "vector")
-    )
-    with pinned(laid_out) as rows:
-        yield TrainingSet(rows.select(array_to_vector("vector").alias("features"), "label"), terms, size, label_sum)
 
+def fit_logistic(
+    train: DataFrame,
+    terms: tuple[Term, ...],
+    label: str,
+    name: str,
+    balanced: bool = False,
+    tolerance: float = 1e-12,
+) -> Model:
+    """Minimise the summed log loss plus half the squared weights; the intercept is not penalised.
 
-def _partitions_for(rows: int) -> int:
-    """Each partition sends statistics for every tree node, so their number grows slower than the rows."""
-    return math.ceil(math.sqrt(rows / 1000))
+    Equal rows are counted and enter as one weighted row, which shortens every pass of the solver. With
+    ``balanced``, the weights are scaled so that both classes weigh the same in total.
+    """
+    with pinned(train.groupBy(*_features_of(terms), label).agg(F.count("*").alias("_rows"))) as counted:
+        sizes = dict(counted.groupBy(label).agg(F.sum("_rows")).collect())
+        if set(sizes) != {0, 1}:
+            raise ValueError(f"A logistic regression needs rows of both {label} 0 and 1, not {sorted(sizes)}")
+        total, weight = sum(sizes.values()), F.col("_rows").cast("double")
+        if balanced:
+            weight *= F.when(F.col(label) == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
+        fitted = LogisticRegression(
+            regParam=1 / total,
+            standardization=False,
+            maxIter=settings.LOGISTIC_MAX_ITERATIONS,
+            tol=tolerance,
+            weightCol="weight",
+        ).fit(_prepared(counted, terms, label, weight.alias("weight")))
+    weights = np.round(fitted.coefficients.toArray(), WEIGHT_DECIMALS).tolist()
+    weighted = tuple(replace(term, weight=weight) for term, weight in zip(terms, weights))
+    return Model(name, weighted, intercept=round(fitted.intercept, WEIGHT_DECIMALS))
 
 
-def fit_logistic(train: TrainingSet, name: str, balanced: bool = False) -> Model:
-    """Minimise the summed log loss plus half the squared weights; the intercept is not penalised.
+@dataclass(frozen=True)
+class ForestSettings:
+    """The shape of a forest.
 
-    With ``balanced``, the rows are weighted so that both classes weigh the same in total.
+    Without a ``leaf_size``, a leaf holds at least the square root of the training rows. On observed,
+    noisy labels that scores better on held-out rows than single-row leaves, with a fraction of the nodes.
     """
-    positives, negatives = train.label_sum, train.size - train.label_sum
-    if not (positives and negatives):
-        raise ValueError("A logistic regression needs rows of both labels")
-    weight = F.when(F.col("label") == 1, train.size / (2 * positives)).otherwise(train.size / (2 * negatives))
-    fitted = LogisticRegression(
-        regParam=1 / train.size,
-        standardization=False,
-        maxIter=settings.LOGISTIC_MAX_ITERATIONS,
-        tol=LOGISTIC_TOLERANCE,
-        weightCol="weight",
-    ).fit(train.rows.withColumn("weight", weight if balanced else F.lit(1.0)))
-    weights = np.round(fitted.coefficients.toArray(), WEIGHT_DECIMALS).tolist()
-    terms = tuple(replace(term, weight=weight) for term, weight in zip(train.terms, weights))
-    return Model(name, terms, intercept=round(fitted.intercept, WEIGHT_DECIMALS))
+
+    trees: int = settings.FOREST_TREES
+    depth: int = settings.FOREST_DEPTH
+    leaf_size: int | None = None
+    features_per_split: str = "sqrt"
+    seed: int = settings.SEED
 
 
 def fit_forest(
-    train: TrainingSet,
-    name: str,
-    trees: int = settings.FOREST_TREES,
-    depth: int = settings.FOREST_DEPTH,
-    features_per_split: str = "sqrt",
-    least_leaf_size: int = 1,
-    seed: int = settings.SEED,
-) -> tuple[Model, list[float]]:
+    customers: DataFrame, terms: tuple[Term, ...], label: str, name: str, shape: ForestSettings = ForestSettings()
+) -> tuple[Model, dict[str, float]]:
     """A random forest that predicts the mean label, and each term's share of the decrease in impurity.
 
     On a 0/1 label, variance ranks splits exactly as Gini impurity does and the mean is the probability.
     MLlib's classifier would merge sibling leaves of the same class, and lose their probabilities.
+
+    MLlib draws its bootstrap samples per partition. Laying the customers out by their ids, in a number of
+    partitions that follows from their count alone, gives the same forest on any cluster and file layout.
     """
-    fitted = RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
-        maxBins=SPLIT_CANDIDATES,
-        featureSubsetStrategy=features_per_split,
-        minInstancesPerNode=least_leaf_size,
-        seed=seed,
-    ).fit(train.rows)
-    model = Model(name, train.terms, trees=_trees_of(train.rows.sparkSession, fitted))
-    return model, fitted.featureImportances.toArray().tolist()
-
-
-def customer_forest(
-    train: DataFrame, label: str, name: str, numeric: Sequence[str], categorical: Sequence[str] = (), **options
-) -> tuple[Model, list[float]]:
-    """Fit the preparation on the ``train`` customers, and then ``fit_forest`` with the given options."""
-    with training_set(train, "customer_id", label, fit_terms(train, numeric, categorical)) as examples:
-        return fit_forest(examples, name, **options)
+    size = customers.count()
+    laid_out = (
+        customers.select("customer_id", *_features_of(terms), label)
+        .repartition(_partitions_for(size), "customer_id")
+        .sortWithinPartitions("customer_id")
+    )
+    with pinned(laid_out) as rows:
+        fitted = RandomForestRegressor(
+            numTrees=shape.trees,
+            maxDepth=shape.depth,
+            maxBins=SPLIT_CANDIDATES,
+            featureSubsetStrategy=shape.features_per_split,
+            minInstancesPerNode=shape.leaf_size or max(1, math.isqrt(size)),
+            seed=shape.seed,
+        ).fit(_prepared(rows, terms, label))
+    importances = dict(zip((term.label for term in terms), fitted.featureImportances.toArray().tolist()))
+    return Model(name, terms, trees=_trees_of(customers.sparkSession, fitted)), importances
+
+
+def _partitions_for(rows: int) -> int:
+    """Each partition sends statistics for every tree node, so their number doubles as the rows quadruple."""
+    return 1 << math.isqrt(rows // 1500).bit_length()
 
 
 def _trees_of(spark: SparkSession, forest: RandomForestRegressionModel) -> tuple[Tree, ...]:

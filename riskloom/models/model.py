@@ -4,8 +4,9 @@ Linear models and centroids become plain column expressions. A forest has too ma
 code, so it is evaluated on Arrow batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import logistic
-from riskloom.functions.values import number
+from riskloom.functions.values import constant, quoted
 from riskloom.models.trees import Tree
 
+_CATEGORIES_PER_LOOKUP = 64
+
 
 @dataclass(frozen=True)
 class Term:
     """One model input: a numeric ``feature`` or, with a ``category``, whether the feature equals it.
 
-    A missing input takes ``fill``; it is then shifted by ``center`` and divided by ``spread``.
+    A missing input takes ``fill``. Its prepared value is the input minus ``center``, divided by ``spread``.
     """
 
     feature: str
@@ -36,14 +39,51 @@ class Term:
         """The name by which trees and reports refer to the term."""
         return self.feature if self.category is None else f"{self.feature}={self.category}"
 
+
+@dataclass(frozen=True)
+class _Numbers:
+    """Adjacent numeric terms."""
+
+    terms: tuple[Term, ...]
+
     def prepared(self) -> Column:
-        """The term's value for a row; never null."""
-        if self.category is None:
-            raw = number(self.feature)
-        else:
-            raw = (F.col(self.feature).cast("string") == self.category).cast("double")
-        filled = F.coalesce(raw, F.lit(self.fill))
-        return filled if (self.center, self.spread) == (0, 1) else (filled - self.center) / self.spread
+        return F.expr("array({})".format(", ".join(f"{_centered(t)} / {t.spread!r}D" for t in self.terms)))
+
+    def weighted_sum(self) -> Column:
+        return F.expr(" + ".join(f"{_centered(t)} * {t.weight / t.spread!r}D" for t in self.terms))
+
+
+def _centered(term: Term) -> str:
+    return f"(nanvl(coalesce(double({quoted(term.feature)}), {term.fill!r}D), {term.fill!r}D) - {term.center!r}D)"
+
+
+@dataclass(frozen=True)
+class _Categories:
+    """Adjacent category terms of one feature.
+
+    The feature is one of the categories, unknown or missing, so all results are worked out beforehand and a
+    row only looks its own up. That keeps the generated code small enough for the JVM to compile.
+    """
+
+    terms: tuple[Term, ...]
+
+    def prepared(self) -> Column:
+        return constant(self._cases().tolist(), "array<array<double>>")[self._case()]
+
+    def weighted_sum(self) -> Column:
+        weights = [term.weight for term in self.terms]
+        return constant((self._cases() @ weights).tolist(), "array<double>")[self._case()]
+
+    def _case(self) -> Column:
+        categories = constant([term.category for term in self.terms], "array<string>")
+        position = F.array_position(categories, F.col(quoted(self.terms[0].feature)).cast("string"))
+        return F.coalesce(position, F.lit(len(self.terms) + 1))
+
+    def _cases(self) -> np.ndarray:
+        unknown, missing = [0] * len(self.terms), [term.fill for term in self.terms]
+        known = [[term.category == case.category for term in self.terms] for case in self.terms]
+        centers, spreads = zip(*((term.center, term.spread) for term in self.terms))
+        return (np.array([unknown, *known, missing], dtype=float) - centers) / spreads
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,13 +99,19 @@ class Model:
 
     def vector(self) -> Column:
         """The prepared values of all terms, as an array."""
-        return F.array(*(term.prepared() for term in self.terms)).cast("array<double>")
+        parts = [block.prepared() for block in self._blocks()]
+        return parts[0] if len(parts) == 1 else F.concat(constant([], "array<double>"), *parts)
+
+    def coordinates(self) -> list[Column]:
+        """The prepared value of each term."""
+        vector = self.vector()
+        return [vector[index] for index in range(len(self.terms))]
 
     def output(self) -> Column:
         """The mean of the trees' values, or for a linear model the intercept plus the weighted terms."""
         if self.trees:
             return _forest_mean(self.trees)(self.vector())
-        return self.intercept + _total([term.weight * term.prepared() for term in self.terms])
+        return sum((block.weighted_sum() for block in self._blocks()), F.lit(self.intercept))
 
     def probability(self) -> Column:
         """The probability of label 1."""
@@ -79,19 +125,19 @@ class Model:
         """Each term's exact Shapley value, as an array. With ``base_value`` they add up to ``output``."""
         if self.trees:
             return _forest_effects(self.trees)(self.vector())
-        return F.array(*(term.weight * term.prepared() for term in self.terms))
+        weights = constant([term.weight for term in self.terms], "array<double>")
+        return F.zip_with(weights, self.vector(), lambda weight, value: weight * value)
 
     def smaller_forest(self, trees: int, depth: int) -> "Model":
         """The forest that the same training would have given with fewer trees or a lower depth limit."""
         return replace(self, trees=tuple(tree.cut(depth) for tree in self.trees[:trees]))
 
-
-def _total(columns: Sequence[Column]) -> Column:
-    """A sum as a balanced expression, so that thousands of terms don't nest thousands deep."""
-    if len(columns) <= 1:
-        return columns[0] if columns else F.lit(0.0)
-    middle = len(columns) // 2
-    return _total(columns[:middle]) + _total(columns[middle:])
+    def _blocks(self) -> Iterator[_Numbers | _Categories]:
+        for feature, terms in groupby(self.terms, lambda term: None if term.category is None else term.feature):
+            if feature is None:
+                yield _Numbers(tuple(terms))
+            else:
+                yield from map(_Categories, batched(terms, _CATEGORIES_PER_LOOKUP))
 
 
 def _forest_mean(trees: Sequence[Tree]):

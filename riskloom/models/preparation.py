@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import number, without_nan
-from riskloom.models.model import Term
+from riskloom.models.model import Model, Term
 from riskloom.operators.distribution import Distribution, numbers, quantile
 from riskloom.operators.profiling import category_counts
 from riskloom.runtime import collect_at_most, together
 
-MAX_CATEGORIES = 100_000
+MAX_CATEGORIES = 50_000
 
 
 @dataclass(frozen=True)
@@ -100,8 +100,8 @@ class OneHotEncoder:
         return rows.withColumns({name: self._flags(name) for name in self.categories})
 
     def _flags(self, name: str) -> Column:
-        categories, text = F.lit(self.categories[name]).cast("array<string>"), F.col(name).cast("string")
-        return F.transform(categories, lambda category: category.eqNullSafe(text).cast("int"))
+        flags = Model(name, tuple(Term(name, category) for category in self.categories[name]))
+        return flags.vector().cast("array<int>")
 
     def terms(self, fills: Mapping[str, Any]) -> tuple[Term, ...]:
         """The encoding as model terms, in which a missing value counts as its column's fill."""

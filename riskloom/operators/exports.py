@@ -6,10 +6,10 @@ from pyspark.sql.types import DataType
 
 from riskloom import schemas
 from riskloom.functions import csv_fields
-from riskloom.functions.values import without_nan
+from riskloom.functions.values import constant, without_nan
 from riskloom.operators import screening
 from riskloom.operators.keyed import broadcast_if_small, fits_broadcast, latest
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, spread
 
 LINE_KEY = ("file_name", "line_no")
 REQUIRED_COLUMNS = ("transaction_id", "customer_id", "amount", "transaction_start_time")
@@ -26,15 +26,9 @@ def screen_exports(lines: DataFrame) -> DataFrame:
     and keeps its text for the quarantine.
     """
     split = _with_layout(lines).withColumn("fields", csv_fields.split_line(F.col("line_text")))
-    picked = split.withColumns(
-        {name: F.expr(f"get(fields, positions[{index}] - 1)") for index, name in enumerate(_COLUMNS)}
-    )
-    unquoted = picked.withColumns({name: csv_fields.unquote(F.col(name)) for name in _COLUMNS})
-    texts = unquoted.withColumns(
-        {f"{name}_text": csv_fields.null_if_missing(F.col(name)) for name in _COLUMNS}
-    )
-    typed = texts.withColumns(
-        {f.name: csv_fields.typed(F.col(f"{f.name}_text"), f.dataType) for f in schemas.TRANSACTIONS}
+    texts = F.transform("positions", lambda position: csv_fields.null_if_missing(F.get("fields", position - 1)))
+    typed = split.withColumn("texts", texts).withColumns(
+        {f.name: csv_fields.typed(F.get("texts", index), f.dataType) for index, f in enumerate(schemas.TRANSACTIONS)}
     )
     is_skipped = (F.col("line_no") == 1) | (F.col("line_text") == "")
     reason = (
@@ -52,24 +46,21 @@ def screen_exports(lines: DataFrame) -> DataFrame:
 
 
 def _any_unreadable(*kinds: DataType) -> Column:
-    names = [field.name for field in schemas.TRANSACTIONS if field.dataType in kinds]
-    return F.expr(" OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names))
+    columns = [(index, f.name) for index, f in enumerate(schemas.TRANSACTIONS) if f.dataType in kinds]
+    return F.expr(" OR ".join(f"(get(texts, {index}) IS NOT NULL AND {name} IS NULL)" for index, name in columns))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file with a usable header: its field count and each column's position, 0 if absent."""
+    """Per header: its field count and each column's position, 0 if absent. A bad header has no positions."""
     names = F.col("names")
-    known = F.lit([schemas.CSV_HEADERS[name] for name in _COLUMNS])
-    required = F.lit([schemas.CSV_HEADERS[name] for name in REQUIRED_COLUMNS])
+    known = constant([schemas.CSV_HEADERS[name] for name in _COLUMNS], "array<string>")
+    required = constant([schemas.CSV_HEADERS[name] for name in REQUIRED_COLUMNS], "array<string>")
+    is_usable = (F.array_distinct(names) == names) & (F.array_size(F.array_except(required, names)) == 0)
+    positions = F.transform(known, lambda name: F.array_position(names, name).cast("int"))
     return (
         lines.where(F.col("line_no") == 1)
-        .withColumn("names", F.transform(csv_fields.split_line(F.col("line_text")), csv_fields.unquote))
-        .where((F.array_distinct(names) == names) & (F.array_size(F.array_except(required, names)) == 0))
-        .select(
-            "file_name",
-            F.array_size(names).alias("width"),
-            F.transform(known, lambda name: F.array_position(names, name).cast("int")).alias("positions"),
-        )
+        .withColumn("names", csv_fields.split_line(F.col("line_text")))
+        .select("file_name", F.array_size(names).alias("width"), F.when(is_usable, positions).alias("positions"))
     )
 
 
@@ -77,7 +68,7 @@ def _with_layout(lines: DataFrame) -> DataFrame:
     """Attach each file's layout to its lines: by broadcast if small, else in blocks of bounded size."""
     layouts = checkpoint(_layouts(lines))
     if fits_broadcast(layouts):
-        return lines.join(F.broadcast(layouts), "file_name", "left")
+        return spread(lines).join(F.broadcast(layouts), "file_name", "left")
     blocked = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
     per_block = blocked.select("file_name", "block").distinct().join(layouts, "file_name")
     return blocked.join(per_block, ["file_name", "block"], "left").drop("block")

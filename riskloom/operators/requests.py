@@ -1,5 +1,8 @@
 """Validation of raw scoring and loan requests, for batches and streams alike."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,16 +80,19 @@ def screen_score_requests(requests: DataFrame) -> DataFrame:
     )
     failed = F.filter(F.flatten(checks), lambda check: check["reason"].isNotNull())
     bad_body = F.array(_violation(F.lit(-1), "body", F.lit("bad_body")))
-    is_rejected = F.array_size("violations") > 0
+    are_valid = F.forall(
+        "items", lambda item: reduce(operator.and_, (item[key.lower()] >= least for key, least in MINIMUMS.items()))
+    )
+    is_rejected = F.col("is_rejected")
     return (
         _with_raw_items(requests)
         .withColumn("items", F.transform("raw_items", _numbers))
-        .withColumn("violations", F.coalesce(failed, bad_body))
+        .withColumn("is_rejected", ~are_valid.eqNullSafe(True))
         .select(
             "request_id",
             "received_at",
             F.when(~is_rejected, F.col("items")).alias("items"),
-            *screening.verdict(is_rejected, F.struct(*requests.columns, "violations")),
+            *screening.verdict(is_rejected, F.struct(*requests.columns, F.coalesce(failed, bad_body).alias("violations"))),
         )
     )
 

@@ -21,8 +21,8 @@ def fit_segments(rfm: DataFrame, clusters: int = settings.SEGMENT_COUNT, seed: i
     timed = rfm.where(F.col("recency").isNotNull())
     scaler = Scaler.fit(timed, settings.RFM)
     model = Model(settings.SEGMENTS, scaler.terms(scaler.centers))
-    with pinned(kmeans.as_points(timed, "customer_id", model.vector())) as points:
-        best = kmeans.best_clustering(points, len(model.terms), clusters, seed=seed)
+    with pinned(kmeans.as_points(timed, "customer_id", model.coordinates())) as points:
+        best = kmeans.best_clustering(points, clusters, seed=seed)
     return replace(model, centroids=sorted(best.centroids.tolist()))
 
 
@@ -31,7 +31,7 @@ def refine_segments(customers: DataFrame, saved: Model) -> tuple[Model, DataFram
 
     Returns the new model and a row per cluster with its size, centroid and squared error.
     """
-    with pinned(kmeans.as_points(customers, "customer_id", saved.vector())) as points:
+    with pinned(kmeans.as_points(customers, "customer_id", saved.coordinates())) as points:
         [final] = kmeans.iterate(points, [saved.centroids])
     axes = {f"{term.label}_z": schemas.DOUBLE for term in saved.terms}
     layout = schemas.struct(cluster=schemas.INT, customers=schemas.LONG, **axes, squared_error=schemas.DOUBLE)
@@ -45,7 +45,7 @@ def refine_segments(customers: DataFrame, saved: Model) -> tuple[Model, DataFram
 
 def with_segments(customers: DataFrame, model: Model) -> DataFrame:
     """Add each customer's nearest ``cluster`` and the ``distance`` to its centroid."""
-    assigned = kmeans.assign(customers, model.vector(), model.centroids)
+    assigned = kmeans.assign(customers, model.coordinates(), model.centroids)
     return assigned.withColumn("distance", F.sqrt("squared_distance")).drop("squared_distance")
 
 

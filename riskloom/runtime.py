@@ -44,6 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as Parquet: dearer to set up, but far cheaper to read a few columns from."""
+    folder = f"{work_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def pinned(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` checkpointed, and also cached for as long as the block reads them again and again."""
