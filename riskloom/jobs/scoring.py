@@ -7,7 +7,7 @@ from riskloom import schemas, settings
 from riskloom.functions.risk import has_label
 from riskloom.models.model import Model
 from riskloom.operators import customers, requests, roc, scoring, versions
-from riskloom.operators.distribution import SERIES, stack
+from riskloom.operators.distribution import SERIES, padded, stack
 from riskloom.runtime import local_frame, log, spread
 from riskloom.sources.readers import read_profiles, read_table, read_transactions
 from riskloom.sources.registry import Registry
@@ -98,7 +98,7 @@ def report_model_performance(spark: SparkSession, profiles: str, registry: str,
         log.warning("Skipping the performance report; train and promote both models first. %s", missing)
         return local_frame(spark, [], _CURVES)
     scores = {m.name: F.round(m.probability() * PARTS_PER_MILLION).cast("int") for m in (logistic, forest)}
-    points = roc.roc_curve(stack(spread(labelled), scores, "risk_label"), [SERIES], "value", "risk_label")
+    points = roc.roc_curve(stack(padded(spread(labelled)), scores, "risk_label"), [SERIES], "value", "risk_label")
     threshold = F.coalesce("threshold", F.lit(PARTS_PER_MILLION + 1))
     served = models.versions().where((F.col("model_name") == forest.name) & (F.col("model_version") == forest.version))
     report = {

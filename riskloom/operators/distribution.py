@@ -31,6 +31,11 @@ def stack(rows: DataFrame, series: Mapping[str, Column], *keep: Column | str) ->
     return named.unpivot(named.columns[: len(keep)], list(series), SERIES, "value")
 
 
+def padded(rows: DataFrame) -> DataFrame:
+    """``rows`` and one row of nulls. It counts nowhere, but gives every series a line even without data."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def numbers(names: Sequence[str]) -> dict[str, Column]:
     """Numeric columns as series for ``stack``, with NaN as missing."""
     return {name: number(name) for name in names}

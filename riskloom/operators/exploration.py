@@ -7,18 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_financial_service, loan_side
-from riskloom.functions.values import number, or_zero
+from riskloom.functions.values import number
 from riskloom.operators import profiling
-from riskloom.operators.distribution import (
-    SERIES,
-    Distribution,
-    box_plots,
-    density_curves,
-    histograms,
-    numbers,
-)
-from riskloom.runtime import checkpoint, local_frame
-from riskloom.schemas import TEXT, struct
+from riskloom.operators.distribution import SERIES, Distribution, box_plots, density_curves, histograms, numbers, padded
+from riskloom.runtime import checkpoint
 
 SUMMARISED = ("amount", "txn_value", "pricing_strategy")
 COUNTED = ("product_category", "channel_id", "provider_id", "fraud_result")
@@ -36,7 +28,7 @@ def explore(transactions: DataFrame) -> dict[str, DataFrame]:
     Summary, histograms, densities and box plot all come from one stored table of value counts.
     """
     plotted = plotted_series()
-    distribution = Distribution.of(transactions, {**numbers(SUMMARISED), **plotted})
+    distribution = Distribution.of(padded(transactions), {**numbers(SUMMARISED), **plotted})
     summary = checkpoint(distribution.summary())
 
     def summary_of(*names: str) -> DataFrame:
@@ -46,13 +38,11 @@ def explore(transactions: DataFrame) -> dict[str, DataFrame]:
     rounded = {name: F.bround(name, 2) for name in summary.columns if name != SERIES}
     whiskers = {"low_whisker": F.col("lowest_inside"), "high_whisker": F.col("highest_inside")}
     figures = {
-        "summary": _items(summary, SUMMARISED, {**rounded, "count": or_zero("count")}),
+        "summary": _items(summary_of(*SUMMARISED), rounded),
         "counts": profiling.category_counts(transactions, COUNTED),
         "correlation": profiling.correlations(transactions, CORRELATED).drop("pair_count"),
-        "histogram": histograms(distribution.counts, _for_each(summary, tuple(plotted))).select(
-            SERIES, "bin_no", "n"
-        ),
-        "box": _items(box_plots(distribution.counts, summary_of("amount")), ("amount",), whiskers),
+        "histogram": bins.select(SERIES, "bin_no", "n"),
+        "box": _items(box_plots(distribution.counts, summary_of("amount")), whiskers),
     }
     return {
         "figures": reduce(DataFrame.union, (_figure(name, rows) for name, rows in figures.items())),
@@ -62,15 +52,9 @@ def explore(transactions: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _for_each(per_series: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """Exactly one row for each named series, with nulls where there was no data at all."""
-    wanted = local_frame(per_series.sparkSession, [{SERIES: name} for name in names], struct(series=TEXT))
-    return wanted.join(per_series, SERIES, "left")
-
-
-def _items(per_series: DataFrame, names: tuple[str, ...], items: Mapping[str, Column]) -> DataFrame:
+def _items(per_series: DataFrame, items: Mapping[str, Column]) -> DataFrame:
     values = [value.cast("double").alias(item) for item, value in items.items()]
-    return _for_each(per_series, names).select(SERIES, *values).unpivot(SERIES, list(items), "item", "value")
+    return per_series.select(SERIES, *values).unpivot(SERIES, list(items), "item", "value")
 
 
 def _figure(name: str, series_item_value: DataFrame) -> DataFrame:
@@ -87,6 +71,6 @@ def financial_services_summary(transactions: DataFrame) -> DataFrame:
     """Exact summaries of financial services amounts: of ``all``, of each ``loan``, of each ``repayment``."""
     amount = number("amount")
     sides = {"all": amount, **{side: F.when(loan_side() == side, amount) for side in ("loan", "repayment")}}
-    summary = Distribution.of(transactions.where(is_financial_service()), sides).summary()
+    summary = Distribution.of(padded(transactions.where(is_financial_service())), sides).summary()
     names = {SERIES: "side", **{name: f"amount_{name}" for name in ("count", "mean", "std", "min", "max")}}
-    return _for_each(summary, tuple(sides)).fillna({"count": 0}).withColumnsRenamed(names)
+    return summary.withColumnsRenamed(names)

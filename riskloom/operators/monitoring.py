@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import risk
 from riskloom.functions.times import week_start
 from riskloom.functions.values import number, or_zero
-from riskloom.operators.distribution import SERIES, Distribution, numbers, quantile, stack
+from riskloom.operators.distribution import SERIES, Distribution, numbers, padded, quantile, stack
 
 SERVED_MODEL = ("model_name", "model_version")
 STATUS_OK = 200
@@ -130,7 +130,7 @@ def population_stability(baseline: DataFrame, current: DataFrame, features: Sequ
         return F.struct(bin_no.alias("bin_no"), F.lit(len(own_cuts) + 1).alias("bins"))
 
     sides = [
-        rows.select(*features, F.lit(is_current).alias("is_current"))
+        padded(rows.select(*features)).withColumn("is_current", F.lit(is_current))
         for rows, is_current in ((baseline, False), (current, True))
     ]
     per_bin = (

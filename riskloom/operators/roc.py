@@ -1,7 +1,8 @@
 """ROC curves and areas of any number of scored groups.
 
 Rows are first counted per distinct score, and the running totals along the scores are spread over many
-tasks, so one model with most of the traffic needs no single-task sort. Labels are 0 or 1.
+tasks, so one model with most of the traffic needs no single-task sort. Labels are 0 or 1; a row
+without one counts nowhere.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import or_zero
+from riskloom.functions.values import constant, or_zero
 from riskloom.operators.keyed import join_null_safe
 from riskloom.operators.ordered import OrderedGroups
 
@@ -18,7 +19,8 @@ SKETCH_ACCURACY = 5_000
 
 
 def _by_threshold(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> OrderedGroups:
-    counts = scored.groupBy(*keys, F.col(score).alias("threshold")).agg(*_class_counts(label))
+    threshold = F.when(F.isnotnull(label), F.col(score)).alias("threshold")
+    counts = scored.groupBy(*keys, threshold).agg(*_class_counts(label))
     return OrderedGroups.of(counts, keys, "threshold", descending=True)
 
 
@@ -38,24 +40,20 @@ def _areas(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _points(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rates at each kept threshold, numbered from 1, and before them the origin as point 0."""
-    is_first = F.col("kept_before") == 0
-    numbers = F.when(is_first, F.lit([0, 1])).otherwise(F.array(F.col("kept_before") + 1))
+    own = F.when(F.col("kept_before") == 0, F.lit([0, 1])).otherwise(F.array(F.col("kept_before") + 1))
+    numbers = F.when(F.col("kept") == 1, own).when(F.col("kept_total") == 0, F.lit([0]))
     is_past_origin = F.col("point_no") > 0
 
     def rate(name: str) -> Column:
         reached = F.when(is_past_origin, F.col(f"{name}_before") + F.col(name)).otherwise(0)
         return F.try_divide(reached, f"{name}_total")
 
-    return (
-        steps.where(F.col("kept") == 1)
-        .withColumn("point_no", F.explode(numbers))
-        .select(
-            *keys,
-            "point_no",
-            F.when(is_past_origin, F.col("threshold")).alias("threshold"),
-            rate("negatives").alias("fpr"),
-            rate("positives").alias("tpr"),
-        )
+    return steps.withColumn("point_no", F.explode(numbers)).select(
+        *keys,
+        "point_no",
+        F.when(is_past_origin, F.col("threshold")).alias("threshold"),
+        rate("negatives").alias("fpr"),
+        rate("positives").alias("tpr"),
     )
 
 
@@ -69,7 +67,7 @@ def roc_curve(scored: DataFrame, keys: Sequence[str], score: str, label: str) ->
 
     The trapezoids under these points add up to the share of pairs won, so that is how the area is found.
     """
-    ordered = _by_threshold(scored, keys, score, label).with_columns({"kept": F.lit(1)})
+    ordered = _by_threshold(scored, keys, score, label).with_columns({"kept": F.isnotnull("threshold").cast("int")})
     steps = ordered.running_totals("positives", "negatives", "kept")
     return join_null_safe(_points(steps, keys), _areas(steps, keys).select(*keys, "roc_auc"), keys)
 
@@ -77,7 +75,7 @@ def roc_curve(scored: DataFrame, keys: Sequence[str], score: str, label: str) ->
 def roc_corners(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
     """The curves of groups that have both labels, without the points between two equal steps."""
     step = F.struct("positives", "negatives")
-    ordered = _by_threshold(scored, keys, score, label).with_neighbours("step", step)
+    ordered = _by_threshold(scored.where(F.isnotnull(label)), keys, score, label).with_neighbours("step", step)
     is_corner = F.col("step_previous").isNull() | ~step.eqNullSafe(F.col("step_next"))
     steps = ordered.with_columns({"kept": is_corner.cast("int")}).running_totals("positives", "negatives", "kept")
     return _points(steps.where("positives_total > 0 AND negatives_total > 0"), keys)
@@ -90,7 +88,7 @@ def approx_roc_auc(scored: DataFrame, keys: Sequence[str], score: str, label: st
     distribution function by at most half a spacing plus the sketch's rank error, wherever the scores
     crowd; equal-width bins would give no such bound.
     """
-    shares = F.expr("array({})".format(", ".join(f"{(i + 0.5) / SKETCH_POINTS}D" for i in range(SKETCH_POINTS))))
+    shares = constant([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)], "array<double>")
     quantiles = [
         F.percentile_approx(F.when(F.col(label) == value, F.col(score)), shares, SKETCH_ACCURACY)
         for value in (0, 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import month_start
 from riskloom.functions.values import or_zero
-from riskloom.operators.distribution import SERIES, numbers, stack
+from riskloom.operators.distribution import SERIES, numbers, padded, stack
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -49,9 +49,7 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str], time: str) -> DataF
         ).alias(name)
         for name in columns
     ]
-    # One row of nulls counts nowhere, and makes the overall period appear even for an empty table.
-    padded = rows.select(time, *columns).unionByName(rows.sparkSession.sql("SELECT 1").select(), True)
-    monthly = padded.groupBy(month_start(time).alias("month")).agg(*sketched)
+    monthly = padded(rows.select(time, *columns)).groupBy(month_start(time).alias("month")).agg(*sketched)
     periods = F.array_compact(F.array(F.lit("all"), F.date_format("month", "yyyy-MM")))
     return (
         monthly.unpivot("month", list(columns), "column_name", "value")

@@ -8,10 +8,10 @@ from riskloom.settings import LOAN_FIGURES, PROFILE_NUMBERS
 
 _QUARTILES = "quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75"
 _NUMERIC = ("amount", "txn_value", "pricing_strategy")
-_PLOTTED = f"""(
-    SELECT 'amount' AS series, amount AS v FROM {TXNS} WHERE amount IS NOT NULL
-    UNION ALL SELECT 'log_value', log10(txn_value) FROM {TXNS} WHERE txn_value > 0
-)"""
+_PADDED = f"({TXNS} UNION ALL BY NAME SELECT NULL::DOUBLE AS amount)"
+_PLOTTED = stacked(
+    f"(SELECT amount, log10(if(txn_value > 0, txn_value, NULL)) AS log_value FROM {_PADDED})", ("amount", "log_value")
+)
 _LISTS = """(VALUES ('all'), ('loan'), ('repayment')) AS lists(side)"""
 _IN_LIST = """side = 'all' OR product_category = 'financial_services'
     AND (side = 'loan' AND amount < 0 OR side = 'repayment' AND amount > 0)"""
@@ -33,7 +33,7 @@ def _histograms(values: str) -> str:
         SELECT series, bin_no, lo + bin_no * (hi - lo) / 50 AS bin_start,
             lo + (bin_no + 1) * (hi - lo) / 50 AS bin_end, coalesce(n, 0) AS n
         FROM (SELECT *, unnest(range(50))::INT AS bin_no FROM ranges) LEFT JOIN (
-            SELECT series, {bin_no("v", "lo", "hi")} AS bin_no, count(*) AS n
+            SELECT series, {bin_no("v", "lo", "hi")} AS bin_no, count(v) AS n
             FROM {values} JOIN ranges USING (series) GROUP BY ALL
         ) USING (series, bin_no)
     )"""
@@ -67,7 +67,7 @@ SELECT 'summary' AS figure, series, item, round_even(stat, 2) AS stat_value
 FROM (
     SELECT series, count(v)::DOUBLE AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
         {_QUARTILES}, max(v) AS max
-    FROM {stacked(TXNS, _NUMERIC)} GROUP BY series
+    FROM {stacked(_PADDED, _NUMERIC)} GROUP BY series
 ) UNPIVOT INCLUDE NULLS (stat FOR item IN (count, mean, std, min, p25, p50, p75, max))
 UNION ALL
 SELECT 'counts', series, v, count(*)
@@ -133,7 +133,7 @@ MISSING_VALUE_REPORT = " UNION ALL ".join(
 
 DENSITY_CURVES = f"""
 WITH kernels AS (
-    SELECT series, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi
+    SELECT series, count(v) AS n, stddev_samp(v) * pow(nullif(n, 0), -0.2) AS h, min(v) AS lo, max(v) AS hi
     FROM {_PLOTTED} GROUP BY series HAVING lo < hi
 ),
 grid AS (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from riskloom.runtime import local_frame
 from riskloom.sources import files
 from riskloom.sources.readers import format_of
 
@@ -71,15 +72,19 @@ def run(
     """Feed each batch to ``write_batch``, which must give the same tables if it is called again for it.
 
     Progress is kept in ``output`` beside the tables, so a restart continues where the last run stopped.
+    Before any delivery, an empty batch creates the tables.
     """
+    spark, progress = stream.sparkSession, f"{output}/_progress"
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{output}/_progress").start()
+    with _state_settings(spark):
+        query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.holds(spark, progress, "commits/*"):
+        write_batch(local_frame(spark, [], stream.schema), 0)
 
 
 @contextmanager

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.session import get_session
+from tests import odd_data
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -38,19 +40,17 @@ def medium() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory, tiny) -> str:
+    return odd_data.write_folder(tmp_path_factory.mktemp("odd"), tiny)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory, tiny) -> str:
+    return odd_data.write_folder(tmp_path_factory.mktemp("empty"), tiny, empty=True)
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small data take the paths of large data: many partitions, no broadcasts, several search passes."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    monkeypatch.setattr("riskloom.operators.keyed.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("riskloom.operators.exports.LINES_PER_BLOCK", 7)
-    monkeypatch.setattr("riskloom.operators.split.BITS_PER_PASS", 2)
-    monkeypatch.setattr("riskloom.operators.split.ROWS_TO_COLLECT", 10)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield

@@ -2,18 +2,22 @@
 
 import importlib
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.plans.catalog import named_queries
+from riskloom.runtime import local_frame
+from riskloom.sources import files
 
 QUERIES = named_queries()
 
@@ -41,6 +45,51 @@ def write_parquet(path: Path, records: Iterable[dict], schema: StructType) -> st
     return str(path)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that the test session leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small data take the paths of large data: many partitions, no broadcasts, several search passes."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("riskloom.operators.keyed.BROADCAST_BYTES", -1)
+        patch.setattr("riskloom.operators.exports.LINES_PER_BLOCK", 7)
+        patch.setattr("riskloom.operators.split.BITS_PER_PASS", 2)
+        patch.setattr("riskloom.operators.split.ROWS_TO_COLLECT", 10)
+        yield
+
+
+@contextmanager
+def stop_before_commit(folder: str) -> Iterator[None]:
+    """Expect the block to die after it wrote data to a folder with this in its path, but before that counts."""
+    write_text = files.write_text
+
+    def stopping(spark: SparkSession, path: str, text: str) -> None:
+        if folder in path:
+            raise RuntimeError("stopped by the test")
+        write_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "write_text", stopping)
+        yield
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of tuples with a DDL schema."""
+    schema = StructType.fromDDL(columns)
+    return local_frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def _is_close(actual, expected) -> bool:
     if isinstance(expected, list | tuple):
         return actual is not None and len(actual) == len(expected) and all(map(_is_close, actual, expected))
