@@ -8,7 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import customers, fitting, ledger, preparation, profiling, registry, scoring, segments, training, tuning
+from riskloom.jobs import (
+    customers,
+    fitting,
+    ledger,
+    preparation,
+    profiling,
+    registry,
+    scoring,
+    segments,
+    training,
+    tuning,
+)
 from riskloom.plans.catalog import named_queries
 from riskloom.runtime import log, log_table
 from riskloom.session import get_session
@@ -67,6 +78,7 @@ JOBS = (
     scoring.offer_loans,
     scoring.score_profiles,
     scoring.explain_scores,
+    scoring.explain_loans,
     scoring.assess_portfolio,
     scoring.report_model_performance,
     ledger_streams.stream_exports,

@@ -4,6 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_utc(text: Column) -> Column:
+    """The UTC time of an ISO 8601 date or time, which is taken as UTC if it names no zone; else null."""
+    since_epoch = F.unix_micros(text.try_cast("timestamp"))
+    zoned = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.when(text.rlike(r":\d.*[A-Z+-]"), zoned).otherwise(text.try_cast("timestamp_ntz"))
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Complete 24-hour periods from ``start`` to ``end``: 23 hours give 0, even across midnight."""
     return F.extract(F.lit("DAY"), end - start).cast("bigint")

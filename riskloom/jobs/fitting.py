@@ -79,7 +79,7 @@ def fit_loan_amount(
 
 
 def fit_fraud(spark: SparkSession, transactions: str, output: str, seed: int = SEED) -> DataFrame:
-    """Train a logistic fraud score on distinct transactions, with the rare class weighted up to parity.
+    """Train a logistic fraud score on distinct transactions, with both classes weighing the same.
 
     To score other transactions with the saved model, first add the columns of ``risk.fraud_numbers``.
     """

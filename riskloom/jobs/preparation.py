@@ -6,7 +6,6 @@ Given the ``fitted`` path of an earlier run, a job applies those values unchange
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom import settings
 from riskloom.functions.risk import has_label
@@ -14,7 +13,7 @@ from riskloom.functions.values import number
 from riskloom.models.model import Model
 from riskloom.models.preparation import Imputer, OneHotEncoder, Scaler, fit_terms
 from riskloom.operators import customers, split
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, spread
 from riskloom.sources.readers import read_profiles, read_transactions
 from riskloom.sources.saved_models import Step, load_model, load_step, save_models, save_step
 from riskloom.sources.tables import Table, publish
@@ -61,7 +60,7 @@ def encode_categories(spark: SparkSession, profiles: str, output: str, fitted: s
     everyone = read_profiles(spark, profiles)
     labelled = everyone.where(has_label())
     encoder = _step(spark, OneHotEncoder, lambda: OneHotEncoder.fit(labelled, settings.CATEGORICAL), fitted, output)
-    encoded = everyone.select("customer_id", *settings.CATEGORICAL).transform(encoder.apply)
+    encoded = spread(everyone).select("customer_id", *settings.CATEGORICAL).transform(encoder.apply)
     return publish(encoded.toDF("customer_id", *FLAG_NAMES), f"{output}/prepared")
 
 
@@ -74,7 +73,8 @@ def prepare_vectors(spark: SparkSession, profiles: str, output: str, fitted: str
         terms = fit_terms(everyone.where(has_label()), settings.PROFILE_NUMBERS, settings.CATEGORICAL)
         preparation = Model(settings.PREPARATION, terms)
         save_models(spark, f"{output}/fitted", preparation)
-    return publish(everyone.select("customer_id", preparation.vector().alias("features")), f"{output}/prepared")
+    vectors = spread(everyone).select("customer_id", preparation.vector().alias("features"))
+    return publish(vectors, f"{output}/prepared")
 
 
 def split_customers(

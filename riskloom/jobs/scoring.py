@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from riskloom import schemas, settings
 from riskloom.functions.risk import has_label
 from riskloom.models.model import Model
-from riskloom.operators import customers, requests, roc, scoring, versions
+from riskloom.operators import customers, requests, roc, scoring, screening, versions
 from riskloom.operators.distribution import SERIES, padded, stack
 from riskloom.runtime import local_frame, log, spread
 from riskloom.sources.readers import read_profiles, read_table, read_transactions
 from riskloom.sources.registry import Registry
-from riskloom.sources.saved_models import ModelNotFoundError
+from riskloom.sources.saved_models import ModelNotFoundError, model_rows
 from riskloom.sources.tables import Table, publish, publish_report
 
 PARTS_PER_MILLION = 1_000_000
@@ -32,8 +32,7 @@ def answer_requests(
     spark: SparkSession, score_requests: str, registry: str, output: str, local_models: str | None = None
 ) -> DataFrame:
     """Answer raw JSON requests with the Production forest, else the logistic model, else a local one."""
-    models = Registry(spark, registry)
-    model = models.load(settings.RANDOM_FOREST, settings.LOGISTIC_REGRESSION, local=local_models)
+    model = Registry(spark, registry).load_serving(local_models)
     return answer_with(model, read_table(spark, score_requests, schemas.SCORE_REQUESTS), output)
 
 
@@ -78,6 +77,13 @@ def explain_scores(
     return publish(scoring.explain(spread(read_profiles(spark, profiles)), model, "customer_id"), output)
 
 
+def explain_loans(spark: SparkSession, loan_requests: str, registry: str, output: str) -> DataFrame:
+    """Break the risk behind each loan decision down into a base value and the effect of each feature."""
+    distinct = read_table(spark, loan_requests, schemas.LOAN_REQUESTS).distinct()
+    complete = screening.accepted(requests.screen_loan_requests(distinct))
+    return publish(scoring.explain(complete, Registry(spark, registry).load(settings.WIDE_RISK), "request_id"), output)
+
+
 def assess_portfolio(spark: SparkSession, transactions: str, registry: str, output: str) -> DataFrame:
     """Score the whole book with the Production forest. Writes ``customers`` and their ``summary``."""
     rfm = customers.rfm(read_transactions(spark, transactions))
@@ -86,23 +92,26 @@ def assess_portfolio(spark: SparkSession, transactions: str, registry: str, outp
     return publish(scoring.portfolio_summary(book.read(), book.quarantine()), f"{output}/summary")
 
 
-def report_model_performance(spark: SparkSession, profiles: str, registry: str, output: str) -> DataFrame:
-    """Write both Production models' ROC ``curves`` on the labelled customers, and forest ``importances``.
+def report_model_performance(
+    spark: SparkSession, profiles: str, registry: str, output: str, local_models: str | None = None
+) -> DataFrame:
+    """Write both risk models' ROC ``curves`` on the labelled customers, and the forest's ``importances``.
 
-    If either model is missing, the report is skipped with a warning and the result is empty.
+    A model without a Production version comes from ``local_models``. If either is missing there too, the
+    report is skipped with a warning and the result is empty.
     """
-    labelled, models = read_profiles(spark, profiles).where(has_label()), Registry(spark, registry)
+    labelled = padded(spread(read_profiles(spark, profiles).where(has_label())))
+    names = settings.LOGISTIC_REGRESSION, settings.RANDOM_FOREST
     try:
-        logistic, forest = models.load_each(settings.LOGISTIC_REGRESSION, settings.RANDOM_FOREST)
+        logistic, forest = Registry(spark, registry).load_each(*names, local=local_models)
     except ModelNotFoundError as missing:
-        log.warning("Skipping the performance report; train and promote both models first. %s", missing)
+        log.warning("Skipping the performance report; train both models first. %s", missing)
         return local_frame(spark, [], _CURVES)
-    scores = {m.name: F.round(m.probability() * PARTS_PER_MILLION).cast("int") for m in (logistic, forest)}
-    points = roc.roc_curve(stack(padded(spread(labelled)), scores, "risk_label"), [SERIES], "value", "risk_label")
+    scores = {model.name: F.round(model.probability() * PARTS_PER_MILLION).cast("int") for model in (logistic, forest)}
+    points = roc.roc_curve(stack(labelled, scores, "risk_label"), [SERIES], "value", "risk_label")
     threshold = F.coalesce("threshold", F.lit(PARTS_PER_MILLION + 1))
-    served = models.versions().where((F.col("model_name") == forest.name) & (F.col("model_version") == forest.version))
     report = {
         "curves": points.select(SERIES, threshold, "fpr", "tpr", "roc_auc").toDF(*_CURVES.names),
-        "importances": versions.forest_importances(served, models.trees()),
+        "importances": versions.saved_forest_importances(model_rows(spark, forest)),
     }
     return publish_report(report, output)["curves"]

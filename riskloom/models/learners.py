@@ -42,7 +42,7 @@ def fit_logistic(
     """Minimise the summed log loss plus half the squared weights; the intercept is not penalised.
 
     Equal rows are counted and enter as one weighted row, which shortens every pass of the solver. With
-    ``balanced``, the weights are scaled so that both classes weigh the same in total.
+    ``balanced``, the larger class is weighted down until it weighs as much as the smaller.
     """
     with pinned(train.groupBy(*_features_of(terms), label).agg(F.count("*").alias("_rows"))) as counted:
         sizes = dict(counted.groupBy(label).agg(F.sum("_rows")).collect())
@@ -50,6 +50,7 @@ def fit_logistic(
             raise ValueError(f"A logistic regression needs rows of both {label} 0 and 1, not {sorted(sizes)}")
         total, weight = sum(sizes.values()), F.col("_rows").cast("double")
         if balanced:
+            total = 2 * min(sizes.values())
             weight *= F.when(F.col(label) == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
         fitted = LogisticRegression(
             regParam=1 / total,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import logistic
 from riskloom.functions.values import constant, quoted
-from riskloom.models.trees import Tree
+from riskloom.models.trees import LeafIndex, Leaves, Tree, as_matrix
 
 _CATEGORIES_PER_LOOKUP = 64
 
@@ -141,19 +141,23 @@ class Model:
 
 
 def _forest_mean(trees: Sequence[Tree]):
+    indexes, size = LeafIndex.covering([Leaves(tree) for tree in trees]), len(trees)
+
     @F.arrow_udf("double")
     def forest_mean(vectors: pa.Array) -> pa.Array:
-        points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        return pa.array(sum(tree.predict(points) for tree in trees) / len(trees))
+        points = as_matrix(vectors)
+        return pa.array(sum(index.total(points) for index in indexes) / size)
 
     return forest_mean
 
 
 def _forest_effects(trees: Sequence[Tree]):
+    forest = [Leaves(tree) for tree in trees]
+
     @F.arrow_udf("array<double>")
     def forest_effects(vectors: pa.Array) -> pa.Array:
-        points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        effects = sum(tree.effects(points) for tree in trees) / len(trees)
+        points = as_matrix(vectors)
+        effects = sum(leaves.effects(points) for leaves in forest) / len(forest)
         return pa.FixedSizeListArray.from_arrays(effects.ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
 
     return forest_effects

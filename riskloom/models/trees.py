@@ -1,16 +1,22 @@
-"""A decision tree as flat arrays, evaluated on whole batches of rows inside Spark tasks."""
+"""Decision trees as flat arrays, evaluated on whole batches of rows inside Spark tasks."""
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Trees travel to the executors with their code, so the executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VALUES_PER_CHUNK = 1 << 16
+_WORD_BITS = 64
+_WORDS_PER_INDEX = 64
+_VALUES_PER_CHUNK = 1 << 15
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,70 +49,127 @@ class Tree:
     def cut(self, depth: int) -> "Tree":
         """The tree that would have grown with ``depth`` as its limit."""
         kept = np.concatenate(self.levels()[: depth + 1])
-        own = np.arange(len(kept))
-        moved = np.full(len(self.left), -1)
+        own, moved = np.arange(len(kept)), np.full(len(self.left), -1)
         moved[kept] = own
-        left, right = (np.where(moved[side[kept]] < 0, own, moved[side[kept]]) for side in (self.left, self.right))
+        left, right = (np.maximum(moved[side[kept]], own) for side in (self.left, self.right))
         return Tree(self.feature[kept], self.threshold[kept], left, right, self.samples[kept], self.value[kept])
 
-    def predict(self, points: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row of ``points`` reaches. All rows descend a level at a time."""
-        cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-        children = np.column_stack([self.left, self.right]).ravel()
-        node = np.zeros(len(points), dtype=np.intp)
-        for _ in self.levels()[1:]:
-            goes_right = cells.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-            node = children.take(2 * node + goes_right)
-        return self.value.take(node)
+
+class Leaves:
+    """A tree's leaves as boxes over the ``features`` that it splits on.
+
+    A row reaches the leaf for which low < value <= high holds in every feature. ``share`` is the part of the
+    training rows that the splits on a feature let through on the way there.
+    """
+
+    def __init__(self, tree: Tree):
+        is_split = tree.is_split
+        self.features = np.unique(tree.feature[is_split])
+        boxes = np.full((len(is_split), len(self.features), 3), (-np.inf, np.inf, 1.0))
+        for level in tree.levels()[:-1]:
+            parents = level[is_split[level]]
+            axes, cuts = np.searchsorted(self.features, tree.feature[parents]), tree.threshold[parents]
+            for children, bound, tighten in ((tree.right[parents], 0, np.maximum), (tree.left[parents], 1, np.minimum)):
+                boxes[children] = boxes[parents]
+                boxes[children, axes, bound] = tighten(boxes[parents, axes, bound], cuts)
+                boxes[children, axes, 2] *= tree.samples[children] / tree.samples[parents]
+        self.low, self.high, self.share = boxes[~is_split].T
+        self.value = tree.value[~is_split]
 
     def effects(self, points: np.ndarray) -> np.ndarray:
         """Exact Shapley values, where a split on an unknown feature averages its children by samples.
 
         Rows on the same side of every threshold have the same effects, so each such cell is solved once.
         """
+        weights, tables = self._quadrature
+        bins = [np.searchsorted(cuts, points[:, feature]) for feature, (cuts, _, _) in zip(self.features, tables)]
         cell = np.zeros(len(points), dtype=np.intp)
-        for feature in np.unique(self.feature[self.is_split]):
-            cuts = np.unique(self.threshold[self.is_split & (self.feature == feature)])
-            cell = pd.factorize(cell * (len(cuts) + 1) + np.searchsorted(cuts, points[:, feature]))[0]
+        for bin_no in bins:
+            cell = pd.factorize(cell * (bin_no.max() + 1) + bin_no)[0]
         example = np.zeros(cell.max() + 1, dtype=np.intp)
         example[cell] = np.arange(len(points))
-        return self._shapley(points[example])[cell]
-
-    def _shapley(self, points: np.ndarray) -> np.ndarray:
-        """A leaf's weight is a product with one factor per feature on its path: 0 or 1 if the feature is
-        known, the share of samples if not. The Shapley value of such a product is the integral of a
-        polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
+        effects = np.zeros((len(example), points.shape[1]))
+        for chunk in _chunks(len(example), len(weights)):
+            product, at = weights, [bin_no[example[chunk]] for bin_no in bins]
+            for bin_no, (_, factors, _) in zip(at, tables):
+                product = product * factors[bin_no]
+            for feature, bin_no, (_, _, slopes) in zip(self.features, at, tables):
+                effects[chunk, feature] = np.einsum("ij,ij->i", product, slopes[bin_no])
+        return effects.take(cell, axis=0)
+
+    @cached_property
+    def _quadrature(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """A leaf's weight has one factor per feature, which runs from its share, if the feature is unknown,
+        to 0 or 1, if it is known. A Shapley value is the integral of the product's slope in one factor along
+        that way (Owen, 1972): a polynomial, which Gauss-Legendre quadrature integrates exactly.
         """
-        leaves, (feature, low, high, share) = self._paths()
-        roots, weights = np.polynomial.legendre.leggauss((len(feature) + 1) // 2)
-        credit = (np.eye(points.shape[1])[feature] * self.value[leaves, None]).reshape(feature.size, -1)
-        chunks = []
-        for rows in np.array_split(points, -(-len(points) * feature.size // _VALUES_PER_CHUNK)):
-            values = rows[:, feature]
-            gain = ((values > low) & (values <= high)) - share
-            others = np.zeros_like(gain)
-            for root, weight in zip(roots, weights):
-                factors = share + (root + 1) / 2 * gain
-                others += weight / 2 * factors.prod(axis=1, keepdims=True) / factors
-            chunks.append((gain * others).reshape(len(rows), feature.size) @ credit)
-        return np.concatenate(chunks)
-
-    def _paths(self) -> tuple[list[int], tuple[np.ndarray, ...]]:
-        """The leaves, and for each feature on a leaf's path: its number, its bounds and its sample share."""
-        unrestricted = (-np.inf, np.inf, 1.0)
-        paths, pending = {}, [(0, {})]
-        while pending:
-            node, path = pending.pop()
-            left, right, feature, cut = self.left[node], self.right[node], self.feature[node], self.threshold[node]
-            if left == right:
-                paths[node] = path
-                continue
-            low, high, share = path.get(feature, unrestricted)
-            for child, bounds in ((left, (low, min(high, cut))), (right, (max(low, cut), high))):
-                pending.append((child, {**path, feature: (*bounds, share * self.samples[child] / self.samples[node])}))
-        table = np.full((max(1, *map(len, paths.values())), len(paths), 4), (0, *unrestricted))
-        for column, path in enumerate(paths.values()):
-            for row, (feature, facts) in enumerate(path.items()):
-                table[row, column] = (feature, *facts)
-        feature, low, high, share = np.ascontiguousarray(np.moveaxis(table, 2, 0))
-        return list(paths), (feature.astype(np.intp), low, high, share)
+        roots, weights = np.polynomial.legendre.leggauss((self.share < 1).sum(axis=0).max() // 2 + 1)
+        tables = []
+        for low, high, share in zip(self.low, self.high, self.share):
+            cuts = np.unique([low, high])
+            gain = ((cuts[:, None] > low) & (cuts[:, None] <= high)) - share
+            factors = np.hstack([share + (root + 1) / 2 * gain for root in roots])
+            tables.append((cuts, factors, np.tile(gain, len(roots)) / factors))
+        return np.outer(weights / 2, self.value).ravel(), tables
+
+
+class LeafIndex:
+    """Finds a row's leaves in many trees at once, without walking down any (after Lucchese et al., 2015).
+
+    Every leaf is a bit in a word of its tree. A table per feature holds, for each interval between
+    thresholds, the bits of the leaves that admit it. The bit that all features leave set is the leaf reached.
+    """
+
+    def __init__(self, words: Sequence[tuple[Leaves, slice]]):
+        self.values = np.zeros((len(words), _WORD_BITS + 1))
+        self.all_leaves = np.zeros(len(words), dtype=np.uint64)
+        bounds = {}
+        for word, (leaves, part) in enumerate(words):
+            size = len(leaves.value[part])
+            self.values[word, :size], self.all_leaves[word] = leaves.value[part], (1 << size) - 1
+            for feature, low, high in zip(leaves.features, leaves.low, leaves.high):
+                if feature not in bounds:
+                    bounds[feature] = np.full((len(words), _WORD_BITS, 2), (-np.inf, np.inf))
+                bounds[feature][word, :size] = np.column_stack([low, np.maximum(low, high)])[part]
+        self.tables = {feature: self._table(boxes) for feature, boxes in bounds.items()}
+
+    @classmethod
+    def covering(cls, forest: Sequence[Leaves]) -> list["LeafIndex"]:
+        """Indexes of bounded size that together hold every leaf."""
+        words = [
+            (leaves, slice(start, start + _WORD_BITS))
+            for leaves in forest
+            for start in range(0, len(leaves.value), _WORD_BITS)
+        ]
+        return [cls(group) for group in batched(words, _WORDS_PER_INDEX)]
+
+    @staticmethod
+    def _table(boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Going up the intervals, a leaf's bit flips on past its lower bound and off past its upper one."""
+        cuts = np.unique(boxes)
+        word, bit, _ = np.indices(boxes.shape)
+        flips = np.zeros((len(cuts) + 1, len(boxes)), dtype=np.uint64)
+        np.bitwise_xor.at(flips, (np.searchsorted(cuts, boxes) + 1, word), 1 << bit.astype(np.uint64))
+        return cuts, np.bitwise_xor.accumulate(flips)
+
+    def total(self, points: np.ndarray) -> np.ndarray:
+        """For each row, the summed values of the leaves that it reaches."""
+        totals, starts = np.empty(len(points)), np.arange(len(self.values)) * (_WORD_BITS + 1)
+        bins = [(np.searchsorted(cuts, points[:, feature]), table) for feature, (cuts, table) in self.tables.items()]
+        for chunk in _chunks(len(points), len(starts)):
+            reached = self.all_leaves
+            for bin_no, table in bins:
+                reached = reached & table.take(bin_no[chunk], axis=0)
+            totals[chunk] = self.values.take(starts + np.bitwise_count(reached - 1)).sum(axis=-1)
+        return totals
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A batch of equally long lists as rows. A value that overflowed in scaling becomes the largest finite one."""
+    return np.nan_to_num(vectors.flatten().to_numpy()).reshape(len(vectors), -1)
+
+
+def _chunks(rows: int, width: int) -> list[slice]:
+    """Slices of rows whose intermediate arrays stay in the processor's cache."""
+    step = max(1, _VALUES_PER_CHUNK // width)
+    return [slice(start, start + step) for start in range(0, rows, step)]

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import bin_of, number, or_zero
-from riskloom.operators.keyed import join_null_safe
+from riskloom.operators.keyed import broadcast_if_small, join_null_safe
 from riskloom.operators.ordered import OrderedGroups
+from riskloom.runtime import checkpoint
 from riskloom.settings import HISTOGRAM_BINS
 
 SERIES = "series"
@@ -105,7 +106,7 @@ def box_plots(counts: DataFrame, summary: DataFrame, keys: Sequence[str] = (SERI
     value, (low_fence, high_fence) = F.col("value"), fences(F.col("q1"), F.col("q3"))
     lowest, highest = F.min(F.when(value >= low_fence, value)), F.max(F.when(value <= high_fence, value))
     return (
-        join_null_safe(counts, box, keys)
+        join_null_safe(counts, broadcast_if_small(checkpoint(box)), keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("count"),
@@ -120,14 +121,21 @@ def box_plots(counts: DataFrame, summary: DataFrame, keys: Sequence[str] = (SERI
     )
 
 
-def extents(values: DataFrame) -> DataFrame:
-    """Per series of stacked values: the count, std, min and max that histograms and densities need."""
-    return values.groupBy(SERIES).agg(
-        F.count("value").alias("count"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+def histograms_of(rows: DataFrame, series: Mapping[str, Column]) -> DataFrame:
+    """``histograms`` of named expressions, in two scans that shuffle nothing but extremes and bin counts."""
+    values = stack(rows, series)
+    return histograms(values.withColumn("n", F.isnotnull("value").cast("int")), _extents(values))
+
+
+def density_curves_of(rows: DataFrame, series: Mapping[str, Column]) -> DataFrame:
+    """``density_curves`` of named expressions. They need no ranks, and so no ``Distribution``."""
+    values = stack(rows, series)
+    return density_curves(value_counts(values), _extents(values))
+
+
+def _extents(values: DataFrame) -> DataFrame:
+    statistics = {"count": F.count, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    return checkpoint(values.groupBy(SERIES).agg(*(of("value").alias(name) for name, of in statistics.items())))
 
 
 def _beside(counts: DataFrame, per_series: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """How the scoring service and its models are doing: traffic, accuracy, calibration and drift."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import risk
 from riskloom.functions.times import week_start
-from riskloom.functions.values import number, or_zero
+from riskloom.functions.values import number
 from riskloom.operators.distribution import SERIES, Distribution, numbers, padded, quantile, stack
 
 SERVED_MODEL = ("model_name", "model_version")
 STATUS_OK = 200
+FEEDBACK_HORIZON = timedelta(days=30)
 BAND_WIDTH = 50
 DRIFT_BINS = 10
 SMALLEST_BIN_SHARE = 0.0001
@@ -40,6 +42,16 @@ def with_outcomes(calls: DataFrame, feedback: DataFrame) -> DataFrame:
     return answered(calls).dropDuplicates(["prediction_id"]).join(outcomes, "prediction_id", "left")
 
 
+def timely_matches(predictions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each report made within ``FEEDBACK_HORIZON`` of its prediction, and whether that ``is_correct``."""
+    served_at = F.col("served_at")
+    return (
+        reports.join(predictions, "prediction_id")
+        .where(F.col("reported_at").between(served_at, served_at + FEEDBACK_HORIZON))
+        .withColumn("is_correct", risk.risk_label(F.col("risk_probability")) == F.col("outcome"))
+    )
+
+
 def _traffic() -> list[Column]:
     return [F.count("*").alias("requests"), F.count_if(F.col("status_code") != STATUS_OK).alias("errors")]
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import or_zero
-from riskloom.operators.keyed import join_null_safe
+from riskloom.operators.keyed import broadcast_if_small, join_null_safe
 from riskloom.runtime import checkpoint
 
 _SLICE = "_slice"
@@ -32,8 +32,12 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], by: str, descending: bool = False) -> "OrderedGroups":
         """Slice rows whose ``by`` value is unique within their group, such as counts per value.
 
-        Range bounds come from a sample, so the slices are checkpointed to make every reader see the same.
+        Rows that Spark found small enough for one partition are one slice. Range bounds come from a sample,
+        so slices are checkpointed to make every reader see the same ones.
         """
+        rows = checkpoint(rows)
+        if rows.rdd.getNumPartitions() <= 1:
+            return cls(rows, tuple(keys), by, descending, 1)
         order = F.desc(by) if descending else F.asc(by)
         sliced = checkpoint(rows.repartitionByRange(*keys, order).withColumn(_SLICE, F.spark_partition_id()))
         return cls(sliced, tuple(keys), by, descending, sliced.rdd.getNumPartitions())
@@ -70,7 +74,7 @@ class OrderedGroups:
         return self.rows.groupBy(*self.keys, _SLICE).agg(*aggregates)
 
     def _joined(self, per_slice: DataFrame) -> DataFrame:
-        return join_null_safe(self.rows, per_slice, (*self.keys, _SLICE))
+        return join_null_safe(self.rows, broadcast_if_small(checkpoint(per_slice)), (*self.keys, _SLICE))
 
     def _within_slice(self) -> WindowSpec:
         keys = self.keys if self.slices <= 1 else (*self.keys, _SLICE)

@@ -158,22 +158,28 @@ def scatter_density(
 def first_transactions(transactions: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The earliest transactions of three lists: ``all``, ``loan`` and ``repayment``. Copies count once.
 
-    Copies share a dense rank, and Spark applies a rank limit in every task before the shuffle. So only the
-    head of each task's rows is shuffled, and copies are removed from those alone.
+    Sorting or deduplicating the whole ledger is avoided: any ``count`` distinct times bound a list's head,
+    and the earliest time of each hash bucket is a cheap source of early, distinct times.
     """
-    order = (F.col("transaction_start_time").asc_nulls_last(), "transaction_id")
+    time, of_list = F.col("transaction_start_time"), Window.partitionBy("list_name")
     listed = transactions.select(
         F.explode(F.array(F.lit("all"), loan_side())).alias("list_name"),
         *(without_nan(field) for field in transactions.schema),
     ).where(F.col("list_name").isNotNull())
-
-    def head(rows: DataFrame, *groups: str) -> DataFrame:
-        rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order))
-        return rows.withColumn("row_no", rank).where(F.col("row_no") <= count)
-
-    candidates = head(listed.withColumn("task", F.spark_partition_id()), "list_name", "task")
-    firsts = head(candidates.select(*listed.columns).distinct(), "list_name")
-    return firsts.select("list_name", "row_no", *transactions.columns)
+    one_bound_per_list = (
+        listed.groupBy("list_name", F.pmod(F.hash(time), F.lit(16 * count)))
+        .agg(F.min(time).alias("earliest"))
+        .groupBy("list_name")
+        .agg(F.get(F.sort_array(F.collect_list("earliest")), count - 1).alias("bound"))
+    )
+    return (
+        listed.join(F.broadcast(one_bound_per_list), "list_name")
+        .where(F.col("bound").isNull() | (time <= F.col("bound")))
+        .distinct()
+        .withColumn("row_no", F.row_number().over(of_list.orderBy(time.asc_nulls_last(), "transaction_id")))
+        .where(F.col("row_no") <= count)
+        .select("list_name", "row_no", *transactions.columns)
+    )
 
 
 def amount_outliers(transactions: DataFrame, summary: DataFrame) -> DataFrame:

@@ -59,14 +59,24 @@ def _numbers(raw_item: Column) -> Column:
     return F.struct(*(finite_number(raw_item[key], _JSON_NUMBER).alias(key.lower()) for key in MINIMUMS))
 
 
-def _violation(item_no: Column, field_name: str, reason: Column) -> Column:
-    return F.struct(item_no.alias("item_no"), F.lit(field_name).alias("field_name"), reason.alias("reason"))
+def _is_valid(item: Column) -> Column:
+    return reduce(operator.and_, (item[key.lower()] >= least for key, least in MINIMUMS.items()))
 
 
-def _reason(key: str, item: Column, item_no: Column) -> Column:
-    value, is_absent = item[key.lower()], F.col("raw_items")[item_no][key].isNull()
-    unusable = F.when(is_absent, "missing").otherwise("not_number")
-    return F.when(value.isNull(), unusable).when(value < MINIMUMS[key], "too_small")
+def _violations_of(raw_items: Column, items: Column) -> Column:
+    """What is wrong with a rejected request, as a list of (item_no, field_name, reason)."""
+
+    def violation(item_no: Column, field_name: str, reason: Column) -> Column:
+        return F.struct(item_no.alias("item_no"), F.lit(field_name).alias("field_name"), reason.alias("reason"))
+
+    def check(item: Column, item_no: Column, key: str) -> Column:
+        value = item[key.lower()]
+        unusable = F.when(raw_items[item_no][key].isNull(), "missing").otherwise("not_number")
+        return violation(item_no, key, F.when(value.isNull(), unusable).when(value < MINIMUMS[key], "too_small"))
+
+    checks = F.transform(items, lambda item, item_no: F.array(*(check(item, item_no, key) for key in MINIMUMS)))
+    failed = F.filter(F.flatten(checks), lambda result: result["reason"].isNotNull())
+    return F.coalesce(failed, F.array(violation(F.lit(-1), "body", F.lit("bad_body"))))
 
 
 def screen_score_requests(requests: DataFrame) -> DataFrame:
@@ -75,24 +85,17 @@ def screen_score_requests(requests: DataFrame) -> DataFrame:
     An accepted request has its ``items`` of recency, frequency and monetary. A rejected one keeps its body
     and lists its ``violations`` by item and field: bad_body, missing, not_number or too_small.
     """
-    checks = F.transform(
-        "items", lambda item, no: F.array(*(_violation(no, key, _reason(key, item, no)) for key in MINIMUMS))
-    )
-    failed = F.filter(F.flatten(checks), lambda check: check["reason"].isNotNull())
-    bad_body = F.array(_violation(F.lit(-1), "body", F.lit("bad_body")))
-    are_valid = F.forall(
-        "items", lambda item: reduce(operator.and_, (item[key.lower()] >= least for key, least in MINIMUMS.items()))
-    )
-    is_rejected = F.col("is_rejected")
+    raw_items, items, is_rejected = F.col("raw_items"), F.col("items"), F.col("is_rejected")
+    details = F.struct(*requests.columns, _violations_of(raw_items, items).alias("violations"))
     return (
         _with_raw_items(requests)
-        .withColumn("items", F.transform("raw_items", _numbers))
-        .withColumn("is_rejected", ~are_valid.eqNullSafe(True))
+        .withColumn("items", F.transform(raw_items, _numbers))
+        .withColumn("is_rejected", ~F.forall(items, _is_valid).eqNullSafe(True))
         .select(
             "request_id",
             "received_at",
-            F.when(~is_rejected, F.col("items")).alias("items"),
-            *screening.verdict(is_rejected, F.struct(*requests.columns, F.coalesce(failed, bad_body).alias("violations"))),
+            F.when(~is_rejected, items).alias("items"),
+            *screening.verdict(is_rejected, details),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import risk
@@ -82,11 +82,12 @@ def explain(rows: DataFrame, model: Model, *keep: str) -> DataFrame:
 
 def screen_portfolio(rfm: DataFrame, model: Model) -> DataFrame:
     """Screened rows: each customer scored, unless the scoring service's own rules would reject their RFM."""
-    problems = []
-    for key, least in requests.MINIMUMS.items():
-        value = number(key.lower())
-        problems.append(F.when(value.isNull(), f"{key.lower()} missing").when(value < least, f"{key.lower()} too_small"))
-    checked = with_risk(rfm, model).withColumn("reasons", F.array_compact(F.array(*problems)))
+
+    def problem(name: str, least: float) -> Column:
+        return F.when(number(name).isNull(), f"{name} missing").when(number(name) < least, f"{name} too_small")
+
+    problems = F.array(*(problem(key.lower(), least) for key, least in requests.MINIMUMS.items()))
+    checked = with_risk(rfm, model).withColumn("reasons", F.array_compact(problems))
     verdict = screening.verdict(F.array_size("reasons") > 0, F.struct("customer_id", *RFM, "reasons"))
     return checked.select("customer_id", *RFM, "risk_probability", "risk_label", *verdict)
 

@@ -54,6 +54,12 @@ def new_model_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64("model_name", "run_id"), 1)
 
 
+def tree_rows(saved_models: DataFrame) -> DataFrame:
+    """The trees of saved models as rows of the registry's tree table."""
+    trees = saved_models.select(new_model_id().alias("model_id"), F.posexplode("trees").alias("tree_no", "nodes"))
+    return trees.select((F.shiftright("model_id", 1) + F.col("tree_no")).alias("tree_id"), "model_id", "nodes")
+
+
 def promote(versions: DataFrame, candidates: DataFrame) -> DataFrame:
     """The registry after the candidates took their names' next versions in the order they finished.
 
@@ -128,3 +134,9 @@ def forest_importances(forests: DataFrame, trees: DataFrame) -> DataFrame:
         .withColumn("rank_no", F.row_number().over(of_version.orderBy(F.desc("importance"), "feature")))
         .select("model_version", "feature", "importance", "rank_no")
     )
+
+
+def saved_forest_importances(saved_models: DataFrame) -> DataFrame:
+    """``forest_importances`` of a forest that needn't be registered."""
+    forests = saved_models.withColumns({"model_id": new_model_id(), "model_version": F.lit(None)})
+    return forest_importances(forests, tree_rows(saved_models)).drop("model_version")

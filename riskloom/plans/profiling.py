@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom import settings
 from riskloom.jobs import profiling as jobs
 from riskloom.operators import customers, distribution, exploration, profiling, sketches
-from riskloom.operators.distribution import SERIES, Distribution, numbers, stack
+from riskloom.operators.distribution import SERIES, Distribution, numbers
 from riskloom.runtime import checkpoint, work_folder
 from riskloom.sources.data_folder import path_of, read
 
@@ -72,19 +72,22 @@ def amount_outliers(spark: SparkSession, data: str) -> DataFrame:
     return profiling.amount_outliers(ledger, Distribution.of(ledger, numbers(["amount"])).summary())
 
 
+def transaction_histograms(spark: SparkSession, data: str) -> DataFrame:
+    """The 50-bin histograms of amounts and of log values, with the edges of every bin."""
+    ledger = distribution.padded(read(spark, data, "wallet_txns"))
+    return distribution.histograms_of(ledger, exploration.plotted_series()).withColumnRenamed("n", "transactions")
+
+
 def density_curves(spark: SparkSession, data: str) -> DataFrame:
     """Smooth curves over the histograms of amounts and of log values."""
-    values = stack(read(spark, data, "wallet_txns"), exploration.plotted_series())
-    extents = checkpoint(distribution.extents(values))
-    return distribution.density_curves(distribution.value_counts(values), extents)
+    return distribution.density_curves_of(read(spark, data, "wallet_txns"), exploration.plotted_series())
 
 
 def customer_feature_histograms(spark: SparkSession, data: str) -> DataFrame:
     """How five summary features are distributed over the customers, in 50 bins each."""
     features = settings.LOAN_FIGURES[:5]
     summary = checkpoint(customers.customer_aggregates(read(spark, data, "wallet_txns")).select(*features))
-    values = stack(summary, numbers(features))
-    bins = distribution.histograms(values.withColumn("n", F.lit(1)), distribution.extents(values))
+    bins = distribution.histograms_of(summary, numbers(features))
     return bins.withColumnsRenamed({SERIES: "feature", "n": "customers"})
 
 

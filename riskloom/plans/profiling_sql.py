@@ -1,5 +1,7 @@
 """The results of the exact profiling queries, stated in DuckDB's SQL."""
 
+from pyspark.sql.types import StructField
+
 from riskloom import schemas
 from riskloom.jobs.profiling import LISTED_COLUMNS
 from riskloom.plans.customers_sql import BUILD_CUSTOMER_AGGREGATES
@@ -39,12 +41,12 @@ def _histograms(values: str) -> str:
     )"""
 
 
-def _missing(field: schemas.StructField) -> str:
+def _missing(field: StructField) -> str:
     value = f"if(isnan({field.name}), NULL, {field.name})" if field.dataType == schemas.DOUBLE else field.name
     return f"count(*) - count({value})"
 
 
-def _column_facts(number: int, field: schemas.StructField) -> str:
+def _column_facts(number: int, field: StructField) -> str:
     name, is_time = field.name, field.dataType == schemas.TIME
     listed = f"coalesce(list_sort(list(DISTINCT {name}::VARCHAR) FILTER ({name} IS NOT NULL)), [])"
     time = name if is_time else "NULL::TIMESTAMP"
@@ -131,6 +133,8 @@ MISSING_VALUE_REPORT = " UNION ALL ".join(
     for field in schema
 )
 
+TRANSACTION_HISTOGRAMS = f"SELECT * EXCLUDE (n), n AS transactions FROM {_histograms(_PLOTTED)}"
+
 DENSITY_CURVES = f"""
 WITH kernels AS (
     SELECT series, count(v) AS n, stddev_samp(v) * pow(nullif(n, 0), -0.2) AS h, min(v) AS lo, max(v) AS hi

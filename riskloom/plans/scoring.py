@@ -54,6 +54,11 @@ def explain_risk_scores(spark: SparkSession, data: str) -> DataFrame:
     return jobs.explain_scores(spark, path_of(data, "customer_profiles"), data, work_folder(spark))
 
 
+def explain_loan_decisions(spark: SparkSession, data: str) -> DataFrame:
+    """What each of the 26 features adds to the risk behind every loan decision."""
+    return jobs.explain_loans(spark, path_of(data, "loan_requests"), data, work_folder(spark))
+
+
 def portfolio_risk_assessment(spark: SparkSession, data: str) -> DataFrame:
     """How much of the whole customer book is high risk."""
     return jobs.assess_portfolio(spark, path_of(data, "wallet_txns"), data, work_folder(spark))

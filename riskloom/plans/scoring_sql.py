@@ -9,6 +9,7 @@ from riskloom.plans.shared_sql import (
     PROFILES,
     forest_scores,
     linear_scores,
+    prepared,
     prepared_rfm,
     production,
     tree_nodes,
@@ -158,6 +159,16 @@ FROM (
 )
 """
 
+EXPLAIN_LOAN_DECISIONS = f"""
+WITH complete AS (FROM {_COMPLETED_LOANS} WHERE missing_fields = [])
+SELECT request_id, p AS risk_probability, {CREDIT_SCORE} AS credit_score, * EXCLUDE (request_id, p)
+FROM (
+    SELECT request_id, 1 / (1 + exp(least(-intercept - sum(weight * z), 700))) AS p, intercept AS base_value,
+        {", ".join(f"sum(weight * z) FILTER (feature = '{name}') AS {name}_effect" for name in WIDE_FEATURES)}
+    FROM {prepared("complete", "request_id", production("wide_risk"), WIDE_FEATURES)} GROUP BY request_id, intercept
+)
+"""
+
 PORTFOLIO_RISK_ASSESSMENT = f"""
 WITH rfm AS {CUSTOMER_ACTIVITY}, valid AS (FROM rfm WHERE recency IS NOT NULL AND monetary >= 0)
 SELECT (SELECT count(*) FROM rfm) AS customers, (SELECT count(*) FROM rfm) - count(*) AS rejected,

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from riskloom import schemas
 from riskloom.functions import csv_fields
+from riskloom.functions.times import parse_utc
 from riskloom.operators.keyed import broadcast_if_small
 from riskloom.runtime import checkpoint
 from riskloom.sources import files
@@ -28,7 +29,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet, JSON lines, CSV with the schema's names as header, or a table that a job wrote."""
     table = Table(spark, path)
     if table.exists():
-        return table.read().to(schema)
+        stored = table.read()
+        _require_column(stored, schema.names[0], path)
+        return stored.to(schema)
     reader = spark.read.format(format_of(spark, path)).schema(schema)
     return reader.load(path, mode="FAILFAST", header=True, enforceSchema=False)
 
@@ -45,14 +48,20 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PROFILES)
 
 
+def _require_column(rows: DataFrame, name: str, path: str) -> None:
+    if name not in rows.columns:
+        raise ValueError(f"{path} has no column {name}, only {', '.join(rows.columns)}")
+
+
 def _read_csv_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Clean CSV files that share one header. Anything unreadable is an error; dirty files need ingesting."""
     text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    _require_column(text, schemas.CSV_HEADERS["transaction_id"], path)
     columns = []
     for field in schemas.TRANSACTIONS:
         header = schemas.CSV_HEADERS[field.name]
         raw = csv_fields.null_if_missing(F.col(header) if header in text.columns else F.lit(""))
-        typed = csv_fields.typed(raw, field.dataType)
+        typed = parse_utc(raw) if field.dataType == schemas.TIME else csv_fields.typed(raw, field.dataType)
         error = F.raise_error(F.concat(F.lit(f"Unreadable {header}: "), raw))
         columns.append(F.when(raw.isNotNull(), F.coalesce(typed, error)).alias(field.name))
     return text.select(columns)

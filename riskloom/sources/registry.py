@@ -3,6 +3,7 @@
 import time
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,15 @@ from riskloom import schemas
 from riskloom.models.model import Model
 from riskloom.operators import versions
 from riskloom.runtime import collect_at_most, local_frame, together
-from riskloom.settings import ARCHIVED, PREPARATION, PRODUCTION
+from riskloom.settings import ARCHIVED, LOGISTIC_REGRESSION, PREPARATION, PRODUCTION, RANDOM_FOREST
 from riskloom.sources.readers import read_table
 from riskloom.sources.saved_models import ModelNotFoundError, decode_model, load_model
 from riskloom.sources.tables import Table
 
 VERSIONS, TREES, RUN_LOG = "saved_models.parquet", "forest_trees.parquet", "run_log.parquet"
 
-# A forest is sent to every executor, so its size is checked before it is loaded: about 100 MB of nodes.
-MAX_FOREST_NODES = 2_000_000
+# A forest is sent to every executor, so its size is checked before it is loaded.
+MAX_FOREST_NODES = 1_000_000
 MAX_LIVE_VERSIONS = 200
 
 
@@ -63,9 +64,13 @@ class Registry:
             f"The registry at {self.folder} has no {' or '.join(names)} in stage {' or '.join(stages)}"
         )
 
-    def load_each(self, *names: str) -> list[Model]:
-        """The Production version of every name."""
-        return together(self.spark, *(lambda name=name: self.load(name) for name in names))
+    def load_serving(self, local: str | None = None) -> Model:
+        """The model that answers scoring requests: the Production forest, else the Production logistic model."""
+        return self.load(RANDOM_FOREST, LOGISTIC_REGRESSION, local=local)
+
+    def load_each(self, *names: str, local: str | None = None) -> list[Model]:
+        """``load`` every one of the names."""
+        return together(self.spark, *(partial(self.load, name, local=local) for name in names))
 
     def load_live(self, *names: str, besides: Model) -> list[Model]:
         """Every other version of these names that is not archived."""
@@ -83,9 +88,7 @@ class Registry:
         before = self.versions()
         new = candidates.join(before, ["model_name", "run_id"], "left_anti")
         if "trees" in new.columns:
-            trees = new.select(versions.new_model_id().alias("model_id"), F.posexplode("trees").alias("no", "nodes"))
-            numbered = trees.select((F.shiftright("model_id", 1) + F.col("no")).alias("tree_id"), "model_id", "nodes")
-            self._table(TREES).append(numbered.join(self.trees(), "model_id", "left_anti"))
+            self._table(TREES).append(versions.tree_rows(new).join(self.trees(), "model_id", "left_anti"))
         return self._table(VERSIONS).replace(versions.promote(before, new.drop("trees"))).read()
 
     def log(self, runs: Mapping[str, Mapping[str, Mapping[str, float | None]]]) -> None:
@@ -122,13 +125,13 @@ class Registry:
 
     def _model_of(self, version: Row) -> Model:
         record = version.asDict(recursive=True)
-        if record["intercept"] is not None or record["centroids"] is not None:
+        title = f"Version {version.model_version} of {version.model_name}"
+        if version.intercept is not None or version.centroids is not None or version.model_name == PREPARATION:
             return decode_model(record)
-        title = f"Version {record['model_version']} of {record['model_name']}"
-        trees = self.trees().where(F.col("model_id") == record["model_id"])
-        nodes = trees.agg(F.sum(F.array_size("nodes.samples"))).first()[0]
-        if not record["terms"] or not (nodes or record["model_name"] == PREPARATION):
+        trees = self.trees().where(F.col("model_id") == version.model_id)
+        [nodes] = trees.agg(F.sum(F.array_size("nodes.samples"))).first()
+        if not nodes:
             raise ModelNotFoundError(f"{title} is registered without its parameters")
-        if nodes and nodes > MAX_FOREST_NODES:
+        if nodes > MAX_FOREST_NODES:
             raise ValueError(f"{title} has {nodes:,} nodes; at most {MAX_FOREST_NODES:,} can be served")
         return decode_model(record, trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks())

@@ -43,6 +43,11 @@ def new_run_id() -> str:
 
 def save_models(spark: SparkSession, path: str, *models: Model, run_id: str | None = None) -> DataFrame:
     """Replace the models at ``path``, all in one write, and return their stored rows."""
+    return Table(spark, path).replace(model_rows(spark, *models, run_id=run_id)).read()
+
+
+def model_rows(spark: SparkSession, *models: Model, run_id: str | None = None) -> DataFrame:
+    """One row per model, with its parameters and its ``trees``."""
     run_id = run_id or new_run_id()
     records = [
         {
@@ -57,7 +62,7 @@ def save_models(spark: SparkSession, path: str, *models: Model, run_id: str | No
     trees = _nest([_encode_trees(model) for model in models])
     rows = pa.Table.from_pylist(records, to_arrow_schema(_PARAMETERS)).append_column("trees", trees)
     layout = schemas.struct(**{field.name: field.dataType for field in _PARAMETERS}, trees=ArrayType(schemas.NODES))
-    return Table(spark, path).replace(spark.createDataFrame(rows, layout)).read()
+    return spark.createDataFrame(rows, layout)
 
 
 def load_model(spark: SparkSession, path: str, *names: str) -> Model:

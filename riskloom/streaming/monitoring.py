@@ -1,17 +1,17 @@
 """Watching the scoring service and matching its predictions with what became of them."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
-from riskloom.functions.risk import risk_label
 from riskloom.operators import monitoring
+from riskloom.operators.keyed import broadcast_if_small
 from riskloom.sources.tables import Table
 from riskloom.streaming.streams import Pace, once_each, read_stream, run
 
-FEEDBACK_HORIZON = timedelta(days=30)
+_PREDICTION = ("prediction_id", "served_at", *monitoring.SERVED_MODEL, "risk_probability")
+_REPORT = ("prediction_id", "reported_at", "feedback_id", "outcome")
+_MATCH = ("feedback_id", "prediction_id", *monitoring.SERVED_MODEL, "risk_probability", "outcome", "is_correct")
 
 
 def stream_service_metrics(spark: SparkSession, predictions: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -31,53 +31,36 @@ def stream_feedback_matches(
     A stream-stream join would keep all reports on one prediction in a single state partition. Here both
     sides are kept in ``arrivals`` and matched by batch joins, in which Spark splits a hot prediction.
     """
-    served = monitoring.answered(read_stream(spark, predictions, schemas.PREDICTIONS, pace)).select(
-        F.concat(F.lit("p"), "prediction_id").alias("arrival_id"),
-        "prediction_id",
-        F.col("served_at").alias("at"),
-        *monitoring.SERVED_MODEL,
-        "risk_probability",
-    )
-    reported = monitoring.usable_reports(read_stream(spark, feedback, schemas.FEEDBACK, pace)).select(
-        F.concat(F.lit("r"), "feedback_id").alias("arrival_id"),
-        "prediction_id",
-        F.col("reported_at").alias("at"),
-        "feedback_id",
-        "outcome",
-    )
+    served = monitoring.answered(read_stream(spark, predictions, schemas.PREDICTIONS, pace))
+    reported = monitoring.usable_reports(read_stream(spark, feedback, schemas.FEEDBACK, pace))
+    both = served.select(*_PREDICTION).unionByName(reported.select(*_REPORT), allowMissingColumns=True)
+    arrival_id = F.coalesce(F.concat(F.lit("r"), "feedback_id"), F.concat(F.lit("p"), "prediction_id"))
+    distinct = once_each(both.withColumn("arrival_id", arrival_id), "arrival_id").drop("arrival_id")
     arrivals, matches = Table(spark, f"{output}/arrivals"), Table(spark, f"{output}/matches")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         known = arrivals.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id).read()
-        matches.append(_completed_matches(known, F.col("batch_id") == batch_id), batch_id)
+        new, earlier = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
+        found = _matches(new, new)
+        if batch_id > 0:
+            partners = _possible_partners(earlier, new)
+            found = found.union(_matches(new, partners)).union(_matches(partners, new))
+        matches.append(found, batch_id)
 
-    both = served.unionByName(reported, allowMissingColumns=True)
-    run(once_each(both, "arrival_id").drop("arrival_id"), write_batch, output, pace)
+    run(distinct, write_batch, output, pace)
     return matches.read()
 
 
-def _completed_matches(arrivals: DataFrame, is_new: Column) -> DataFrame:
-    """The matches whose second half is new. Files outside the new rows' reach in time are skipped."""
-    earliest, latest = arrivals.where(is_new).agg(*(f("at").cast("string") for f in (F.min, F.max))).first()
-    horizon = F.lit(FEEDBACK_HORIZON)
-    start, end = F.lit(earliest).cast(schemas.TIME) - horizon, F.lit(latest).cast(schemas.TIME) + horizon
-    nearby = arrivals.where(F.col("at").between(start, end))
-    is_report = F.col("feedback_id").isNotNull()
-    reports = nearby.where(is_report).select(
-        "prediction_id", "feedback_id", "outcome", F.col("at").alias("reported_at"), is_new.alias("report_is_new")
-    )
-    served = nearby.where(~is_report).drop("feedback_id", "outcome")
-    in_time = F.col("reported_at").between(F.col("at"), F.col("at") + horizon)
-    is_correct = risk_label(F.col("risk_probability")) == F.col("outcome")
-    return (
-        reports.join(served, "prediction_id")
-        .where(in_time & (is_new | F.col("report_is_new")))
-        .select(
-            "feedback_id",
-            "prediction_id",
-            *monitoring.SERVED_MODEL,
-            "risk_probability",
-            "outcome",
-            is_correct.alias("is_correct"),
-        )
-    )
+def _matches(predictions_among: DataFrame, reports_among: DataFrame) -> DataFrame:
+    predictions = predictions_among.where(F.isnull("feedback_id")).select(*_PREDICTION)
+    reports = reports_among.where(F.isnotnull("feedback_id")).select(*_REPORT)
+    return monitoring.timely_matches(predictions, reports).select(*_MATCH)
+
+
+def _possible_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Earlier arrivals on the new rows' predictions. Files beyond the new rows' reach in time are skipped."""
+    time, horizon = F.coalesce("served_at", "reported_at"), monitoring.FEEDBACK_HORIZON
+    reach = new.agg((F.min(time) - horizon).cast("string"), (F.max(time) + horizon).cast("string")).first()
+    start, end = (F.lit(bound).cast(schemas.TIME) for bound in reach)
+    nearby = earlier.where(F.col("served_at").between(start, end) | F.col("reported_at").between(start, end))
+    return nearby.join(broadcast_if_small(new.select("prediction_id").distinct()), "prediction_id", "left_semi")

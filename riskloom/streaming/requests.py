@@ -14,12 +14,12 @@ from riskloom.streaming.streams import Pace, once_each, read_stream, run
 def stream_answers(
     spark: SparkSession, score_requests: str, registry: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Answer each raw JSON request once with the Production forest, appending to ``predictions``.
+    """Answer each raw JSON request once with the serving model, appending to ``predictions``.
 
     Rejected requests go to that table's quarantine in the same write.
     """
     calls = once_each(read_stream(spark, score_requests, schemas.SCORE_REQUESTS, pace), "request_id")
-    model = Registry(spark, registry).load(settings.RANDOM_FOREST)
+    model = Registry(spark, registry).load_serving()
     predictions = Table(spark, f"{output}/predictions")
     run(scoring.answer_score_requests(calls, model), predictions.append, output, pace)
     return predictions.read()

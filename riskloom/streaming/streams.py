@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from riskloom.runtime import local_frame
 from riskloom.sources import files
 from riskloom.sources.readers import format_of
+from riskloom.sources.tables import Table
 
 # State that is never evicted has to live on disk, not on the heap. A session's own choices are kept.
 STATE_SETTINGS = {
@@ -48,6 +49,8 @@ def open_files(spark: SparkSession, path: str, reader: DataStreamReader, pace: P
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """Stream the Parquet or JSON lines files at ``path`` with a declared schema."""
+    if Table(spark, path).exists():
+        raise ValueError(f"{path} is a table that a job wrote; a stream needs a folder of plain files")
     reader = spark.readStream.format(format_of(spark, path)).schema(schema)
     return open_files(spark, path, reader.options(mode="FAILFAST", header=True, enforceSchema=False), pace)
 

@@ -115,7 +115,7 @@ def _odd_tables() -> dict[str, list[dict]]:
         risk_label=[None, 0, 0, 1, 1, 2],
         loan_amount=[None, NAN, 4000.0, 90_000.0],
     )
-    profiles.append({"customer_id": "unlabelled", "provider_id": "unseen", "channel_id": "unseen", "transaction_day": 9})
+    profiles.append({"customer_id": "new", "provider_id": "unseen", "channel_id": "unseen", "transaction_day": 9})
     calls = [(endpoint, body) for endpoint in ("/predict", "/predict/single") for body in BODIES]
     return {
         "wallet_txns": with_copies(ledger),
@@ -155,7 +155,13 @@ def _odd_tables() -> dict[str, list[dict]]:
             )
         ),
         "outcome_feedback": with_copies(
-            rows("feedback_id", range(300), prediction_id=[None, *range(160)], reported_at=TIMES, outcome=[None, -1, 0, 0, 1])
+            rows(
+                "feedback_id",
+                range(300),
+                prediction_id=[None, *range(160)],
+                reported_at=TIMES,
+                outcome=[None, -1, 0, 0, 1],
+            )
         ),
         "run_log": rows(
             "entry_id",

@@ -74,12 +74,17 @@ def test_a_csv_ledger_is_read_by_header_name(spark, tmp_path):
         "Amount,Extra,TransactionStartTime,CustomerId,TransactionId\n"
         '5,x,2024-01-01T03:00:00+03:00,"a,""b""",T1\n'
         "NA,y,,c,T2\n"
+        "6,z,2024-03-10 02:30:00.25,c,T3\n"
     )
     ledger = read_transactions(spark, str(path))
     assert ledger.schema == schemas.TRANSACTIONS
     assert_rows(
         ledger.select("transaction_id", "customer_id", "amount", "transaction_start_time", "txn_value"),
-        [("T1", 'a,"b"', 5.0, datetime(2024, 1, 1), None), ("T2", "c", None, None, None)],
+        [
+            ("T1", 'a,"b"', 5.0, datetime(2024, 1, 1), None),
+            ("T2", "c", None, None, None),
+            ("T3", "c", 6.0, datetime(2024, 3, 10, 2, 30, 0, 250_000), None),
+        ],
     )
 
 
@@ -89,6 +94,12 @@ def test_an_unreadable_value_in_a_csv_ledger_is_an_error(spark, tmp_path):
         read_transactions(spark, str(tmp_path)).collect()
 
 
+def test_a_file_that_is_no_ledger_is_refused(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("Name,Amount\nx,1\n")
+    with pytest.raises(ValueError, match="no column TransactionId"):
+        read_transactions(spark, str(tmp_path))
+
+
 def test_a_missing_ledger_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.parquet"):
         jobs.build_aggregates(spark, str(tmp_path / "nowhere.parquet"), str(tmp_path / "out"))

@@ -13,7 +13,7 @@ from riskloom.jobs import preparation as jobs
 from riskloom.models import preparation
 from riskloom.models.model import Model, Term
 from riskloom.models.preparation import Imputer, OneHotEncoder, Scaler, fit_terms
-from riskloom.models.trees import Tree
+from riskloom.models.trees import LeafIndex, Leaves, Tree
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.saved_models import ModelNotFoundError, load_model, load_step, save_models, save_step
 from tests.support import assert_rows, frame, write_parquet
@@ -48,6 +48,10 @@ def expected_value(tree: Tree, point, known, node: int = 0, levels_left: int = 9
     return sum(tree.samples[c] * expected_value(tree, point, known, c) for c in children) / tree.samples[node]
 
 
+def predict(trees: list[Tree], points: np.ndarray) -> list[float]:
+    return list(sum(index.total(points) for index in LeafIndex.covering([Leaves(tree) for tree in trees])))
+
+
 def shapley_by_permutations(tree: Tree, point) -> np.ndarray:
     effects = np.zeros(len(point))
     for order in permutations(range(len(point))):
@@ -62,10 +66,20 @@ def test_trees_predict_explain_and_shrink_by_definition(features, depth):
         tree = random_tree(chance, features, depth)
         points = chance.integers(-3, 4, (12, features)).astype(float)
         everything = range(features)
-        assert list(tree.predict(points)) == [expected_value(tree, point, everything) for point in points]
-        assert list(tree.cut(2).predict(points)) == [expected_value(tree, point, everything, 0, 2) for point in points]
+        assert predict([tree], points) == [expected_value(tree, point, everything) for point in points]
+        assert predict([tree.cut(2)], points) == [expected_value(tree, point, everything, 0, 2) for point in points]
         expected = [shapley_by_permutations(tree, point) for point in points]
-        np.testing.assert_allclose(tree.effects(points), expected, atol=1e-12)
+        np.testing.assert_allclose(Leaves(tree).effects(points), expected, atol=1e-12)
+
+
+def test_deep_trees_that_span_several_indexes_reach_the_same_leaves():
+    chance = np.random.default_rng(9)
+    trees, points = [random_tree(chance, 12, 11) for _ in range(30)], chance.integers(-3, 4, (600, 12)).astype(float)
+    assert len(LeafIndex.covering([Leaves(tree) for tree in trees])) > 1
+    expected = [sum(expected_value(tree, point, range(12)) for tree in trees) for point in points]
+    assert predict(trees, points) == pytest.approx(expected, abs=1e-12)
+    explained = sum(tree.value[0] + Leaves(tree).effects(points).sum(axis=1) for tree in trees)
+    assert list(explained) == pytest.approx(expected, abs=1e-10)
 
 
 def test_saved_models_score_the_same_and_their_effects_add_up(spark, tmp_path):
@@ -97,8 +111,14 @@ def test_decision_rules_at_their_boundaries(spark):
 
 @pytest.fixture
 def train(spark):
-    rows = [(1.0, 0.1, None, "b", 10), (2.0, 0.1, None, "a", 9), (3.0, 0.1, NAN, None, None), (10.0, NAN, None, None, None)]
-    return frame(spark, [*rows, (None, 0.1, None, None, None)], "x double, same double, gaps double, kind string, code int")
+    rows = [
+        (1.0, 0.1, None, "b", 10),
+        (2.0, 0.1, None, "a", 9),
+        (3.0, 0.1, NAN, None, None),
+        (10.0, NAN, None, None, None),
+        (None, 0.1, None, None, None),
+    ]
+    return frame(spark, rows, "x double, same double, gaps double, kind string, code int")
 
 
 def test_steps_learn_exact_values_and_survive_saving(spark, train, tmp_path):
@@ -144,5 +164,5 @@ def test_fitted_medians_apply_unchanged_to_another_table(spark, tmp_path):
         return write_parquet(tmp_path / f"{name}.parquet", records, schemas.TRANSACTIONS)
 
     jobs.impute_amounts(spark, ledger("old", 1.0, 2.0), str(tmp_path / "first"))
-    filled = jobs.impute_amounts(spark, ledger("new", 70.0, None), str(tmp_path / "out"), str(tmp_path / "first/fitted"))
+    filled = jobs.impute_amounts(spark, ledger("new", 70.0, None), f"{tmp_path}/out", f"{tmp_path}/first/fitted")
     assert_rows(filled.select("transaction_id", "amount"), [("70.0", 70.0), ("None", 1.5)])

@@ -38,8 +38,8 @@ def test_scoring_falls_back_from_the_stage_to_unstaged_to_local(spark, tiny, fol
     save_models(spark, local, Model("retired", TERMS, intercept=1.0))
 
     def version_used(name: str, **options) -> int | None:
-        scores = scoring.score_profiles(spark, path_of(tiny, "customer_profiles"), folder, str(tmp_path / "out"), name, **options)
-        return scores.first()["model_version"]
+        paths = path_of(tiny, "customer_profiles"), folder, str(tmp_path / "out")
+        return scoring.score_profiles(spark, *paths, name, **options).first()["model_version"]
 
     assert version_used("logistic_regression") == 2
     assert version_used("unstaged") == 2
@@ -66,8 +66,8 @@ def test_a_missing_model_fails_a_decision_but_only_skips_the_report(spark, tiny,
     with pytest.raises(ModelNotFoundError, match="wide_risk"):
         scoring.decide_loans(spark, path_of(tiny, "loan_requests"), folder, str(output))
     with caplog.at_level(logging.WARNING, "riskloom"):
-        assert scoring.report_model_performance(spark, path_of(tiny, "customer_profiles"), folder, str(output)).isEmpty()
-    assert "no random_forest" in caplog.text and not output.exists()
+        curves = scoring.report_model_performance(spark, path_of(tiny, "customer_profiles"), folder, str(output))
+    assert curves.isEmpty() and "no random_forest" in caplog.text and not output.exists()
 
 
 def test_a_forest_beyond_the_size_bound_is_not_loaded(spark, tiny, monkeypatch):

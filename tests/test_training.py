@@ -197,25 +197,36 @@ def test_both_models_learn_the_proxy_label(trained):
 
 def test_the_run_is_logged_and_its_winner_serves(spark, small, trained, registry):
     [run] = versions.compare_runs(registry.run_log()).collect()
-    assert (run["raw_data_rows"], run["n_customers"], run["best_model"]) == (20_000, len(trained), trained.best_model[0])
+    assert (run["raw_data_rows"], run["n_customers"]) == (20_000, len(trained))
+    assert run["best_model"] == trained.best_model[0]
     assert_rows(
         registry.versions().select("model_name", "model_version", "stage", "run_id"),
         [(name, 1, "Production", run["run_id"]) for name in (run["best_model"], settings.PREPARATION)],
     )
-    served = registry.load(settings.RANDOM_FOREST, settings.LOGISTIC_REGRESSION)
+    served = registry.load_serving()
     assert registry.load(settings.PREPARATION).terms[0].center == served.terms[0].center
     rfm = customers.rfm(read(spark, small, "wallet_txns")).dropna()
     scores = trained.rf_probability if served.trees else trained.lr_probability
     assert_rows(rfm.select("customer_id", served.probability()), zip(trained.customer_id, scores))
 
 
+def test_the_performance_report_takes_the_loser_from_the_saved_models(spark, run_folder, registry, tmp_path):
+    curves = scoring.report_model_performance(
+        spark, f"{run_folder}/customers", registry.folder, str(tmp_path), local_models=f"{run_folder}/models"
+    )
+    areas = dict(curves.select("model_name", "auc").distinct().collect())
+    assert areas == pytest.approx({"logistic_regression": 1, "random_forest": 1}, abs=0.01)
+    importances = Table(spark, str(tmp_path / "importances")).read()
+    assert importances.where("rank_no = 1").first()["feature"] == "recency"
+
+
 def test_a_stopped_run_leaves_production_alone_and_can_be_promoted_later(spark, tiny, registry, tmp_path):
     copy = Registry(spark, str(tmp_path / "registry"))
     copy.start_from(registry)
     with stop_before_commit("saved_models.parquet"):
         training.train_risk_models(spark, path_of(tiny, "wallet_txns"), str(tmp_path))
     assert_rows(copy.versions(), registry.versions())
-    assert copy.load(settings.RANDOM_FOREST, settings.LOGISTIC_REGRESSION).version == 1
+    assert copy.load_serving().version == 1
     [winner] = versions.pending_winners(copy.run_log(), copy.versions()).collect()
     promote_finished_runs(spark, copy.folder, models=str(tmp_path / "models"))
     name = winner["model_name"]
