@@ -32,7 +32,7 @@ from riskloom.streaming.streams import Pace
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
-    """Run a named query on a data folder, and write its result to a table if ``output`` is given."""
+    """Run a named query on a data folder. Its result is written to ``output``, or else shown."""
     queries = named_queries()
     if name not in queries:
         raise ValueError(f"There is no query {name}. Choose from: {', '.join(sorted(queries))}")
@@ -117,20 +117,23 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         _add_options(command, job)
+        command.add_argument("--show", action="store_true", help="log the first rows of the result")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A missing input, a missing model or unusable data ends it with status 1."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, show = options.pop("job"), options.pop("show")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     try:
-        log_table("First rows of the result", job(get_session(), **options))
+        result = job(get_session(), **options)
     except (FileNotFoundError, FileExistsError, ModelNotFoundError, ValueError) as problem:
         print(f"riskloom: {problem}", file=sys.stderr)
         return 1
+    if show or (job is query and not options["output"]):
+        log_table("First rows of the result", result)
     return 0

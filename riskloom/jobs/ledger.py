@@ -35,13 +35,13 @@ def merge_exports(spark: SparkSession, transactions: str, exports: str, output:
     """
     ledger = Table(spark, f"{output}/ledger")
 
-    def stored() -> DataFrame:
+    def current() -> DataFrame:
         if not ledger.exists():
             ledger.replace(export_lines.as_ledger(read_transactions(spark, transactions)))
         return ledger.read()
 
     lines = read_export_lines(spark, exports)
-    before, delivered = together(spark, stored, lambda: accept_delivery(lines, output))
+    before, delivered = together(spark, current, lambda: accept_delivery(lines, output))
     changes = checkpoint(export_lines.ledger_changes(before, delivered))
     ledger.upsert(changes.select(*before.columns), ["transaction_id"])
     return export_lines.apply_changes(before, changes)
@@ -56,7 +56,7 @@ def update_aggregates(spark: SparkSession, transactions: str, exports: str, outp
     """
     entries, summary = Table(spark, f"{output}/entries"), Table(spark, f"{output}/summary")
 
-    def stored() -> DataFrame:
+    def current() -> DataFrame:
         if not entries.exists():
             entries.replace(export_lines.as_ledger(read_transactions(spark, transactions).select(*_SUMMARY_INPUTS)))
         if not summary.exists():
@@ -64,7 +64,7 @@ def update_aggregates(spark: SparkSession, transactions: str, exports: str, outp
         return entries.read()
 
     lines = read_export_lines(spark, exports)
-    before, delivered = together(spark, stored, lambda: accept_delivery(lines, output))
+    before, delivered = together(spark, current, lambda: accept_delivery(lines, output))
     changes = checkpoint(export_lines.ledger_changes(before, delivered))
     touched = checkpoint(customers.touched_customers(changes))
     summary.upsert(

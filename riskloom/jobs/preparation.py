@@ -13,7 +13,7 @@ from riskloom.functions.values import number
 from riskloom.models.model import Model
 from riskloom.models.preparation import Imputer, OneHotEncoder, Scaler, fit_terms
 from riskloom.operators import customers, split
-from riskloom.runtime import checkpoint, spread
+from riskloom.runtime import spread
 from riskloom.sources.readers import read_profiles, read_transactions
 from riskloom.sources.saved_models import Step, load_model, load_step, save_models, save_step
 from riskloom.sources.tables import Table, publish
@@ -49,7 +49,7 @@ def impute_categories(spark: SparkSession, transactions: str, output: str, fitte
 
 def scale_rfm(spark: SparkSession, transactions: str, output: str, fitted: str | None = None) -> DataFrame:
     """Standardise every customer's RFM to mean 0 and deviation 1."""
-    rfm = checkpoint(customers.rfm(read_transactions(spark, transactions)))
+    rfm = customers.stored_rfm(read_transactions(spark, transactions))
     scaler = _step(spark, Scaler, lambda: Scaler.fit(rfm, settings.RFM), fitted, output)
     scaled = rfm.transform(scaler.apply).withColumnsRenamed({name: f"{name}_z" for name in settings.RFM})
     return publish(scaled, f"{output}/prepared")

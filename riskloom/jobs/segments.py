@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import settings
 from riskloom.operators import customers, profiling, segments
-from riskloom.runtime import checkpoint, log_table, together
+from riskloom.runtime import log_table, together
 from riskloom.sources.readers import read_profiles, read_transactions
 from riskloom.sources.registry import Registry
 from riskloom.sources.saved_models import save_models
@@ -12,7 +12,7 @@ from riskloom.sources.tables import publish, publish_report
 
 
 def _write_labelled(spark: SparkSession, transactions: str, output: str, seed: int) -> DataFrame:
-    rfm = checkpoint(customers.rfm(read_transactions(spark, transactions)))
+    rfm = customers.stored_rfm(read_transactions(spark, transactions))
     model = segments.fit_segments(rfm, seed=seed)
     labelled, _ = together(
         spark,
@@ -49,7 +49,7 @@ def assign_segments(spark: SparkSession, transactions: str, registry: str, outpu
     """Place today's customers in the Production segments and label them, without clustering again."""
     ledger = read_transactions(spark, transactions)
     model = Registry(spark, registry).load(settings.SEGMENTS)
-    labelled = segments.with_risk_label(segments.with_segments(checkpoint(customers.rfm(ledger)), model))
+    labelled = segments.with_risk_label(segments.with_segments(customers.stored_rfm(ledger), model))
     return publish(labelled.select("customer_id", "cluster", "distance", "risk_label"), output)
 
 

@@ -12,7 +12,7 @@ from riskloom.models.model import Model
 from riskloom.models.preparation import fit_terms
 from riskloom.operators import customers, roc, segments, split, versions
 from riskloom.operators.distribution import SERIES, stack
-from riskloom.runtime import checkpoint, log, pinned, together
+from riskloom.runtime import log, pinned, together
 from riskloom.sources.readers import read_table, read_transactions
 from riskloom.sources.registry import Registry
 from riskloom.sources.saved_models import load_model, new_run_id, save_models
@@ -100,7 +100,7 @@ def _train_and_record(ledger: DataFrame, output: str, registry: str | None, seed
 
 
 def _train(ledger: DataFrame, output: str, seed: int) -> TrainingRun:
-    rfm = checkpoint(customers.rfm(ledger)).where(F.col("recency").isNotNull())
+    rfm = customers.stored_rfm(ledger).where(F.col("recency").isNotNull())
     clusters = segments.fit_segments(rfm, seed=seed)
     with pinned(segments.proxy_labels(rfm, clusters)) as labelled:
         sets = split.stratified_split(labelled, "customer_id", "risk_label", seed=seed)

@@ -14,12 +14,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import constant
 from riskloom.settings import KMEANS_MAX_ITERATIONS, KMEANS_STARTS, SEED
 
 # Summed squared centroid movement, in standardised units, at which starts can be compared.
 COMPARISON_TOLERANCE = 1e-4
 # The same for the winner, small enough that practically no point still changes its cluster.
 FINAL_TOLERANCE = 1e-8
+SEEDING_TRIALS = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,36 +43,32 @@ def _axes(dimensions: int) -> list[str]:
     return [f"_x{axis}" for axis in range(dimensions)]
 
 
-def _literal(values: Sequence | float) -> str:
-    return f"array({', '.join(map(_literal, values))})" if np.ndim(values) else f"{float(values)!r}D"
+def _squared_distance(cluster: int, dimensions: int) -> str:
+    gaps = (f"({name} - centroids[{cluster}][{axis}])" for axis, name in enumerate(_axes(dimensions)))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def _with_nearest(rows: DataFrame, clusters: int, dimensions: int) -> DataFrame:
     """Add ``cluster``, the first nearest of a row's ``centroids``, and its ``squared_distance``."""
-    distances = {
-        f"_to_{cluster}": " + ".join(
-            "{0} * {0}".format(f"({name} - centroids[{cluster}][{axis}])")
-            for axis, name in enumerate(_axes(dimensions))
-        )
-        for cluster in range(clusters)
-    }
-    least = f"least({', '.join(distances)}, NULL)"
-    choice = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(distances))
-    measured = rows.selectExpr("*", *(f"{distance} AS {name}" for name, distance in distances.items()))
-    others = f"* EXCEPT (centroids, {', '.join(distances)})"
-    return measured.selectExpr(others, f"CASE {least} {choice} END AS cluster", f"{least} AS squared_distance")
+    distances = ", ".join(_squared_distance(cluster, dimensions) for cluster in range(clusters))
+    return rows.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        "* EXCEPT (centroids, distances)",
+        "int(array_position(distances, array_min(distances))) - 1 AS cluster",
+        "array_min(distances) AS squared_distance",
+    )
 
 
 def assign(rows: DataFrame, coordinates: Sequence[Column], centroids: Sequence[Sequence[float]]) -> DataFrame:
     """Add each row's nearest ``cluster``, the lowest on ties, and its ``squared_distance``."""
     axes = _axes(len(coordinates))
-    placed = rows.withColumns({**dict(zip(axes, coordinates)), "centroids": F.expr(_literal(centroids))})
+    placed = rows.withColumns({**dict(zip(axes, coordinates)), "centroids": constant(centroids, "array<array<double>>")})
     return _with_nearest(placed, *np.shape(centroids)).drop(*axes)
 
 
 def _assign_for_each(points: DataFrame, starts: Sequence[np.ndarray]) -> DataFrame:
     """Each point once per ``start``. The centroids are data, so every pass reuses the same generated code."""
-    repeated = points.selectExpr("*", f"posexplode({_literal(starts)}) AS (start, centroids)")
+    listed = constant(np.array(starts).tolist(), "array<array<array<double>>>")
+    repeated = points.select("*", F.posexplode(listed).alias("start", "centroids"))
     return _with_nearest(repeated, *starts[0].shape)
 
 
@@ -110,25 +108,30 @@ def iterate(
     return [states[number] for number in sorted(states)]
 
 
-def _seed(points: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:
-    """K-means++ for all starts at once, in one pass per centroid.
+def _draw(weighted: DataFrame, axes: Sequence[str], seed: int, step: int) -> np.ndarray:
+    """For each ``start``, a point drawn in proportion to its ``squared_distance``, as a list of one centroid.
 
-    The point with the least exponential draw divided by its weight is a sample in proportion to weight.
+    The point with the least exponential random number divided by its weight is such a draw.
     """
+    uniform = (F.shiftrightunsigned(F.xxhash64("id", "start", F.lit([seed, step])), 12) + 0.5) / 2**52
+    racing = weighted.withColumn("time", F.try_divide(-F.log(uniform), "squared_distance"))
+    winners = racing.groupBy("start").agg(*(F.min_by(name, "time").alias(name) for name in axes)).dropna()
+    return np.array([[point] for _, *point in sorted(winners.collect())])
+
+
+def _seed(points: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:
+    """Greedy k-means++ for all starts at once: each further centroid is the best of a few distant draws."""
     axes = points.columns[1:]
-    chosen = np.empty((starts, 0, len(axes)))
-    for step in range(clusters):
-        if step == 0:
-            weighted = points.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start", "1D AS squared_distance")
-        else:
-            weighted = _assign_for_each(points, chosen).where("squared_distance > 0")
-        uniform = f"(shiftrightunsigned(xxhash64(id, {int(seed)}, start, {step}), 12) + 0.5D) / {2**52}"
-        drawn = weighted.withColumn("draw", F.expr(f"-ln({uniform}) / squared_distance"))
-        winner = ", ".join(f"min_by({name}, draw)" for name in axes)
-        winners = sorted(drawn.groupBy("start").agg(F.expr(f"array({winner})")).collect())
-        if len(winners) < starts:
-            raise ValueError(f"{clusters} clusters need at least {clusters} distinct points, not {step}")
-        chosen = np.concatenate([chosen, [[point] for _, point in winners]], axis=1)
+    alike = points.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start", "1D AS squared_distance")
+    chosen = _draw(alike, axes, seed, 0)
+    for step in range(1, clusters):
+        repeated = np.repeat(chosen, SEEDING_TRIALS, axis=0)
+        drawn = _draw(_assign_for_each(points, repeated), axes, seed, step) if chosen.size else chosen
+        if not drawn.size:
+            raise ValueError(f"{clusters} clusters need at least {clusters} distinct points")
+        trials = np.concatenate([repeated, drawn], axis=1)
+        errors = np.reshape([state.errors.sum() for state in _step(points, trials)], (starts, SEEDING_TRIALS))
+        chosen = trials[np.arange(starts) * SEEDING_TRIALS + errors.argmin(axis=1)]
     return chosen
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom import settings
 from riskloom.models.model import Model, Term
 from riskloom.models.trees import Tree
-from riskloom.runtime import pinned, work_folder
+from riskloom.runtime import checkpoint, work_folder
 
 SPLIT_CANDIDATES = 32
 # Partial sums arrive in any order; rounding the weights keeps that noise out of the saved model.
@@ -44,21 +44,21 @@ def fit_logistic(
     Equal rows are counted and enter as one weighted row, which shortens every pass of the solver. With
     ``balanced``, the larger class is weighted down until it weighs as much as the smaller.
     """
-    with pinned(train.groupBy(*_features_of(terms), label).agg(F.count("*").alias("_rows"))) as counted:
-        sizes = dict(counted.groupBy(label).agg(F.sum("_rows")).collect())
-        if set(sizes) != {0, 1}:
-            raise ValueError(f"A logistic regression needs rows of both {label} 0 and 1, not {sorted(sizes)}")
-        total, weight = sum(sizes.values()), F.col("_rows").cast("double")
-        if balanced:
-            total = 2 * min(sizes.values())
-            weight *= F.when(F.col(label) == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
-        fitted = LogisticRegression(
-            regParam=1 / total,
-            standardization=False,
-            maxIter=settings.LOGISTIC_MAX_ITERATIONS,
-            tol=tolerance,
-            weightCol="weight",
-        ).fit(_prepared(counted, terms, label, weight.alias("weight")))
+    counted = checkpoint(train.groupBy(*_features_of(terms), label).agg(F.count("*").alias("_rows")))
+    sizes = dict(counted.groupBy(label).agg(F.sum("_rows")).collect())
+    if set(sizes) != {0, 1}:
+        raise ValueError(f"A logistic regression needs rows of both {label} 0 and 1, not {sorted(sizes)}")
+    total, weight = sum(sizes.values()), F.col("_rows").cast("double")
+    if balanced:
+        total = 2 * min(sizes.values())
+        weight *= F.when(F.col(label) == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
+    fitted = LogisticRegression(
+        regParam=1 / total,
+        standardization=False,
+        maxIter=settings.LOGISTIC_MAX_ITERATIONS,
+        tol=tolerance,
+        weightCol="weight",
+    ).fit(_prepared(counted, terms, label, weight.alias("weight")))
     weights = np.round(fitted.coefficients.toArray(), WEIGHT_DECIMALS).tolist()
     weighted = tuple(replace(term, weight=weight) for term, weight in zip(terms, weights))
     return Model(name, weighted, intercept=round(fitted.intercept, WEIGHT_DECIMALS))
@@ -91,20 +91,19 @@ def fit_forest(
     partitions that follows from their count alone, gives the same forest on any cluster and file layout.
     """
     size = customers.count()
-    laid_out = (
+    laid_out = checkpoint(
         customers.select("customer_id", *_features_of(terms), label)
         .repartition(_partitions_for(size), "customer_id")
         .sortWithinPartitions("customer_id")
     )
-    with pinned(laid_out) as rows:
-        fitted = RandomForestRegressor(
-            numTrees=shape.trees,
-            maxDepth=shape.depth,
-            maxBins=SPLIT_CANDIDATES,
-            featureSubsetStrategy=shape.features_per_split,
-            minInstancesPerNode=shape.leaf_size or max(1, math.isqrt(size)),
-            seed=shape.seed,
-        ).fit(_prepared(rows, terms, label))
+    fitted = RandomForestRegressor(
+        numTrees=shape.trees,
+        maxDepth=shape.depth,
+        maxBins=SPLIT_CANDIDATES,
+        featureSubsetStrategy=shape.features_per_split,
+        minInstancesPerNode=shape.leaf_size or max(1, math.isqrt(size)),
+        seed=shape.seed,
+    ).fit(_prepared(laid_out, terms, label))
     importances = dict(zip((term.label for term in terms), fitted.featureImportances.toArray().tolist()))
     return Model(name, terms, trees=_trees_of(customers.sparkSession, fitted)), importances
 

@@ -14,6 +14,7 @@ from riskloom.functions.times import month_start, whole_days
 from riskloom.functions.values import number, or_zero, without_nan
 from riskloom.operators.exports import apply_changes
 from riskloom.operators.keyed import broadcast_if_small
+from riskloom.runtime import checkpoint, time_literal
 from riskloom.settings import COUNT_FEATURES, RFM
 
 TIME = "transaction_start_time"
@@ -94,6 +95,12 @@ def rfm(transactions: DataFrame) -> DataFrame:
     return with_recency(activity(transactions), _ledger_end(transactions)).drop("last_seen_at")
 
 
+def stored_rfm(transactions: DataFrame) -> DataFrame:
+    """``rfm`` for repeated reading: computed now, in a single scan of the ledger, and checkpointed."""
+    totals = checkpoint(activity(transactions))
+    return with_recency(totals, time_literal(totals, F.max("last_seen_at"))).drop("last_seen_at")
+
+
 def rfm_with_pricing(transactions: DataFrame) -> DataFrame:
     """RFM with each customer's most frequent pricing strategy, the smallest on ties.
 

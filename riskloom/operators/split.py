@@ -8,7 +8,7 @@ more leading bits narrow the search down, and the result is a plain condition on
 import math
 import operator
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -25,11 +25,11 @@ _DRAW_BITS = 60
 BITS_PER_PASS = 10
 ROWS_TO_COLLECT = 4096
 
-Sizes = Mapping[int, int]
 
-
-def held_out_quotas(sizes: Sizes, share: float) -> dict[int, int]:
+def held_out_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
     """Each label's places among ``share`` of all rows, rounded up; spare places go by largest remainder."""
+    if not 0 < share < 1:
+        raise ValueError(f"The test share must lie between 0 and 1, not {share}")
     total = sum(sizes.values())
     places = math.ceil(total * Fraction(str(share)))
     quotas = {label: places * size // total for label, size in sizes.items()}
@@ -43,34 +43,19 @@ def stratified_split(
     rows: DataFrame, id_column: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: test or train in the proportions of labels 0 and 1, and unlabelled for other rows."""
-
-    def ends(sizes: Sizes) -> dict[int, list[int]]:
-        _require_each_label(sizes, label, 2)
-        return {value: [quota] for value, quota in held_out_quotas(sizes, test_share).items()}
-
-    group = _random_groups(rows, id_column, F.when(has_label(label), F.col(label)), ends, seed)
-    return rows.withColumn("split", F.when(group == 0, TEST).when(group == 1, TRAIN).otherwise(UNLABELLED))
+    return rows.withColumn("split", _split_of(_order_by_label(rows, id_column, label, 2, seed), test_share))
 
 
 def random_split(rows: DataFrame, id_column: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: test for ``test_share`` of the rows, rounded up, and train for the others."""
-
-    def ends(sizes: Sizes) -> dict[int, list[int]]:
-        return {value: [quota] for value, quota in held_out_quotas(sizes, test_share).items()}
-
-    group = _random_groups(rows, id_column, F.lit(0), ends, seed)
-    return rows.withColumn("split", F.when(group == 0, TEST).otherwise(TRAIN))
+    return rows.withColumn("split", _split_of(_RandomOrder(rows, id_column, F.lit(0), seed), test_share))
 
 
 def stratified_folds(rows: DataFrame, id_column: str, label: str, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0, so that the folds' counts of each label differ by at most one."""
-
-    def ends(sizes: Sizes) -> dict[int, list[int]]:
-        _require_each_label(sizes, label, folds)
-        return {value: [size * fold // folds for fold in range(1, folds)] for value, size in sizes.items()}
-
-    stratum = F.when(has_label(label), F.col(label))
-    return rows.withColumn("fold", _random_groups(rows, id_column, stratum, ends, seed))
+    order = _order_by_label(rows, id_column, label, folds, seed)
+    ends = {value: [size * fold // folds for fold in range(1, folds)] for value, size in order.sizes.items()}
+    return rows.withColumn("fold", order.group_number(ends))
 
 
 def is_train() -> Column:
@@ -83,22 +68,16 @@ def is_test() -> Column:
     return F.col("split") == TEST
 
 
-def _require_each_label(sizes: Sizes, label: str, least: int) -> None:
-    for value in (0, 1):
-        if sizes.get(value, 0) < least:
-            raise ValueError(f"{label} {value} has {sizes.get(value, 0)} rows; a split needs at least {least}")
-
-
 @dataclass(frozen=True)
 class _Search:
     """The wanted row is the one at ``rank``, from 0, among the ``size`` rows of a stratum in ``bucket``."""
 
     stratum: int
-    bucket: object
+    bucket: int | tuple
     rank: int
     size: int
 
-    def narrowed(self, counts: list[tuple]) -> "_Search":
+    def narrowed(self, counts: Sequence[tuple]) -> "_Search":
         """The same search within the right sub-bucket, given sorted (stratum, bucket, sub-bucket, size)."""
         rank = self.rank
         for stratum, bucket, sub_bucket, size in counts:
@@ -109,41 +88,58 @@ class _Search:
         raise RuntimeError("The rows changed while they were being split")
 
 
-def _random_groups(
-    rows: DataFrame, id_column: str, stratum: Column, ends: Callable[[Sizes], dict[int, list[int]]], seed: int
-) -> Column:
-    """Each row's group number, where ``ends`` gives the ranks at which a stratum's groups end."""
-    draw = F.shiftrightunsigned(F.xxhash64(id_column, F.lit("split"), F.lit(seed)), 64 - _DRAW_BITS)
-    position = F.struct(draw.alias("draw"), F.col(id_column).alias("id"))
-
-    def leading(bits: int) -> Column:
-        return F.shiftright(draw, _DRAW_BITS - bits)
-
-    def count(inside: Column, bits: int, sub_bucket: Column) -> list[tuple]:
-        keys = (stratum.alias("stratum"), leading(bits).alias("bucket"), sub_bucket.alias("sub_bucket"))
-        return sorted(rows.where(inside).select(*keys).groupBy("stratum", "bucket", "sub_bucket").count().collect())
-
-    counts = count(stratum.isNotNull(), 0, leading(BITS_PER_PASS))
-    sizes = Counter()
-    for value, _, _, size in counts:
-        sizes[value] += size
-    searches = [
-        _Search(value, 0, rank, sizes[value]).narrowed(counts)
-        for value, ranks in ends(sizes).items()
-        for rank in ranks
-        if rank < sizes[value]
-    ]
-    bits, is_found = BITS_PER_PASS, not searches
-    while not is_found:
-        is_found = bits + BITS_PER_PASS > _DRAW_BITS or all(s.size <= ROWS_TO_COLLECT for s in searches)
-        inside = reduce(operator.or_, ((stratum == s.stratum) & (leading(bits) == s.bucket) for s in searches))
-        counts = count(inside, bits, position if is_found else leading(bits + BITS_PER_PASS))
-        searches = [search.narrowed(counts) for search in searches]
-        bits += BITS_PER_PASS
-
-    def has_reached(search: _Search) -> Column:
-        first_draw, first_id = search.bucket
-        is_past = (draw > first_draw) | ((draw == first_draw) & (F.col(id_column) >= first_id))
-        return ((stratum == search.stratum) & is_past).cast("int")
-
-    return sum(map(has_reached, searches), F.when(stratum.isNotNull(), 0))
+class _RandomOrder:
+    """The rows of each non-null stratum in the order of their draws, with ids breaking ties."""
+
+    def __init__(self, rows: DataFrame, id_column: str, stratum: Column, seed: int):
+        self.rows, self.stratum = rows, stratum
+        self.draw = F.shiftrightunsigned(F.xxhash64(id_column, F.lit("split"), F.lit(seed)), 64 - _DRAW_BITS)
+        self.position = F.struct(self.draw, id_column)
+        self.first_counts = self._count(stratum.isNotNull(), 0, self._leading(BITS_PER_PASS))
+        self.sizes = Counter()
+        for value, _, _, size in self.first_counts:
+            self.sizes[value] += size
+
+    def group_number(self, ends: Mapping[int, Sequence[int]]) -> Column:
+        """For each row, how many of its stratum's ``ends`` lie at or before its rank."""
+        searches = [
+            _Search(value, 0, rank, self.sizes[value]).narrowed(self.first_counts)
+            for value, ranks in ends.items()
+            for rank in ranks
+            if rank < self.sizes[value]
+        ]
+        number = F.when(self.stratum.isNotNull(), 0)
+        for found in self._down_to_rows(searches, BITS_PER_PASS) if searches else ():
+            has_reached = (self.stratum == found.stratum) & (self.position >= F.struct(*map(F.lit, found.bucket)))
+            number += has_reached.cast("int")
+        return number
+
+    def _down_to_rows(self, searches: list[_Search], bits: int) -> list[_Search]:
+        """Narrow buckets of ``bits`` leading bits, a pass at a time, until each is one row's position."""
+        is_last = bits + BITS_PER_PASS > _DRAW_BITS or all(search.size <= ROWS_TO_COLLECT for search in searches)
+        wanted = ((self.stratum == search.stratum) & (self._leading(bits) == search.bucket) for search in searches)
+        sub_bucket = self.position if is_last else self._leading(bits + BITS_PER_PASS)
+        counts = self._count(reduce(operator.or_, wanted), bits, sub_bucket)
+        narrowed = [search.narrowed(counts) for search in searches]
+        return narrowed if is_last else self._down_to_rows(narrowed, bits + BITS_PER_PASS)
+
+    def _leading(self, bits: int) -> Column:
+        return F.shiftright(self.draw, _DRAW_BITS - bits)
+
+    def _count(self, wanted: Column, bits: int, sub_bucket: Column) -> list[tuple]:
+        keyed = self.rows.where(wanted).select(self.stratum, self._leading(bits), sub_bucket)
+        names = ("stratum", "bucket", "sub_bucket")
+        return sorted(keyed.toDF(*names).groupBy(*names).count().collect())
+
+
+def _order_by_label(rows: DataFrame, id_column: str, label: str, least: int, seed: int) -> _RandomOrder:
+    order = _RandomOrder(rows, id_column, F.when(has_label(label), F.col(label)), seed)
+    for value in (0, 1):
+        if order.sizes[value] < least:
+            raise ValueError(f"{label} {value} has {order.sizes[value]} rows; a split needs at least {least}")
+    return order
+
+
+def _split_of(order: _RandomOrder, test_share: float) -> Column:
+    ends = {value: [quota] for value, quota in held_out_quotas(order.sizes, test_share).items()}
+    return F.lit([TEST, TRAIN, UNLABELLED])[F.coalesce(order.group_number(ends), F.lit(2))]

@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +76,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def time_literal(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute one time now, for use in later plans. As text, it is out of reach of any time zone."""
+    [text] = rows.agg(aggregate.cast("string")).first()
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def local_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A DataFrame of a few records, handed over through Arrow so that reading it needs no Python task."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

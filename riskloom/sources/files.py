@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def require(spark: SparkSession, path: str) -> None:
     """Fail before any work starts if an input is not there."""
     if not exists(spark, path):

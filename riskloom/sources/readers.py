@@ -8,7 +8,7 @@ from riskloom import schemas
 from riskloom.functions import csv_fields
 from riskloom.functions.times import parse_utc
 from riskloom.operators.keyed import broadcast_if_small
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, stored
 from riskloom.sources import files
 from riskloom.sources.tables import Table
 
@@ -29,9 +29,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet, JSON lines, CSV with the schema's names as header, or a table that a job wrote."""
     table = Table(spark, path)
     if table.exists():
-        stored = table.read()
-        _require_column(stored, schema.names[0], path)
-        return stored.to(schema)
+        rows = table.read()
+        _require_column(rows, schema.names[0], path)
+        return rows.to(schema)
     reader = spark.read.format(format_of(spark, path)).schema(schema)
     return reader.load(path, mode="FAILFAST", header=True, enforceSchema=False)
 
@@ -86,10 +86,11 @@ def with_file_blocks(text: DataFrame) -> DataFrame:
 def number_lines(blocks: DataFrame) -> DataFrame:
     """Number the lines of each file from 1, although a large file is read by many tasks.
 
-    A scan hands out consecutive ids within a block, and the same ids each time it runs. So one counting
-    pass yields the amount to add to each block's ids, and the lines themselves needn't be sorted.
+    A scan hands out consecutive ids within a block, so counting the blocks' lines yields the amount to add
+    to their ids, and nothing needs sorting. The scan is stored first: Spark sizes blocks by the cores it
+    has, and a second scan could cut the files differently after executors came or went.
     """
-    lines = blocks.withColumn("scan_id", F.monotonically_increasing_id())
+    lines = stored(blocks.withColumn("scan_id", F.monotonically_increasing_id()))
     sizes = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("scan_id").alias("last"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = checkpoint(sizes.select("file_name", "block", (last_line_no - F.col("last")).alias("shift")))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from riskloom import schemas
 from riskloom.models.model import Model
 from riskloom.operators import versions
-from riskloom.runtime import collect_at_most, local_frame, together
+from riskloom.runtime import collect_at_most, local_frame, log, together
 from riskloom.settings import ARCHIVED, LOGISTIC_REGRESSION, PREPARATION, PRODUCTION, RANDOM_FOREST
 from riskloom.sources.readers import read_table
 from riskloom.sources.saved_models import ModelNotFoundError, decode_model, load_model
@@ -50,19 +50,15 @@ class Registry:
     def load(self, *names: str, stages: Sequence[str] = (PRODUCTION,), local: str | None = None) -> Model:
         """The highest version of the first name that has one in the first stage that has one.
 
-        Without any, the model comes from the saved models at ``local``, if that path is given.
+        Without a usable one, the model comes from the saved models at ``local``, if that path is given.
         """
-        name_rank = F.array_position(F.lit(list(names)), F.col("model_name"))
-        stage_rank = F.array_position(F.lit(list(stages)), F.col("stage"))
-        eligible = self.versions().where(F.col("model_name").isin(*names) & F.col("stage").isin(*stages))
-        chosen = eligible.orderBy(stage_rank, name_rank, F.desc("model_version")).first()
-        if chosen:
-            return self._model_of(chosen)
-        if local:
+        try:
+            return self._model_of(self._choose(names, stages))
+        except ModelNotFoundError as missing:
+            if not local:
+                raise
+            log.warning("%s; using the models saved at %s", missing, local)
             return load_model(self.spark, local, *names)
-        raise ModelNotFoundError(
-            f"The registry at {self.folder} has no {' or '.join(names)} in stage {' or '.join(stages)}"
-        )
 
     def load_serving(self, local: str | None = None) -> Model:
         """The model that answers scoring requests: the Production forest, else the Production logistic model."""
@@ -123,6 +119,16 @@ class Registry:
             return read_table(self.spark, table.path, schema)
         return local_frame(self.spark, [], schema)
 
+    def _choose(self, names: Sequence[str], stages: Sequence[str]) -> Row:
+        name, stage = F.col("model_name"), F.col("stage")
+        preference = F.array_position(F.lit(list(stages)), stage), F.array_position(F.lit(list(names)), name)
+        eligible = self.versions().where(name.isin(*names) & stage.isin(*stages))
+        chosen = eligible.orderBy(*preference, F.desc("model_version")).first()
+        if chosen is None:
+            wanted = f"{' or '.join(names)} in stage {' or '.join(stages)}"
+            raise ModelNotFoundError(f"The registry at {self.folder} has no {wanted}")
+        return chosen
+
     def _model_of(self, version: Row) -> Model:
         record = version.asDict(recursive=True)
         title = f"Version {version.model_version} of {version.model_name}"

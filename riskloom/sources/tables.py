@@ -28,7 +28,11 @@ from riskloom.runtime import together
 from riskloom.sources import files
 
 MARKER = "_COMMIT"
-UPSERTS_BEFORE_COMPACTION = 32
+
+# After this many upserts a table is rewritten, if they amount to this share of its size. A large table thus
+# isn't rewritten for small changes.
+UPSERTS_PER_COMPACTION = 32
+SHARE_WORTH_COMPACTING = 0.2
 
 _FOLDER = re.compile(r"/(?P<number>\d{8})-(?P<kind>[a-z]+)-(?:batch(?P<batch>\d+)-)?[0-9a-f]{8}$")
 
@@ -79,7 +83,7 @@ class Table:
         With ``order``, the row that is highest in those columns wins, whenever it was written. Rows that
         satisfy ``drop`` take their key out of the table.
         """
-        if len(self._live()) > UPSERTS_BEFORE_COMPACTION:
+        if self._is_worth_compacting():
             self.replace(self.read())
         flagged = rows.withColumn("_dropped", F.lit(False) if drop is None else drop)
         return self._commit(flagged, "upsert", key=list(key), order=list(order))
@@ -138,6 +142,13 @@ class Table:
             live[commit.batch or commit.folder] = commit
         return list(live.values())
 
+    def _is_worth_compacting(self) -> bool:
+        commits = self._live()
+        if len(commits) <= 1 or (len(commits) - 1) % UPSERTS_PER_COMPACTION:
+            return False
+        base, *upserts = (files.size(self.spark, commit.folder) for commit in commits)
+        return sum(upserts) >= SHARE_WORTH_COMPACTING * base
+
     def _open(self) -> tuple[list[_Commit], dict, StructType]:
         commits = self._live()
         if not commits:
@@ -153,7 +164,8 @@ class Table:
         written = files.find(self.spark, self.path, f"[0-9]*/{STATUS}={status}")
         return self.spark.read.schema(schema).parquet(*filter(wanted.__contains__, written)).drop(STATUS)
 
-    def _merged(self, commits: list[_Commit], schema: StructType, key: list[str], order: list[str]):
+    def _merged(self, commits: list[_Commit], schema: StructType, key: list[str], order: list[str]) -> DataFrame:
+        """The last version of each key. Where later writes simply win, the large first one needs no shuffle."""
         if len(commits) == 1:
             rows = self._scan(commits, schema)
         elif order or commits[0].kind == "upsert":

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.operators import monitoring
 from riskloom.operators.keyed import broadcast_if_small
+from riskloom.runtime import time_literal
 from riskloom.sources.tables import Table
 from riskloom.streaming.streams import Pace, once_each, read_stream, run
 
@@ -60,7 +61,6 @@ def _matches(predictions_among: DataFrame, reports_among: DataFrame) -> DataFram
 def _possible_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """Earlier arrivals on the new rows' predictions. Files beyond the new rows' reach in time are skipped."""
     time, horizon = F.coalesce("served_at", "reported_at"), monitoring.FEEDBACK_HORIZON
-    reach = new.agg((F.min(time) - horizon).cast("string"), (F.max(time) + horizon).cast("string")).first()
-    start, end = (F.lit(bound).cast(schemas.TIME) for bound in reach)
+    start, end = time_literal(new, F.min(time) - horizon), time_literal(new, F.max(time) + horizon)
     nearby = earlier.where(F.col("served_at").between(start, end) | F.col("reported_at").between(start, end))
     return nearby.join(broadcast_if_small(new.select("prediction_id").distinct()), "prediction_id", "left_semi")

@@ -112,11 +112,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     (tmp_path / "small.csv.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     (tmp_path / "notes.txt").write_text("not an export")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        assert_rows(
-            read_export_lines(spark, str(tmp_path)),
-            [("big file+1.csv", number, line) for number, line in enumerate(lines, start=1)]
-            + [("small.csv.gz", 1, "one"), ("small.csv.gz", 2, "two")],
-        )
+        numbered = read_export_lines(spark, str(tmp_path))
+    expected = [("big file+1.csv", number, line) for number, line in enumerate(lines, start=1)]
+    for block_size in ("3000", "5000"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+            assert_rows(numbered.select("*"), [*expected, ("small.csv.gz", 1, "one"), ("small.csv.gz", 2, "two")])
 
 
 def test_a_rerun_loads_no_file_twice(spark, tmp_path):

@@ -58,13 +58,22 @@ def test_upserts_insert_replace_and_drop_with_null_as_a_key(table, rows):
 
 
 def test_an_ordered_upsert_keeps_the_highest_row_across_compactions(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", 2)
     for value in (5, 9, 1, 2, 3):
         table.upsert(rows(("a", value), (f"k{value}", value)), ["k"], order=["v"])
     assert_rows(table.read(), [("a", 9), *((f"k{value}", value) for value in (5, 9, 1, 2, 3))])
     assert len(table.superseded()) == 3
 
 
+def test_a_large_table_is_not_rewritten_for_small_upserts(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", 1)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS k", "int(id) AS v"))
+    for value in range(3):
+        table.upsert(rows(("7", value)), ["k"])
+    assert table.superseded() == []
+    assert_rows(table.read().where("k IN ('7', '8')"), [("7", 2), ("8", 8)])
+
+
 def test_an_empty_write_keeps_its_schema(table, rows):
     assert table.replace_partitions(rows(), "k").read().dtypes == [("k", "string"), ("v", "int")]
 
