@@ -61,8 +61,8 @@ def _with_nearest(rows: DataFrame, clusters: int, dimensions: int) -> DataFrame:
 def assign(rows: DataFrame, coordinates: Sequence[Column], centroids: Sequence[Sequence[float]]) -> DataFrame:
     """Add each row's nearest ``cluster``, the lowest on ties, and its ``squared_distance``."""
     axes = _axes(len(coordinates))
-    placed = rows.withColumns({**dict(zip(axes, coordinates)), "centroids": constant(centroids, "array<array<double>>")})
-    return _with_nearest(placed, *np.shape(centroids)).drop(*axes)
+    placed = {**dict(zip(axes, coordinates)), "centroids": constant(centroids, "array<array<double>>")}
+    return _with_nearest(rows.withColumns(placed), *np.shape(centroids)).drop(*axes)
 
 
 def _assign_for_each(points: DataFrame, starts: Sequence[np.ndarray]) -> DataFrame:

@@ -102,6 +102,7 @@ def fit_forest(
         maxBins=SPLIT_CANDIDATES,
         featureSubsetStrategy=shape.features_per_split,
         minInstancesPerNode=shape.leaf_size or max(1, math.isqrt(size)),
+        cacheNodeIds=True,
         seed=shape.seed,
     ).fit(_prepared(laid_out, terms, label))
     importances = dict(zip((term.label for term in terms), fitted.featureImportances.toArray().tolist()))

@@ -42,6 +42,11 @@ def numbers(names: Sequence[str]) -> dict[str, Column]:
     return {name: number(name) for name in names}
 
 
+def as_text(names: Sequence[str]) -> dict[str, Column]:
+    """Columns of any type as text series for ``stack``."""
+    return {name: F.col(name).cast("string") for name in names}
+
+
 def value_counts(values: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
     """The rows ``n`` per group and ``value``. Missing values count 0, which keeps their group in sight."""
     return values.groupBy(*keys, "value").agg(F.count("value").alias("n"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.functions.risk import has_label, loan_side
 from riskloom.functions.values import bin_of, number, or_zero, without_nan
-from riskloom.operators.distribution import SERIES, fences, stack, value_counts
+from riskloom.operators.distribution import SERIES, as_text, fences, stack, value_counts
 from riskloom.runtime import local_frame
 from riskloom.settings import HISTOGRAM_BINS, RFM
 
@@ -62,11 +62,6 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return incomplete.select("table_name", "column_name", "missing_count", percent)
 
 
-def as_text(columns: Sequence[str]) -> dict[str, Column]:
-    """Columns of any type as text series for ``stack``."""
-    return {name: F.col(name).cast("string") for name in columns}
-
-
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows ``n`` per column (``series``) and non-null ``value`` as exact text, from one scan."""
     return value_counts(stack(rows, as_text(columns)).where(F.col("value").isNotNull()))

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import constant, or_zero
+from riskloom.operators.distribution import SERIES
 from riskloom.operators.keyed import join_null_safe
 from riskloom.operators.ordered import OrderedGroups
+from riskloom.operators.sketches import sketched_quantiles
 
 SKETCH_POINTS = 500
-SKETCH_ACCURACY = 5_000
 
 
 def _by_threshold(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> OrderedGroups:
@@ -88,21 +88,18 @@ def approx_roc_auc(scored: DataFrame, keys: Sequence[str], score: str, label: st
     distribution function by at most half a spacing plus the sketch's rank error, wherever the scores
     crowd; equal-width bins would give no such bound.
     """
-    shares = constant([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)], "array<double>")
-    quantiles = [
-        F.percentile_approx(F.when(F.col(label) == value, F.col(score)), shares, SKETCH_ACCURACY)
-        for value in (0, 1)
-    ]
-    group = (*keys, "positives", "negatives")
-    stand_ins = (
-        scored.groupBy(*keys)
-        .agg(*_class_counts(label), F.array(*quantiles).alias("quantiles"))
-        .select(*group, F.posexplode("quantiles").alias("label", "scores"))
-        .select(*group, "label", F.explode("scores").alias("score"))
-    )
-    downwards = Window.partitionBy(*keys).orderBy(F.desc("score"))
+    shares = [(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)]
+    labels = {"positives": 1, "negatives": 0}
+    classes = {name: F.when(F.col(label) == value, F.col(score)) for name, value in labels.items()}
+    stand_ins = sketched_quantiles(scored, classes, shares, keys).withColumn("score", F.explode_outer("quantiles"))
+    is_positive, downwards = F.col(SERIES) == "positives", Window.partitionBy(*keys).orderBy(F.desc("score"))
     tied = downwards.rangeBetween(Window.currentRow, Window.currentRow)
-    beaten_by = F.sum("label").over(downwards) - F.sum("label").over(tied) / 2
-    pairs_won = or_zero(F.sum(F.when(F.col("label") == 0, F.col("beaten_by"))))
-    estimate = F.when(F.expr("positives > 0 AND negatives > 0"), pairs_won / SKETCH_POINTS**2)
-    return stand_ins.withColumn("beaten_by", beaten_by).groupBy(*group).agg(estimate.alias("auc_estimate"))
+    beaten_by = F.count_if(is_positive).over(downwards) - F.count_if(is_positive).over(tied) / 2
+    return (
+        stand_ins.withColumn("pairs_won", F.when(~is_positive, beaten_by))
+        .groupBy(*keys)
+        .agg(
+            *(F.max(F.when(F.col(SERIES) == name, F.col("n"))).alias(name) for name in classes),
+            F.when(F.min("n") > 0, F.sum("pairs_won") / SKETCH_POINTS**2).alias("auc_estimate"),
+        )
+    )

@@ -1,35 +1,55 @@
-"""Approximate profiles from mergeable sketches: one scan, and a shuffle whose size ignores the data's."""
+"""Approximate profiles from mergeable sketches: one scan, and a shuffle of one sketch per task.
 
-from collections.abc import Sequence
+A large scan has so many tasks that merging all their sketches in one place would be the slowest step. So
+they are merged in two: first within ``MERGE_GROUPS`` groups of tasks, then across the groups.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import month_start
-from riskloom.functions.values import or_zero
-from riskloom.operators.distribution import SERIES, numbers, padded, stack
+from riskloom.functions.values import constant
+from riskloom.operators.distribution import SERIES, as_text, numbers, padded
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
+MERGE_GROUPS = 512
 
-# Rank error of 1 in 10,000.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is exact up to as many values; beyond, 99% of ranks are off by under 0.02%.
+QUANTILE_SKETCH_SIZE = 16_384
 # 2^14 retained hashes: exact up to that many values, and a standard error of 0.8% beyond.
-DISTINCT_SKETCH_BITS = 14
+THETA_BITS = 14
 # With this many counters a count is off by less than 0.04% of the rows.
 FREQUENT_COUNTERS = 10_000
 
 
+def _partial_sketches(
+    rows: DataFrame, series: Mapping[str, Column], sketch: Callable[[Column], Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, series and group of tasks: the count ``n`` of non-null values, and their ``sketch``."""
+    values = rows.select(*keys, *(value.alias(name) for name, value in series.items()))
+    sketched = [F.struct(F.count(name).alias("n"), sketch(F.col(name)).alias("sketch")).alias(name) for name in series]
+    per_group = values.groupBy(*keys, F.spark_partition_id() % MERGE_GROUPS).agg(*sketched)
+    return per_group.unpivot(list(keys), list(series), SERIES, "partial").select(*keys, SERIES, "partial.*")
+
+
+def sketched_quantiles(
+    rows: DataFrame, series: Mapping[str, Column], shares: Sequence[float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per key and series: the exact count ``n`` and, unless it is 0, a value at about each of the ``shares``."""
+    partials = _partial_sketches(rows, series, lambda value: F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE), keys)
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    found = F.kll_sketch_get_quantile_double(merged, constant(shares, "array<double>"))
+    return partials.groupBy(*keys, SERIES).agg(F.sum("n").alias("n"), F.when(F.sum("n") > 0, found).alias("quantiles"))
+
+
 def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
     """For each column and percent, a value of the column whose rank is within 0.1% of the wanted one."""
-    shares = [percent / 100 for percent in percents]
-    sketched = {
-        name: F.struct(F.count(value).alias("n"), F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("at"))
-        for name, value in numbers(columns).items()
-    }
-    estimates = stack(rows, sketched).select(SERIES, "value.n", F.posexplode("value.at").alias("no", "estimate"))
-    return estimates.select(
+    sketched = sketched_quantiles(rows, numbers(columns), [percent / 100 for percent in percents])
+    return sketched.select("*", F.posexplode("quantiles").alias("position", "estimate")).select(
         F.col(SERIES).alias("column_name"),
-        F.get(F.lit(list(percents)), "no").alias("percent_no"),
+        F.get(constant(percents, "array<int>"), "position").alias("percent_no"),
         F.col("n").alias("value_count"),
         "estimate",
     )
@@ -42,45 +62,32 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str], time: str) -> DataF
     has seen, so neither repeats nor row order change an estimate. Values are hashed first because the
     sketch would ignore empty text.
     """
-    sketched = [
-        F.struct(
-            F.count(name).alias("n"),
-            F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS).alias("sketch"),
-        ).alias(name)
-        for name in columns
-    ]
-    monthly = padded(rows.select(time, *columns)).groupBy(month_start(time).alias("month")).agg(*sketched)
+    dated = padded(rows.select(month_start(time).alias("month"), *columns))
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
+    partials = _partial_sketches(dated, hashes, lambda value: F.theta_sketch_agg(value, THETA_BITS), ["month"])
     periods = F.array_compact(F.array(F.lit("all"), F.date_format("month", "yyyy-MM")))
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_BITS))
     return (
-        monthly.unpivot("month", list(columns), "column_name", "value")
-        .withColumn("period_name", F.explode(periods))
-        .groupBy("period_name", "column_name")
-        .agg(
-            or_zero(F.sum("value.n")).alias("value_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("value.sketch", DISTINCT_SKETCH_BITS)).alias(
-                "distinct_estimate"
-            ),
-        )
+        partials.withColumn("period_name", F.explode(periods))
+        .groupBy("period_name", F.col(SERIES).alias("column_name"))
+        .agg(F.sum("n").alias("value_count"), estimate.alias("distinct_estimate"))
     )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values on at least ``share`` of each column's non-null rows, and none on under half of that."""
-    cutoff = 0.75 * share
     # No more than 2 / share values can be on half the share each; one more place is for null.
     places = int(2 / share) + 1
-    counters = max(FREQUENT_COUNTERS, 50 * places)
-    sketched = {
-        name: F.struct(
-            F.count(name).alias("n"),
-            F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(places), F.lit(counters)).alias("top"),
-        )
-        for name in columns
-    }
+    counters = F.lit(max(FREQUENT_COUNTERS, 50 * places))
+    partials = _partial_sketches(
+        rows, as_text(columns), lambda value: F.call_function("approx_top_k_accumulate", value, counters)
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
     return (
-        stack(rows, sketched)
-        .select(SERIES, "value.n", F.inline("value.top"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= cutoff * F.col("n")))
+        partials.groupBy(SERIES)
+        .agg(F.sum("n").alias("n"), F.call_function("approx_top_k_estimate", merged, F.lit(places)).alias("top"))
+        .select(SERIES, "n", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("n")))
         .select(SERIES, "item", "n", "count")
         .toDF("column_name", "column_value", "value_count", "count_estimate")
     )

@@ -147,6 +147,17 @@ def test_frequent_values_are_found_with_close_counts(spark, data):
             assert abs(estimate - counts[value]) <= 0.001 * total
 
 
+def test_sketches_from_many_tasks_keep_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_GROUPS", 5)
+    size = 2_000_000
+    name = F.expr("CASE WHEN id % 3 = 0 THEN '' WHEN id < 30000 THEN 'early' WHEN id % 250 = 1 THEN 'rare' END")
+    rows = spark.range(size, numPartitions=40).withColumn("name", F.coalesce(name, F.col("id").cast("string")))
+    frequent = dict(sketches.frequent_values(rows, ["name"]).select("column_value", "count_estimate").collect())
+    assert frequent == pytest.approx({"": size / 3, "early": 20_000}, abs=size / 1000)
+    quantiles = dict(sketches.quantiles(rows, ["id"]).select("percent_no", "estimate").collect())
+    assert quantiles == pytest.approx({percent: size * percent / 100 for percent in sketches.PERCENTS}, abs=size / 1000)
+
+
 def test_sketches_of_no_rows(spark, empty):
     for name in ("approx_numeric_quantiles", "approx_frequent_values", "approx_weekly_roc_auc"):
         assert QUERIES[name](spark, empty).isEmpty()
