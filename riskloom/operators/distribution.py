@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import bin_of, number, or_zero
-from riskloom.operators.keyed import broadcast_if_small, join_null_safe
+from riskloom.operators.keyed import with_group_facts
 from riskloom.operators.ordered import OrderedGroups
 from riskloom.runtime import checkpoint
 from riskloom.settings import HISTOGRAM_BINS
@@ -111,7 +111,7 @@ def box_plots(counts: DataFrame, summary: DataFrame, keys: Sequence[str] = (SERI
     value, (low_fence, high_fence) = F.col("value"), fences(F.col("q1"), F.col("q3"))
     lowest, highest = F.min(F.when(value >= low_fence, value)), F.max(F.when(value <= high_fence, value))
     return (
-        join_null_safe(counts, broadcast_if_small(checkpoint(box)), keys)
+        with_group_facts(counts, box, keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("count"),

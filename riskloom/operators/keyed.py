@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.runtime import checkpoint
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
@@ -37,3 +39,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows`` marked for broadcast if they measure small enough, else left to a shuffle join."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def with_group_facts(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each row its group's one row of ``facts``; by broadcast, and so free of skew, if those are small."""
+    return join_null_safe(rows, broadcast_if_small(checkpoint(facts)), key)

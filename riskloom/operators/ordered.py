@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import or_zero
-from riskloom.operators.keyed import broadcast_if_small, join_null_safe
+from riskloom.operators.keyed import with_group_facts
 from riskloom.runtime import checkpoint
 
 _SLICE = "_slice"
@@ -74,7 +74,7 @@ class OrderedGroups:
         return self.rows.groupBy(*self.keys, _SLICE).agg(*aggregates)
 
     def _joined(self, per_slice: DataFrame) -> DataFrame:
-        return join_null_safe(self.rows, broadcast_if_small(checkpoint(per_slice)), (*self.keys, _SLICE))
+        return with_group_facts(self.rows, per_slice, (*self.keys, _SLICE))
 
     def _within_slice(self) -> WindowSpec:
         keys = self.keys if self.slices <= 1 else (*self.keys, _SLICE)

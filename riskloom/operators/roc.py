@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.distribution import SERIES
-from riskloom.operators.keyed import join_null_safe
+from riskloom.operators.keyed import with_group_facts
 from riskloom.operators.ordered import OrderedGroups
 from riskloom.operators.sketches import sketched_quantiles
 
@@ -69,7 +69,7 @@ def roc_curve(scored: DataFrame, keys: Sequence[str], score: str, label: str) ->
     """
     ordered = _by_threshold(scored, keys, score, label).with_columns({"kept": F.isnotnull("threshold").cast("int")})
     steps = ordered.running_totals("positives", "negatives", "kept")
-    return join_null_safe(_points(steps, keys), _areas(steps, keys).select(*keys, "roc_auc"), keys)
+    return with_group_facts(_points(steps, keys), _areas(steps, keys).select(*keys, "roc_auc"), keys)
 
 
 def roc_corners(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:

@@ -110,14 +110,14 @@ class _RandomOrder:
         ]
         number = F.when(self.stratum.isNotNull(), 0)
         for found in self._down_to_rows(searches, BITS_PER_PASS) if searches else ():
-            has_reached = (self.stratum == found.stratum) & (self.position >= F.struct(*map(F.lit, found.bucket)))
+            has_reached = self.stratum.isin(found.stratum) & (self.position >= F.struct(*map(F.lit, found.bucket)))
             number += has_reached.cast("int")
         return number
 
     def _down_to_rows(self, searches: list[_Search], bits: int) -> list[_Search]:
         """Narrow buckets of ``bits`` leading bits, a pass at a time, until each is one row's position."""
         is_last = bits + BITS_PER_PASS > _DRAW_BITS or all(search.size <= ROWS_TO_COLLECT for search in searches)
-        wanted = ((self.stratum == search.stratum) & (self._leading(bits) == search.bucket) for search in searches)
+        wanted = (self.stratum.isin(search.stratum) & (self._leading(bits) == search.bucket) for search in searches)
         sub_bucket = self.position if is_last else self._leading(bits + BITS_PER_PASS)
         counts = self._count(reduce(operator.or_, wanted), bits, sub_bucket)
         narrowed = [search.narrowed(counts) for search in searches]

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 from riskloom import schemas
 from riskloom.functions import csv_fields
 from riskloom.functions.times import parse_utc
-from riskloom.operators.keyed import broadcast_if_small
-from riskloom.runtime import checkpoint, stored
+from riskloom.operators.keyed import with_group_facts
+from riskloom.runtime import stored
 from riskloom.sources import files
 from riskloom.sources.tables import Table
 
@@ -93,7 +93,7 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     lines = stored(blocks.withColumn("scan_id", F.monotonically_increasing_id()))
     sizes = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("scan_id").alias("last"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = checkpoint(sizes.select("file_name", "block", (last_line_no - F.col("last")).alias("shift")))
-    return lines.join(broadcast_if_small(shifts), ["file_name", "block"]).select(
+    shifts = sizes.select("file_name", "block", (last_line_no - F.col("last")).alias("shift"))
+    return with_group_facts(lines, shifts, ["file_name", "block"]).select(
         "file_name", (F.col("scan_id") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.keyed import join_null_safe, latest
 from riskloom.operators.screening import ACCEPTED, REJECTED, REJECTION, STATUS, is_screened
-from riskloom.runtime import together
+from riskloom.runtime import local_frame, together
 from riskloom.sources import files
 
 MARKER = "_COMMIT"
@@ -161,8 +161,9 @@ class Table:
 
     def _with_status(self, commits: Sequence[_Commit], schema: StructType, status: str) -> DataFrame:
         wanted = {f"{commit.folder}/{STATUS}={status}" for commit in commits}
-        written = files.find(self.spark, self.path, f"[0-9]*/{STATUS}={status}")
-        return self.spark.read.schema(schema).parquet(*filter(wanted.__contains__, written)).drop(STATUS)
+        folders = sorted(wanted.intersection(files.find(self.spark, self.path, f"[0-9]*/{STATUS}={status}")))
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
+        return rows.drop(STATUS)
 
     def _merged(self, commits: list[_Commit], schema: StructType, key: list[str], order: list[str]) -> DataFrame:
         """The last version of each key. Where later writes simply win, the large first one needs no shuffle."""
@@ -178,7 +179,7 @@ class Table:
         return rows.where("_dropped IS NOT TRUE").drop("_dropped", "_commit")
 
     def _newest_partitions(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        scans, seen = [self._scan([], schema)], set()
+        scans, seen = [local_frame(self.spark, [], schema)], set()
         for commit in reversed(commits):
             names = {path.rpartition("/")[2] for path in files.find(self.spark, commit.folder, "*=*")}
             if newest := sorted(names - seen):

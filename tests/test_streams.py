@@ -2,17 +2,21 @@
 
 import os
 import random
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom import schemas
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.tables import Table
 from riskloom.streaming import ledger, monitoring, requests
 from riskloom.streaming.streams import STATE_SETTINGS, Pace
-from tests.support import assert_matches_sql, database, statement_of, stop_before_commit
+from tests.support import assert_matches_sql, assert_rows, database, statement_of, stop_before_commit, write_parquet
 
 # Query -> its job, its input tables, and whether the job takes a registry.
 STREAMS = {
@@ -90,3 +94,26 @@ def test_a_stream_without_deliveries_is_empty_and_one_without_a_folder_fails(spa
         job(spark, *paths)
     (tmp_path / "inbox").mkdir()
     assert job(spark, *paths).isEmpty()
+
+
+def test_a_running_stream_ages_idle_customers_with_each_delivery(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+
+    def deliver(customer: str, day: int) -> None:
+        record = {"customer_id": customer, "transaction_start_time": datetime(2024, 1, day)}
+        os.rename(write_parquet(tmp_path / "draft", [record], schemas.TRANSACTIONS), inbox / f"{day}.parquet")
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ledger.stream_rfm, spark, str(inbox), output, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for customer, day, expected in (("ann", 1, [("ann", 0)]), ("bo", 9, [("ann", 8), ("bo", 0)])):
+                deliver(customer, day)
+                while sum(progress.numInputRows for progress in query.recentProgress) < len(expected):
+                    query.processAllAvailable()
+                assert_rows(ledger.current_rfm(spark, output).select("customer_id", "recency"), expected)
+        finally:
+            query.stop()
