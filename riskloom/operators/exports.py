@@ -20,7 +20,7 @@ _COLUMNS = schemas.TRANSACTIONS.names
 
 
 def screen_exports(lines: DataFrame) -> DataFrame:
-    """Type and judge every line of (file_name, line_no, line_text) by its own file's header.
+    """Type and check every line of (file_name, line_no, line_text) by its own file's header.
 
     Headers and empty lines are skipped. A data line is rejected for the first of ``REASONS`` that applies
     and keeps its text for the quarantine.

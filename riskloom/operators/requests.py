@@ -80,7 +80,7 @@ def _violations_of(raw_items: Column, items: Column) -> Column:
 
 
 def screen_score_requests(requests: DataFrame) -> DataFrame:
-    """Judge each raw JSON request. One bad item rejects the whole request.
+    """Check each raw JSON request. One bad item rejects the whole request.
 
     An accepted request has its ``items`` of recency, frequency and monetary. A rejected one keeps its body
     and lists its ``violations`` by item and field: bad_body, missing, not_number or too_small.
@@ -112,7 +112,7 @@ def violations(quarantine: DataFrame) -> DataFrame:
 
 
 def screen_loan_requests(requests: DataFrame) -> DataFrame:
-    """Judge each loan request by its ``missing_fields``, and complete it to the 26 model features.
+    """Check each loan request for ``missing_fields``, and complete it to the 26 model features.
 
     NaN counts as missing. The spread of amounts is optional, and features that a request can't state are 0.
     """

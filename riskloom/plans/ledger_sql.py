@@ -20,7 +20,7 @@ _BAD_NUMBER = " OR ".join(
 )
 _TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)"
 
-JUDGED_EXPORT_LINES = f"""(
+CHECKED_EXPORT_LINES = f"""(
     WITH split AS (
         SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD})*') THEN [
             CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
@@ -64,7 +64,7 @@ SELECT * REPLACE (
 )
 FROM (
     SELECT file_name, line_no, {_COLUMNS}
-    FROM (SELECT * REPLACE (utc AS transaction_start_time) FROM {JUDGED_EXPORT_LINES})
+    FROM (SELECT * REPLACE (utc AS transaction_start_time) FROM {CHECKED_EXPORT_LINES})
     WHERE outcome = 'accepted'
 )
 """
@@ -75,7 +75,7 @@ EXPORT_QUALITY_REPORT = f"""
 SELECT file_name, count(*) FILTER (line_no <> 1) AS data_lines,
     {", ".join(f"count(*) FILTER (outcome = '{name}') AS {name}" for name in _OUTCOMES)},
     accepted - count(DISTINCT transaction_id) FILTER (outcome = 'accepted') AS repeated_ids
-FROM {JUDGED_EXPORT_LINES} GROUP BY file_name
+FROM {CHECKED_EXPORT_LINES} GROUP BY file_name
 """
 
 LAST_DELIVERED_VERSIONS = f"""

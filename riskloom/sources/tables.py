@@ -61,7 +61,7 @@ class Table:
 
     def is_plain(self) -> bool:
         """Whether the path holds ordinary Parquet data instead. Such data is read, but never changed."""
-        return files.is_file(self.spark, self.path) or files.holds(self.spark, self.path, "{*.parquet,*=*}")
+        return files.is_file(self.spark, self.path) or files.holds(self.spark, self.path, "{*.parquet,part-*,*=*}")
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole content."""

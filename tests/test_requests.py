@@ -40,7 +40,7 @@ def as_number(value) -> float | None:
     return value if isinstance(value, float) and math.isfinite(value) else None
 
 
-def judge(endpoint: str, body: str | None) -> tuple[list | None, list | None]:
+def expected_verdict(endpoint: str, body: str | None) -> tuple[list | None, list | None]:
     """The items of an accepted request, or the violations of a rejected one."""
     document = strict_json(body or "")
     items = None
@@ -61,24 +61,24 @@ def judge(endpoint: str, body: str | None) -> tuple[list | None, list | None]:
     return [tuple(as_number(item[key]) for key in ("Recency", "Frequency", "Monetary")) for item in items], None
 
 
-def assert_judged_alike(spark, bodies: list[str | None]) -> None:
+def assert_same_verdicts(spark, bodies: list[str | None]) -> None:
     calls = [(endpoint, body) for body in bodies for endpoint in ("/predict/single", "/predict")]
     records = [{"request_id": no, "endpoint": endpoint, "body": body} for no, (endpoint, body) in enumerate(calls)]
     screened = requests.screen_score_requests(local_frame(spark, records, schemas.SCORE_REQUESTS))
     verdicts = screened.select("request_id", "items", "rejection.violations").collect()
     assert len(verdicts) == len(calls)
     for number, *verdict in verdicts:
-        assert tuple(verdict) == judge(*calls[number]), calls[number]
+        assert tuple(verdict) == expected_verdict(*calls[number]), calls[number]
 
 
 def test_every_shape_of_body(spark):
-    assert_judged_alike(spark, [None, "", *(shape.replace("@", ITEM) for shape in SHAPES)])
+    assert_same_verdicts(spark, [None, "", *(shape.replace("@", ITEM) for shape in SHAPES)])
 
 
 def test_every_kind_of_value(spark):
     items = [ITEM.replace(usual, value) for usual in ("4", "9", "120.5") for value in VALUES]
     items.append('{"Recency": -1, ' + ITEM[1:])
-    assert_judged_alike(spark, [*items, *(f'{{"features": [{ITEM}, {item}]}}' for item in items)])
+    assert_same_verdicts(spark, [*items, *(f'{{"features": [{ITEM}, {item}]}}' for item in items)])
 
 
 def test_randomly_damaged_bodies(spark):
@@ -89,9 +89,9 @@ def test_randomly_damaged_bodies(spark):
         return body[:at] + chance.choice(["", *'{}[],:"-.e0 \\']) + body[at + chance.choice([0, 1, 1, 5]) :]
 
     bodies = [damaged(chance.choice(SHAPES).replace("@", ITEM)) for _ in range(2000)]
-    assert_judged_alike(spark, bodies + [damaged(f'{{"features": [{ITEM}, {ITEM}]}}') for _ in range(1000)])
+    assert_same_verdicts(spark, bodies + [damaged(f'{{"features": [{ITEM}, {ITEM}]}}') for _ in range(1000)])
 
 
 def test_a_long_list_is_checked_to_its_last_item(spark):
     many = ", ".join([ITEM] * 5000)
-    assert_judged_alike(spark, [f'{{"features": [{many}]}}', f'{{"features": [{many}, {{}}]}}'])
+    assert_same_verdicts(spark, [f'{{"features": [{many}]}}', f'{{"features": [{many}, {{}}]}}'])
