@@ -23,7 +23,6 @@ from riskloom.sources.tables import publish
 
 # Categories per column that get a weight of their own in the fraud model; rarer ones share the baseline.
 FRAUD_CATEGORIES = 10
-FRAUD_TOLERANCE = 1e-5
 
 
 def fit_logistic(spark: SparkSession, profiles: str, output: str) -> DataFrame:
@@ -94,9 +93,7 @@ def fit_fraud(spark: SparkSession, transactions: str, output: str, seed: int = S
         lambda: profiling.top_values(train, settings.CATEGORICAL, FRAUD_CATEGORIES).collect(),
     )
     terms = (*numeric, *(Term(row["column_name"], row["column_value"]) for row in sorted(common)))
-    model = learners.fit_logistic(
-        train, terms, "fraud_result", settings.FRAUD, balanced=True, tolerance=FRAUD_TOLERANCE
-    )
+    model = learners.fit_logistic(train, terms, "fraud_result", settings.FRAUD, balanced=True)
     scores = sets.select("transaction_id", "fraud_result", "split", model.probability().alias("fraud_score"))
     return _write(model, scores, output)
 

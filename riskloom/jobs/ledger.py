@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import customers, screening
 from riskloom.operators import exports as export_lines
-from riskloom.operators.keyed import broadcast_if_small
 from riskloom.runtime import checkpoint, together
 from riskloom.sources.readers import read_export_lines, read_transactions
 from riskloom.sources.tables import Table
@@ -19,12 +18,11 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     A file that the table has seen is not loaded again. Every file leaves a header line or a rejected line
     behind, so finding those files doesn't read the transactions.
     """
-    lines, table = read_export_lines(spark, exports), Table(spark, output)
+    table, loaded = Table(spark, output), None
     if table.exists():
         traces = table.with_status(screening.SKIPPED).union(table.with_status(screening.REJECTED))
         loaded = checkpoint(traces.select("file_name").distinct())
-        lines = lines.join(broadcast_if_small(loaded), "file_name", "left_anti")
-    return table.append(export_lines.screen_exports(lines)).read()
+    return table.append(export_lines.screen_exports(read_export_lines(spark, exports, skip=loaded))).read()
 
 
 def merge_exports(spark: SparkSession, transactions: str, exports: str, output: str) -> DataFrame:

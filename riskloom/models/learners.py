@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import settings
+from riskloom.functions.risk import logistic
 from riskloom.models.model import Model, Term
 from riskloom.models.trees import Tree
 from riskloom.runtime import checkpoint, work_folder
 
 SPLIT_CANDIDATES = 32
 # Partial sums arrive in any order; rounding the weights keeps that noise out of the saved model.
-WEIGHT_DECIMALS = 9
+WEIGHT_DECIMALS = 10
+# A logistic model with this few terms is solved exactly. The cost of that grows with the terms squared.
+EXACT_UP_TO_TERMS = 8
 
 
 def _prepared(rows: DataFrame, terms: tuple[Term, ...], label: str, *keep: Column) -> DataFrame:
@@ -31,14 +34,7 @@ def _features_of(terms: tuple[Term, ...]) -> list[str]:
     return list(dict.fromkeys(term.feature for term in terms))
 
 
-def fit_logistic(
-    train: DataFrame,
-    terms: tuple[Term, ...],
-    label: str,
-    name: str,
-    balanced: bool = False,
-    tolerance: float = 1e-12,
-) -> Model:
+def fit_logistic(train: DataFrame, terms: tuple[Term, ...], label: str, name: str, balanced: bool = False) -> Model:
     """Minimise the summed log loss plus half the squared weights; the intercept is not penalised.
 
     Equal rows are counted and enter as one weighted row, which shortens every pass of the solver. With
@@ -52,16 +48,31 @@ def fit_logistic(
     if balanced:
         total = 2 * min(sizes.values())
         weight *= F.when(F.col(label) == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
+    rows, is_exact = counted.withColumn("_weight", weight), len(terms) <= EXACT_UP_TO_TERMS
     fitted = LogisticRegression(
         regParam=1 / total,
         standardization=False,
         maxIter=settings.LOGISTIC_MAX_ITERATIONS,
-        tol=tolerance,
-        weightCol="weight",
-    ).fit(_prepared(counted, terms, label, weight.alias("weight")))
-    weights = np.round(fitted.coefficients.toArray(), WEIGHT_DECIMALS).tolist()
-    weighted = tuple(replace(term, weight=weight) for term, weight in zip(terms, weights))
-    return Model(name, weighted, intercept=round(fitted.intercept, WEIGHT_DECIMALS))
+        tol=1e-9 if is_exact else 1e-5,
+        weightCol="_weight",
+    ).fit(_prepared(rows, terms, label, F.col("_weight")))
+    coefficients = np.array([fitted.intercept, *fitted.coefficients.toArray()])
+    if is_exact:
+        coefficients = _newton_step(rows, terms, label, coefficients)
+    intercept, *weights = np.round(coefficients, WEIGHT_DECIMALS).tolist()
+    return Model(name, tuple(replace(term, weight=weight) for term, weight in zip(terms, weights)), intercept)
+
+
+def _newton_step(rows: DataFrame, terms: tuple[Term, ...], label: str, coefficients: np.ndarray) -> np.ndarray:
+    """MLlib's solver stops some digits short of the optimum. From there, one Newton step reaches it."""
+    x = [F.lit(1.0), *Model(settings.PREPARATION, terms).coordinates()]
+    scored = rows.withColumn("_p", logistic(sum(value * weight for value, weight in zip(x, coefficients.tolist()))))
+    p, weight = F.col("_p"), F.col("_weight")
+    gradient = F.array(*(F.sum(weight * (p - F.col(label)) * a) for a in x))
+    hessian = F.array(*(F.array(*(F.sum(weight * p * (1 - p) * a * b) for b in x)) for a in x))
+    slope, curvature = map(np.array, scored.agg(gradient, hessian).first())
+    penalty = np.diag([0.0] + [1.0] * len(terms))
+    return coefficients - np.linalg.solve(curvature + penalty, slope + penalty @ coefficients)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from riskloom import schemas
 from riskloom.functions import csv_fields
 from riskloom.functions.times import parse_utc
-from riskloom.operators.keyed import with_group_facts
+from riskloom.operators.keyed import broadcast_if_small, with_group_facts
 from riskloom.runtime import stored
 from riskloom.sources import files
 from riskloom.sources.tables import Table
@@ -28,7 +28,7 @@ def format_of(spark: SparkSession, path: str, default: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet, JSON lines, CSV with the schema's names as header, or a table that a job wrote."""
     table = Table(spark, path)
-    if table.exists():
+    if table.was_started():
         rows = table.read()
         _require_column(rows, schema.names[0], path)
         return rows.to(schema)
@@ -67,11 +67,18 @@ def _read_csv_ledger(spark: SparkSession, path: str) -> DataFrame:
     return text.select(columns)
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV exports as (file_name, line_no, line_text), from the files or from a table of lines."""
+def read_export_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """Read CSV exports as (file_name, line_no, line_text), from the files or from a table of lines.
+
+    ``skip`` is a stored table of the file names to leave out.
+    """
     if format_of(spark, path) == "csv":
-        return number_lines(with_file_blocks(spark.read.text(path, pathGlobFilter="*.csv*")))
-    return read_table(spark, path, schemas.EXPORT_LINES)
+        return number_lines(with_file_blocks(spark.read.text(path, pathGlobFilter="*.csv*")), skip)
+    return _without_files(read_table(spark, path, schemas.EXPORT_LINES), skip)
+
+
+def _without_files(lines: DataFrame, skip: DataFrame | None) -> DataFrame:
+    return lines if skip is None else lines.join(broadcast_if_small(skip), "file_name", "left_anti")
 
 
 def with_file_blocks(text: DataFrame) -> DataFrame:
@@ -83,14 +90,14 @@ def with_file_blocks(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(blocks: DataFrame) -> DataFrame:
+def number_lines(blocks: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Number the lines of each file from 1, although a large file is read by many tasks.
 
     A scan hands out consecutive ids within a block, so counting the blocks' lines yields the amount to add
     to their ids, and nothing needs sorting. The scan is stored first: Spark sizes blocks by the cores it
     has, and a second scan could cut the files differently after executors came or went.
     """
-    lines = stored(blocks.withColumn("scan_id", F.monotonically_increasing_id()))
+    lines = stored(_without_files(blocks.withColumn("scan_id", F.monotonically_increasing_id()), skip))
     sizes = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("scan_id").alias("last"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = sizes.select("file_name", "block", (last_line_no - F.col("last")).alias("shift"))

@@ -59,6 +59,10 @@ class Table:
         """Whether any write has been completed."""
         return files.holds(self.spark, self.path, f"[0-9]*/{MARKER}")
 
+    def was_started(self) -> bool:
+        """Whether any write has begun. A table with none completed must not pass for an empty folder."""
+        return files.holds(self.spark, self.path, "0*-{replace,append,partitions,upsert}-*")
+
     def is_plain(self) -> bool:
         """Whether the path holds ordinary Parquet data instead. Such data is read, but never changed."""
         return files.is_file(self.spark, self.path) or files.holds(self.spark, self.path, "{*.parquet,part-*,*=*}")
@@ -116,10 +120,7 @@ class Table:
     def _commit(
         self, rows: DataFrame, kind: str, batch: int | None = None, partition_by: str | None = None, **layout
     ) -> "Table":
-        commits = self._commits()
-        if not commits and self.is_plain():
-            raise FileExistsError(f"{self.path} holds plain Parquet data; choose another output path")
-        number = commits[-1].number + 1 if commits else 1
+        number = self._next_number(kind)
         label = kind if batch is None else f"{kind}-batch{batch}"
         folder = f"{self.path}/{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
         if kind == "upsert":
@@ -129,12 +130,24 @@ class Table:
         files.write_text(self.spark, f"{folder}/{MARKER}", marker)
         return self
 
+    def _next_number(self, kind: str) -> int:
+        commits = self._commits()
+        if not commits:
+            if self.is_plain():
+                raise FileExistsError(f"{self.path} holds plain Parquet data; choose another output path")
+            return 1
+        last = commits[-1]
+        if kind not in ("replace", last.kind) and (last.kind != "replace" or kind == "partitions"):
+            raise ValueError(f"{self.path} was last written by {last.kind}, which {kind} can't build on")
+        return last.number + 1
+
     def _commits(self) -> list[_Commit]:
         markers = files.find(self.spark, self.path, f"[0-9]*/{MARKER}")
         names = (_FOLDER.search(marker.removesuffix(f"/{MARKER}")) for marker in markers)
         return [_Commit(name.string, int(name["number"]), name["kind"], name["batch"]) for name in names]
 
     def _live(self) -> list[_Commit]:
+        """The last replace and the commits after it, keeping only the last attempt at each batch."""
         live = {}
         for commit in self._commits():
             if commit.kind == "replace":

@@ -49,7 +49,7 @@ def open_files(spark: SparkSession, path: str, reader: DataStreamReader, pace: P
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """Stream the Parquet or JSON lines files at ``path`` with a declared schema."""
-    if Table(spark, path).exists():
+    if Table(spark, path).was_started():
         raise ValueError(f"{path} is a table that a job wrote; a stream needs a folder of plain files")
     reader = spark.readStream.format(format_of(spark, path)).schema(schema)
     return open_files(spark, path, reader.options(mode="FAILFAST", header=True, enforceSchema=False), pace)

@@ -54,3 +54,9 @@ def empty(tmp_path_factory, tiny) -> str:
 def as_if_large(spark) -> Iterator[None]:
     with large_data_paths(spark):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request) -> None:
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

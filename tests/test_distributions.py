@@ -17,12 +17,6 @@ from tests.support import QUERIES, assert_rows, database, frame, pairwise_auc
 GROUPS = ["hot"] * 8 + ["cold", None]
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 def test_a_hot_group_is_spread_over_many_slices(spark, as_if_large):
     rows = spark.range(8000).select(F.lit("hot").alias("group"), "id", F.lit(1).alias("one"))
     ordered = OrderedGroups.of(rows, ["group"], "id", descending=True)

@@ -119,7 +119,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
             assert_rows(numbered.select("*"), [*expected, ("small.csv.gz", 1, "one"), ("small.csv.gz", 2, "two")])
 
 
-def test_a_rerun_loads_no_file_twice(spark, tmp_path):
+def test_a_rerun_loads_no_file_twice(spark, tmp_path, either_size):
     folder, output = deliver(tmp_path / "in", "1.csv", "t1,c,1,,0", "t2,c,lots,,0"), str(tmp_path / "out")
     jobs.ingest_exports(spark, folder, output)
     deliver(tmp_path / "in", "2.csv", "t1,c,2,,0")

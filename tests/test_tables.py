@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.sources import tables
+from riskloom.sources.readers import read_table
 from riskloom.sources.tables import Table
 from tests.support import assert_rows, frame
 
@@ -43,6 +44,15 @@ def test_data_without_its_marker_does_not_count(table, rows, monkeypatch):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
+    with pytest.raises(FileNotFoundError):
+        read_table(table.spark, table.path, rows().schema)
+
+
+def test_kinds_of_write_that_would_hide_each_other_are_refused(table, rows):
+    table.upsert(rows(("a", 1)), ["k"])
+    with pytest.raises(ValueError, match="last written by upsert"):
+        table.append(rows(("a", 2)))
+    assert_rows(table.replace(rows(("b", 3))).read(), [("b", 3)])
 
 
 def test_a_batch_that_is_written_again_counts_once(table, rows):

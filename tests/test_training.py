@@ -56,7 +56,7 @@ def test_the_logistic_model_is_the_exact_optimum(spark, request, folder, tmp_pat
     rows = profiles.join(scores, "customer_id").toPandas()
     expected = newton_probabilities(rows[RFM], rows.risk_label, rows.risk_label.isin([0, 1]))
     assert len(rows) == profiles.count()
-    np.testing.assert_allclose(rows.risk_probability, expected, atol=1e-6)
+    np.testing.assert_allclose(rows.risk_probability, expected, atol=1e-9)
     assert rows.predicted_label.astype(bool).equals(rows.risk_probability > 0.5)
     assert_reloaded_scores_alike(spark, tmp_path, "logistic_regression", profiles, scores.drop("predicted_label"))
 
@@ -187,7 +187,7 @@ def registry(spark, run_folder, trained) -> Registry:
 def test_both_models_learn_the_proxy_label(trained):
     assert_stratified(trained, "risk_label")
     expected = newton_probabilities(trained[RFM], trained.risk_label, trained.split == "train")
-    np.testing.assert_allclose(trained.lr_probability, expected, atol=1e-5)
+    np.testing.assert_allclose(trained.lr_probability, expected, atol=1e-8)
     test = trained[trained.split == "test"]
     [(logistic, forest, best)] = trained[["lr_auc", "rf_auc", "best_model"]].drop_duplicates().to_numpy()
     assert logistic == pytest.approx(pairwise_auc(test.lr_probability, test.risk_label)) and logistic > 0.88
