@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,6 @@ from riskloom.sources.tables import publish
 from riskloom.streaming import ledger as ledger_streams
 from riskloom.streaming import monitoring as monitoring_streams
 from riskloom.streaming import requests as request_streams
-from riskloom.streaming.streams import Pace
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
@@ -92,18 +93,32 @@ JOBS = (
 )
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-        if isinstance(default, Pace):
-            command.add_argument("--every", help='keep running, with a batch every "1 minute" or the like')
-            command.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    """One option per parameter of a job, and per field of a settings class among those parameters."""
+    for name, parameter in inspect.signature(target).parameters.items():
+        flag, default = "--" + name.replace("_", "-"), parameter.default
+        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        if kind is SparkSession:
+            continue
+        if is_dataclass(kind):
+            _add_options(command.add_argument_group(name, _plain_doc(kind)), kind)
         elif default is parameter.empty or default is None:
-            command.add_argument(flag, required=default is not None)
-        elif isinstance(default, tuple):
-            command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
+            command.add_argument(flag, type=kind, required=default is not None)
         else:
-            command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+            values = "+" if isinstance(default, tuple) else None
+            command.add_argument(flag, type=kind, nargs=values, default=default, help="default: %(default)s")
+
+
+def _arguments_for(target: Callable, options: Mapping[str, Any]) -> dict[str, Any]:
+    kinds = {name: parameter.annotation for name, parameter in inspect.signature(target).parameters.items()}
+    return {
+        name: kind(**_arguments_for(kind, options)) if is_dataclass(kind) else options[name]
+        for name, kind in kinds.items()
+    }
+
+
+def _plain_doc(target: Callable) -> str:
+    return inspect.getdoc(target).replace("``", "")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -111,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Customer risk analytics on Apache Spark.")
     commands = parser.add_subparsers(metavar="command", required=True)
     for job in JOBS:
-        description = inspect.getdoc(job).replace("``", "")
+        description = _plain_doc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
         )
@@ -124,16 +139,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A missing input, a missing model or unusable data ends it with status 1."""
     options = vars(build_parser().parse_args(arguments))
-    job, show = options.pop("job"), options.pop("show")
-    if "every" in options:
-        options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
+    job = options["job"]
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = job(get_session(), **options)
+        result = job(**_arguments_for(job, {**options, "spark": get_session()}))
     except (FileNotFoundError, FileExistsError, ModelNotFoundError, ValueError) as problem:
         print(f"riskloom: {problem}", file=sys.stderr)
         return 1
-    if show or (job is query and not options["output"]):
+    if options["show"] or (job is query and not options["output"]):
         log_table("First rows of the result", result)
     return 0

@@ -19,6 +19,17 @@ from riskloom.sources.saved_models import load_model, new_run_id, save_models
 from riskloom.sources.tables import publish
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """The settings of a training run. All of them are written to the run log."""
+
+    clusters: int = settings.SEGMENT_COUNT
+    test_share: float = settings.TEST_SHARE
+    trees: int = settings.FOREST_TREES
+    depth: int = settings.FOREST_DEPTH
+    seed: int = settings.SEED
+
+
 @dataclass(frozen=True)
 class TrainingRun:
     """What a run learned: both models, every customer's scores, and how the models did when held out."""
@@ -48,14 +59,14 @@ class TrainingRun:
 
 
 def train_risk_models(
-    spark: SparkSession, transactions: str, output: str, registry: str | None = None, seed: int = settings.SEED
+    spark: SparkSession, transactions: str, output: str, registry: str | None = None, recipe: Recipe = Recipe()
 ) -> DataFrame:
     """Label customers, train a logistic regression and a forest, and promote the better one.
 
     Writes the scored ``customers`` and all ``models``. The run is logged and its winner promoted in
     ``registry``, by default the folder of that name in ``output``.
     """
-    run = _train_and_record(read_transactions(spark, transactions), output, registry, seed)
+    run = _train_and_record(read_transactions(spark, transactions), output, registry, recipe)
     return run.scored.withColumns(
         {
             "lr_auc": F.lit(run.logistic_auc).cast("double"),
@@ -66,24 +77,29 @@ def train_risk_models(
 
 
 def retrain_and_answer(
-    spark: SparkSession, transactions: str, score_requests: str, output: str, registry: str | None = None
+    spark: SparkSession,
+    transactions: str,
+    score_requests: str,
+    output: str,
+    registry: str | None = None,
+    recipe: Recipe = Recipe(),
 ) -> DataFrame:
     """Run a training, load its saved winner again, and write that model's ``predictions`` for raw requests."""
     calls = read_table(spark, score_requests, schemas.SCORE_REQUESTS)
-    run = _train_and_record(read_transactions(spark, transactions), output, registry, settings.SEED)
+    run = _train_and_record(read_transactions(spark, transactions), output, registry, recipe)
     return answer_with(load_model(spark, f"{output}/models", run.winner.name), calls, f"{output}/predictions")
 
 
-def _train_and_record(ledger: DataFrame, output: str, registry: str | None, seed: int) -> TrainingRun:
+def _train_and_record(ledger: DataFrame, output: str, registry: str | None, recipe: Recipe) -> TrainingRun:
     """Promotion comes last, so a run that stops anywhere leaves the Production model as it was."""
     spark, run_id = ledger.sparkSession, new_run_id()
-    run = _train(ledger, output, seed)
+    run = _train(ledger, output, recipe)
     preparation = Model(settings.PREPARATION, run.forest.terms)
     models = (run.logistic, run.forest, preparation, run.segments)
     saved, entries = together(
         spark,
         lambda: save_models(spark, f"{output}/models", *models, run_id=run_id),
-        lambda: _log_entries(run, ledger, seed),
+        lambda: _log_entries(run, ledger, recipe),
     )
     store = Registry(spark, registry or f"{output}/registry")
     store.log({run_id: entries})
@@ -99,15 +115,15 @@ def _train_and_record(ledger: DataFrame, output: str, registry: str | None, seed
     return run
 
 
-def _train(ledger: DataFrame, output: str, seed: int) -> TrainingRun:
+def _train(ledger: DataFrame, output: str, recipe: Recipe) -> TrainingRun:
     rfm = customers.stored_rfm(ledger).where(F.col("recency").isNotNull())
-    clusters = segments.fit_segments(rfm, seed=seed)
+    clusters = segments.fit_segments(rfm, recipe.clusters, recipe.seed)
     with pinned(segments.proxy_labels(rfm, clusters)) as labelled:
-        sets = split.stratified_split(labelled, "customer_id", "risk_label", seed=seed)
+        sets = split.stratified_split(labelled, "customer_id", "risk_label", recipe.test_share, recipe.seed)
         train = sets.where(split.is_train())
         terms = fit_terms(train, settings.RFM)
         # The proxy label is a noiseless function of the features, so trees may grow down to single rows.
-        shape = learners.ForestSettings(leaf_size=1, seed=seed)
+        shape = learners.ForestSettings(recipe.trees, recipe.depth, leaf_size=1, seed=recipe.seed)
         logistic, (forest, importances) = together(
             ledger.sparkSession,
             lambda: learners.fit_logistic(train, terms, "risk_label", settings.LOGISTIC_REGRESSION),
@@ -120,20 +136,20 @@ def _train(ledger: DataFrame, output: str, seed: int) -> TrainingRun:
     return TrainingRun(logistic, forest, clusters, importances, scored, *map(areas.get, probabilities))
 
 
-def _log_entries(run: TrainingRun, ledger: DataFrame, seed: int) -> dict[str, dict[str, float | None]]:
+def _log_entries(run: TrainingRun, ledger: DataFrame, recipe: Recipe) -> dict[str, dict[str, float | None]]:
     total, high_risk, held_out = run.scored.agg(F.count("*"), F.sum("risk_label"), F.count_if(split.is_test())).first()
     parameters = {
         "raw_data_rows": ledger.count(),
         "raw_data_cols": len(ledger.columns),
         "n_customers": total,
-        "n_clusters": settings.SEGMENT_COUNT,
-        "test_size": settings.TEST_SHARE,
-        "random_state": seed,
+        "n_clusters": recipe.clusters,
+        "test_size": recipe.test_share,
+        "random_state": recipe.seed,
         "train_samples": total - held_out,
         "test_samples": held_out,
         "lr_max_iter": settings.LOGISTIC_MAX_ITERATIONS,
-        "rf_n_estimators": settings.FOREST_TREES,
-        "rf_max_depth": settings.FOREST_DEPTH,
+        "rf_n_estimators": recipe.trees,
+        "rf_max_depth": recipe.depth,
     }
     metrics = {
         "class_0_count": total - high_risk,

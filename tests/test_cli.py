@@ -1,12 +1,15 @@
 """The command line and the execution helpers."""
 
 import logging
+import math
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom import cli, runtime
 from riskloom.sources.data_folder import path_of
+from riskloom.sources.registry import Registry
+from riskloom.sources.saved_models import load_model
 from riskloom.sources.tables import Table
 from tests.support import QUERIES, assert_rows
 
@@ -40,6 +43,15 @@ def test_a_stream_and_a_named_query_run_from_the_command_line(spark, tiny, tmp_p
     assert_rows(Table(spark, str(tmp_path / "rfm")).read(), QUERIES["customer_rfm"](spark, tiny))
 
 
+def test_training_settings_reach_the_models_and_the_run_log(spark, tiny, tmp_path):
+    paths = ["--transactions", path_of(tiny, "wallet_txns"), "--output", str(tmp_path)]
+    assert cli.main(["train-risk-models", *paths, "--clusters", "4", "--test-share", "0.5", "--trees", "3"]) == 0
+    assert len(load_model(spark, f"{tmp_path}/models", "random_forest").trees) == 3
+    assert len(load_model(spark, f"{tmp_path}/models", "segments").centroids) == 4
+    logged = dict(Registry(spark, f"{tmp_path}/registry").run_log().select("entry_key", "entry_value").collect())
+    assert (logged["test_size"], logged["test_samples"]) == (0.5, math.ceil(logged["n_customers"] / 2))
+
+
 def test_a_missing_input_is_one_clear_line(tmp_path, capsys):
     assert cli.main(["inspect-transactions", "--transactions", "/no/such/ledger", "--output", str(tmp_path)]) == 1
     assert capsys.readouterr().err == "riskloom: Input path does not exist: /no/such/ledger\n"

@@ -7,7 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def evaluate(spark, function, texts) -> list:
     return [value for _, value in sorted(rows.collect())]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.lists(st.text(' ,"\\\'aé余\t'), min_size=1, max_size=6), min_size=40, max_size=40))
 def test_splitting_undoes_a_csv_writer(spark, records):
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):

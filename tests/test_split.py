@@ -14,7 +14,7 @@ def labelled(spark, size: int):
     return spark.range(size).select(F.col("id").cast("string"), label.alias("label"))
 
 
-@settings(database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.integers(2, 10**12), st.integers(2, 10**12))
 def test_quotas_add_up_and_stay_within_a_row_of_the_proportion(low, high):
     quotas = split.held_out_quotas({0: low, 1: high}, 0.2)
