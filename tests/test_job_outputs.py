@@ -1,9 +1,11 @@
 """What jobs write beside their main table: quarantines, report tables and log entries."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom import settings
+from riskloom import schemas, settings
 from riskloom.jobs import profiling, scoring, training
 from riskloom.models.model import Model
 from riskloom.plans import profiling_sql, scoring_sql
@@ -11,7 +13,7 @@ from riskloom.plans.shared_sql import CUSTOMER_ACTIVITY
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.registry import Registry
 from riskloom.sources.tables import Table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, write_parquet
 
 
 def test_a_new_exploration_replaces_every_table_of_the_report(spark, odd, tiny, tmp_path):
@@ -70,3 +72,12 @@ def test_a_winning_forest_displaces_the_old_one_and_logs_its_importances(spark,
     importances = dict(logged.collect())
     assert max(importances, key=importances.get) == "feature_importance_recency"
     assert len(importances) == 3 and sum(importances.values()) == pytest.approx(1)
+
+
+def test_a_class_too_rare_to_be_held_out_leaves_the_areas_undefined(spark, tmp_path):
+    visits = [*((f"idle{number}", 1) for number in range(30)), ("recent", 20), ("active", 28), ("active", 28)]
+    records = [{"customer_id": name, "transaction_start_time": datetime(2024, 1, day)} for name, day in visits]
+    ledger = write_parquet(tmp_path / "ledger.parquet", records, schemas.TRANSACTIONS)
+    scored = training.train_risk_models(spark, ledger, str(tmp_path / "out"), recipe=training.Recipe(trees=5))
+    assert scored.where("risk_label = 0 AND split = 'train'").count() == 2
+    assert_rows(scored.select("lr_auc", "rf_auc", "best_model").distinct(), [(None, None, "logistic_regression")])
