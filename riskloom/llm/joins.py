@@ -1,0 +1,32 @@
+"""A join that stays even when one key holds a large share of the rows, whatever the session's settings."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.operators.keyed import fits_broadcast
+from riskloom.runtime import checkpoint
+
+
+def join_evenly(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(facts, key, how)`` for an inner, left, semi or anti join. Both sides should be cheap to read.
+
+    Facts that measure small enough are broadcast. Otherwise every key with more rows than an even partition
+    would get is salted into as many parts as it needs, and its facts are copied to each part. Fewer keys
+    than there are partitions can be that hot, which bounds the list of them that is broadcast.
+    """
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(key), how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = checkpoint(rows.groupBy(F.xxhash64(*key).alias("_key")).count())
+    share = max(1, (counts.agg(F.sum("count")).first()[0] or 0) / partitions)
+    hot = counts.where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_parts"))
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key", F.xxhash64(*key)).join(F.broadcast(hot), "_key", "left")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = with_parts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_salt"))
+    copied = with_parts(facts).select(*facts.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt"))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
