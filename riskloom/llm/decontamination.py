@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from riskloom.llm.documents import let, text_bytes, without
 from riskloom.llm.hashing import gram_hashes, window_minima, word_hashes
 from riskloom.llm.joins import join_evenly
-from riskloom.llm.texts import Ragged, alphabet, blocks, lists_by_owner, ranges, split_words
+from riskloom.llm.texts import ALPHANUMERIC, Ragged, blocks, lists_by_owner, ranges, split_words
 from riskloom.runtime import stored
 
 WINDOW_WORDS = 10
 # A bitmap of this fixed size (8 MB) keeps most fingerprints that can't match out of the join.
 FILTER_BITS = 1 << 26
 _SPANS_PER_HIT = 16
-_WORDS = alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _WINNOWED = "doc_id long, n_words long, hits array<struct<fingerprint long, span long, start long, context binary>>"
 
 
@@ -39,7 +38,7 @@ class Winnowed:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Winnowed":
-        words, first_words = split_words(Ragged.of_bytes(texts), _WORDS)
+        words, first_words = split_words(Ragged.of_bytes(texts), ALPHANUMERIC)
         return cls(words, first_words, word_hashes(words))
 
     def fingerprints(self, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

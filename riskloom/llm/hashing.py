@@ -19,23 +19,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _weighted_by_place(words: Ragged) -> np.ndarray:
-    lengths = words.lengths
-    weights = scramble(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
-    places = np.arange(len(words.values)) - np.repeat(words.offsets[:-1], lengths)
-    return weights[places] * (words.values + np.uint64(1))
-
-
 def word_hashes(words: Ragged) -> np.ndarray:
     """One hash per byte string."""
-    return scramble(Ragged(_weighted_by_place(words), words.offsets).sums())
-
-
-def prefix_hashes(words: Ragged) -> np.ndarray:
-    """For every byte, a hash of the bytes before it in its string; zero at the first."""
-    weighted = _weighted_by_place(words)
-    running = np.cumsum(weighted) - weighted
-    return running - np.repeat(running[words.offsets[:-1]], words.lengths)
+    weights = scramble(np.arange(1, words.lengths.max(initial=0) + 1, dtype=np.uint64))
+    return scramble(Ragged(weights[words.places()] * (words.values + np.uint64(1)), words.offsets).sums())
 
 
 def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:

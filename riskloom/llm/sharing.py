@@ -1,8 +1,11 @@
-"""Handing models and vocabularies to Python workers that don't have this package."""
+"""What Python workers share with the application: models, vocabularies and folders."""
 
 import pickle
+import re
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
@@ -18,3 +21,10 @@ class _WithCode:
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a value of bounded size with its classes. A worker loads it once and keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))
+
+
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder as Spark names it: an absolute path or a URI."""
+    if folder.startswith("/"):
+        return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))

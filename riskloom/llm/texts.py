@@ -19,6 +19,7 @@ def alphabet(separators: bytes) -> bytes:
 
 
 WHITE_SPACE = alphabet(b" \t\n\v\f\r")
+ALPHANUMERIC = alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,10 @@ class Ragged:
         """For every value, the number of its sequence."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def places(self) -> np.ndarray:
+        """For every value, its position within its sequence."""
+        return np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.lengths)
+
     def sums(self) -> np.ndarray:
         """The sum of each sequence; zero for an empty one."""
         filled = self.lengths > 0
@@ -62,6 +67,11 @@ class Ragged:
         sums[filled] = partial
         return sums
 
+    def part(self, start: int, stop: int) -> "Ragged":
+        """A view of consecutive sequences."""
+        offsets = self.offsets[start : stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def cut(self, starts: np.ndarray, stops: np.ndarray) -> "Ragged":
         """The given ranges of ``values`` as new sequences."""
         return Ragged.of_lengths(self.values[ranges(starts, stops - starts)], stops - starts)
