@@ -3,7 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import boilerplate, bpe, decontamination, quality, simhash
+from riskloom.llm import (
+    boilerplate,
+    bpe,
+    decontamination,
+    html_text,
+    lm_scoring,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+    unigram,
+)
+from riskloom.llm.documents import fold
+from riskloom.llm.tokenizing import ByteLevelTokenizer
+from riskloom.runtime import work_folder
 from riskloom.sources import files
 from riskloom.sources.data_folder import path_of
 
@@ -26,6 +41,23 @@ def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
+def page_texts(spark: SparkSession, data: str) -> DataFrame:
+    """The visible text of each page, with its paragraphs, lists and tables laid out."""
+    return html_text.extract_text(read_table(spark, data, "pages")).select("page_id", "url", "text")
+
+
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's log10 probability under the context-mixing model and under a unigram baseline.
+
+    Both learn from nine tenths of the documents; ``held_out`` marks the others.
+    """
+    docs, held_out = read_table(spark, data, "documents"), fold(F.col("doc_id"), 10) == 0
+    training = docs.where(~held_out)
+    mixed = lm_scoring.score(docs, lm_scoring.train(training))
+    scores = unigram.unigram_scores(docs, training).join(mixed, "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id of its group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, data, "documents"))
@@ -46,6 +78,18 @@ def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
+    """How many bytes of each document, in how many spans, lie in repeated passages, with a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return repeats.remove_repeats(read_table(spark, data, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _digest(F.col("kept")).alias("kept_sha256"),
+    )
+
+
 def documents_without_boilerplate(spark: SparkSession, data: str) -> DataFrame:
     """Each document's text without the lines that are boilerplate within its source."""
     stripped = boilerplate.strip_boilerplate(read_table(spark, data, "documents"))
@@ -64,5 +108,20 @@ def bpe_digests(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's toxicity and verdict. The labels of a third of the documents, ``held_out``, are not learned."""
+    docs, held_out = read_table(spark, data, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = toxicity.train(docs, spark.read.parquet(path_of(data, "labels")).where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_file_index(spark: SparkSession, data: str) -> DataFrame:
+    """Write all documents as token shards, and read back each one's place, length and checksum."""
+    folder = work_folder(spark)
+    token_files.write_tokens(read_table(spark, data, "documents"), folder, ByteLevelTokenizer.load())
+    written = token_files.read_tokens(spark, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _digest(value: Column) -> Column:
     return F.sha2(value, 256)
