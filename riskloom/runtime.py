@@ -1,10 +1,10 @@
 """Execution helpers: durable intermediate results, bounded collects and concurrent Spark actions."""
 
 import logging
-import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -19,28 +19,40 @@ from riskloom.sources import files
 LOGGED_ROWS = 20
 
 log = logging.getLogger("riskloom")
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
+    """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
+
+    A session that names none gets a folder in its warehouse, which executors must reach as well.
+    """
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(folder or files.make_temporary(spark, spark.conf.get("spark.sql.warehouse.dir"))[0])
+    return folder or context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It lasts until the application ends."""
-    return files.make_temporary(spark, shared_folder(spark))
+    """A new, empty folder inside the shared one. It lasts until the application, or a ``scratch`` block, ends."""
+    folder, remove = files.make_temporary(spark, shared_folder(spark))
+    if block := _scratch.get():
+        block.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Free the intermediate results that the block stores when it ends, as a stream must after every batch."""
+    with ExitStack() as block:
+        block.callback(_scratch.reset, _scratch.set(block))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that a lost executor doesn't repeat the work."""
+    if _scratch.get():
+        return stored(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -90,7 +102,7 @@ def local_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

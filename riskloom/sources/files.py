@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +18,32 @@ def escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def pattern_of(parent: str, paths: Sequence[str]) -> str:
+    """One path as it is, or several inside ``parent`` as a glob pattern."""
+    inside = ",".join(path.removeprefix(f"{parent}/") for path in paths)
+    return paths[0] if len(paths) == 1 else f"{escape(parent)}/{{{inside}}}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute one that names its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def first_missing(spark: SparkSession, path_of: Callable[[int], str], start: int) -> int:
+    """The first number from ``start`` on whose path doesn't exist, in a numbering without gaps. Lists nothing."""
+    low, high = start, start
+    while exists(spark, path_of(high)):
+        low, high = high + 1, 2 * high - start + 1
+    return bisect_left(range(high), True, low, key=lambda number: not exists(spark, path_of(number)))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     system, location = _locate(spark, path)
@@ -40,9 +62,9 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input path does not exist: {path}")
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths inside ``folder`` that match a glob pattern."""
-    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names inside ``folder`` that match a glob pattern."""
+    return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
 
 
 def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -68,7 +90,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -78,9 +100,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def make_temporary(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent``; that folder alone is removed when the JVM exits."""
-    system, location = _locate(spark, f"{parent}/riskloom-{uuid.uuid4().hex}")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which there is nothing yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def make_temporary(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a uniquely named folder in ``parent``. It alone is removed, by the returned call or as the JVM exits."""
+    system, location = _locate(spark, qualified(spark, f"{parent}/riskloom-{uuid.uuid4().hex}"))
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return location.toString()
+
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return location.toString(), remove

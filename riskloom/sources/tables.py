@@ -1,22 +1,19 @@
 """Output tables: Parquet folders that change all at once or not at all.
 
 Spark's overwrite mode removes a table before it writes the new one, so a stopped job leaves nothing
-behind. Here every write goes to a new numbered subfolder and counts only once its marker file exists::
+behind. Here every write goes to a new folder, and counts once a numbered manifest names it::
 
-    customers/00000001-replace-3f9a1c2e/part-....parquet
-    customers/00000001-replace-3f9a1c2e/_COMMIT
-    customers/00000002-upsert-77b0d415/...
+    customers/_data/00000001/part-....parquet
+    customers/_commits/00000001
 
-Nothing is ever deleted. ``Table.superseded`` lists what a retention policy may expire. A table takes one
-writer at a time and any number of readers.
+The last manifest is found by bisection and holds ranges of folder numbers, so a write lists no history.
+Nothing is ever deleted. A table takes one writer at a time and any number of readers.
 """
 
 import json
-import re
-import uuid
+import logging
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +21,18 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.keyed import join_null_safe, latest
 from riskloom.operators.screening import ACCEPTED, REJECTED, REJECTION, STATUS, is_screened
-from riskloom.runtime import local_frame, together
-from riskloom.sources import files
+from riskloom.runtime import local_frame, log, together
+from riskloom.sources import buckets, files
 
-MARKER = "_COMMIT"
+# Makes a plain reader of the whole folder fail, where it would otherwise take it for an empty table.
+NOTICE = "VERSIONED_TABLE.txt"
+_NOTICE_TEXT = "For a path with the current rows as plain Parquet, run: riskloom locate --table <this folder>\n"
 
 # After this many upserts a table is rewritten, if they amount to this share of its size. A large table thus
 # isn't rewritten for small changes.
 UPSERTS_PER_COMPACTION = 32
 SHARE_WORTH_COMPACTING = 0.2
 
-_FOLDER = re.compile(r"/(?P<number>\d{8})-(?P<kind>[a-z]+)-(?:batch(?P<batch>\d+)-)?[0-9a-f]{8}$")
-
-
-class _Commit(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    batch: str | None
-
 
 class Table:
     """A table at ``path``.
@@ -57,19 +47,19 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return files.holds(self.spark, self.path, f"[0-9]*/{MARKER}")
+        return files.exists(self.spark, self._manifest_path(1))
 
     def was_started(self) -> bool:
         """Whether any write has begun. A table with none completed must not pass for an empty folder."""
-        return files.holds(self.spark, self.path, "0*-{replace,append,partitions,upsert}-*")
+        return files.exists(self.spark, f"{self.path}/_data")
 
     def is_plain(self) -> bool:
         """Whether the path holds ordinary Parquet data instead. Such data is read, but never changed."""
         return files.is_file(self.spark, self.path) or files.holds(self.spark, self.path, "{*.parquet,part-*,*=*}")
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole content."""
-        return self._commit(rows, "replace")
+    def replace(self, rows: DataFrame, bucket_by: str | None = None) -> "Table":
+        """Make ``rows`` the whole content. With ``bucket_by``, joins on that column never shuffle them again."""
+        return self._commit(rows, "replace", bucketed=bucket_by and (bucket_by, buckets.count(self.spark)))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> "Table":
         """Add ``rows``. A stream's ``batch`` that is written again takes the place of its first attempt."""
@@ -77,7 +67,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, column: str) -> "Table":
         """Replace the rows of each ``column`` value that occurs in ``rows``, and keep all others."""
-        return self._commit(rows, "partitions", partition_by=column)
+        return self._commit(rows, "partitions", column=column)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), drop: Column | None = None
@@ -87,120 +77,124 @@ class Table:
         With ``order``, the row that is highest in those columns wins, whenever it was written. Rows that
         satisfy ``drop`` take their key out of the table.
         """
-        if self._is_worth_compacting():
-            self.replace(self.read())
+        if self.exists() and self._is_worth_compacting():
+            self._compact()
         flagged = rows.withColumn("_dropped", F.lit(False) if drop is None else drop)
         return self._commit(flagged, "upsert", key=list(key), order=list(order))
 
     def read(self) -> DataFrame:
         """The current content. The DataFrame stays valid and unchanged when the table is written again."""
-        commits, layout, schema = self._open()
-        if commits[-1].kind == "upsert":
-            return self._merged(commits, schema, layout["key"], layout["order"])
-        if commits[-1].kind == "partitions":
-            return self._newest_partitions(commits, schema)
-        if is_screened(schema):
-            return self._with_status(commits, schema, ACCEPTED).drop(REJECTION)
-        return self._scan(commits, schema)
+        manifest = self._manifest()
+        schema = StructType.fromJson(manifest["schema"])
+        if manifest["kind"] == "upsert":
+            return self._merged(manifest, schema)
+        if manifest["kind"] == "replace" and manifest["bucketed"]:
+            return buckets.read(self.spark, *self._live(manifest), schema, *manifest["bucketed"])
+        return self._scan(manifest).drop(STATUS, REJECTION) if is_screened(schema) else self._scan(manifest)
 
     def with_status(self, status: str) -> DataFrame:
         """The screened rows of one status, reading only their files."""
-        commits, _, schema = self._open()
-        return self._with_status(commits, schema, status)
+        return self._scan(self._manifest(), status).drop(STATUS)
 
     def quarantine(self) -> DataFrame:
         """The rejected input, with the reasons."""
         return self.with_status(REJECTED).select(f"{REJECTION}.*")
 
-    def superseded(self) -> list[str]:
-        """The completed subfolders that the current content no longer needs."""
-        live = set(self._live())
-        return [commit.folder for commit in self._commits() if commit not in live]
+    def plain_path(self) -> str:
+        """A folder, or a glob of folders, with exactly the current rows as Parquet. Upserts are compacted first."""
+        if self._manifest()["kind"] == "upsert":
+            self._compact()
+        return files.pattern_of(f"{self.path}/_data", self._folders(self._manifest()))
 
-    def _commit(
-        self, rows: DataFrame, kind: str, batch: int | None = None, partition_by: str | None = None, **layout
-    ) -> "Table":
-        number = self._next_number(kind)
-        label = kind if batch is None else f"{kind}-batch{batch}"
-        folder = f"{self.path}/{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
-        if kind == "upsert":
-            rows = rows.withColumn("_commit", F.lit(number))
-        rows.write.parquet(folder, partitionBy=STATUS if is_screened(rows.schema) else partition_by)
-        marker = json.dumps({"schema": rows.schema.jsonValue(), **layout})
-        files.write_text(self.spark, f"{folder}/{MARKER}", marker)
+    def superseded(self) -> list[str]:
+        """The folders that the current content doesn't need, which a retention policy may expire."""
+        manifest = self._manifest()
+        return sorted(set(map(self._folder, range(1, manifest["live"][-1][1]))) - set(self._live(manifest)))
+
+    def _commit(self, rows: DataFrame, kind: str, **layout) -> "Table":
+        last = self._manifest() if self.exists() else {"number": 0, "kind": kind, "live": [[1, 1]]}
+        if not last["number"] and self.is_plain():
+            raise FileExistsError(f"{self.path} holds plain Parquet data; choose another output path")
+        if kind not in ("replace", last["kind"]) and (last["kind"] != "replace" or kind == "partitions"):
+            raise ValueError(f"{self.path} was last written by {last['kind']}, which {kind} can't build on")
+        *live, (start, stop) = last["live"]
+        slot = files.first_missing(self.spark, self._folder, stop)
+        if layout.get("batch") is not None and layout["batch"] == last.get("batch"):
+            stop -= 1
+        live += [(start, slot + 1)] if stop == slot else [(start, stop), (slot, slot + 1)]
+        manifest = {"bucketed": last.get("bucketed"), **layout, "number": last["number"] + 1, "kind": kind}
+        rows = rows.withColumn("_commit", F.lit(slot)) if kind == "upsert" else rows
+        manifest |= {"live": [(slot, slot + 1)] if kind == "replace" else live, "schema": rows.schema.jsonValue()}
+
+        if layout.get("bucketed"):
+            buckets.write(rows, self._folder(slot), *layout["bucketed"])
+        elif kind == "partitions":
+            rows.withColumn("part", F.col(layout["column"])).write.parquet(self._folder(slot), partitionBy="part")
+        else:
+            rows.write.parquet(self._folder(slot), partitionBy=STATUS if is_screened(rows.schema) else None)
+        files.write_text(self.spark, self._manifest_path(manifest["number"]), json.dumps(manifest))
+        if not last["number"]:
+            files.write_text(self.spark, f"{self.path}/{NOTICE}", _NOTICE_TEXT)
+        if kind != "upsert" and layout.get("batch") is None and log.isEnabledFor(logging.INFO):
+            log.info("The rows of %s are now in %s", self.path, self.plain_path())
         return self
 
-    def _next_number(self, kind: str) -> int:
-        commits = self._commits()
-        if not commits:
-            if self.is_plain():
-                raise FileExistsError(f"{self.path} holds plain Parquet data; choose another output path")
-            return 1
-        last = commits[-1]
-        if kind not in ("replace", last.kind) and (last.kind != "replace" or kind == "partitions"):
-            raise ValueError(f"{self.path} was last written by {last.kind}, which {kind} can't build on")
-        return last.number + 1
-
-    def _commits(self) -> list[_Commit]:
-        markers = files.find(self.spark, self.path, f"[0-9]*/{MARKER}")
-        names = (_FOLDER.search(marker.removesuffix(f"/{MARKER}")) for marker in markers)
-        return [_Commit(name.string, int(name["number"]), name["kind"], name["batch"]) for name in names]
-
-    def _live(self) -> list[_Commit]:
-        """The last replace and the commits after it, keeping only the last attempt at each batch."""
-        live = {}
-        for commit in self._commits():
-            if commit.kind == "replace":
-                live.clear()
-            live[commit.batch or commit.folder] = commit
-        return list(live.values())
+    def _compact(self) -> None:
+        key, _ = self._manifest()["bucketed"] or (None, 0)
+        self.replace(self.read().repartition(key) if key else self.read(), key)
 
     def _is_worth_compacting(self) -> bool:
-        commits = self._live()
-        if len(commits) <= 1 or (len(commits) - 1) % UPSERTS_PER_COMPACTION:
+        folders = self._live(self._manifest())
+        if len(folders) <= 1 or (len(folders) - 1) % UPSERTS_PER_COMPACTION:
             return False
-        base, *upserts = (files.size(self.spark, commit.folder) for commit in commits)
+        base, *upserts = (files.size(self.spark, folder) for folder in folders)
         return sum(upserts) >= SHARE_WORTH_COMPACTING * base
 
-    def _open(self) -> tuple[list[_Commit], dict, StructType]:
-        commits = self._live()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        layout = json.loads(files.read_text(self.spark, f"{commits[-1].folder}/{MARKER}"))
-        return commits, layout, StructType.fromJson(layout["schema"])
-
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/_data/{slot:08d}"
 
-    def _with_status(self, commits: Sequence[_Commit], schema: StructType, status: str) -> DataFrame:
-        wanted = {f"{commit.folder}/{STATUS}={status}" for commit in commits}
-        folders = sorted(wanted.intersection(files.find(self.spark, self.path, f"[0-9]*/{STATUS}={status}")))
-        rows = self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
-        return rows.drop(STATUS)
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}"
 
-    def _merged(self, commits: list[_Commit], schema: StructType, key: list[str], order: list[str]) -> DataFrame:
+    def _manifest(self) -> dict:
+        if not (number := files.first_missing(self.spark, self._manifest_path, 1) - 1):
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return json.loads(files.read_text(self.spark, self._manifest_path(number)))
+
+    def _live(self, manifest: dict) -> list[str]:
+        return [self._folder(slot) for start, stop in manifest["live"] for slot in range(start, stop)]
+
+    def _folders(self, manifest: dict, status: str = ACCEPTED) -> list[str]:
+        """The innermost folders of the content: those of one status, or the newest of each partition."""
+        live = self._live(manifest)
+        if manifest["kind"] == "partitions":
+            parts = [(name, folder) for folder in live for name in files.names(self.spark, folder, "part=*")]
+            return [f"{folder}/{name}" for name, folder in dict(parts).items()]
+        if is_screened(StructType.fromJson(manifest["schema"])):
+            return [part for folder in live if files.exists(self.spark, part := f"{folder}/{STATUS}={status}")]
+        return live
+
+    def _scan(self, manifest: dict, status: str = ACCEPTED) -> DataFrame:
+        schema, folders = StructType.fromJson(manifest["schema"]), self._folders(manifest, status)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
+
+    def _merged(self, manifest: dict, schema: StructType) -> DataFrame:
         """The last version of each key. Where later writes simply win, the large first one needs no shuffle."""
-        if len(commits) == 1:
-            rows = self._scan(commits, schema)
-        elif order or commits[0].kind == "upsert":
-            rows = latest(self._scan(commits, schema), key, [*order, "_commit"])
+        (first, *later), key, bucketed = self._live(manifest), manifest["key"], manifest["bucketed"]
+        scan = self.spark.read.schema(schema).parquet
+        if not later:
+            rows = scan(first)
+        elif manifest["order"]:
+            rows = latest(scan(first, *later), key, [*manifest["order"], "_commit"])
         else:
-            changes = latest(self._scan(commits[1:], schema), key, ["_commit"])
-            changed_keys = self._scan(commits[1:], schema).select(*key)
-            kept = join_null_safe(self._scan(commits[:1], schema), changed_keys, key, "left_anti")
-            rows = kept.unionByName(changes)
+            changed = scan(*later).select(*key)
+            if bucketed:
+                kept = buckets.read(self.spark, first, schema, *bucketed).join(changed, key, "left_anti")
+            else:
+                kept = join_null_safe(scan(first), changed, key, "left_anti")
+            rows = kept.unionByName(latest(scan(*later), key, ["_commit"]))
         return rows.where("_dropped IS NOT TRUE").drop("_dropped", "_commit")
 
-    def _newest_partitions(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        scans, seen = [local_frame(self.spark, [], schema)], set()
-        for commit in reversed(commits):
-            names = {path.rpartition("/")[2] for path in files.find(self.spark, commit.folder, "*=*")}
-            if newest := sorted(names - seen):
-                reader = self.spark.read.schema(schema).option("basePath", commit.folder)
-                scans.append(reader.parquet(*(f"{commit.folder}/{name}" for name in newest)))
-            seen |= names
-        return reduce(DataFrame.unionByName, scans)
-
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return the table as stored."""

@@ -1,11 +1,12 @@
 """Output tables change all at once, and never lose or double a row."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.sources import tables
+from riskloom.sources import files, tables
 from riskloom.sources.readers import read_table
 from riskloom.sources.tables import Table
 from tests.support import assert_rows, frame
@@ -94,3 +95,30 @@ def test_plain_parquet_is_never_written_into(table, rows):
     with pytest.raises(FileExistsError):
         table.replace(rows(("b", 2)))
     assert sorted(Path(table.path).iterdir()) == before
+
+
+def test_every_kind_of_table_has_a_path_with_exactly_its_rows(spark, tmp_path, rows):
+    appended, upserted, partitioned = (Table(spark, str(tmp_path / name)) for name in "aup")
+    appended.replace(rows(("old", 0))).replace(rows(("a", 1))).append(rows(("b", 2)))
+    upserted.replace(rows(("a", 1), ("b", 0)), bucket_by="k").upsert(rows(("b", 2)), ["k"])
+    partitioned.replace_partitions(rows(("a", 1), ("b", 0)), "k").replace_partitions(rows(("b", 2)), "k")
+    for table in (appended, upserted, partitioned):
+        assert_rows(spark.read.parquet(table.plain_path()), [("a", 1), ("b", 2)])
+
+
+def test_a_late_commit_lists_no_more_than_an_early_one(table, rows, monkeypatch):
+    table.append(rows(("a", 1)), batch=0)
+    first = Path(table.path, "_commits/00000001").read_text()
+    calls = {}
+    for history in (50, 5000):
+        for number in range(2, history):
+            manifest = Path(table.path, f"_commits/{number:08d}")
+            if not manifest.exists():
+                manifest.write_text(first.replace('"number": 1', f'"number": {number}'))
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "_matches", listing := Mock(wraps=files._matches))
+            patch.setattr(files, "exists", probing := Mock(wraps=files.exists))
+            table.append(rows(("b", history)), batch=history)
+        calls[history] = listing.call_count, probing.call_count
+    assert calls[50][0] == calls[5000][0] == 0 and calls[5000][1] < 40
+    assert Path(table.path, "_commits/00005000").stat().st_size < len(first) + 30
