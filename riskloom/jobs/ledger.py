@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom import schemas
 from riskloom.operators import customers, screening
 from riskloom.operators import exports as export_lines
 from riskloom.runtime import checkpoint, together
 from riskloom.sources.readers import read_export_lines, read_transactions
 from riskloom.sources.tables import Table
 
-_SUMMARY_INPUTS = ("transaction_id", "customer_id", "amount", "txn_value")
+_SUMMARY_INPUTS = ("transaction_id", *schemas.SUMMARY_INPUTS)
 
 
 def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Load CSV exports into a typed transaction table, with bad lines in its quarantine.
 
-    A file that the table has seen is not loaded again. Every file leaves a header line or a rejected line
+    A file that the table has seen is not opened again. Every file leaves a header line or a rejected line
     behind, so finding those files doesn't read the transactions.
     """
     table, loaded = Table(spark, output), None
@@ -28,14 +29,16 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
 def merge_exports(spark: SparkSession, transactions: str, exports: str, output: str) -> DataFrame:
     """Upsert CSV exports into the stored ledger, applying corrections and absorbing resent rows.
 
-    Writes ``ledger`` and ``quarantine``. The ledger starts as a copy of ``transactions``; after that a
-    merge writes only what changed. Returns the ledger with this merge's ``change_type`` on every row.
+    Writes ``ledger`` and ``quarantine``. The ledger starts as a copy of ``transactions``, bucketed by id;
+    after that a merge shuffles and writes only what changed. Returns the ledger with this merge's
+    ``change_type`` on every row.
     """
     ledger = Table(spark, f"{output}/ledger")
 
     def current() -> DataFrame:
         if not ledger.exists():
-            ledger.replace(export_lines.as_ledger(read_transactions(spark, transactions)))
+            first = read_transactions(spark, transactions, export_lines.REQUIRED_COLUMNS).to(schemas.TRANSACTIONS)
+            ledger.replace(export_lines.as_ledger(first), bucket_by="transaction_id")
         return ledger.read()
 
     lines = read_export_lines(spark, exports)
@@ -56,7 +59,8 @@ def update_aggregates(spark: SparkSession, transactions: str, exports: str, outp
 
     def current() -> DataFrame:
         if not entries.exists():
-            entries.replace(export_lines.as_ledger(read_transactions(spark, transactions).select(*_SUMMARY_INPUTS)))
+            first = read_transactions(spark, transactions, _SUMMARY_INPUTS).select(*_SUMMARY_INPUTS)
+            entries.replace(export_lines.as_ledger(first), bucket_by="transaction_id")
         if not summary.exists():
             summary.replace(customers.customer_aggregates(entries.read()))
         return entries.read()

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom import settings
+from riskloom import schemas, settings
 from riskloom.functions.risk import has_label
 from riskloom.functions.values import number
 from riskloom.models.model import Model
@@ -32,7 +32,7 @@ def _step(spark: SparkSession, kind: type[Step], fit: Callable[[], Step], fitted
 
 def impute_amounts(spark: SparkSession, transactions: str, output: str, fitted: str | None = None) -> DataFrame:
     """Fill the missing amounts and values of each distinct transaction with the exact medians."""
-    ledger = read_transactions(spark, transactions)
+    ledger = read_transactions(spark, transactions, ("transaction_id", *MONEY))
     imputer = _step(spark, Imputer, lambda: Imputer.fit_median(ledger, MONEY), fitted, output)
     has_gap = number("amount").isNull() | number("txn_value").isNull()
     flagged = ledger.select("transaction_id", *MONEY).distinct().withColumn("was_imputed", has_gap)
@@ -41,7 +41,7 @@ def impute_amounts(spark: SparkSession, transactions: str, output: str, fitted:
 
 def impute_categories(spark: SparkSession, transactions: str, output: str, fitted: str | None = None) -> DataFrame:
     """Fill the missing categories of each distinct transaction with the most frequent ones."""
-    ledger = read_transactions(spark, transactions)
+    ledger = read_transactions(spark, transactions, ("transaction_id", *settings.CATEGORICAL))
     imputer = _step(spark, Imputer, lambda: Imputer.fit_most_frequent(ledger, settings.CATEGORICAL), fitted, output)
     distinct = ledger.select("transaction_id", *settings.CATEGORICAL).distinct()
     return publish(distinct.transform(imputer.apply), f"{output}/prepared")
@@ -49,7 +49,7 @@ def impute_categories(spark: SparkSession, transactions: str, output: str, fitte
 
 def scale_rfm(spark: SparkSession, transactions: str, output: str, fitted: str | None = None) -> DataFrame:
     """Standardise every customer's RFM to mean 0 and deviation 1."""
-    rfm = customers.stored_rfm(read_transactions(spark, transactions))
+    rfm = customers.rfm(read_transactions(spark, transactions, schemas.RFM_INPUTS))
     scaler = _step(spark, Scaler, lambda: Scaler.fit(rfm, settings.RFM), fitted, output)
     scaled = rfm.transform(scaler.apply).withColumnsRenamed({name: f"{name}_z" for name in settings.RFM})
     return publish(scaled, f"{output}/prepared")
@@ -57,16 +57,19 @@ def scale_rfm(spark: SparkSession, transactions: str, output: str, fitted: str |
 
 def encode_categories(spark: SparkSession, profiles: str, output: str, fitted: str | None = None) -> DataFrame:
     """Encode every customer's categories as 0/1 lists that are learned from the labelled customers."""
-    everyone = read_profiles(spark, profiles)
-    labelled = everyone.where(has_label())
-    encoder = _step(spark, OneHotEncoder, lambda: OneHotEncoder.fit(labelled, settings.CATEGORICAL), fitted, output)
+    everyone = read_profiles(spark, profiles, settings.CATEGORICAL)
+
+    def fit() -> OneHotEncoder:
+        return OneHotEncoder.fit(everyone.where(has_label()), settings.CATEGORICAL)
+
+    encoder = _step(spark, OneHotEncoder, fit, fitted, output)
     encoded = spread(everyone).select("customer_id", *settings.CATEGORICAL).transform(encoder.apply)
     return publish(encoded.toDF("customer_id", *FLAG_NAMES), f"{output}/prepared")
 
 
 def prepare_vectors(spark: SparkSession, profiles: str, output: str, fitted: str | None = None) -> DataFrame:
     """Turn every customer into a model-ready vector, by a preparation fitted on the labelled ones."""
-    everyone = read_profiles(spark, profiles)
+    everyone = read_profiles(spark, profiles, settings.PROFILE_FEATURES)
     if fitted:
         preparation = load_model(spark, fitted, settings.PREPARATION)
     else:
@@ -81,6 +84,6 @@ def split_customers(
     spark: SparkSession, profiles: str, output: str, test_share: float = settings.TEST_SHARE, seed: int = settings.SEED
 ) -> DataFrame:
     """Write the labelled customers as a training and a test partition of exact size and equal class mix."""
-    labelled = read_profiles(spark, profiles).where(has_label())
+    labelled = read_profiles(spark, profiles, ["risk_label"], keep_others=True).where(has_label())
     sets = split.stratified_split(labelled, "customer_id", "risk_label", test_share, seed)
     return Table(spark, output).replace_partitions(sets, "split").read()

@@ -23,12 +23,13 @@ LISTED_COLUMNS = (
 
 def explore_transactions(spark: SparkSession, transactions: str, output: str) -> DataFrame:
     """Write the data of all exploratory figures: ``figures``, ``bins``, ``densities`` and ``outliers``."""
-    return publish_report(exploration.explore(read_transactions(spark, transactions)), output)["figures"]
+    needs = ("transaction_id", "customer_id", *exploration.SUMMARISED, *exploration.COUNTED)
+    return publish_report(exploration.explore(read_transactions(spark, transactions, needs)), output)["figures"]
 
 
 def inspect_transactions(spark: SparkSession, transactions: str, output: str) -> DataFrame:
     """Write ``columns``, with shape, types, gaps, categories and time range, and a five-row ``sample``."""
-    ledger = read_transactions(spark, transactions)
+    ledger = read_transactions(spark, transactions, LISTED_COLUMNS)
     report = {
         "columns": profiling.inspect_table(ledger, LISTED_COLUMNS),
         "sample": ledger.limit(profiling.PREVIEW_ROWS),
@@ -38,7 +39,7 @@ def inspect_transactions(spark: SparkSession, transactions: str, output: str) ->
 
 def inspect_financial_services(spark: SparkSession, transactions: str, output: str) -> DataFrame:
     """Write ``amounts``, describing loans and repayments, and a ``sample`` with five of each."""
-    ledger = read_transactions(spark, transactions)
+    ledger = read_transactions(spark, transactions, ("product_category", "amount"))
     loans, repayments = (
         ledger.withColumn("side", loan_side()).where(F.col("side") == side).limit(profiling.PREVIEW_ROWS)
         for side in ("loan", "repayment")

@@ -104,16 +104,16 @@ def last_versions(accepted_lines: DataFrame) -> DataFrame:
 
 
 def as_ledger(transactions: DataFrame) -> DataFrame:
-    """Transactions as a ledger stores them: without copies, and with null for NaN."""
-    return transactions.select([without_nan(field) for field in transactions.schema]).distinct()
+    """Transactions as a ledger stores them: once each, with null for NaN, and partitioned by their id."""
+    return transactions.select([without_nan(field) for field in transactions.schema]).dropDuplicates(["transaction_id"])
 
 
 def ledger_changes(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered transactions that are new or differ from the ledger, in the ledger's columns.
 
     ``change_type`` says which, and ``previous`` holds the replaced row. The ledger is first narrowed to
-    the delivered ids, so a small delivery costs one scan of it and no shuffle. ``delivered`` has one row
-    per id and should be stored already.
+    the delivered ids, by broadcast or else bucket by bucket, so a ledger that is bucketed by id is scanned once
+    and never shuffled. ``delivered`` has one row per id and should be stored already.
     """
     row = F.struct(*ledger.columns)
     ids = broadcast_if_small(delivered.select("transaction_id"))

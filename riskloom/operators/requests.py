@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.csv_fields import finite_number
 from riskloom.functions.values import number, or_zero
 from riskloom.operators import screening
+from riskloom.schemas import UNREADABLE_LINE
 from riskloom.settings import AMOUNT_FEATURES, LOAN_FIGURES, WIDE_FEATURES
 
 SINGLE_ENDPOINT = "/predict/single"
@@ -24,6 +25,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ITEM_FIELDS = ", ".join(f"{key}: string" for key in MINIMUMS)
 
 
+def identity(requests: DataFrame) -> list[str]:
+    """The columns that tell requests apart. A line that couldn't be read has only its text."""
+    return [name for name in ("request_id", UNREADABLE_LINE) if name in requests.columns]
+
+
 def _parse_object(body: Column, fields: str) -> Column:
     """A list that holds the body's JSON object and then a seal, if the body is exactly one JSON value.
 

@@ -38,6 +38,11 @@ TRANSACTIONS = struct(
     fraud_result=INT,
 )
 
+# The transaction columns that RFM, the customer summary and the 26 features are made of.
+RFM_INPUTS = ("customer_id", "amount", "transaction_start_time")
+SUMMARY_INPUTS = ("customer_id", "amount", "txn_value")
+WIDE_INPUTS = (*RFM_INPUTS, "txn_value", "channel_id", "product_category", "pricing_strategy")
+
 # The header name of each transaction column in CSV files.
 CSV_HEADERS = {
     "transaction_id": "TransactionId",
@@ -92,6 +97,15 @@ LOAN_REQUESTS = struct(
     value_mean=DOUBLE,
 )
 
+# Requests that come as JSON lines have this further column: the text of a line that couldn't be read.
+UNREADABLE_LINE = "unreadable_line"
+
+
+def required(requests: StructType) -> list[str]:
+    """The columns that a table of requests must have: all but the optional spread of amounts."""
+    return [name for name in requests.names if name != "amount_std"]
+
+
 PREDICTIONS = struct(
     prediction_id=LONG,
     served_at=TIME,
@@ -108,7 +122,7 @@ FEEDBACK = struct(feedback_id=LONG, prediction_id=LONG, reported_at=TIME, outcom
 RUN_LOG = struct(entry_id=LONG, run_id=TEXT, logged_at=TIME, kind=TEXT, entry_key=TEXT, entry_value=DOUBLE)
 
 TERMS = ArrayType(
-    struct(feature=TEXT, category=TEXT, fill=DOUBLE, center=DOUBLE, spread=DOUBLE, weight=DOUBLE)
+    struct(feature=TEXT, category=TEXT, fill=DOUBLE, center=DOUBLE, spread=DOUBLE, weight=DOUBLE, transform=TEXT)
 )
 CENTROIDS = ArrayType(ArrayType(DOUBLE))
 

@@ -19,6 +19,9 @@ WIDE_RISK = "wide_risk"
 LOAN_AMOUNT = "loan_amount"
 PROFILE_RISK = "profile_risk"
 FRAUD = "fraud"
+WIDE_FOREST = "wide_forest"
+# The models that score RFM, in the order in which they are preferred for serving.
+RISK_MODELS = (RANDOM_FOREST, LOGISTIC_REGRESSION)
 
 # Stages of a registered version.
 PRODUCTION = "Production"
@@ -51,9 +54,11 @@ COUNT_FEATURES = {
 }
 
 RFM = ("recency", "frequency", "monetary")
+LABELLED_RFM = (*RFM, "risk_label")
 DATE_PARTS = ("transaction_hour", "transaction_day", "transaction_month", "transaction_year")
 PROFILE_NUMBERS = (*RFM, *DATE_PARTS)
 CATEGORICAL = ("channel_id", "product_category", "pricing_strategy", "provider_id")
+PROFILE_FEATURES = (*PROFILE_NUMBERS, *CATEGORICAL)
 
 # The figures that a loan request states about its customer.
 LOAN_FIGURES = (

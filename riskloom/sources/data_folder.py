@@ -1,5 +1,7 @@
 """A folder that holds the input tables, and a registry, under their usual names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
@@ -21,6 +23,6 @@ def path_of(data: str, table: str) -> str:
     return f"{data.rstrip('/')}/{table}.parquet"
 
 
-def read(spark: SparkSession, data: str, table: str) -> DataFrame:
-    """A table of the data folder, with its declared schema."""
-    return read_table(spark, path_of(data, table), SCHEMAS[table])
+def read(spark: SparkSession, data: str, table: str, needs: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+    """A table of the data folder, as ``read_table`` gives it with its declared schema."""
+    return read_table(spark, path_of(data, table), SCHEMAS[table], needs, keep_others)

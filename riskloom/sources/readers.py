@@ -1,18 +1,26 @@
-"""Batch readers. Every input has a declared schema, and a missing path fails before any work starts."""
+"""Batch readers. Every input has a declared schema, and a missing path or column fails before any work starts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
 from riskloom.functions import csv_fields
 from riskloom.functions.times import parse_utc
 from riskloom.operators.keyed import broadcast_if_small, with_group_facts
-from riskloom.runtime import stored
+from riskloom.runtime import local_frame, stored
+from riskloom.schemas import UNREADABLE_LINE
 from riskloom.sources import files
 from riskloom.sources.tables import Table
 
 _FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json"}
+_LISTING = schemas.struct(path=schemas.TEXT, file_name=schemas.TEXT)
+EXPORT_FILES = "*.csv*"
 
 
 def format_of(spark: SparkSession, path: str, default: str = "parquet") -> str:
@@ -25,60 +33,116 @@ def format_of(spark: SparkSession, path: str, default: str = "parquet") -> str:
     return next(inside, default)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet, JSON lines, CSV with the schema's names as header, or a table that a job wrote."""
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, needs: Sequence[str] = (), keep_others: bool = False
+) -> DataFrame:
+    """Read Parquet, JSON lines, CSV with the schema's names as header, or a table that a job wrote.
+
+    The result has the declared columns that the input has, and with ``keep_others`` its further ones too.
+    No column is ever made up: an input that lacks one of ``needs`` is refused.
+    """
     table = Table(spark, path)
     if table.was_started():
         rows = table.read()
-        _require_column(rows, schema.names[0], path)
-        return rows.to(schema)
-    reader = spark.read.format(format_of(spark, path)).schema(schema)
-    return reader.load(path, mode="FAILFAST", header=True, enforceSchema=False)
+        return rows.to(_layout(rows.schema, schema, needs, keep_others, path))
+    kind = format_of(spark, path)
+    found = stored_schema(spark, path, kind) or schema
+    layout = _layout(found, schema, needs, keep_others, path)
+    # CSV fields are read by position, so the file's own columns must all be declared, in its order.
+    declared = _layout(found, schema, needs, True, path) if kind == "csv" else layout
+    return strict(spark.read.format(kind).schema(declared)).load(path).to(layout)
+
 
+def stored_schema(spark: SparkSession, path: str, kind: str) -> StructType | None:
+    """The columns that files hold by their footer, their header or their keys; None if there are no files."""
+    try:
+        return spark.read.format(kind).load(path, header=True, mode="DROPMALFORMED").schema
+    except AnalysisException as problem:
+        if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+
+def strict[Reader: (DataFrameReader, DataStreamReader)](reader: Reader) -> Reader:
+    """A reader that fails on anything it can't read."""
+    return reader.options(mode="FAILFAST", header=True, enforceSchema=False, escape='"')
+
+
+def read_transactions(spark: SparkSession, path: str, needs: Sequence[str] = ()) -> DataFrame:
     """Read a transaction ledger. As CSV it has the export's header names, in any order."""
     if format_of(spark, path) == "csv":
-        return _read_csv_ledger(spark, path)
-    return read_table(spark, path, schemas.TRANSACTIONS)
+        return _read_csv_ledger(spark, path, needs)
+    return read_table(spark, path, schemas.TRANSACTIONS, needs)
+
 
+def read_profiles(spark: SparkSession, path: str, needs: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+    """Read a customer table: one row per ``customer_id``, with features and labels."""
+    return read_table(spark, path, schemas.PROFILES, ("customer_id", *needs), keep_others)
 
-def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    """Read a customer table: one row per customer, with features and labels."""
-    return read_table(spark, path, schemas.PROFILES)
 
+def read_requests(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read scoring or loan requests. As JSON lines they also have an ``unreadable_line``: see ``json_requests``."""
+    if format_of(spark, path) == "json":
+        return blank_if_unreadable(json_requests(spark.read, schema).load(path))
+    return read_table(spark, path, schema, schemas.required(schema)).to(schema)
 
-def _require_column(rows: DataFrame, name: str, path: str) -> None:
-    if name not in rows.columns:
-        raise ValueError(f"{path} has no column {name}, only {', '.join(rows.columns)}")
 
+def json_requests[Reader: (DataFrameReader, DataStreamReader)](reader: Reader, schema: StructType) -> Reader:
+    """A reader that keeps a broken line as a row of its own, so that it is quarantined and stops nothing."""
+    layout = StructType([*schema, *schemas.struct(**{UNREADABLE_LINE: schemas.TEXT})])
+    return reader.format("json").schema(layout).option("columnNameOfCorruptRecord", UNREADABLE_LINE)
 
-def _read_csv_ledger(spark: SparkSession, path: str) -> DataFrame:
+
+def blank_if_unreadable(requests: DataFrame) -> DataFrame:
+    """Half a request is none: the fields that could be read from a broken line are dropped."""
+    fields = requests.drop(UNREADABLE_LINE).columns
+    return requests.withColumns({name: F.when(F.isnull(UNREADABLE_LINE), F.col(name)) for name in fields})
+
+
+def require_columns(present: Sequence[str], needs: Sequence[str], path: str) -> None:
+    """Refuse an input that lacks a needed column."""
+    if missing := [name for name in dict.fromkeys(needs) if name not in present]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its columns are {', '.join(present)}")
+
+
+def _layout(found: StructType, declared: StructType, needs: Sequence[str], keep_others: bool, path: str) -> StructType:
+    require_columns(found.names, needs, path)
+    typed = [declared[field.name] if field.name in declared.names else field for field in found]
+    return StructType([field for field in typed if keep_others or field.name in (*declared.names, *needs)])
+
+
+def _read_csv_ledger(spark: SparkSession, path: str, needs: Sequence[str]) -> DataFrame:
     """Clean CSV files that share one header. Anything unreadable is an error; dirty files need ingesting."""
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
-    _require_column(text, schemas.CSV_HEADERS["transaction_id"], path)
+    text = strict(spark.read).csv(path)
+    require_columns(text.columns, [schemas.CSV_HEADERS[name] for name in ("transaction_id", *needs)], path)
     columns = []
     for field in schemas.TRANSACTIONS:
-        header = schemas.CSV_HEADERS[field.name]
-        raw = csv_fields.null_if_missing(F.col(header) if header in text.columns else F.lit(""))
-        typed = parse_utc(raw) if field.dataType == schemas.TIME else csv_fields.typed(raw, field.dataType)
-        error = F.raise_error(F.concat(F.lit(f"Unreadable {header}: "), raw))
-        columns.append(F.when(raw.isNotNull(), F.coalesce(typed, error)).alias(field.name))
+        if (header := schemas.CSV_HEADERS[field.name]) in text.columns:
+            raw = csv_fields.null_if_missing(F.col(header))
+            typed = parse_utc(raw) if field.dataType == schemas.TIME else csv_fields.typed(raw, field.dataType)
+            error = F.raise_error(F.concat(F.lit(f"Unreadable {header}: "), raw))
+            columns.append(F.when(raw.isNotNull(), F.coalesce(typed, error)).alias(field.name))
     return text.select(columns)
 
 
 def read_export_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
     """Read CSV exports as (file_name, line_no, line_text), from the files or from a table of lines.
 
-    ``skip`` is a stored table of the file names to leave out.
+    ``skip`` is a stored table of the file names to leave out. Such files are not opened.
     """
-    if format_of(spark, path) == "csv":
-        return number_lines(with_file_blocks(spark.read.text(path, pathGlobFilter="*.csv*")), skip)
-    return _without_files(read_table(spark, path, schemas.EXPORT_LINES), skip)
+    if format_of(spark, path) != "csv":
+        return _without_files(read_table(spark, path, schemas.EXPORT_LINES, schemas.EXPORT_LINES.names), skip)
+    text = spark.read.text(path, pathGlobFilter=EXPORT_FILES)
+    if skip is not None:
+        paths = [unquote(uri) for uri in text.inputFiles()]
+        listing = [{"path": found, "file_name": found.rpartition("/")[2]} for found in paths]
+        new = _without_files(local_frame(spark, listing, _LISTING), skip).collect()
+        text = spark.read.text([files.escape(file.path) for file in new])
+    return number_lines(with_file_blocks(text))
 
 
-def _without_files(lines: DataFrame, skip: DataFrame | None) -> DataFrame:
-    return lines if skip is None else lines.join(broadcast_if_small(skip), "file_name", "left_anti")
+def _without_files(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
+    return rows if skip is None else rows.join(broadcast_if_small(skip), "file_name", "left_anti")
 
 
 def with_file_blocks(text: DataFrame) -> DataFrame:
@@ -90,14 +154,14 @@ def with_file_blocks(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(blocks: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+def number_lines(blocks: DataFrame) -> DataFrame:
     """Number the lines of each file from 1, although a large file is read by many tasks.
 
     A scan hands out consecutive ids within a block, so counting the blocks' lines yields the amount to add
     to their ids, and nothing needs sorting. The scan is stored first: Spark sizes blocks by the cores it
     has, and a second scan could cut the files differently after executors came or went.
     """
-    lines = stored(_without_files(blocks.withColumn("scan_id", F.monotonically_increasing_id()), skip))
+    lines = stored(blocks.withColumn("scan_id", F.monotonically_increasing_id()))
     sizes = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("scan_id").alias("last"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = sizes.select("file_name", "block", (last_line_no - F.col("last")).alias("shift"))

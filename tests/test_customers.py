@@ -77,13 +77,14 @@ def test_a_csv_ledger_is_read_by_header_name(spark, tmp_path):
         "6,z,2024-03-10 02:30:00.25,c,T3\n"
     )
     ledger = read_transactions(spark, str(path))
-    assert ledger.schema == schemas.TRANSACTIONS
+    assert ledger.columns == ["transaction_id", "customer_id", "amount", "transaction_start_time"]
+    assert all(field == schemas.TRANSACTIONS[field.name] for field in ledger.schema)
     assert_rows(
-        ledger.select("transaction_id", "customer_id", "amount", "transaction_start_time", "txn_value"),
+        ledger,
         [
-            ("T1", 'a,"b"', 5.0, datetime(2024, 1, 1), None),
-            ("T2", "c", None, None, None),
-            ("T3", "c", 6.0, datetime(2024, 3, 10, 2, 30, 0, 250_000), None),
+            ("T1", 'a,"b"', 5.0, datetime(2024, 1, 1)),
+            ("T2", "c", None, None),
+            ("T3", "c", 6.0, datetime(2024, 3, 10, 2, 30, 0, 250_000)),
         ],
     )
 

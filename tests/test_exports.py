@@ -130,6 +130,17 @@ def test_a_rerun_loads_no_file_twice(spark, tmp_path, either_size):
     assert_rows(customers.rfm(read_transactions(spark, output)), [("c", None, 2, 3.0)])
 
 
+def test_a_rerun_reads_no_line_of_a_loaded_file(spark, tmp_path):
+    folder, output = deliver(tmp_path / "in box", "0.csv"), str(tmp_path / "out")
+    loaded = Path(folder, "a+b 100%.csv.gz")
+    loaded.write_bytes(gzip.compress(f"{HEADER}\nt1,c,1,,0\n".encode()))
+    jobs.ingest_exports(spark, folder, output)
+    loaded.write_bytes(b"opening this would fail the job")
+    deliver(Path(folder), "new [2].csv", "t2,c,2,,0")
+    ingested = jobs.ingest_exports(spark, folder, output)
+    assert_rows(ingested.select("file_name", "amount"), [(loaded.name, 1.0), ("new [2].csv", 2.0)])
+
+
 @pytest.fixture
 def stored(tmp_path) -> str:
     records = [("t1", "ann", 1.0), ("t1", "ann", 1.0), ("t2", "bo", 2.0), ("t3", "ann", float("nan"))]
@@ -141,7 +152,7 @@ def test_a_stopped_merge_can_be_rerun_and_a_repeated_one_changes_nothing(spark,
     folder = deliver(tmp_path / "in", "1.csv", "t2,bo,7,,", "t2,bo,8,,", "t3,ann,,,", "t4,cy,4,,", "t1,ann")
     arguments = (spark, stored, folder, str(tmp_path / "out"))
     ledger = Table(spark, str(tmp_path / "out/ledger"))
-    with stop_before_commit("ledger/00000002"):
+    with stop_before_commit("ledger/_commits/00000002"):
         jobs.merge_exports(*arguments)
     assert_rows(ledger.read().select("transaction_id", "amount"), [("t1", 1.0), ("t2", 2.0), ("t3", None)])
 
@@ -158,7 +169,7 @@ def test_a_stopped_merge_can_be_rerun_and_a_repeated_one_changes_nothing(spark,
 def test_an_updated_summary_equals_a_rebuild_even_after_a_stop(spark, tmp_path, stored):
     output = str(tmp_path / "out")
     moves = deliver(tmp_path / "first", "1.csv", "t2,cy,2,,", "t1,,1,,")
-    with stop_before_commit("entries/00000002"):
+    with stop_before_commit("entries/_commits/00000002"):
         jobs.update_aggregates(spark, stored, moves, output)
     columns = ("customer_id", "total_transactions", "amount_max", "added_transactions")
     updated = jobs.update_aggregates(spark, stored, moves, output)
