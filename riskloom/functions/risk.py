@@ -10,6 +10,7 @@ from riskloom.settings import FINANCIAL_SERVICES
 LOWEST_SCORE, HIGHEST_SCORE = 300, 850
 HIGH_RISK_ABOVE = 0.5
 HIGH_RISK, LOW_RISK = "High Risk", "Low Risk"
+PARTS_PER_MILLION = 1_000_000
 
 
 def logistic(log_odds: Column) -> Column:
@@ -37,6 +38,11 @@ def credit_score(probability: Column) -> Column:
     return (LOWEST_SCORE + (1 - probability) * (HIGHEST_SCORE - LOWEST_SCORE)).cast("int")
 
 
+def parts_per_million(probability: Column) -> Column:
+    """The probability as a whole number, at which rounding noise can't break a tie."""
+    return F.round(probability * PARTS_PER_MILLION).cast("int")
+
+
 def has_label(label: str = "risk_label") -> Column:
     """Whether a row can be learned from: its label is 0 or 1."""
     return F.col(label).isin(0, 1)
@@ -51,9 +57,3 @@ def loan_side() -> Column:
     """``loan`` for a negative financial services amount, ``repayment`` for a positive one, else null."""
     amount = number("amount")
     return F.when(is_financial_service(), F.when(amount < 0, "loan").when(amount > 0, "repayment"))
-
-
-def fraud_numbers() -> dict[str, Column]:
-    """The numeric inputs of the fraud model. Money is heavy-tailed, so it enters by its logarithm."""
-    amount, value = number("amount"), number("txn_value")
-    return {"log_amount": F.log1p(F.abs(amount)), "amount_sign": F.signum(amount), "log_value": F.log1p(F.abs(value))}

@@ -8,26 +8,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import settings
+from riskloom import schemas, settings
 from riskloom.functions import risk
 from riskloom.functions.values import number
 from riskloom.models import learners
+from riskloom.models.learners import ForestSettings
 from riskloom.models.model import Model, Term
-from riskloom.models.preparation import fit_terms
-from riskloom.operators import customers, profiling, split
+from riskloom.models.preparation import fit_terms, fit_transformed_terms
+from riskloom.operators import customers, split
 from riskloom.runtime import checkpoint, spread, stored, together
 from riskloom.settings import SEED
 from riskloom.sources.readers import read_profiles, read_transactions
 from riskloom.sources.saved_models import save_models
 from riskloom.sources.tables import publish
 
-# Categories per column that get a weight of their own in the fraud model; rarer ones share the baseline.
-FRAUD_CATEGORIES = 10
+# Money is heavy-tailed, so it enters the fraud model by its sign and the logarithm of its size.
+FRAUD_NUMBERS = (
+    Term("amount", transform="log_size"),
+    Term("amount", transform="sign"),
+    Term("txn_value", transform="log_size"),
+)
+AMOUNT_FOREST = ForestSettings(features_per_split="onethird")
 
 
 def fit_logistic(spark: SparkSession, profiles: str, output: str) -> DataFrame:
     """Fit the baseline logistic model on all labelled customers' RFM, and score every customer."""
-    everyone = read_profiles(spark, profiles)
+    everyone = read_profiles(spark, profiles, settings.LABELLED_RFM)
     train = everyone.where(risk.has_label())
     terms = fit_terms(train, settings.RFM)
     model = learners.fit_logistic(train, terms, "risk_label", settings.LOGISTIC_REGRESSION)
@@ -36,42 +42,52 @@ def fit_logistic(spark: SparkSession, profiles: str, output: str) -> DataFrame:
     return _write(model, scores.withColumn("predicted_label", predicted), output)
 
 
-def fit_forest(spark: SparkSession, profiles: str, output: str, seed: int = SEED) -> DataFrame:
+def fit_forest(spark: SparkSession, profiles: str, output: str, shape: ForestSettings = ForestSettings()) -> DataFrame:
     """Train the forest on the RFM of four fifths of the labelled customers, with feature importances."""
-    labelled = read_profiles(spark, profiles).where(risk.has_label())
-    model, shares, scores = _risk_forest(labelled, settings.RANDOM_FOREST, seed, settings.RFM)
+    labelled = read_profiles(spark, profiles, settings.LABELLED_RFM).where(risk.has_label())
+    model, shares, scores = _risk_forest(labelled, settings.RANDOM_FOREST, shape, settings.RFM)
     importances = F.lit([shares.get(name, 0.0) for name in settings.RFM])
     return _write(model, scores.withColumn("importances", importances), output)
 
 
-def fit_profile_risk(spark: SparkSession, profiles: str, output: str, seed: int = SEED) -> DataFrame:
+def fit_profile_risk(
+    spark: SparkSession, profiles: str, output: str, shape: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Train a forest on numeric and categorical profile features, and score every customer."""
-    everyone, features = read_profiles(spark, profiles), (settings.PROFILE_NUMBERS, settings.CATEGORICAL)
-    model, _, scores = _risk_forest(everyone, settings.PROFILE_RISK, seed, *features)
+    everyone = read_profiles(spark, profiles, (*settings.PROFILE_FEATURES, "risk_label"))
+    model, _, scores = _risk_forest(everyone, settings.PROFILE_RISK, shape, settings.PROFILE_NUMBERS, settings.CATEGORICAL)
     return _write(model, scores, output)
 
 
-def fit_wide_risk(spark: SparkSession, transactions: str, profiles: str, output: str, seed: int = SEED) -> DataFrame:
+def fit_wide_risk(
+    spark: SparkSession, transactions: str, profiles: str, output: str, shape: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Train the risk forest of loan decisions on the 26 ledger features and the profiles' labels."""
-    labels = read_profiles(spark, profiles).where(risk.has_label()).select("customer_id", "risk_label")
+    labels = read_profiles(spark, profiles, ["risk_label"]).where(risk.has_label()).select("customer_id", "risk_label")
     labelled = _wide_features_with(labels, transactions)
     shown = [F.col("total_transactions").cast("bigint")]
-    model, _, scores = _risk_forest(labelled, settings.WIDE_RISK, seed, settings.WIDE_FEATURES, shown=shown)
+    model, _, scores = _risk_forest(labelled, settings.WIDE_RISK, shape, settings.WIDE_FEATURES, shown=shown)
     return _write(model, scores, output)
 
 
 def fit_loan_amount(
-    spark: SparkSession, transactions: str, profiles: str, output: str, target: str = "loan_amount", seed: int = SEED
+    spark: SparkSession,
+    transactions: str,
+    profiles: str,
+    output: str,
+    target: str = "loan_amount",
+    shape: ForestSettings = AMOUNT_FOREST,
 ) -> DataFrame:
     """Train a regression forest for the profile column ``target`` on the 23 amount features.
 
     Unlike a linear model, a forest can't offer an extreme customer more than any customer was ever given.
     """
-    labels = read_profiles(spark, profiles).select("customer_id", number(target).alias(target)).dropna()
-    sets = split.random_split(_wide_features_with(labels, transactions), "customer_id", seed=seed)
+    if target in ("customer_id", "split", *settings.WIDE_FEATURES):
+        raise ValueError(f"The target can't be named {target}, like a column of the training rows")
+    labels = read_profiles(spark, profiles, [target]).select("customer_id", number(target).alias(target)).dropna()
+    sets = split.random_split(_wide_features_with(labels, transactions), "customer_id", seed=shape.seed)
     train = sets.where(split.is_train())
     terms = fit_terms(train, settings.AMOUNT_FEATURES)
-    shape = learners.ForestSettings(features_per_split="onethird", seed=seed)
     model, _ = learners.fit_forest(train, terms, target, settings.LOAN_AMOUNT, shape)
     predicted = model.output().alias("predicted_amount")
     return _write(model, spread(sets).select("customer_id", target, "split", predicted), output)
@@ -80,42 +96,37 @@ def fit_loan_amount(
 def fit_fraud(spark: SparkSession, transactions: str, output: str, seed: int = SEED) -> DataFrame:
     """Train a logistic fraud score on distinct transactions, with both classes weighing the same.
 
-    To score other transactions with the saved model, first add the columns of ``risk.fraud_numbers``.
+    Every category of the training rows gets a weight of its own. The saved model scores raw transactions.
     """
-    money = risk.fraud_numbers()
-    labelled = read_transactions(spark, transactions).where(risk.has_label("fraud_result")).withColumns(money)
-    distinct = stored(labelled.select("transaction_id", "fraud_result", *money, *settings.CATEGORICAL).distinct())
+    columns = ("transaction_id", "fraud_result", "amount", "txn_value", *settings.CATEGORICAL)
+    labelled = read_transactions(spark, transactions, columns).where(risk.has_label("fraud_result"))
+    distinct = stored(labelled.select(*columns).distinct())
     sets = split.stratified_split(distinct, "transaction_id", "fraud_result", seed=seed)
     train = sets.where(split.is_train())
-    numeric, common = together(
-        spark,
-        lambda: fit_terms(train, list(money)),
-        lambda: profiling.top_values(train, settings.CATEGORICAL, FRAUD_CATEGORIES).collect(),
-    )
-    terms = (*numeric, *(Term(row["column_name"], row["column_value"]) for row in sorted(common)))
+    terms = fit_transformed_terms(train, FRAUD_NUMBERS, settings.CATEGORICAL)
     model = learners.fit_logistic(train, terms, "fraud_result", settings.FRAUD, balanced=True)
     scores = sets.select("transaction_id", "fraud_result", "split", model.probability().alias("fraud_score"))
     return _write(model, scores, output)
 
 
 def _wide_features_with(labels: DataFrame, transactions: str) -> DataFrame:
-    features = customers.wide_features(read_transactions(labels.sparkSession, transactions))
+    features = customers.wide_features(read_transactions(labels.sparkSession, transactions, schemas.WIDE_INPUTS))
     return checkpoint(features.join(labels, "customer_id"))
 
 
 def _risk_forest(
     rows: DataFrame,
     name: str,
-    seed: int,
+    shape: ForestSettings,
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
     shown: Sequence[Column] = (),
 ) -> tuple[Model, dict[str, float], DataFrame]:
     """Split the rows and fit on the training set. Returns the forest, its importances and all scores."""
-    sets = split.stratified_split(rows, "customer_id", "risk_label", seed=seed)
+    sets = split.stratified_split(rows, "customer_id", "risk_label", seed=shape.seed)
     train = sets.where(split.is_train())
     terms = fit_terms(train, numeric, categorical)
-    model, shares = learners.fit_forest(train, terms, "risk_label", name, learners.ForestSettings(seed=seed))
+    model, shares = learners.fit_forest(train, terms, "risk_label", name, shape)
     probability = model.probability().alias("risk_probability")
     return model, shares, spread(sets).select("customer_id", *shown, "risk_label", "split", probability)
 

@@ -38,6 +38,7 @@ def tune_forest(
     registry: str | None = None,
     tree_counts: Sequence[int] = (50, 100),
     depths: Sequence[int] = (5, 10),
+    leaf_size: int = 1,
     seed: int = settings.SEED,
 ) -> DataFrame:
     """Choose the forest's size and depth by cross-validated ROC-AUC, and save the best on all customers.
@@ -45,11 +46,11 @@ def tune_forest(
     Trees are independent and grow level by level, so every setting is a part of the largest forest: one
     fit per fold serves the whole grid. Writes ``trials``, and logs each as a run in ``registry``.
     """
-    everyone = spread(read_profiles(spark, profiles))
+    everyone = spread(read_profiles(spark, profiles, settings.LABELLED_RFM))
     labelled = checkpoint(everyone.where(risk.has_label()).select("customer_id", *settings.RFM, "risk_label"))
     folded = split.stratified_folds(labelled, "customer_id", "risk_label", FOLDS, seed)
     grid = [(trees, depth) for depth in sorted(depths) for trees in sorted(tree_counts)]
-    shape = learners.ForestSettings(max(tree_counts), max(depths), seed=seed)
+    shape = learners.ForestSettings(max(tree_counts), max(depths), leaf_size, seed=seed)
 
     def largest_forest(train: DataFrame) -> Model:
         terms = fit_terms(train, settings.RFM)

@@ -1,9 +1,11 @@
 """Distributed training with MLlib. Every fit ends as a ``Model``, the form that is saved and served."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -11,16 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import settings
-from riskloom.functions.risk import logistic
-from riskloom.models.model import Model, Term
-from riskloom.models.trees import Tree
+from riskloom.models.model import Model, Term, features_of
+from riskloom.models.trees import Tree, as_matrix
 from riskloom.runtime import checkpoint, work_folder
 
 SPLIT_CANDIDATES = 32
 # Partial sums arrive in any order; rounding the weights keeps that noise out of the saved model.
 WEIGHT_DECIMALS = 10
-# A logistic model with this few terms is solved exactly. The cost of that grows with the terms squared.
-EXACT_UP_TO_TERMS = 8
+# Newton's method takes time and memory in the square of the terms, so wider logistic models are refused.
+MAX_LOGISTIC_TERMS = 4096
+# A Newton step about squares the error, so after a step this small the rounded weights are final.
+_SETTLED_STEP = 1e-6
 
 
 def _prepared(rows: DataFrame, terms: tuple[Term, ...], label: str, *keep: Column) -> DataFrame:
@@ -30,17 +33,15 @@ def _prepared(rows: DataFrame, terms: tuple[Term, ...], label: str, *keep: Colum
     return rows.select(features.alias("features"), F.col(label).cast("double").alias("label"), *keep)
 
 
-def _features_of(terms: tuple[Term, ...]) -> list[str]:
-    return list(dict.fromkeys(term.feature for term in terms))
-
-
 def fit_logistic(train: DataFrame, terms: tuple[Term, ...], label: str, name: str, balanced: bool = False) -> Model:
     """Minimise the summed log loss plus half the squared weights; the intercept is not penalised.
 
     Equal rows are counted and enter as one weighted row, which shortens every pass of the solver. With
     ``balanced``, the larger class is weighted down until it weighs as much as the smaller.
     """
-    counted = checkpoint(train.groupBy(*_features_of(terms), label).agg(F.count("*").alias("_rows")))
+    if len(terms) > MAX_LOGISTIC_TERMS:
+        raise ValueError(f"A logistic regression takes at most {MAX_LOGISTIC_TERMS:,} terms, not {len(terms):,}")
+    counted = checkpoint(train.groupBy(*features_of(terms), label).agg(F.count("*").alias("_rows")))
     sizes = dict(counted.groupBy(label).agg(F.sum("_rows")).collect())
     if set(sizes) != {0, 1}:
         raise ValueError(f"A logistic regression needs rows of both {label} 0 and 1, not {sorted(sizes)}")
@@ -48,44 +49,47 @@ def fit_logistic(train: DataFrame, terms: tuple[Term, ...], label: str, name: st
     if balanced:
         total = 2 * min(sizes.values())
         weight *= F.when(F.col(label) == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
-    rows, is_exact = counted.withColumn("_weight", weight), len(terms) <= EXACT_UP_TO_TERMS
+    rows = counted.withColumn("_weight", weight)
     fitted = LogisticRegression(
-        regParam=1 / total,
-        standardization=False,
-        maxIter=settings.LOGISTIC_MAX_ITERATIONS,
-        tol=1e-9 if is_exact else 1e-5,
-        weightCol="_weight",
+        regParam=1 / total, standardization=False, maxIter=settings.LOGISTIC_MAX_ITERATIONS, weightCol="_weight"
     ).fit(_prepared(rows, terms, label, F.col("_weight")))
     coefficients = np.array([fitted.intercept, *fitted.coefficients.toArray()])
-    if is_exact:
-        coefficients = _newton_step(rows, terms, label, coefficients)
+    points = rows.select(Model(settings.PREPARATION, terms).vector(), label, "_weight").toDF("x", "y", "weight")
+    for _ in range(settings.LOGISTIC_MAX_ITERATIONS):
+        step = _newton_step(points, coefficients)
+        coefficients -= step / max(1, np.abs(step).max())
+        if np.abs(step).max() < _SETTLED_STEP:
+            break
     intercept, *weights = np.round(coefficients, WEIGHT_DECIMALS).tolist()
     return Model(name, tuple(replace(term, weight=weight) for term, weight in zip(terms, weights)), intercept)
 
 
-def _newton_step(rows: DataFrame, terms: tuple[Term, ...], label: str, coefficients: np.ndarray) -> np.ndarray:
-    """MLlib's solver stops some digits short of the optimum. From there, one Newton step reaches it."""
-    x = [F.lit(1.0), *Model(settings.PREPARATION, terms).coordinates()]
-    scored = rows.withColumn("_p", logistic(sum(value * weight for value, weight in zip(x, coefficients.tolist()))))
-    p, weight = F.col("_p"), F.col("_weight")
-    gradient = F.array(*(F.sum(weight * (p - F.col(label)) * a) for a in x))
-    hessian = F.array(*(F.array(*(F.sum(weight * p * (1 - p) * a * b) for b in x)) for a in x))
-    slope, curvature = map(np.array, scored.agg(gradient, hessian).first())
-    penalty = np.diag([0.0] + [1.0] * len(terms))
-    return coefficients - np.linalg.solve(curvature + penalty, slope + penalty @ coefficients)
+def _newton_step(points: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+    """MLlib's solver stops some digits short of the optimum. From there, a few Newton steps reach it."""
+
+    def derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(coefficients) + 1, len(coefficients)))
+        for batch in batches:
+            x, weight = np.insert(as_matrix(batch["x"]), 0, 1.0, axis=1), batch["weight"].to_numpy()
+            p = (1 + np.tanh(x @ coefficients / 2)) / 2
+            sums[0] += (weight * (p - batch["y"].to_numpy())) @ x
+            sums[1:] += (x.T * (weight * p * (1 - p))) @ x
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    partial = points.mapInArrow(derivatives, "place long, value double")
+    totals, sums = partial.groupBy("place").sum("value").toArrow(), np.zeros((len(coefficients) + 1, len(coefficients)))
+    sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    penalty = np.diag([0.0] + [1.0] * (len(coefficients) - 1))
+    return np.linalg.solve(sums[1:] + penalty, sums[0] + penalty @ coefficients)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest.
-
-    Without a ``leaf_size``, a leaf holds at least the square root of the training rows. On observed,
-    noisy labels that scores better on held-out rows than single-row leaves, with a fraction of the nodes.
-    """
+    """The shape of a forest. ``leaf_size`` is the least number of training rows in a leaf."""
 
     trees: int = settings.FOREST_TREES
     depth: int = settings.FOREST_DEPTH
-    leaf_size: int | None = None
+    leaf_size: int = 1
     features_per_split: str = "sqrt"
     seed: int = settings.SEED
 
@@ -103,7 +107,7 @@ def fit_forest(
     """
     size = customers.count()
     laid_out = checkpoint(
-        customers.select("customer_id", *_features_of(terms), label)
+        customers.select("customer_id", *features_of(terms), label)
         .repartition(_partitions_for(size), "customer_id")
         .sortWithinPartitions("customer_id")
     )
@@ -112,7 +116,7 @@ def fit_forest(
         maxDepth=shape.depth,
         maxBins=SPLIT_CANDIDATES,
         featureSubsetStrategy=shape.features_per_split,
-        minInstancesPerNode=shape.leaf_size or max(1, math.isqrt(size)),
+        minInstancesPerNode=shape.leaf_size,
         cacheNodeIds=True,
         seed=shape.seed,
     ).fit(_prepared(laid_out, terms, label))

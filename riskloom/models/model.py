@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import logistic
 from riskloom.functions.values import constant, quoted
-from riskloom.models.trees import LeafIndex, Leaves, Tree, as_matrix
+from riskloom.models.trees import Explainer, LeafIndex, Leaves, Tree, as_matrix
 
 _CATEGORIES_PER_LOOKUP = 64
+# What a term can make of its feature before anything else, as SQL.
+TRANSFORMS = {None: "{}", "log_size": "log1p(abs({}))", "sign": "signum({})"}
 
 
 @dataclass(frozen=True)
 class Term:
-    """One model input: a numeric ``feature`` or, with a ``category``, whether the feature equals it.
+    """One model input: a numeric ``feature``, a ``transform`` of it or, with a ``category``, whether it equals that.
 
     A missing input takes ``fill``. Its prepared value is the input minus ``center``, divided by ``spread``.
     """
@@ -33,13 +35,21 @@ class Term:
     center: float = 0.0
     spread: float = 1.0
     weight: float | None = None
+    transform: str | None = None
 
     @property
     def label(self) -> str:
         """The name by which trees and reports refer to the term."""
+        if self.transform:
+            return f"{self.transform}({self.feature})"
         return self.feature if self.category is None else f"{self.feature}={self.category}"
 
 
+def features_of(terms: Sequence[Term]) -> list[str]:
+    """The distinct features of some terms."""
+    return list(dict.fromkeys(term.feature for term in terms))
+
+
 @dataclass(frozen=True)
 class _Numbers:
     """Adjacent numeric terms."""
@@ -54,7 +64,8 @@ class _Numbers:
 
 
 def _centered(term: Term) -> str:
-    return f"(nanvl(coalesce(double({quoted(term.feature)}), {term.fill!r}D), {term.fill!r}D) - {term.center!r}D)"
+    value = TRANSFORMS[term.transform].format(f"double({quoted(term.feature)})")
+    return f"(nanvl(coalesce({value}, {term.fill!r}D), {term.fill!r}D) - {term.center!r}D)"
 
 
 @dataclass(frozen=True)
@@ -96,6 +107,14 @@ class Model:
     trees: tuple[Tree, ...] = ()
     centroids: Sequence[Sequence[float]] | None = None
     version: int | None = None
+    stage: str | None = None
+    run_id: str | None = None
+    preparation_version: int | None = None
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads."""
+        return features_of(self.terms)
 
     def vector(self) -> Column:
         """The prepared values of all terms, as an array."""
@@ -152,12 +171,12 @@ def _forest_mean(trees: Sequence[Tree]):
 
 
 def _forest_effects(trees: Sequence[Tree]):
-    forest = [Leaves(tree) for tree in trees]
+    forest = [Explainer(tree) for tree in trees]
 
     @F.arrow_udf("array<double>")
     def forest_effects(vectors: pa.Array) -> pa.Array:
         points = as_matrix(vectors)
-        effects = sum(leaves.effects(points) for leaves in forest) / len(forest)
+        effects = sum(explainer.effects(points) for explainer in forest) / len(forest)
         return pa.FixedSizeListArray.from_arrays(effects.ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
 
     return forest_effects

@@ -6,14 +6,14 @@ expressions, so use one with ``rows.transform(step.apply)``.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import number, without_nan
-from riskloom.models.model import Model, Term
+from riskloom.functions.values import number, quoted, without_nan
+from riskloom.models.model import TRANSFORMS, Model, Term
 from riskloom.operators.distribution import Distribution, numbers, quantile
 from riskloom.operators.profiling import category_counts
 from riskloom.runtime import collect_at_most, together
@@ -131,3 +131,15 @@ def fit_terms(train: DataFrame, numeric: Sequence[str], categorical: Sequence[st
 
     first, second = together(train.sparkSession, numeric_terms, categorical_terms)
     return first + second
+
+
+def fit_transformed_terms(train: DataFrame, inputs: Sequence[Term], categorical: Sequence[str]) -> tuple[Term, ...]:
+    """``fit_terms`` for numeric inputs with a transform. The terms keep it, and so apply to raw rows."""
+    names = {f"_input_{number}": term for number, term in enumerate(inputs)}
+    values = {name: F.expr(TRANSFORMS[term.transform].format(quoted(term.feature))) for name, term in names.items()}
+
+    def restored(term: Term) -> Term:
+        source = names.get(term.feature, term)
+        return replace(term, feature=source.feature, transform=source.transform)
+
+    return tuple(map(restored, fit_terms(train.withColumns(values), list(names), categorical)))

@@ -86,6 +86,8 @@ def decode_model(record: Mapping[str, Any], trees: pa.ListArray | None = None) -
         trees=_decode_trees(trees, terms) if trees else (),
         centroids=record["centroids"],
         version=record.get("model_version"),
+        stage=record.get("stage"),
+        run_id=record["run_id"],
     )
 
 

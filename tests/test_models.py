@@ -1,6 +1,7 @@
 """Preparation steps, trees and model scoring against their definitions, and saving them."""
 
 import math
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -13,7 +14,7 @@ from riskloom.jobs import preparation as jobs
 from riskloom.models import preparation
 from riskloom.models.model import Model, Term
 from riskloom.models.preparation import Imputer, OneHotEncoder, Scaler, fit_terms
-from riskloom.models.trees import LeafIndex, Leaves, Tree
+from riskloom.models.trees import Explainer, LeafIndex, Leaves, Tree
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.saved_models import ModelNotFoundError, load_model, load_step, save_models, save_step
 from tests.support import assert_rows, frame, write_parquet
@@ -21,13 +22,13 @@ from tests.support import assert_rows, frame, write_parquet
 NAN = float("nan")
 
 
-def random_tree(chance: np.random.Generator, features: int, depth: int) -> Tree:
+def random_tree(chance: np.random.Generator, features: int, depth: int, branching: float = 0.85) -> Tree:
     nodes = []
 
     def grow(levels_left: int) -> int:
         position = len(nodes)
         nodes.append((0, 0.0, position, position, chance.integers(1, 50), chance.random()))
-        if levels_left and chance.random() < 0.85:
+        if levels_left and chance.random() < branching:
             left, right = grow(levels_left - 1), grow(levels_left - 1)
             sizes, means = zip(nodes[left][4:], nodes[right][4:])
             test = chance.integers(features), float(chance.integers(-2, 3))
@@ -69,7 +70,7 @@ def test_trees_predict_explain_and_shrink_by_definition(features, depth):
         assert predict([tree], points) == [expected_value(tree, point, everything) for point in points]
         assert predict([tree.cut(2)], points) == [expected_value(tree, point, everything, 0, 2) for point in points]
         expected = [shapley_by_permutations(tree, point) for point in points]
-        np.testing.assert_allclose(Leaves(tree).effects(points), expected, atol=1e-12)
+        np.testing.assert_allclose(Explainer(tree).effects(points), expected, atol=1e-12)
 
 
 def test_deep_trees_that_span_several_indexes_reach_the_same_leaves():
@@ -78,10 +79,22 @@ def test_deep_trees_that_span_several_indexes_reach_the_same_leaves():
     assert len(LeafIndex.covering([Leaves(tree) for tree in trees])) > 1
     expected = [sum(expected_value(tree, point, range(12)) for tree in trees) for point in points]
     assert predict(trees, points) == pytest.approx(expected, abs=1e-12)
-    explained = sum(tree.value[0] + Leaves(tree).effects(points).sum(axis=1) for tree in trees)
+    explained = sum(tree.value[0] + Explainer(tree).effects(points).sum(axis=1) for tree in trees)
     assert list(explained) == pytest.approx(expected, abs=1e-10)
 
 
+def test_explaining_a_hundred_full_trees_takes_little_memory():
+    chance = np.random.default_rng(3)
+    tree, points = random_tree(chance, 26, 10, branching=1), chance.normal(size=(40, 26))
+    tracemalloc.start()
+    forest = [Explainer(tree) for _ in range(100)]
+    for explainer in forest:
+        explainer.effects(points)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(tree.value) == 2047 and peak < 100 * 2**20
+
+
 def test_saved_models_score_the_same_and_their_effects_add_up(spark, tmp_path):
     chance = np.random.default_rng(0)
     terms = (Term("x", None, 2.0, 1.0, 0.5, -0.7), Term("kind", "it's", 1.0, 0.25, 2.0, 0.3), Term("y", weight=1e-7))

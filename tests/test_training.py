@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom import schemas, settings
-from riskloom.functions.risk import fraud_numbers, has_label
+from riskloom.functions.risk import has_label
 from riskloom.jobs import fitting, scoring, training, tuning
 from riskloom.jobs.registry import promote_finished_runs, promote_model
 from riskloom.models import learners
@@ -111,7 +111,7 @@ def test_a_forest_on_constant_features_predicts_the_base_rate(spark, tiny):
     assert rows.p.unique() == pytest.approx([rows.risk_label.mean()], abs=0.03)
 
 
-def test_new_loan_models_beat_their_baselines_and_can_decide_loans(spark, medium, tmp_path):
+def test_new_loan_models_beat_their_baselines_and_can_decide_loans(spark, medium, tiny, tmp_path):
     inputs = path_of(medium, "wallet_txns"), path_of(medium, "customer_profiles")
     risks = fitting.fit_wide_risk(spark, *inputs, str(tmp_path / settings.WIDE_RISK)).toPandas()
     assert_stratified(risks, "risk_label")
@@ -132,6 +132,11 @@ def test_new_loan_models_beat_their_baselines_and_can_decide_loans(spark, medium
     assert both.risk_probability.equals(both.risk_probability_fitted)
     assert both.optimal_loan_amount.equals(both.predicted_amount.where(both.risk_probability <= 0.5, 0.0))
 
+    explained = scoring.explain_loans(spark, path_of(tiny, "loan_requests"), registry, str(tmp_path / "why")).toPandas()
+    assert set(explained.effect_scale) == {"probability"}
+    total = explained.base_value + explained.filter(regex="_effect$").sum(axis=1)
+    np.testing.assert_allclose(total, explained.risk_probability, atol=1e-12)
+
 
 def test_the_fraud_score_catches_most_fraud_and_spares_most_others(spark, medium, tmp_path):
     ledger = read(spark, medium, "wallet_txns")
@@ -145,7 +150,22 @@ def test_the_fraud_score_catches_most_fraud_and_spares_most_others(spark, medium
     baseline = pairwise_auc(test.txn_value.fillna(rows.txn_value.median()), test.fraud_result)
     assert pairwise_auc(test.fraud_score, test.fraud_result) > baseline - 0.02
     fraudulent = scores.where("fraud_result = 1").select("transaction_id", "fraud_score")
-    assert_reloaded_scores_alike(spark, tmp_path, settings.FRAUD, ledger.withColumns(fraud_numbers()), fraudulent)
+    assert_reloaded_scores_alike(spark, tmp_path, settings.FRAUD, ledger, fraudulent)
+
+
+def test_fraud_at_a_small_provider_gets_its_own_weight_on_any_layout(spark, tmp_path):
+    providers = [rank for rank in range(1, 15) for _ in range(100 - 5 * rank)]
+    records = [
+        {"transaction_id": str(no), "provider_id": f"p{rank}", "amount": no % 7, "fraud_result": int(rank == 12)}
+        for no, rank in enumerate(providers)
+    ]
+    ledger = write_parquet(tmp_path / "ledger.parquet", records, schemas.TRANSACTIONS)
+    scores = fitting.fit_fraud(spark, ledger, str(tmp_path / "out"))
+    heaviest = max(load_model(spark, f"{tmp_path}/out/models", settings.FRAUD).terms, key=lambda term: term.weight)
+    assert heaviest.label == "provider_id=p12"
+    assert scores.where("int(fraud_score > 0.5) <> fraud_result").isEmpty()
+    spark.read.parquet(ledger).repartition(5).write.parquet(relaid := str(tmp_path / "relaid"))
+    assert_rows(fitting.fit_fraud(spark, relaid, str(tmp_path / "again")), scores)
 
 
 @pytest.mark.parametrize("name", ["fit_fraud_classifier", "fit_wide_risk_model", "fit_loan_amount_model"])
