@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom import settings
+from riskloom import schemas, settings
 from riskloom.operators import customers, profiling, segments
 from riskloom.runtime import log_table, together
 from riskloom.sources.readers import read_profiles, read_transactions
@@ -12,7 +12,7 @@ from riskloom.sources.tables import publish, publish_report
 
 
 def _write_labelled(spark: SparkSession, transactions: str, output: str, seed: int) -> DataFrame:
-    rfm = customers.stored_rfm(read_transactions(spark, transactions))
+    rfm = customers.rfm(read_transactions(spark, transactions, schemas.RFM_INPUTS))
     model = segments.fit_segments(rfm, seed=seed)
     labelled, _ = together(
         spark,
@@ -47,15 +47,15 @@ def report_segments(spark: SparkSession, transactions: str, output: str, seed: i
 
 def assign_segments(spark: SparkSession, transactions: str, registry: str, output: str) -> DataFrame:
     """Place today's customers in the Production segments and label them, without clustering again."""
-    ledger = read_transactions(spark, transactions)
+    ledger = read_transactions(spark, transactions, schemas.RFM_INPUTS)
     model = Registry(spark, registry).load(settings.SEGMENTS)
-    labelled = segments.with_risk_label(segments.with_segments(customers.stored_rfm(ledger), model))
+    labelled = segments.with_risk_label(segments.with_segments(customers.rfm(ledger), model))
     return publish(labelled.select("customer_id", "cluster", "distance", "risk_label"), output)
 
 
 def refine_segments(spark: SparkSession, profiles: str, registry: str, output: str) -> DataFrame:
     """Re-fit the Production segments on the customer table. Writes ``segments`` and the new ``models``."""
     saved = Registry(spark, registry).load(settings.SEGMENTS)
-    refined, clusters = segments.refine_segments(read_profiles(spark, profiles), saved)
+    refined, clusters = segments.refine_segments(read_profiles(spark, profiles, saved.features), saved)
     save_models(spark, f"{output}/models", refined)
     return publish(clusters, f"{output}/segments")

@@ -11,9 +11,8 @@ from riskloom.models import learners
 from riskloom.models.model import Model
 from riskloom.models.preparation import fit_terms
 from riskloom.operators import customers, roc, segments, split, versions
-from riskloom.operators.distribution import SERIES, stack
-from riskloom.runtime import log, pinned, together
-from riskloom.sources.readers import read_table, read_transactions
+from riskloom.runtime import checkpoint, log, pinned, together
+from riskloom.sources.readers import read_requests, read_transactions
 from riskloom.sources.registry import Registry
 from riskloom.sources.saved_models import load_model, new_run_id, save_models
 from riskloom.sources.tables import publish
@@ -66,7 +65,7 @@ def train_risk_models(
     Writes the scored ``customers`` and all ``models``. The run is logged and its winner promoted in
     ``registry``, by default the folder of that name in ``output``.
     """
-    run = _train_and_record(read_transactions(spark, transactions), output, registry, recipe)
+    run = _train_and_record(read_transactions(spark, transactions, schemas.RFM_INPUTS), output, registry, recipe)
     return run.scored.withColumns(
         {
             "lr_auc": F.lit(run.logistic_auc).cast("double"),
@@ -85,21 +84,22 @@ def retrain_and_answer(
     recipe: Recipe = Recipe(),
 ) -> DataFrame:
     """Run a training, load its saved winner again, and write that model's ``predictions`` for raw requests."""
-    calls = read_table(spark, score_requests, schemas.SCORE_REQUESTS)
-    run = _train_and_record(read_transactions(spark, transactions), output, registry, recipe)
+    calls = read_requests(spark, score_requests, schemas.SCORE_REQUESTS)
+    run = _train_and_record(read_transactions(spark, transactions, schemas.RFM_INPUTS), output, registry, recipe)
     return answer_with(load_model(spark, f"{output}/models", run.winner.name), calls, f"{output}/predictions")
 
 
 def _train_and_record(ledger: DataFrame, output: str, registry: str | None, recipe: Recipe) -> TrainingRun:
     """Promotion comes last, so a run that stops anywhere leaves the Production model as it was."""
     spark, run_id = ledger.sparkSession, new_run_id()
-    run = _train(ledger, output, recipe)
+    activity = checkpoint(customers.activity(ledger))
+    run = _train(customers.as_of_ledger_end(activity).where(F.col("recency").isNotNull()), output, recipe)
     preparation = Model(settings.PREPARATION, run.forest.terms)
     models = (run.logistic, run.forest, preparation, run.segments)
     saved, entries = together(
         spark,
         lambda: save_models(spark, f"{output}/models", *models, run_id=run_id),
-        lambda: _log_entries(run, ledger, recipe),
+        lambda: _log_entries(run, activity, len(ledger.columns), recipe),
     )
     store = Registry(spark, registry or f"{output}/registry")
     store.log({run_id: entries})
@@ -115,32 +115,31 @@ def _train_and_record(ledger: DataFrame, output: str, registry: str | None, reci
     return run
 
 
-def _train(ledger: DataFrame, output: str, recipe: Recipe) -> TrainingRun:
-    rfm = customers.stored_rfm(ledger).where(F.col("recency").isNotNull())
+def _train(rfm: DataFrame, output: str, recipe: Recipe) -> TrainingRun:
     clusters = segments.fit_segments(rfm, recipe.clusters, recipe.seed)
     with pinned(segments.proxy_labels(rfm, clusters)) as labelled:
         sets = split.stratified_split(labelled, "customer_id", "risk_label", recipe.test_share, recipe.seed)
         train = sets.where(split.is_train())
         terms = fit_terms(train, settings.RFM)
-        # The proxy label is a noiseless function of the features, so trees may grow down to single rows.
-        shape = learners.ForestSettings(recipe.trees, recipe.depth, leaf_size=1, seed=recipe.seed)
+        shape = learners.ForestSettings(recipe.trees, recipe.depth, seed=recipe.seed)
         logistic, (forest, importances) = together(
-            ledger.sparkSession,
+            rfm.sparkSession,
             lambda: learners.fit_logistic(train, terms, "risk_label", settings.LOGISTIC_REGRESSION),
             lambda: learners.fit_forest(train, terms, "risk_label", settings.RANDOM_FOREST, shape),
         )
         probabilities = {"lr_probability": logistic.probability(), "rf_probability": forest.probability()}
         scored = publish(sets.withColumns(probabilities), f"{output}/customers")
-    held_out = stack(scored.where(split.is_test()), {name: F.col(name) for name in probabilities}, "risk_label")
-    areas = dict(roc.roc_auc(held_out, [SERIES], "value", "risk_label").select(SERIES, "roc_auc").collect())
-    return TrainingRun(logistic, forest, clusters, importances, scored, *map(areas.get, probabilities))
+    areas = roc.areas_of(scored.where(split.is_test()), {name: F.col(name) for name in probabilities}, "risk_label")
+    return TrainingRun(logistic, forest, clusters, importances, scored, *areas.values())
 
 
-def _log_entries(run: TrainingRun, ledger: DataFrame, recipe: Recipe) -> dict[str, dict[str, float | None]]:
+def _log_entries(
+    run: TrainingRun, activity: DataFrame, ledger_columns: int, recipe: Recipe
+) -> dict[str, dict[str, float | None]]:
     total, high_risk, held_out = run.scored.agg(F.count("*"), F.sum("risk_label"), F.count_if(split.is_test())).first()
     parameters = {
-        "raw_data_rows": ledger.count(),
-        "raw_data_cols": len(ledger.columns),
+        "raw_data_rows": activity.agg(F.sum("frequency")).first()[0],
+        "raw_data_cols": ledger_columns,
         "n_customers": total,
         "n_clusters": recipe.clusters,
         "test_size": recipe.test_share,

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_financial_service, loan_side
 from riskloom.functions.times import month_start, whole_days
-from riskloom.functions.values import number, or_zero, without_nan
+from riskloom.functions.values import number, or_zero, quoted, without_nan
 from riskloom.operators.exports import apply_changes
-from riskloom.operators.keyed import broadcast_if_small
+from riskloom.operators.keyed import fits_broadcast, join_evenly
+from riskloom.operators.ordered import OrderedGroups
 from riskloom.runtime import checkpoint, time_literal
-from riskloom.settings import COUNT_FEATURES, RFM
+from riskloom.settings import COUNT_FEATURES, RFM, WIDE_FEATURES
 
 TIME = "transaction_start_time"
 
@@ -48,18 +49,21 @@ def customer_aggregates(transactions: DataFrame) -> DataFrame:
     return _per_customer(transactions, {"total_transactions": F.count("*"), **_money_statistics()})
 
 
-def wide_features(transactions: DataFrame) -> DataFrame:
-    """The 26 model features of each customer, in the order of ``settings.WIDE_FEATURES``."""
+def _wide_statistics() -> dict[str, Column]:
+    money = _money_statistics()
     statistics = {
-        "total_transactions": F.count("*").cast("double"),
-        **_money_statistics(),
+        "total_transactions": F.count("*"),
+        "total_value": money["value_sum"],
         "transaction_hour_mean": F.avg(F.hour(TIME)),
-        **{
-            name: F.count_if(F.col(column) == value).cast("double")
-            for name, (column, value) in COUNT_FEATURES.items()
-        },
+        **money,
+        **{name: F.count_if(F.col(column) == value) for name, (column, value) in COUNT_FEATURES.items()},
     }
-    return _per_customer(transactions, statistics).withColumnRenamed("value_sum", "total_value")
+    return {name: statistics[name].cast("double") for name in WIDE_FEATURES}
+
+
+def wide_features(transactions: DataFrame) -> DataFrame:
+    """The 26 model features of each customer, in the order of ``settings.WIDE_FEATURES``."""
+    return _per_customer(transactions, _wide_statistics())
 
 
 def fraud_flags(transactions: DataFrame) -> DataFrame:
@@ -67,16 +71,28 @@ def fraud_flags(transactions: DataFrame) -> DataFrame:
     return _per_customer(transactions, {"fraud_result_max": F.max("fraud_result")})
 
 
+def all_features(transactions: DataFrame) -> DataFrame:
+    """``wide_features``, ``fraud_flags`` and ``rfm`` side by side, from a single scan and checkpointed."""
+    statistics = {**_wide_statistics(), "fraud_result_max": F.max("fraud_result")}
+    more = [or_zero(statistic).alias(name) for name, statistic in statistics.items()]
+    totals = transactions.groupBy("customer_id").agg(*more, *_activity_statistics())
+    return as_of_ledger_end(checkpoint(totals)).select("customer_id", *statistics, *RFM)
+
+
+def _activity_statistics() -> list[Column]:
+    return [
+        F.count("*").alias("frequency"),
+        or_zero(F.sum(number("amount"))).alias("monetary"),
+        F.max(TIME).alias("last_seen_at"),
+    ]
+
+
 def activity(transactions: DataFrame, *more_keys: Column | str) -> DataFrame:
     """Last time, row count and summed amount per customer, of a batch or a stream.
 
     Rows without a customer keep a row of their own, because they too move the ledger's clock.
     """
-    return transactions.groupBy("customer_id", *more_keys).agg(
-        F.count("*").alias("frequency"),
-        or_zero(F.sum(number("amount"))).alias("monetary"),
-        F.max(TIME).alias("last_seen_at"),
-    )
+    return transactions.groupBy("customer_id", *more_keys).agg(*_activity_statistics())
 
 
 def with_recency(customer_activity: DataFrame, as_of: Column) -> DataFrame:
@@ -86,19 +102,17 @@ def with_recency(customer_activity: DataFrame, as_of: Column) -> DataFrame:
     return _with_customer(customer_activity).select("customer_id", recency, *others)
 
 
-def _ledger_end(transactions: DataFrame) -> Column:
-    return transactions.select(F.max(TIME)).scalar()
+def as_of_ledger_end(stored_activity: DataFrame) -> DataFrame:
+    """``with_recency`` as of the latest time in a stored ``activity`` table, which spares a second ledger scan."""
+    return with_recency(stored_activity, time_literal(stored_activity, F.max("last_seen_at"))).drop("last_seen_at")
 
 
 def rfm(transactions: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary value per customer, as of the ledger's latest transaction."""
-    return with_recency(activity(transactions), _ledger_end(transactions)).drop("last_seen_at")
+    """Recency, frequency and monetary value per customer, as of the ledger's latest transaction.
 
-
-def stored_rfm(transactions: DataFrame) -> DataFrame:
-    """``rfm`` for repeated reading: computed now, in a single scan of the ledger, and checkpointed."""
-    totals = checkpoint(activity(transactions))
-    return with_recency(totals, time_literal(totals, F.max("last_seen_at"))).drop("last_seen_at")
+    It is computed now, in a single scan of the ledger, and checkpointed.
+    """
+    return as_of_ledger_end(checkpoint(activity(transactions)))
 
 
 def rfm_with_pricing(transactions: DataFrame) -> DataFrame:
@@ -121,20 +135,32 @@ def rfm_with_pricing(transactions: DataFrame) -> DataFrame:
             F.min_by(code, preference).alias("pricing_strategy"),
         )
     )
-    return with_recency(customers, _ledger_end(transactions)).drop("last_seen_at")
+    return as_of_ledger_end(checkpoint(customers))
 
 
 def monthly_rfm(transactions: DataFrame) -> DataFrame:
-    """RFM as it stood at the end of each month that has a transaction.
+    """RFM as it stood at the end of each month that has a transaction."""
+    return _snapshots(_monthly_activity(transactions)).select("snapshot_month", "customer_id", *RFM)
 
-    The ledger is reduced once to a row per customer and active month. Running totals over those few rows
-    then stand for every snapshot until the customer's next active month.
-    """
-    timed = transactions.where(F.col(TIME).isNotNull()).withColumn("month", month_start(TIME))
-    month_ends = timed.groupBy(F.col("month").alias("snapshot_month")).agg(F.max(TIME).alias("as_of"))
+
+def monthly_rfm_with_idleness(transactions: DataFrame) -> DataFrame:
+    """The ``monthly_rfm`` whose next month the ledger covers to its last day, and who was ``idle`` in it."""
+    months, following = _monthly_activity(transactions), F.add_months("snapshot_month", 1)
+    covered = _snapshots(months).where(F.last_day(following) <= F.to_date(time_literal(months, F.max("last_seen_at"))))
+    is_idle = ~F.col("next_month").eqNullSafe(following)
+    return covered.select("snapshot_month", "customer_id", *RFM, is_idle.cast("int").alias("idle"))
+
+
+def _monthly_activity(transactions: DataFrame) -> DataFrame:
+    return checkpoint(activity(transactions.where(F.col(TIME).isNotNull()), month_start(TIME).alias("month")))
+
+
+def _snapshots(months: DataFrame) -> DataFrame:
+    """Running totals over a customer's few active months, each standing for every snapshot until the next."""
+    month_ends = months.groupBy(F.col("month").alias("snapshot_month")).agg(F.max("last_seen_at").alias("as_of"))
     calendar = month_ends.select(F.collect_list(F.struct("snapshot_month", "as_of"))).scalar()
     history = Window.partitionBy("customer_id").orderBy("month")
-    states = activity(_with_customer(timed), "month").withColumns(
+    states = _with_customer(months).withColumns(
         {
             "frequency": F.sum("frequency").over(history),
             "monetary": F.sum("monetary").over(history),
@@ -147,7 +173,29 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
         return (snapshot.snapshot_month >= F.col("month")) & ~is_replaced
 
     snapshots = states.withColumn("calendar", calendar).select("*", F.inline(F.filter("calendar", is_covered)))
-    return with_recency(snapshots, F.col("as_of")).select("snapshot_month", "customer_id", *RFM)
+    return with_recency(snapshots, F.col("as_of"))
+
+
+def rfm_before(transactions: DataFrame, moments: DataFrame, time: str) -> DataFrame:
+    """The stored ``moments`` whose customer has transactions strictly before their ``time``, with that RFM.
+
+    Transactions and moments are merged into one timeline per customer, whose running totals are spread over
+    many tasks. No moment is paired with its customer's transactions, however many there are of both.
+    """
+    dealings = _with_customer(transactions).select("customer_id", F.col(TIME).alias(time), "amount")
+    asked = _with_customer(moments).select("customer_id", time, F.lit(True).alias("is_asked"))
+    timeline = dealings.unionByName(asked, allowMissingColumns=True).where(F.col(time).isNotNull())
+    steps = timeline.groupBy("customer_id", time).agg(
+        F.count_if(F.isnull("is_asked")).alias("frequency"),
+        F.sum(number("amount")).alias("monetary"),
+        F.max("is_asked").alias("is_asked"),
+    )
+    ordered = OrderedGroups.of(steps, ["customer_id"], time)
+    history = ordered.with_highest_before("last_seen_at", F.when(F.col("frequency") > 0, F.col(time)))
+    known = history.running_totals("frequency", "monetary").where("is_asked AND frequency_before > 0")
+    totals = (F.col(f"{name}_before").alias(name) for name in ("frequency", "monetary"))
+    facts = with_recency(known, F.col(time)).select("customer_id", time, "recency", *totals)
+    return join_evenly(moments, checkpoint(facts), ["customer_id", time])
 
 
 def date_parts(transactions: DataFrame) -> DataFrame:
@@ -190,14 +238,14 @@ def loan_balances(transactions: DataFrame) -> DataFrame:
 
 def refresh_profiles(profiles: DataFrame, current_rfm: DataFrame) -> DataFrame:
     """Upsert current RFM into a customer table. Other columns and idle customers stay as they are."""
-    stored = profiles.select(*(without_nan(field) for field in profiles.schema), F.lit(True).alias("stored"))
-    current = current_rfm.select("customer_id", F.struct(*RFM).alias("current"))
-    is_active = F.col("current").isNotNull()
-    change_type = F.when(~is_active, "kept").when(F.col("stored"), "updated").otherwise("inserted")
+    stored = profiles.select(*(without_nan(field) for field in profiles.schema), F.lit(True).alias("_stored"))
+    current = current_rfm.select("customer_id", F.struct(*RFM).alias("_current"))
+    is_active = F.col("_current").isNotNull()
+    change_type = F.when(~is_active, "kept").when(F.col("_stored"), "updated").otherwise("inserted")
     return (
         stored.join(current, "customer_id", "full")
-        .withColumns({name: F.when(is_active, F.col("current")[name]).otherwise(F.col(name)) for name in RFM})
-        .select(*profiles.columns, change_type.alias("change_type"))
+        .withColumns({name: F.when(is_active, F.col("_current")[name]).otherwise(F.col(name)) for name in RFM})
+        .select(*map(quoted, profiles.columns), change_type.alias("change_type"))
     )
 
 
@@ -212,8 +260,10 @@ def reaggregate(ledger: DataFrame, changes: DataFrame, touched: DataFrame) -> Da
     """``customer_aggregates`` of just the touched customers, after the changes.
 
     Extremes can't be taken back arithmetically, so these customers are summed up again from their
-    transactions. One who is left without any has null statistics.
+    transactions. One who is left without any has null statistics. If their ids are too many to broadcast,
+    the ledger is summed up first and joined afterwards, so that its rows are never shuffled by customer.
     """
     ids = touched.select("customer_id")
-    theirs = ledger.join(broadcast_if_small(ids), "customer_id", "left_semi")
-    return ids.join(customer_aggregates(apply_changes(theirs, changes)), "customer_id", "left")
+    current = apply_changes(ledger, changes)
+    theirs = current.join(F.broadcast(ids), "customer_id", "left_semi") if fits_broadcast(ids) else current
+    return ids.join(customer_aggregates(theirs), "customer_id", "left")

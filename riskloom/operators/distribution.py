@@ -103,7 +103,7 @@ class Distribution:
 
 
 def box_plots(counts: DataFrame, summary: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
-    """Per group: quartiles, the extreme values inside the fences, whiskers and outlier counts.
+    """Per group: quartiles, whiskers and outlier counts.
 
     A whisker is the extreme value inside its fence, but never points into the box.
     """
@@ -116,8 +116,6 @@ def box_plots(counts: DataFrame, summary: DataFrame, keys: Sequence[str] = (SERI
         .agg(
             F.sum("n").alias("count"),
             *(F.max(quartile).alias(quartile) for quartile in ("q1", "q2", "q3")),
-            lowest.alias("lowest_inside"),
-            highest.alias("highest_inside"),
             F.least(lowest, F.max("q1")).alias("low_whisker"),
             F.greatest(highest, F.max("q3")).alias("high_whisker"),
             or_zero(F.sum(F.when(value < low_fence, F.col("n")))).alias("low_outliers"),

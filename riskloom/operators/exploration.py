@@ -36,7 +36,7 @@ def explore(transactions: DataFrame) -> dict[str, DataFrame]:
 
     bins = histograms(distribution.counts, summary_of(*plotted))
     rounded = {name: F.bround(name, 2) for name in summary.columns if name != SERIES}
-    whiskers = {"low_whisker": F.col("lowest_inside"), "high_whisker": F.col("highest_inside")}
+    whiskers = {name: F.col(name) for name in ("low_whisker", "high_whisker")}
     figures = {
         "summary": _items(summary_of(*SUMMARISED), rounded),
         "counts": profiling.category_counts(transactions, COUNTED),

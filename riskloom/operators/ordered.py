@@ -60,6 +60,15 @@ class OrderedGroups:
         )
         return replace(self, rows=rows.drop("_head", "_tail"))
 
+    def with_highest_before(self, name: str, value: Column) -> "OrderedGroups":
+        """Add as ``name`` the highest ``value`` of the group's earlier rows."""
+        within = F.max(value).over(_earlier(self._within_slice()))
+        if self.slices <= 1:
+            return self.with_columns({name: within})
+        peaks = self._per_slice(F.max(value).alias("_peak"))
+        beyond = peaks.withColumn("_peak", F.max("_peak").over(_earlier(self._across_slices())))
+        return replace(self, rows=self._joined(beyond).withColumn(name, F.greatest(within, "_peak")).drop("_peak"))
+
     def running_totals(self, *names: str) -> DataFrame:
         """The rows with ``<name>_before``, the sum over the group's earlier rows, and ``<name>_total``."""
         if self.slices <= 1:
@@ -84,8 +93,12 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sum_before(name: str, window: WindowSpec) -> Column:
-    return or_zero(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+    return or_zero(F.sum(name).over(_earlier(window)))
 
 
 def _totals(names: Sequence[str], window: WindowSpec) -> dict[str, Column]:

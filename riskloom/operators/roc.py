@@ -5,12 +5,12 @@ tasks, so one model with most of the traffic needs no single-task sort. Labels a
 without one counts nowhere.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.distribution import SERIES
+from riskloom.operators.distribution import SERIES, stack
 from riskloom.operators.keyed import with_group_facts
 from riskloom.operators.ordered import OrderedGroups
 from riskloom.operators.sketches import sketched_quantiles
@@ -62,6 +62,12 @@ def roc_auc(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> D
     return _areas(_by_threshold(scored, keys, score, label).running_totals("positives", "negatives"), keys)
 
 
+def areas_of(rows: DataFrame, scores: Mapping[str, Column], label: str) -> dict[str, float | None]:
+    """The ``roc_auc`` of each named score over the same rows."""
+    areas = dict(roc_auc(stack(rows, scores, label), [SERIES], "value", label).select(SERIES, "roc_auc").collect())
+    return {name: areas.get(name) for name in scores}
+
+
 def roc_curve(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
     """Every point of each group's curve (point_no, threshold, fpr, tpr) with the curve's roc_auc.
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import has_label
+from riskloom.operators.ordered import OrderedGroups
 from riskloom.settings import SEED, TEST_SHARE
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -51,6 +52,18 @@ def random_split(rows: DataFrame, id_column: str, test_share: float = TEST_SHARE
     return rows.withColumn("split", _split_of(_RandomOrder(rows, id_column, F.lit(0), seed), test_share))
 
 
+def last_held_out(rows: DataFrame, order: Sequence[str], test_share: float = TEST_SHARE) -> DataFrame:
+    """Add ``split``: test for the last ``test_share`` of the rows, rounded up, by columns that leave no ties.
+
+    This split alone is not random, and sorts the rows, in slices of even size.
+    """
+    placed = rows.withColumns({"_group": F.lit(0), "_place": F.struct(*order), "_rows": F.lit(1)})
+    ranked, share = OrderedGroups.of(placed, ["_group"], "_place").running_totals("_rows"), Fraction(str(test_share))
+    later, total = F.col("_rows_total") - F.col("_rows_before") - 1, F.col("_rows_total")
+    is_held_out = later * share.denominator < total * share.numerator
+    return ranked.select(*rows.columns, F.when(is_held_out, TEST).otherwise(TRAIN).alias("split"))
+
+
 def stratified_folds(rows: DataFrame, id_column: str, label: str, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0, so that the folds' counts of each label differ by at most one."""
     order = _order_by_label(rows, id_column, label, folds, seed)

@@ -63,7 +63,7 @@ def box_plot_by_channel(spark: SparkSession, data: str) -> DataFrame:
     ledger = read(spark, data, "wallet_txns").dropna(subset=["channel_id", "amount"])
     amounts = Distribution.of(ledger, numbers(["amount"]), ["channel_id"])
     boxes = distribution.box_plots(amounts.counts, amounts.summary(), amounts.keys)
-    return boxes.drop(SERIES, "lowest_inside", "highest_inside").withColumnRenamed("count", "amount_count")
+    return boxes.drop(SERIES).withColumnRenamed("count", "amount_count")
 
 
 def amount_outliers(spark: SparkSession, data: str) -> DataFrame:

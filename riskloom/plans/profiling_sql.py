@@ -80,10 +80,13 @@ SELECT 'correlation', column_a, column_b, correlation FROM ({_correlations(TXNS,
 UNION ALL
 SELECT 'histogram', series, bin_no::VARCHAR, n FROM {_histograms(_PLOTTED)}
 UNION ALL
-SELECT 'box', 'amount', 'low_whisker', min(amount) FROM {TXNS} WHERE amount >= (SELECT low FROM {_AMOUNT_FENCES})
+SELECT 'box', 'amount', 'low_whisker',
+    least(min(amount) FILTER (amount >= (SELECT low FROM {_AMOUNT_FENCES})), quantile_cont(amount, 0.25))
+FROM {TXNS}
 UNION ALL
-SELECT 'box', 'amount', 'high_whisker', max(amount)
-FROM {TXNS} WHERE amount <= (SELECT high FROM {_AMOUNT_FENCES})
+SELECT 'box', 'amount', 'high_whisker',
+    greatest(max(amount) FILTER (amount <= (SELECT high FROM {_AMOUNT_FENCES})), quantile_cont(amount, 0.75))
+FROM {TXNS}
 """
 
 INSPECT_TRANSACTIONS = " UNION ALL ".join(

@@ -51,7 +51,7 @@ def test_a_constant_has_exactly_no_spread_and_no_correlation(spark):
 def test_a_whisker_never_points_into_the_box(spark):
     values = Distribution.of(frame(spark, [(0.0,), (100.0,), (100.0,), (100.0,)], "x double"), numbers(["x"]))
     box = box_plots(values.counts, values.summary()).first()
-    assert (box["q1"], box["lowest_inside"], box["low_whisker"], box["low_outliers"]) == (75.0, 100.0, 75.0, 1)
+    assert (box["q1"], box["low_whisker"], box["low_outliers"]) == (75.0, 75.0, 1)
 
 
 def test_areas_equal_the_count_of_pairs(spark, either_size):

@@ -1,24 +1,54 @@
 """Properties of the physical plans that decide whether a query still works on a very large ledger."""
 
 import re
+from collections.abc import Iterator
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
 
+from riskloom.jobs.ledger import merge_exports
+from riskloom.operators import customers, exports
+from riskloom.runtime import checkpoint
+from riskloom.sources.data_folder import path_of, read
+from riskloom.sources.tables import Table
 from tests.support import QUERIES
 
 
+def explained(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @pytest.fixture
-def plan_of(spark, tiny, capsys):
+def plan_of(spark, tiny, monkeypatch):
+    """The plan of a query's result, after those of all that it checkpointed."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(explained(rows)) or checkpoint(rows))
+
     def explain(name: str) -> str:
-        result: DataFrame = QUERIES[name](spark, tiny)
-        capsys.readouterr()
-        result.explain("formatted")
-        return capsys.readouterr().out
+        result = QUERIES[name](spark, tiny)
+        return "".join([*plans, explained(result)])
 
     return explain
 
 
+def reaching_a_shuffle(rows: DataFrame) -> list[list[str]]:
+    """For each bucketed scan, the operators from there up to the first shuffle; empty if none follows."""
+
+    def walk(node, above: list[str]) -> Iterator[list[str]]:
+        path = [node.nodeName(), *above]
+        if path[0].startswith("Scan parquet") and node.bucketedScan():
+            yield path[: path.index("Exchange")] if "Exchange" in path else []
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number), path)
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan(), []))
+
+
 def scanned_columns(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -29,6 +59,30 @@ def test_rfm_reads_three_columns_and_shuffles_only_partial_sums(plan_of):
     assert plan.count("hashpartitioning") == 1 and "partial_sum" in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["customer_rfm", "rfm_with_pricing_strategy", "fraud_class_shares", "profile_correlations"]
+)
+def test_the_input_is_scanned_once(plan_of, name):
+    assert plan_of(name).count("ReadSchema") == 1
+
+
+def test_correlations_are_unfolded_only_after_the_aggregate(plan_of):
+    operators = re.findall(r"^\(\d+\) (\w+)", plan_of("profile_correlations"), re.MULTILINE)
+    assert operators.count("Generate") == 1 and operators.index("Generate") > operators.index("Exchange")
+
+
+def test_a_large_delivery_never_shuffles_the_stored_ledger(spark, tiny, tmp_path, as_if_large):
+    merge_exports(spark, path_of(tiny, "wallet_txns"), path_of(tiny, "txn_export_lines"), str(tmp_path))
+    ledger = Table(spark, f"{tmp_path}/ledger").read()
+    changes = exports.ledger_changes(ledger, checkpoint(exports.as_ledger(read(spark, tiny, "wallet_txns"))))
+    [narrowed] = reaching_a_shuffle(changes)
+    assert narrowed.count("SortMergeJoin") == 2
+    changes = checkpoint(changes)
+    assert reaching_a_shuffle(exports.apply_changes(ledger, changes)) == [[]]
+    [summed] = reaching_a_shuffle(customers.reaggregate(ledger, changes, customers.touched_customers(changes)))
+    assert summed[-1] == "HashAggregate"
+
+
 def test_the_category_filter_reaches_the_scan(plan_of):
     assert "EqualTo(product_category,financial_services)" in plan_of("customer_loan_balances")
 
