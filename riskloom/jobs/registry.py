@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import versions
+from riskloom.runtime import log
+from riskloom.settings import PRODUCTION
 from riskloom.sources import files
 from riskloom.sources.registry import Registry
 from riskloom.sources.saved_models import ModelNotFoundError
@@ -16,7 +18,7 @@ def promote_finished_runs(
     """Register and promote the winner of every logged run that the registry doesn't know yet.
 
     With ``output``, a copy of the registry there is changed instead. A winner that is among the saved
-    ``models`` is registered with its parameters; any other is only recorded, and can't be served.
+    ``models`` is registered with its parameters; any other is only recorded, with a warning, and loaders pass it over.
     """
     files.require(spark, registry)
     source = Registry(spark, registry)
@@ -26,7 +28,10 @@ def promote_finished_runs(
     winners = versions.pending_winners(source.run_log(), target.versions())
     if models:
         winners = winners.join(Table(spark, models).read(), ["model_name", "run_id"], "left")
-    return target.promote(winners)
+    promoted = target.promote(winners)
+    for version in promoted.where((F.col("stage") == PRODUCTION) & (F.array_size("terms") == 0)).collect():
+        log.warning("Version %s of %s is in Production without parameters", version.model_version, version.model_name)
+    return promoted
 
 
 def promote_model(spark: SparkSession, models: str, model_name: str, registry: str) -> DataFrame:

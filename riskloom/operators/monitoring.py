@@ -10,6 +10,7 @@ from riskloom.functions import risk
 from riskloom.functions.times import week_start
 from riskloom.functions.values import number
 from riskloom.operators.distribution import SERIES, Distribution, numbers, padded, quantile, stack
+from riskloom.operators.keyed import join_evenly
 
 SERVED_MODEL = ("model_name", "model_version")
 STATUS_OK = 200
@@ -43,10 +44,13 @@ def with_outcomes(calls: DataFrame, feedback: DataFrame) -> DataFrame:
 
 
 def timely_matches(predictions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each report made within ``FEEDBACK_HORIZON`` of its prediction, and whether that ``is_correct``."""
+    """Each report made within ``FEEDBACK_HORIZON`` of its prediction, and whether that ``is_correct``.
+
+    Both sides should be stored. The reports on a hot prediction are spread over many tasks.
+    """
     served_at = F.col("served_at")
     return (
-        reports.join(predictions, "prediction_id")
+        join_evenly(reports, predictions, ["prediction_id"])
         .where(F.col("reported_at").between(served_at, served_at + FEEDBACK_HORIZON))
         .withColumn("is_correct", risk.risk_label(F.col("risk_probability")) == F.col("outcome"))
     )

@@ -2,10 +2,12 @@
 
 import time
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,8 +15,7 @@ from riskloom import schemas
 from riskloom.models.model import Model
 from riskloom.operators import versions
 from riskloom.runtime import collect_at_most, local_frame, log, together
-from riskloom.settings import ARCHIVED, LOGISTIC_REGRESSION, PREPARATION, PRODUCTION, RANDOM_FOREST
-from riskloom.sources.readers import read_table
+from riskloom.settings import ARCHIVED, PREPARATION, PRODUCTION, RISK_MODELS
 from riskloom.sources.saved_models import ModelNotFoundError, decode_model, load_model
 from riskloom.sources.tables import Table
 
@@ -31,38 +32,55 @@ class Registry:
     Loading works on any such folder. Changing needs a new folder, or one that this class wrote.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, versions_table: str = VERSIONS, trees_table: str = TREES):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.versions_table, self.trees_table = versions_table, trees_table
 
     def versions(self) -> DataFrame:
         """One row per registered version."""
-        return self._read(VERSIONS, schemas.MODEL_VERSIONS)
+        return self._read(self.versions_table, schemas.MODEL_VERSIONS)
 
     def trees(self) -> DataFrame:
         """One row per tree of a registered forest."""
-        return self._read(TREES, schemas.FOREST_TREES)
+        return self._read(self.trees_table, schemas.FOREST_TREES)
 
     def run_log(self) -> DataFrame:
         """One row per logged parameter or metric."""
         return self._read(RUN_LOG, schemas.RUN_LOG)
 
     def load(self, *names: str, stages: Sequence[str] = (PRODUCTION,), local: str | None = None) -> Model:
-        """The highest version of the first name that has one in the first stage that has one.
+        """The first candidate that loads: stage by stage, the highest version of each name in that stage.
 
-        Without a usable one, the model comes from the saved models at ``local``, if that path is given.
+        A candidate that can't be loaded is reported and passed over. Without any, the model comes from the
+        saved models at ``local``, if that path is given.
         """
-        try:
-            return self._model_of(self._choose(names, stages))
-        except ModelNotFoundError as missing:
-            if not local:
-                raise
-            log.warning("%s; using the models saved at %s", missing, local)
-            return load_model(self.spark, local, *names)
-
-    def load_serving(self, local: str | None = None) -> Model:
-        """The model that answers scoring requests: the Production forest, else the Production logistic model."""
-        return self.load(RANDOM_FOREST, LOGISTIC_REGRESSION, local=local)
+        problems = []
+        for stage, name in product(stages, names):
+            if version := self._highest((F.col("model_name") == name) & (F.col("stage") == stage)):
+                try:
+                    return self._model_of(version)
+                except ModelNotFoundError as problem:
+                    log.warning("%s and can't be loaded", problem)
+                    problems.append(f". {problem}")
+        missing = f"The registry at {self.folder} has no {' or '.join(names)} in stage {' or '.join(stages)} to load"
+        if not local:
+            raise ModelNotFoundError(missing + "".join(problems))
+        log.warning("%s; using the models saved at %s", missing, local)
+        return load_model(self.spark, local, *names)
+
+    def load_serving(
+        self, local: str | None = None, stages: Sequence[str] = (PRODUCTION,), names: Sequence[str] = RISK_MODELS
+    ) -> Model:
+        """``load`` the model that answers scoring requests, by default the forest before the logistic model.
+
+        Its preparation has the version under which its run registered that, or else the model's own.
+        """
+        model = self.load(*names, stages=stages, local=local)
+        if model.version is None:
+            return model
+        preparation = self._highest((F.col("model_name") == PREPARATION) & (F.col("run_id") == model.run_id))
+        return replace(model, preparation_version=preparation.model_version if preparation else model.version)
 
     def load_each(self, *names: str, local: str | None = None) -> list[Model]:
         """``load`` every one of the names."""
@@ -84,8 +102,8 @@ class Registry:
         before = self.versions()
         new = candidates.join(before, ["model_name", "run_id"], "left_anti")
         if "trees" in new.columns:
-            self._table(TREES).append(versions.tree_rows(new).join(self.trees(), "model_id", "left_anti"))
-        return self._table(VERSIONS).replace(versions.promote(before, new.drop("trees"))).read()
+            self._table(self.trees_table).append(versions.tree_rows(new).join(self.trees(), "model_id", "left_anti"))
+        return self._table(self.versions_table).replace(versions.promote(before, new.drop("trees"))).read()
 
     def log(self, runs: Mapping[str, Mapping[str, Mapping[str, float | None]]]) -> None:
         """Append the entries of run id -> kind (param or metric) -> key -> value, in one write."""
@@ -101,33 +119,28 @@ class Registry:
 
     def start_from(self, other: "Registry") -> None:
         """Begin as a copy of another registry, unless this one has versions already."""
-        if not self._table(VERSIONS).exists():
+        if not self._table(self.versions_table).exists():
             together(
                 self.spark,
-                lambda: self._table(TREES).replace(other.trees()),
+                lambda: self._table(self.trees_table).replace(other.trees()),
                 lambda: self._table(RUN_LOG).replace(other.run_log()),
             )
-            self._table(VERSIONS).replace(other.versions())
+            self._table(self.versions_table).replace(other.versions())
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        """A table that was never completely written is empty."""
+        """A table that was never completely written is empty, and fields that a plain one lacks are null."""
         table = self._table(name)
-        if table.exists() or table.is_plain():
-            return read_table(self.spark, table.path, schema)
+        if table.exists():
+            return table.read().to(schema)
+        if table.is_plain():
+            return self.spark.read.schema(schema).parquet(table.path)
         return local_frame(self.spark, [], schema)
 
-    def _choose(self, names: Sequence[str], stages: Sequence[str]) -> Row:
-        name, stage = F.col("model_name"), F.col("stage")
-        preference = F.array_position(F.lit(list(stages)), stage), F.array_position(F.lit(list(names)), name)
-        eligible = self.versions().where(name.isin(*names) & stage.isin(*stages))
-        chosen = eligible.orderBy(*preference, F.desc("model_version")).first()
-        if chosen is None:
-            wanted = f"{' or '.join(names)} in stage {' or '.join(stages)}"
-            raise ModelNotFoundError(f"The registry at {self.folder} has no {wanted}")
-        return chosen
+    def _highest(self, condition: Column) -> Row | None:
+        return self.versions().where(condition).orderBy(F.desc("model_version")).first()
 
     def _model_of(self, version: Row) -> Model:
         record = version.asDict(recursive=True)

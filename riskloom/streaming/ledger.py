@@ -8,7 +8,7 @@ from riskloom.functions.values import number, or_zero
 from riskloom.jobs.ledger import accept_delivery
 from riskloom.operators import customers
 from riskloom.operators.exports import LINE_KEY
-from riskloom.sources.readers import format_of, number_lines, with_file_blocks
+from riskloom.sources.readers import EXPORT_FILES, format_of, number_lines, with_file_blocks
 from riskloom.sources.tables import Table
 from riskloom.streaming.streams import Pace, once_each, open_files, read_stream, run
 
@@ -21,10 +21,10 @@ def stream_exports(spark: SparkSession, exports: str, output: str, pace: Pace =
     """
     is_csv = format_of(spark, exports, default="csv") == "csv"
     if is_csv:
-        text = spark.readStream.format("text").option("pathGlobFilter", "*.csv*")
+        text = spark.readStream.format("text").option("pathGlobFilter", EXPORT_FILES)
         lines = with_file_blocks(open_files(spark, exports, text, pace))
     else:
-        lines = read_stream(spark, exports, schemas.EXPORT_LINES, pace)
+        lines = read_stream(spark, exports, schemas.EXPORT_LINES, schemas.EXPORT_LINES.names, pace)
     table = Table(spark, f"{output}/transactions")
 
     def write_batch(batch: DataFrame, _: int) -> None:
@@ -38,7 +38,7 @@ def stream_exports(spark: SparkSession, exports: str, output: str, pace: Pace =
 def stream_rfm(spark: SparkSession, transactions: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep each customer's last time, count and total in ``activity``, and return their ``current_rfm``."""
     table = Table(spark, f"{output}/activity")
-    totals = customers.activity(read_stream(spark, transactions, schemas.TRANSACTIONS, pace))
+    totals = customers.activity(read_stream(spark, transactions, schemas.TRANSACTIONS, schemas.RFM_INPUTS, pace))
     run(totals, lambda changed, _: table.upsert(changed, ["customer_id"]), output, pace, "update")
     return current_rfm(spark, output)
 
@@ -56,8 +56,9 @@ def current_rfm(spark: SparkSession, output: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, transactions: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep volume, money flow and fraud per day and category in ``totals``, correcting past days."""
     key, amount = ["txn_date", "product_category"], number("amount")
+    needs = ("transaction_id", customers.TIME, "product_category", "amount", "fraud_result")
     dated = (
-        read_stream(spark, transactions, schemas.TRANSACTIONS, pace)
+        read_stream(spark, transactions, schemas.TRANSACTIONS, needs, pace)
         .where(F.col(customers.TIME).isNotNull())
         .withColumn("txn_date", F.to_date(customers.TIME))
         .select("transaction_id", *key, "amount", "fraud_result")

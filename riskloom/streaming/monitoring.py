@@ -1,15 +1,19 @@
 """Watching the scoring service and matching its predictions with what became of them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.operators import monitoring
-from riskloom.operators.keyed import broadcast_if_small
-from riskloom.runtime import time_literal
+from riskloom.operators.keyed import join_evenly
+from riskloom.runtime import checkpoint, together
+from riskloom.sources import files
 from riskloom.sources.tables import Table
 from riskloom.streaming.streams import Pace, once_each, read_stream, run
 
+_CALL = ("prediction_id", "served_at", "status_code", "latency_ms", "risk_probability")
 _PREDICTION = ("prediction_id", "served_at", *monitoring.SERVED_MODEL, "risk_probability")
 _REPORT = ("prediction_id", "reported_at", "feedback_id", "outcome")
 _MATCH = ("feedback_id", "prediction_id", *monitoring.SERVED_MODEL, "risk_probability", "outcome", "is_correct")
@@ -17,7 +21,7 @@ _MATCH = ("feedback_id", "prediction_id", *monitoring.SERVED_MODEL, "risk_probab
 
 def stream_service_metrics(spark: SparkSession, predictions: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the service's traffic, errors, latency and high-risk answers per sliding hour in ``metrics``."""
-    calls = read_stream(spark, predictions, schemas.PREDICTIONS, pace).drop("customer_id", *monitoring.SERVED_MODEL)
+    calls = read_stream(spark, predictions, schemas.PREDICTIONS, _CALL, pace).select(*_CALL)
     metrics = monitoring.hourly_service_metrics(once_each(calls, "prediction_id"))
     table = Table(spark, f"{output}/metrics")
     run(metrics, lambda changed, _: table.upsert(changed, ["period_start"]), output, pace, "update")
@@ -30,23 +34,31 @@ def stream_feedback_matches(
     """Append each report made within 30 days of its prediction to ``matches``, whichever came first.
 
     A stream-stream join would keep all reports on one prediction in a single state partition. Here both
-    sides are kept in ``arrivals`` and matched by batch joins, in which Spark splits a hot prediction.
+    sides are kept by day in ``_arrivals`` and matched by batch joins that split a hot prediction. A batch
+    opens only the days within its reach, so its cost doesn't grow with the stream's age.
     """
-    served = monitoring.answered(read_stream(spark, predictions, schemas.PREDICTIONS, pace))
-    reported = monitoring.usable_reports(read_stream(spark, feedback, schemas.FEEDBACK, pace))
+    served = monitoring.answered(read_stream(spark, predictions, schemas.PREDICTIONS, _PREDICTION, pace))
+    reported = monitoring.usable_reports(read_stream(spark, feedback, schemas.FEEDBACK, _REPORT, pace))
     both = served.select(*_PREDICTION).unionByName(reported.select(*_REPORT), allowMissingColumns=True)
     arrival_id = F.coalesce(F.concat(F.lit("r"), "feedback_id"), F.concat(F.lit("p"), "prediction_id"))
     distinct = once_each(both.withColumn("arrival_id", arrival_id), "arrival_id").drop("arrival_id")
-    arrivals, matches = Table(spark, f"{output}/arrivals"), Table(spark, f"{output}/matches")
+    arrivals, matches = f"{output}/_arrivals", Table(spark, f"{output}/matches")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = arrivals.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id).read()
-        new, earlier = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
+        new = checkpoint(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         found = _matches(new, new)
-        if batch_id > 0:
-            partners = _possible_partners(earlier, new)
+        if days := _days_in_reach(arrivals, new):
+            earlier = new.sparkSession.read.schema(new.schema).parquet(*days).where(F.col("batch_id") < batch_id)
+            related = join_evenly(earlier, new.select("prediction_id").distinct(), ["prediction_id"], "left_semi")
+            # A batch that was tried more than once has left its arrivals more than once.
+            partners = checkpoint(related.distinct())
             found = found.union(_matches(new, partners)).union(_matches(partners, new))
-        matches.append(found, batch_id)
+        by_day = new.withColumn("day", F.to_date(F.coalesce("served_at", "reported_at"))).hint("rebalance", "day")
+        together(
+            spark,
+            lambda: matches.append(found, batch_id),
+            lambda: by_day.write.parquet(arrivals, mode="append", partitionBy="day"),
+        )
 
     run(distinct, write_batch, output, pace)
     return matches.read()
@@ -58,9 +70,12 @@ def _matches(predictions_among: DataFrame, reports_among: DataFrame) -> DataFram
     return monitoring.timely_matches(predictions, reports).select(*_MATCH)
 
 
-def _possible_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """Earlier arrivals on the new rows' predictions. Files beyond the new rows' reach in time are skipped."""
-    time, horizon = F.coalesce("served_at", "reported_at"), monitoring.FEEDBACK_HORIZON
-    start, end = time_literal(new, F.min(time) - horizon), time_literal(new, F.max(time) + horizon)
-    nearby = earlier.where(F.col("served_at").between(start, end) | F.col("reported_at").between(start, end))
-    return nearby.join(broadcast_if_small(new.select("prediction_id").distinct()), "prediction_id", "left_semi")
+def _days_in_reach(arrivals: str, new: DataFrame) -> list[str]:
+    """The stored days that can hold a partner: those after a new prediction, and those before a new report."""
+    if not (stored_days := files.names(new.sparkSession, arrivals, "day=*")):
+        return []
+    start = F.coalesce("served_at", F.col("reported_at") - monitoring.FEEDBACK_HORIZON)
+    firsts = new.select(F.to_date(start)).dropna().distinct().collect()
+    reach = range(monitoring.FEEDBACK_HORIZON.days + 1)
+    wanted = {f"day={first + timedelta(days)}" for (first,) in firsts for days in reach}
+    return [f"{arrivals}/{day}" for day in stored_days if day in wanted]

@@ -1,25 +1,37 @@
 """Answering scoring and loan requests as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas, settings
 from riskloom.operators import scoring, screening
 from riskloom.operators.keyed import latest
-from riskloom.runtime import together
+from riskloom.operators.requests import identity
+from riskloom.runtime import checkpoint, together
 from riskloom.sources.registry import Registry
 from riskloom.sources.tables import Table
-from riskloom.streaming.streams import Pace, once_each, read_stream, run
+from riskloom.streaming.streams import Pace, once_each, read_request_stream, run
 
 
 def stream_answers(
-    spark: SparkSession, score_requests: str, registry: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    score_requests: str,
+    registry: str,
+    output: str,
+    pace: Pace = Pace(),
+    model_names: Sequence[str] = (settings.RANDOM_FOREST,),
+    stages: Sequence[str] = (settings.PRODUCTION,),
+    local_models: str | None = None,
 ) -> DataFrame:
-    """Answer each raw JSON request once with the serving model, appending to ``predictions``.
+    """Answer each raw JSON request once with the Production forest, appending to ``predictions``.
 
-    Rejected requests go to that table's quarantine in the same write.
+    Rejected requests go to that table's quarantine in the same write. Without that forest the job fails,
+    unless further ``model_names``, ``stages`` or ``local_models`` are given to fall back on.
     """
-    calls = once_each(read_stream(spark, score_requests, schemas.SCORE_REQUESTS, pace), "request_id")
-    model = Registry(spark, registry).load_serving()
+    arriving = read_request_stream(spark, score_requests, schemas.SCORE_REQUESTS, pace)
+    calls = once_each(arriving, *identity(arriving))
+    model = Registry(spark, registry).load_serving(local_models, stages, model_names)
     predictions = Table(spark, f"{output}/predictions")
     run(scoring.answer_score_requests(calls, model), predictions.append, output, pace)
     return predictions.read()
@@ -32,16 +44,17 @@ def stream_loan_decisions(
 
     The table keeps the newest request whenever it was written, so the stream itself needs no state.
     """
-    calls = read_stream(spark, loan_requests, schemas.LOAN_REQUESTS, pace)
+    calls = read_request_stream(spark, loan_requests, schemas.LOAN_REQUESTS, pace)
     models = Registry(spark, registry).load_each(settings.WIDE_RISK, settings.LOAN_AMOUNT)
     decisions, quarantine = Table(spark, f"{output}/decisions"), Table(spark, f"{output}/quarantine")
     key, order = ["customer_id"], ["received_at", "request_id"]
 
     def write_batch(batch: DataFrame, _: int) -> None:
+        decided = checkpoint(batch)
         together(
             spark,
-            lambda: decisions.upsert(latest(screening.accepted(batch), key, order), key, order),
-            lambda: quarantine.upsert(screening.rejected(batch).distinct(), ["request_id"]),
+            lambda: decisions.upsert(latest(screening.accepted(decided), key, order), key, order),
+            lambda: quarantine.upsert(screening.rejected(decided).distinct(), identity(calls)),
         )
 
     run(scoring.decide_loan_requests(calls, *models), write_batch, output, pace)

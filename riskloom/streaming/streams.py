@@ -1,18 +1,25 @@
 """What all streaming jobs share: file sources, exact deduplication and running into tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from riskloom.runtime import local_frame
+from riskloom import schemas
+from riskloom.runtime import local_frame, scratch
 from riskloom.sources import files
-from riskloom.sources.readers import format_of
+from riskloom.sources.readers import (
+    blank_if_unreadable,
+    format_of,
+    json_requests,
+    require_columns,
+    stored_schema,
+    strict,
+)
 from riskloom.sources.tables import Table
 
 # State that is never evicted has to live on disk, not on the heap. A session's own choices are kept.
@@ -47,15 +54,23 @@ def open_files(spark: SparkSession, path: str, reader: DataStreamReader, pace: P
     return reader.option("maxFileAge", "36500d").load(path)
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """Stream the Parquet or JSON lines files at ``path`` with a declared schema."""
+def read_stream(spark: SparkSession, path: str, schema: StructType, needs: Sequence[str], pace: Pace) -> DataFrame:
+    """Stream the files at ``path`` with a declared schema. Those that are there already must have ``needs``."""
     if Table(spark, path).was_started():
         raise ValueError(f"{path} is a table that a job wrote; a stream needs a folder of plain files")
-    reader = spark.readStream.format(format_of(spark, path)).schema(schema)
-    return open_files(spark, path, reader.options(mode="FAILFAST", header=True, enforceSchema=False), pace)
+    kind = format_of(spark, path)
+    require_columns((stored_schema(spark, path, kind) or schema).names, needs, path)
+    return open_files(spark, path, strict(spark.readStream.format(kind).schema(schema)), pace)
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
+def read_request_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
+    """Stream scoring or loan requests. A broken JSON line becomes a request that is rejected."""
+    if format_of(spark, path) == "json":
+        return blank_if_unreadable(open_files(spark, path, json_requests(spark.readStream, schema), pace))
+    return read_stream(spark, path, schema, schemas.required(schema), pace)
+
+
+def once_each(stream: DataFrame, *key: str) -> DataFrame:
     """Let each ``key`` through once, however late its copy comes; a watermark would forget keys.
 
     Spark's streaming deduplication shuffles every row. Dropping the copies within each Arrow batch first
@@ -64,9 +79,11 @@ def once_each(stream: DataFrame, key: str) -> DataFrame:
 
     def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(range(len(batch)), pa.int64()))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(list(key))
 
 
 def run(
@@ -75,11 +92,16 @@ def run(
     """Feed each batch to ``write_batch``, which must give the same tables if it is called again for it.
 
     Progress is kept in ``output`` beside the tables, so a restart continues where the last run stopped.
-    Before any delivery, an empty batch creates the tables.
+    Before any delivery, an empty batch creates the tables. A batch's intermediate results go when it ends.
     """
+
+    def write_and_free(batch: DataFrame, batch_id: int) -> None:
+        with scratch():
+            write_batch(batch, batch_id)
+
     spark, progress = stream.sparkSession, f"{output}/_progress"
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_free).trigger(**trigger)
     with _state_settings(spark):
         query = writer.option("checkpointLocation", progress).start()
     try:
@@ -87,7 +109,7 @@ def run(
     finally:
         query.stop()
     if not files.holds(spark, progress, "commits/*"):
-        write_batch(local_frame(spark, [], stream.schema), 0)
+        write_and_free(local_frame(spark, [], stream.schema), 0)
 
 
 @contextmanager

@@ -8,10 +8,12 @@ from riskloom import schemas
 from riskloom.jobs import scoring
 from riskloom.jobs.registry import promote_finished_runs, promote_model
 from riskloom.models.model import Model, Term
+from riskloom.settings import RISK_MODELS
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.registry import Registry
 from riskloom.sources.saved_models import ModelNotFoundError, save_models
 from riskloom.sources.tables import Table
+from riskloom.streaming.requests import stream_answers
 from tests.support import QUERIES, assert_rows, stop_before_commit, write_parquet
 
 TERMS = (Term("recency", weight=1.0),)
@@ -99,3 +101,30 @@ def test_a_promotion_that_stopped_halfway_can_be_repeated(spark, tiny, tmp_path)
             [(1, "Archived"), (2, "Archived"), (3, "Staging"), (4, "Production")],
         )
     assert len(registry.load("random_forest").trees) == 7
+
+
+def test_the_scoring_stream_takes_no_other_model_unasked(spark, tiny, folder, tmp_path):
+    paths = path_of(tiny, "score_requests"), folder, str(tmp_path / "out")
+    with pytest.raises(ModelNotFoundError, match="no random_forest in stage Production"):
+        stream_answers(spark, *paths)
+    assert stream_answers(spark, *paths, model_names=RISK_MODELS).first()["model_name"] == "logistic_regression"
+
+
+def test_a_version_that_cannot_be_loaded_is_reported_and_passed_over(spark, tmp_path, caplog):
+    records = [
+        {"model_name": "profile_risk", "model_version": 1, "stage": "None", "intercept": 0.0, "terms": []},
+        {"model_name": "profile_risk", "model_version": 2, "stage": "Production", "terms": []},
+    ]
+    write_parquet(tmp_path / "saved_models.parquet", records, schemas.MODEL_VERSIONS)
+    assert Registry(spark, str(tmp_path)).load("profile_risk", stages=("Production", "None")).version == 1
+    assert "Version 2 of profile_risk is registered without its parameters" in caplog.text
+
+
+def test_responses_fall_back_to_a_local_model_and_else_say_unavailable(spark, odd, tmp_path):
+    empty, local = tmp_path / "empty", str(tmp_path / "local")
+    empty.mkdir()
+    save_models(spark, local, Model("logistic_regression", TERMS, intercept=1.0))
+    inputs = spark, str(empty), path_of(odd, "score_requests"), str(tmp_path / "out")
+    columns, rejected = ("status_code", "model_version", "chosen_from", "preparation_version"), (422, None, None, None)
+    for fallback, valid in ((None, (503, None, None, None)), (local, (200, "local", "local", "local"))):
+        assert_rows(scoring.promote_and_respond(*inputs, fallback).select(*columns).distinct(), [rejected, valid])

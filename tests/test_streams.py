@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom import schemas
+from riskloom.runtime import shared_folder
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.tables import Table
 from riskloom.streaming import ledger, monitoring, requests
@@ -117,3 +118,12 @@ def test_a_running_stream_ages_idle_customers_with_each_delivery(spark, tmp_path
                 assert_rows(ledger.current_rfm(spark, output).select("customer_id", "recency"), expected)
         finally:
             query.stop()
+
+
+def test_a_stream_frees_what_each_batch_stored(spark, odd, tmp_path):
+    deliver, shared = cut_in_three(odd, "txn_export_lines", tmp_path / "inbox"), Path(shared_folder(spark))
+    deliver(0)
+    deliver(2)
+    before = {*shared.glob("*"), *shared.glob("*/*")}
+    assert ledger.stream_exports(spark, str(tmp_path / "inbox"), str(tmp_path / "out"), Pace(files_per_batch=1)).count()
+    assert {*shared.glob("*"), *shared.glob("*/*")} <= before
