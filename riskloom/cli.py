@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import (
     customers,
+    evaluation,
     fitting,
     ledger,
     preparation,
@@ -26,7 +27,7 @@ from riskloom.plans.catalog import named_queries
 from riskloom.runtime import log, log_table
 from riskloom.session import get_session
 from riskloom.sources.saved_models import ModelNotFoundError
-from riskloom.sources.tables import publish
+from riskloom.sources.tables import Table, publish
 from riskloom.streaming import ledger as ledger_streams
 from riskloom.streaming import monitoring as monitoring_streams
 from riskloom.streaming import requests as request_streams
@@ -41,12 +42,20 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     return publish(result, output) if output else result
 
 
+def locate(spark: SparkSession, table: str) -> DataFrame:
+    """Print a path at which any Parquet reader finds exactly the current rows of a table that a job wrote."""
+    written = Table(spark, table)
+    print(written.plain_path())
+    return written.read()
+
+
 JOBS = (
     ledger.ingest_exports,
     ledger.merge_exports,
     ledger.update_aggregates,
     customers.build_aggregates,
     customers.build_wide_features,
+    customers.publish_customers,
     customers.refresh_profiles,
     customers.backfill_rfm,
     profiling.inspect_transactions,
@@ -75,13 +84,18 @@ JOBS = (
     registry.promote_model,
     scoring.validate_requests,
     scoring.answer_requests,
+    scoring.promote_and_respond,
     scoring.decide_loans,
     scoring.offer_loans,
     scoring.score_profiles,
     scoring.explain_scores,
     scoring.explain_loans,
+    scoring.find_risk_drivers,
     scoring.assess_portfolio,
     scoring.report_model_performance,
+    evaluation.backtest_models,
+    evaluation.validate_labels,
+    evaluation.learn_from_outcomes,
     ledger_streams.stream_exports,
     ledger_streams.stream_rfm,
     ledger_streams.stream_daily_totals,
@@ -90,6 +104,7 @@ JOBS = (
     monitoring_streams.stream_service_metrics,
     monitoring_streams.stream_feedback_matches,
     query,
+    locate,
 )
 
 

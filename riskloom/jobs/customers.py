@@ -5,34 +5,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import customers
+from riskloom.operators import customers, segments
+from riskloom.schemas import RFM_INPUTS, SUMMARY_INPUTS, WIDE_INPUTS
+from riskloom.settings import RFM, SEED
+from riskloom.sources.csv_folders import publish_csv
 from riskloom.sources.readers import read_profiles, read_transactions
 from riskloom.sources.tables import Table, publish
 
 
 def build_aggregates(spark: SparkSession, transactions: str, output: str) -> DataFrame:
     """Rebuild the customer summary table: counts, totals, means, spread and extremes."""
-    return publish(customers.customer_aggregates(read_transactions(spark, transactions)), output)
+    return publish(customers.customer_aggregates(read_transactions(spark, transactions, SUMMARY_INPUTS)), output)
 
 
 def build_wide_features(spark: SparkSession, transactions: str, output: str) -> DataFrame:
     """Rebuild the table of the 26 model features per customer."""
-    return publish(customers.wide_features(read_transactions(spark, transactions)), output)
+    return publish(customers.wide_features(read_transactions(spark, transactions, WIDE_INPUTS)), output)
+
+
+def publish_customers(spark: SparkSession, transactions: str, output: str, seed: int = SEED) -> DataFrame:
+    """Publish the table that a dashboard reads, as plain CSV files in the folder ``customers``.
+
+    It has every customer's 26 features, fraud flag, RFM, cluster and proxy risk label.
+    """
+    features = customers.all_features(read_transactions(spark, transactions, (*WIDE_INPUTS, "fraud_result")))
+    return publish_csv(segments.proxy_labels(features, segments.fit_segments(features, seed=seed)), output, "customers")
 
 
 def refresh_profiles(spark: SparkSession, transactions: str, profiles: str, output: str) -> DataFrame:
     """Upsert current RFM into the stored customer table, which starts as a copy of ``profiles``.
 
-    Recency moves for nearly everyone, so the table is rewritten whole, in one change.
+    Recency moves for nearly everyone, so the table is rewritten whole, in one change. All its other
+    columns are carried along.
     """
-    stored = read_profiles(spark, output if Table(spark, output).exists() else profiles)
-    current = customers.rfm(read_transactions(spark, transactions))
+    source = output if Table(spark, output).exists() else profiles
+    stored = read_profiles(spark, source, RFM, keep_others=True).drop("change_type")
+    current = customers.rfm(read_transactions(spark, transactions, RFM_INPUTS))
     return publish(customers.refresh_profiles(stored, current), output)
 
 
 def backfill_rfm(spark: SparkSession, transactions: str, output: str, month: str | None = None) -> DataFrame:
     """Write RFM as it stood at the end of every month, or replace the one ``month`` given as yyyy-MM."""
-    ledger = read_transactions(spark, transactions)
+    ledger = read_transactions(spark, transactions, RFM_INPUTS)
     if month is None:
         snapshots = customers.monthly_rfm(ledger)
     else:

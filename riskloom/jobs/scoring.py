@@ -1,21 +1,22 @@
 """Jobs that score requests and customers with models from the registry."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas, settings
-from riskloom.functions.risk import has_label
+from riskloom.functions.risk import PARTS_PER_MILLION, has_label, parts_per_million
+from riskloom.jobs.registry import promote_finished_runs
 from riskloom.models.model import Model
 from riskloom.operators import customers, requests, roc, scoring, screening, versions
 from riskloom.operators.distribution import SERIES, padded, stack
-from riskloom.runtime import local_frame, log, spread
-from riskloom.sources.readers import read_profiles, read_table, read_transactions
-from riskloom.sources.registry import Registry
+from riskloom.runtime import checkpoint, local_frame, log, spread
+from riskloom.sources.readers import read_profiles, read_requests, read_transactions
+from riskloom.sources.registry import TREES, VERSIONS, Registry
 from riskloom.sources.saved_models import ModelNotFoundError, model_rows
 from riskloom.sources.tables import Table, publish, publish_report
 
-PARTS_PER_MILLION = 1_000_000
-
 _CURVES = schemas.struct(
     model_name=schemas.TEXT, threshold_ppm=schemas.INT, fpr=schemas.DOUBLE, tpr=schemas.DOUBLE, auc=schemas.DOUBLE
 )
@@ -23,17 +24,41 @@ _CURVES = schemas.struct(
 
 def validate_requests(spark: SparkSession, score_requests: str, output: str) -> DataFrame:
     """Write valid scoring requests to a table and the others to its quarantine. Returns the violations."""
-    distinct = read_table(spark, score_requests, schemas.SCORE_REQUESTS).distinct()
+    distinct = read_requests(spark, score_requests, schemas.SCORE_REQUESTS).distinct()
     table = Table(spark, output).replace(requests.screen_score_requests(distinct))
     return requests.violations(table.quarantine())
 
 
 def answer_requests(
-    spark: SparkSession, score_requests: str, registry: str, output: str, local_models: str | None = None
+    spark: SparkSession,
+    score_requests: str,
+    registry: str,
+    output: str,
+    local_models: str | None = None,
+    stages: Sequence[str] = (settings.PRODUCTION,),
 ) -> DataFrame:
-    """Answer raw JSON requests with the Production forest, else the logistic model, else a local one."""
-    model = Registry(spark, registry).load_serving(local_models)
-    return answer_with(model, read_table(spark, score_requests, schemas.SCORE_REQUESTS), output)
+    """Answer raw JSON requests with the forest, else the logistic model, stage by stage; else with a local one."""
+    model = Registry(spark, registry).load_serving(local_models, stages)
+    return answer_with(model, read_requests(spark, score_requests, schemas.SCORE_REQUESTS), output)
+
+
+def promote_and_respond(
+    spark: SparkSession, registry: str, score_requests: str, output: str, local_models: str | None = None
+) -> DataFrame:
+    """Promote finished runs in a copy of the ``registry``, and write ``responses`` to all requests, errors included.
+
+    The first model that loads serves: one in Production, else an unstaged one, else a local one. Without any,
+    valid requests get status 503.
+    """
+    calls = read_requests(spark, score_requests, schemas.SCORE_REQUESTS)
+    promoted = Registry(spark, f"{output}/registry")
+    promote_finished_runs(spark, registry, promoted.folder)
+    try:
+        model = promoted.load_serving(local_models, (settings.PRODUCTION, settings.UNSTAGED))
+    except ModelNotFoundError as missing:
+        log.warning("No model serves. %s", missing)
+        model = None
+    return publish(scoring.respond(calls, model), f"{output}/responses")
 
 
 def answer_with(model: Model, score_requests: DataFrame, output: str) -> DataFrame:
@@ -43,14 +68,14 @@ def answer_with(model: Model, score_requests: DataFrame, output: str) -> DataFra
 
 def decide_loans(spark: SparkSession, loan_requests: str, registry: str, output: str) -> DataFrame:
     """Decide each distinct loan request; one with missing fields goes to the table's quarantine."""
-    distinct = read_table(spark, loan_requests, schemas.LOAN_REQUESTS).distinct()
+    distinct = read_requests(spark, loan_requests, schemas.LOAN_REQUESTS).distinct()
     models = Registry(spark, registry).load_each(settings.WIDE_RISK, settings.LOAN_AMOUNT)
     return publish(scoring.decide_loan_requests(distinct, *models), output)
 
 
 def offer_loans(spark: SparkSession, transactions: str, registry: str, output: str) -> DataFrame:
     """Give every customer of the ledger a credit score and a loan offer from their 26 features."""
-    features = customers.wide_features(read_transactions(spark, transactions))
+    features = customers.wide_features(read_transactions(spark, transactions, schemas.WIDE_INPUTS))
     models = Registry(spark, registry).load_each(settings.WIDE_RISK, settings.LOAN_AMOUNT)
     return publish(scoring.with_loan_decision(features, *models).select("customer_id", *scoring.DECISION), output)
 
@@ -66,7 +91,7 @@ def score_profiles(
 ) -> DataFrame:
     """Score a customer table with a model in ``stage``, else its latest unstaged version, else a local one."""
     model = Registry(spark, registry).load(model_name, stages=(stage, settings.UNSTAGED), local=local_models)
-    return publish(scoring.credit_scores(read_profiles(spark, profiles), model), output)
+    return publish(scoring.credit_scores(read_profiles(spark, profiles, model.features), model), output)
 
 
 def explain_scores(
@@ -74,20 +99,43 @@ def explain_scores(
 ) -> DataFrame:
     """Break every customer's risk down into a base value and the exact Shapley value of each feature."""
     model = Registry(spark, registry).load(model_name)
-    return publish(scoring.explain(spread(read_profiles(spark, profiles)), model, "customer_id"), output)
+    everyone = spread(read_profiles(spark, profiles, model.features))
+    return publish(scoring.explain(everyone, model, "customer_id"), output)
 
 
 def explain_loans(spark: SparkSession, loan_requests: str, registry: str, output: str) -> DataFrame:
     """Break the risk behind each loan decision down into a base value and the effect of each feature."""
-    distinct = read_table(spark, loan_requests, schemas.LOAN_REQUESTS).distinct()
+    distinct = read_requests(spark, loan_requests, schemas.LOAN_REQUESTS).distinct()
     complete = screening.accepted(requests.screen_loan_requests(distinct))
-    return publish(scoring.explain(complete, Registry(spark, registry).load(settings.WIDE_RISK), "request_id"), output)
+    model = Registry(spark, registry).load(settings.WIDE_RISK)
+    return publish(scoring.explain(_for_explaining(complete, model), model, "request_id"), output)
+
+
+def find_risk_drivers(
+    spark: SparkSession,
+    transactions: str,
+    registry: str,
+    output: str,
+    model_name: str = settings.WIDE_RISK,
+    versions_table: str = VERSIONS,
+    trees_table: str = TREES,
+) -> DataFrame:
+    """Explain every customer's 26-feature risk in ``effects``, and rank the features per category in ``drivers``."""
+    features = customers.wide_features(read_transactions(spark, transactions, schemas.WIDE_INPUTS))
+    model = Registry(spark, registry, versions_table, trees_table).load(model_name)
+    explained = publish(scoring.explain(_for_explaining(features, model), model, "customer_id"), f"{output}/effects")
+    return publish(scoring.risk_drivers(explained, [term.label for term in model.terms]), f"{output}/drivers")
+
+
+def _for_explaining(rows: DataFrame, model: Model) -> DataFrame:
+    """Spark merges small partitions by their bytes, but a forest takes milliseconds to explain each row."""
+    return spread(checkpoint(rows)) if model.trees else rows
 
 
 def assess_portfolio(spark: SparkSession, transactions: str, registry: str, output: str) -> DataFrame:
     """Score the whole book with the Production forest. Writes ``customers`` and their ``summary``."""
-    rfm = customers.rfm(read_transactions(spark, transactions))
     model = Registry(spark, registry).load(settings.RANDOM_FOREST)
+    rfm = customers.rfm(read_transactions(spark, transactions, schemas.RFM_INPUTS))
     book = Table(spark, f"{output}/customers").replace(scoring.screen_portfolio(rfm, model))
     return publish(scoring.portfolio_summary(book.read(), book.quarantine()), f"{output}/summary")
 
@@ -100,14 +148,14 @@ def report_model_performance(
     A model without a Production version comes from ``local_models``. If either is missing there too, the
     report is skipped with a warning and the result is empty.
     """
-    labelled = padded(spread(read_profiles(spark, profiles).where(has_label())))
+    labelled = padded(spread(read_profiles(spark, profiles, settings.LABELLED_RFM).where(has_label())))
     names = settings.LOGISTIC_REGRESSION, settings.RANDOM_FOREST
     try:
         logistic, forest = Registry(spark, registry).load_each(*names, local=local_models)
     except ModelNotFoundError as missing:
         log.warning("Skipping the performance report; train both models first. %s", missing)
         return local_frame(spark, [], _CURVES)
-    scores = {model.name: F.round(model.probability() * PARTS_PER_MILLION).cast("int") for model in (logistic, forest)}
+    scores = {model.name: parts_per_million(model.probability()) for model in (logistic, forest)}
     points = roc.roc_curve(stack(labelled, scores, "risk_label"), [SERIES], "value", "risk_label")
     threshold = F.coalesce("threshold", F.lit(PARTS_PER_MILLION + 1))
     report = {

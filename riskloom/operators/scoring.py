@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import risk
-from riskloom.functions.values import number
+from riskloom.functions.values import constant, number, quoted
 from riskloom.models.model import Model
 from riskloom.operators import requests, screening
-from riskloom.settings import RFM
+from riskloom.settings import RFM, UNSTAGED
 
 ANSWER = ("risk_probability", "low_risk_probability", "risk_label")
 DECISION = ("risk_probability", "credit_score", "optimal_loan_amount", "risk_category")
+LOCAL = "local"
+# The HTTP statuses of an answer, a rejected request and a service without a model.
+OK, REJECTED, UNAVAILABLE = 200, 422, 503
 
 
 def with_risk(rows: DataFrame, model: Model) -> DataFrame:
-    """Add the ``ANSWER`` columns, and the name and version of the model that gave them."""
+    """Add the ``ANSWER`` columns, the name and version of the model that gave them, and its ``provenance``."""
     probability = F.col("risk_probability")
     return rows.withColumn("risk_probability", model.probability()).withColumns(
         {
@@ -24,10 +27,22 @@ def with_risk(rows: DataFrame, model: Model) -> DataFrame:
             "risk_label": risk.risk_label(probability),
             "model_name": F.lit(model.name),
             "model_version": F.lit(model.version).cast("int"),
+            "provenance": provenance(model),
         }
     )
 
 
+def provenance(model: Model) -> Column:
+    """Where a model was chosen from, and its own and its preparation's version; all ``local`` for a local one."""
+    version = LOCAL if model.version is None else str(model.version)
+    facts = {
+        "model_version": version,
+        "chosen_from": "unstaged" if model.stage == UNSTAGED else (model.stage or LOCAL).lower(),
+        "preparation_version": str(model.preparation_version or version),
+    }
+    return F.struct(*(F.lit(value).alias(name) for name, value in facts.items()))
+
+
 def credit_scores(customers: DataFrame, model: Model) -> DataFrame:
     """Each customer's risk probability, credit score and high-risk flag, with the model's version."""
     probability = F.col("risk_probability")
@@ -57,6 +72,34 @@ def answer_score_requests(distinct_requests: DataFrame, model: Model) -> DataFra
     return with_risk(requests.request_items(requests.screen_score_requests(distinct_requests)), model)
 
 
+def respond(score_requests: DataFrame, model: Model | None) -> DataFrame:
+    """One response per distinct request: its status and, if answered, its items' risks and the model's provenance.
+
+    A rejected request has its ``violations``. Items are scored and gathered again without a second shuffle.
+    """
+    key, is_rejected = requests.identity(score_requests), F.col(screening.STATUS) == screening.REJECTED
+    screened = requests.screen_score_requests(score_requests.dropDuplicates(key))
+    items = screened.select("*", F.posexplode_outer("items").alias("item_no", "item")).select("*", "item.*")
+    probability = model.probability() if model else F.lit(None).cast("double")
+    gathered = (
+        items.withColumn("answer", F.struct("item_no", probability.alias("probability")))
+        .groupBy("request_id", "received_at", screening.STATUS, screening.REJECTION)
+        .agg(F.sort_array(F.collect_list("answer"))["probability"].alias("risks"))
+    )
+    status = F.when(is_rejected, REJECTED).otherwise(OK if model else UNAVAILABLE)
+    source = model or Model("", ())
+    answer = F.struct(
+        F.col("risks").alias("risk_probabilities"),
+        F.transform("risks", risk.risk_label).alias("risk_labels"),
+        F.lit(source.name).alias("model_name"),
+    )
+    parts = {"answer": F.when(status == OK, answer), "provenance": F.when(status == OK, provenance(source))}
+    problems = (f"{screening.REJECTION}.{name}" for name in ("violations", *key[1:]))
+    return gathered.withColumns(parts).select(
+        "request_id", "received_at", status.alias("status_code"), "answer.*", "provenance.*", *problems
+    )
+
+
 def decide_loan_requests(loan_requests: DataFrame, risk_model: Model, amount_model: Model) -> DataFrame:
     """Screened rows: each accepted loan request with its decision, and each rejected one."""
     decided = with_loan_decision(requests.screen_loan_requests(loan_requests), risk_model, amount_model)
@@ -68,18 +111,48 @@ def decide_loan_requests(loan_requests: DataFrame, risk_model: Model, amount_mod
 def explain(rows: DataFrame, model: Model, *keep: str) -> DataFrame:
     """Break each row's risk down into a base value and one ``<term>_effect`` per model input.
 
-    They add up to the probability of a forest, and to the log odds of a logistic model.
+    They add up to ``explained_value``, whose unit ``effect_scale`` names: the probability of a forest, or the
+    log odds of a logistic model.
     """
-    explained = rows.select(*keep, model.probability().alias("risk_probability"), model.effects().alias("effects"))
+    explained = rows.select(*keep, model.output().alias("explained_value"), model.effects().alias("effects"))
+    probability = F.col("explained_value") if model.trees else risk.logistic(F.col("explained_value"))
     return explained.select(
         *keep,
-        "risk_probability",
-        risk.credit_score(F.col("risk_probability")).alias("credit_score"),
+        probability.alias("risk_probability"),
+        risk.credit_score(probability).alias("credit_score"),
+        F.lit("probability" if model.trees else "log_odds").alias("effect_scale"),
+        "explained_value",
         F.lit(model.base_value()).alias("base_value"),
         *(F.col("effects")[index].alias(f"{term.label}_effect") for index, term in enumerate(model.terms)),
     )
 
 
+def risk_drivers(explained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rank the features of ``explain``ed rows within each risk category, by their mean absolute effect.
+
+    A row's main reason is its largest effect, if that raises its risk. Ties go to the first name.
+    """
+    names, effect, largest = sorted(features), F.col("effect"), F.array_max("effects")
+    effects = explained.withColumn("effects", F.array(*(quoted(f"{name}_effect") for name in names))).select(
+        risk.risk_category(F.col("risk_probability")).alias("risk_category"),
+        F.when(largest > 0, F.array_position("effects", largest) - 1).alias("main_reason"),
+        "effects",
+    )
+    ranking = Window.partitionBy("risk_category").orderBy(F.desc("mean_abs_effect"), "feature")
+    return (
+        effects.select("risk_category", "main_reason", F.posexplode("effects").alias("feature", "effect"))
+        .groupBy("risk_category", "feature")
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg(effect).alias("mean_effect"),
+            F.avg(F.abs(effect)).alias("mean_abs_effect"),
+            F.count_if(F.col("main_reason") == F.col("feature")).alias("main_reason_for"),
+        )
+        .withColumn("feature", constant(names, "array<string>")[F.col("feature")])
+        .withColumn("rank_no", F.row_number().over(ranking))
+    )
+
+
 def screen_portfolio(rfm: DataFrame, model: Model) -> DataFrame:
     """Screened rows: each customer scored, unless the scoring service's own rules would reject their RFM."""
 

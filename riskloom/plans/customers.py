@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs import customers as jobs
 from riskloom.operators import customers
 from riskloom.runtime import work_folder
+from riskloom.schemas import RFM_INPUTS
 from riskloom.settings import RFM
 from riskloom.sources.data_folder import path_of, read
 
 
 def customer_rfm(spark: SparkSession, data: str) -> DataFrame:
     """Days idle, number of transactions and summed amount of every customer."""
-    return customers.rfm(read(spark, data, "wallet_txns"))
+    return customers.rfm(read(spark, data, "wallet_txns", RFM_INPUTS))
 
 
 def rfm_with_pricing_strategy(spark: SparkSession, data: str) -> DataFrame:
-    """RFM together with each customer's usual pricing strategy."""
-    return customers.rfm_with_pricing(read(spark, data, "wallet_txns"))
+    """RFM together with each customer's usual pricing strategy. A ledger without times comes back unchanged."""
+    return customers.rfm_with_pricing(read(spark, data, "wallet_txns", keep_others=True))
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data: str) -> DataFrame:
@@ -54,3 +55,8 @@ def refresh_customer_profiles(spark: SparkSession, data: str) -> DataFrame:
     ledger, profiles = path_of(data, "wallet_txns"), path_of(data, "customer_profiles")
     refreshed = jobs.refresh_profiles(spark, ledger, profiles, work_folder(spark))
     return refreshed.select("customer_id", *RFM, "risk_label", "loan_amount", "change_type")
+
+
+def publish_customer_table(spark: SparkSession, data: str) -> DataFrame:
+    """Every customer's 26 features, fraud flag, RFM, cluster and risk label, as read back from plain CSV."""
+    return jobs.publish_customers(spark, path_of(data, "wallet_txns"), work_folder(spark))

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import has_label
 from riskloom.functions.times import week_start
+from riskloom.jobs import evaluation
 from riskloom.operators import customers, monitoring, roc
+from riskloom.runtime import work_folder
 from riskloom.settings import RFM
-from riskloom.sources.data_folder import read
+from riskloom.sources.data_folder import path_of, read
 
 
 def _predictions(spark: SparkSession, data: str) -> DataFrame:
@@ -54,3 +56,14 @@ def feature_drift_report(spark: SparkSession, data: str) -> DataFrame:
     """How far today's RFM has drifted from that of the training customers."""
     baseline = read(spark, data, "customer_profiles").where(has_label())
     return monitoring.population_stability(baseline, customers.rfm(read(spark, data, "wallet_txns")), RFM)
+
+
+def backtest_risk_models(spark: SparkSession, data: str) -> DataFrame:
+    """How well both Production models, at each month's end, foretold who would be idle in the next month."""
+    return evaluation.backtest_models(spark, path_of(data, "wallet_txns"), data, work_folder(spark))
+
+
+def validate_proxy_labels(spark: SparkSession, data: str) -> DataFrame:
+    """How often each segment's customers really went bad, and how many of all bad customers it holds."""
+    inputs = (path_of(data, table) for table in ("wallet_txns", "prediction_log", "outcome_feedback"))
+    return evaluation.validate_labels(spark, *inputs, data, work_folder(spark))

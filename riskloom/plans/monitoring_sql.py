@@ -1,6 +1,16 @@
 """The results of the exact monitoring queries, stated in DuckDB's SQL."""
 
-from riskloom.plans.shared_sql import CREDIT_SCORE, CUSTOMER_ACTIVITY, LABELLED, stacked
+from riskloom.plans.customers_sql import RFM_MONTHLY_SNAPSHOTS
+from riskloom.plans.shared_sql import (
+    CREDIT_SCORE,
+    CUSTOMER_ACTIVITY,
+    LABELLED,
+    forest_scores,
+    linear_scores,
+    production,
+    stacked,
+)
+from riskloom.plans.training_sql import ASSIGN_SAVED_SEGMENTS
 from riskloom.settings import RFM
 
 PREDICTIONS_WITH_OUTCOMES = """(
@@ -95,3 +105,44 @@ SELECT series AS feature, n AS baseline_count, m AS current_count, (len(cuts) +
     sum((c - b) * ln(c / b)) AS psi
 FROM deciles LEFT JOIN shares USING (series) GROUP BY ALL
 """
+
+_SNAPSHOT = "snapshot_month, customer_id, idle"
+
+BACKTEST_RISK_MODELS = f"""
+WITH book AS MATERIALIZED (
+    SELECT *, NOT EXISTS (
+        FROM wallet_txns WHERE customer_id = snapshots.customer_id
+            AND date_trunc('month', transaction_start_time) = snapshot_month + INTERVAL 1 MONTH
+    ) AS idle
+    FROM ({RFM_MONTHLY_SNAPSHOTS}) AS snapshots
+    WHERE last_day(snapshot_month + INTERVAL 1 MONTH) <= (SELECT max(transaction_start_time) FROM wallet_txns)
+),
+ranked AS (
+    SELECT *, (rank() OVER up + count(*) OVER up) / 2 AS mid_rank
+    FROM (
+        {forest_scores("book", _SNAPSHOT, production("random_forest"))}
+        UNION ALL BY NAME {linear_scores("book", _SNAPSHOT, production("logistic_regression"))}
+    )
+    WINDOW up AS (PARTITION BY snapshot_month, model_id ORDER BY round(p * 1000000))
+)
+SELECT snapshot_month, model_name, count(*) AS customers, count(*) FILTER (idle) AS idle_customers,
+    count(*) FILTER (p > 0.5) AS high_risk, count(*) FILTER (p > 0.5 AND idle) AS high_risk_idle,
+    (sum(mid_rank) FILTER (idle) - idle_customers * (idle_customers + 1) / 2)
+        / nullif(idle_customers * (customers - idle_customers), 0) AS roc_auc
+FROM ranked JOIN saved_models USING (model_id) GROUP BY snapshot_month, model_name
+"""
+
+VALIDATE_PROXY_LABELS = f"""
+SELECT *, went_bad / nullif(with_outcome, 0) AS bad_rate,
+    bad_rate * sum(with_outcome) OVER () / nullif(sum(went_bad) OVER (), 0) AS lift,
+    went_bad / nullif(sum(went_bad) OVER (), 0) AS bad_share
+FROM (
+    SELECT cluster, risk_label, count(*) AS customers, count(outcome) AS with_outcome,
+        count(*) FILTER (outcome = 1) AS went_bad
+    FROM ({ASSIGN_SAVED_SEGMENTS}) LEFT JOIN (
+        SELECT customer_id, outcome FROM {PREDICTIONS_WITH_OUTCOMES} WHERE outcome IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY served_at DESC, prediction_id DESC) = 1
+    ) USING (customer_id)
+    GROUP BY cluster, risk_label
+)
+"""

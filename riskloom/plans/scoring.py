@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs import scoring as jobs
 from riskloom.operators import customers, requests, scoring
 from riskloom.runtime import spread, work_folder
-from riskloom.settings import LOGISTIC_REGRESSION, RANDOM_FOREST
+from riskloom.schemas import LOAN_REQUESTS
+from riskloom.settings import LOGISTIC_REGRESSION, RANDOM_FOREST, WIDE_FOREST
 from riskloom.sources.data_folder import path_of, read
+from riskloom.sources.readers import read_requests
 from riskloom.sources.registry import Registry
 
 
@@ -21,9 +23,15 @@ def score_batch_requests(spark: SparkSession, data: str) -> DataFrame:
     return answers.select("request_id", "item_no", *scoring.ANSWER, "model_name", "model_version")
 
 
+def promote_and_serve(spark: SparkSession, data: str) -> DataFrame:
+    """The response to every scoring request after promoting finished runs, from the first model that loads."""
+    responses = jobs.promote_and_respond(spark, data, path_of(data, "score_requests"), work_folder(spark))
+    return responses.drop("received_at", "preparation_version", "violations")
+
+
 def complete_loan_features(spark: SparkSession, data: str) -> DataFrame:
     """Each loan request's missing fields, or else its inputs to the risk and the amount model."""
-    distinct = read(spark, data, "loan_requests").distinct()
+    distinct = read_requests(spark, path_of(data, "loan_requests"), LOAN_REQUESTS).distinct()
     return requests.loan_model_inputs(requests.screen_loan_requests(distinct))
 
 
@@ -51,7 +59,8 @@ def score_saved_logistic(spark: SparkSession, data: str) -> DataFrame:
 
 def explain_risk_scores(spark: SparkSession, data: str) -> DataFrame:
     """What recency, frequency and monetary value each add to every profile's forest risk."""
-    return jobs.explain_scores(spark, path_of(data, "customer_profiles"), data, work_folder(spark))
+    explained = jobs.explain_scores(spark, path_of(data, "customer_profiles"), data, work_folder(spark))
+    return explained.drop("effect_scale", "explained_value")
 
 
 def explain_loan_decisions(spark: SparkSession, data: str) -> DataFrame:
@@ -59,6 +68,12 @@ def explain_loan_decisions(spark: SparkSession, data: str) -> DataFrame:
     return jobs.explain_loans(spark, path_of(data, "loan_requests"), data, work_folder(spark))
 
 
+def portfolio_risk_drivers(spark: SparkSession, data: str) -> DataFrame:
+    """Which of the 26 features move the wide forest's scores most, among high-risk and low-risk customers."""
+    forest = WIDE_FOREST, "wide_forests.parquet", "wide_forest_trees.parquet"
+    return jobs.find_risk_drivers(spark, path_of(data, "wallet_txns"), data, work_folder(spark), *forest)
+
+
 def portfolio_risk_assessment(spark: SparkSession, data: str) -> DataFrame:
     """How much of the whole customer book is high risk."""
     return jobs.assess_portfolio(spark, path_of(data, "wallet_txns"), data, work_folder(spark))

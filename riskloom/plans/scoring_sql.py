@@ -1,6 +1,7 @@
 """The results of the scoring queries, stated in DuckDB's SQL."""
 
 from riskloom.plans.customers_sql import CUSTOMER_WIDE_FEATURES
+from riskloom.plans.registry_sql import PROMOTE_BEST_MODELS
 from riskloom.plans.shared_sql import (
     CREDIT_SCORE,
     CUSTOMER_ACTIVITY,
@@ -73,6 +74,30 @@ FROM ({forest_scores("items", _ITEM, "serving")} UNION ALL BY NAME {linear_score
 JOIN serving USING (model_id)
 """
 
+PROMOTE_AND_SERVE = f"""
+WITH items AS MATERIALIZED ({ACCEPTED_REQUEST_ITEMS}),
+candidates AS (
+    SELECT model_name, max(model_version) AS model_version, if(stage = 'None', 'unstaged', 'production') AS chosen_from
+    FROM ({PROMOTE_BEST_MODELS})
+    WHERE model_name IN ('random_forest', 'logistic_regression') AND stage IN ('Production', 'None') GROUP BY ALL
+),
+serving AS (
+    FROM saved_models JOIN candidates USING (model_name, model_version) ORDER BY chosen_from, model_name DESC LIMIT 1
+),
+answers AS (
+    SELECT request_id, list(p ORDER BY item_no) AS risk_probabilities,
+        list((p > 0.5)::INT ORDER BY item_no) AS risk_labels,
+        model_name, model_version::VARCHAR AS model_version, chosen_from
+    FROM ({forest_scores("items", _ITEM, "serving")} UNION ALL BY NAME {linear_scores("items", _ITEM, "serving")})
+    JOIN serving USING (model_id) GROUP BY ALL
+)
+SELECT request_id,
+    CASE WHEN request_id NOT IN (SELECT request_id FROM items) THEN 422 WHEN model_name IS NULL THEN 503 ELSE 200 END
+        AS status_code,
+    answers.* EXCLUDE (request_id)
+FROM (SELECT DISTINCT request_id FROM score_requests) LEFT JOIN answers USING (request_id)
+"""
+
 _STATED = ", ".join(f"if(isnan({name}::DOUBLE), NULL, {name}::DOUBLE) AS {name}" for name in LOAN_FIGURES)
 _REQUIRED = [name for name in ("customer_id", *LOAN_FIGURES) if name != "amount_std"]
 
@@ -163,7 +188,8 @@ EXPLAIN_LOAN_DECISIONS = f"""
 WITH complete AS (FROM {_COMPLETED_LOANS} WHERE missing_fields = [])
 SELECT request_id, p AS risk_probability, {CREDIT_SCORE} AS credit_score, * EXCLUDE (request_id, p)
 FROM (
-    SELECT request_id, 1 / (1 + exp(least(-intercept - sum(weight * z), 700))) AS p, intercept AS base_value,
+    SELECT request_id, 1 / (1 + exp(least(-intercept - sum(weight * z), 700))) AS p,
+        'log_odds' AS effect_scale, intercept + sum(weight * z) AS explained_value, intercept AS base_value,
         {", ".join(f"sum(weight * z) FILTER (feature = '{name}') AS {name}_effect" for name in WIDE_FEATURES)}
     FROM {prepared("complete", "request_id", production("wide_risk"), WIDE_FEATURES)} GROUP BY request_id, intercept
 )

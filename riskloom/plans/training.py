@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import fitting, segments, training, tuning
+from riskloom.jobs import evaluation, fitting, segments, training, tuning
 from riskloom.runtime import work_folder
 from riskloom.settings import RFM
 from riskloom.sources.data_folder import path_of
@@ -40,6 +40,12 @@ def retrain_and_score_requests(spark: SparkSession, data: str) -> DataFrame:
     return answers.select("request_id", "item_no", *RFM, "model_name", "risk_probability", "risk_label")
 
 
+def retrain_on_outcomes(spark: SparkSession, data: str) -> DataFrame:
+    """Each settled prediction's RFM at its time and its risk under a model of outcomes, beside the served AUC."""
+    inputs = (path_of(data, table) for table in ("wallet_txns", "prediction_log", "outcome_feedback"))
+    return evaluation.learn_from_outcomes(spark, *inputs, work_folder(spark))
+
+
 def fit_logistic_regression(spark: SparkSession, data: str) -> DataFrame:
     """Every customer's risk under a logistic model of the labelled customers' RFM."""
     return fitting.fit_logistic(spark, path_of(data, "customer_profiles"), work_folder(spark))

@@ -4,6 +4,8 @@ import logging
 import math
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli, runtime
@@ -58,10 +60,23 @@ def test_a_missing_input_is_one_clear_line(tmp_path, capsys):
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):
-    assert runtime.work_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert runtime.work_folder(spark).startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
+
+
+def test_a_session_without_a_shared_folder_uses_its_warehouse(spark, tmp_path):
+    chosen = [None]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert runtime.shared_folder(session).startswith(f"file:{tmp_path}/")
+
+
+def test_jobs_report_a_path_that_plain_readers_can_open_after_a_rerun(spark, tiny, tmp_path, caplog, capsys):
+    for _ in range(2):
+        cli.main(["build-aggregates", "--transactions", path_of(tiny, "wallet_txns"), "--output", str(tmp_path)])
+    reported = caplog.messages[-1].rpartition(" ")[2]
+    assert_rows(spark.read.parquet(reported), QUERIES["build_customer_aggregates"](spark, tiny))
+    assert cli.main(["locate", "--table", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == f"{reported}\n"
+    with pytest.raises(pa.ArrowInvalid, match="VERSIONED_TABLE"):
+        pq.read_table(tmp_path)
