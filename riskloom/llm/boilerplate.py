@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import WORD, lines
-from riskloom.llm.joins import join_evenly
-from riskloom.operators.keyed import broadcast_if_small
+from riskloom.operators.keyed import broadcast_if_small, join_evenly
 from riskloom.runtime import stored
 
 RATIO = 0.02

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from riskloom.llm import bwt
 from riskloom.llm.documents import let, text_bytes
 from riskloom.llm.hashing import gram_hashes, window_minima
-from riskloom.llm.joins import join_evenly
 from riskloom.llm.texts import Ragged, blocks, ranges
-from riskloom.operators.keyed import broadcast_if_small
+from riskloom.operators.keyed import broadcast_if_small, join_evenly
 from riskloom.runtime import stored, work_folder
 
 MIN_BYTES = 200

@@ -16,7 +16,6 @@ from riskloom.llm import (
     unigram,
 )
 from riskloom.llm.documents import identified
-from riskloom.llm.joins import join_evenly
 from riskloom.llm.tokenizing import ByteLevelTokenizer
 from riskloom.runtime import work_folder
 from tests.llm.corpus import COLUMNS, prose
@@ -71,15 +70,3 @@ def test_operators_have_a_defined_result(spark, name, rows):
 
 def test_the_greatest_text_stands_for_a_shared_id(spark):
     assert_rows(identified(frame(spark, ROWS, COLUMNS)), [ROWS[0], ROWS[2], ROWS[4]])
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
-    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 600, 0).when(F.col("id") < 890, F.col("id")))
-    facts = frame(spark, [(0, "a"), (0, "b"), (700, "c"), (None, "d"), (5000, "e")], "key long, fact string")
-    assert_rows(join_evenly(rows, facts, ["key"], how), rows.join(facts, "key", how))
-
-
-def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
-    joined = join_evenly(spark.range(8000).withColumn("key", F.lit(0)), frame(spark, [(0,)], "key int"), ["key"])
-    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 4000
