@@ -55,7 +55,8 @@ def fit_profile_risk(
 ) -> DataFrame:
     """Train a forest on numeric and categorical profile features, and score every customer."""
     everyone = read_profiles(spark, profiles, (*settings.PROFILE_FEATURES, "risk_label"))
-    model, _, scores = _risk_forest(everyone, settings.PROFILE_RISK, shape, settings.PROFILE_NUMBERS, settings.CATEGORICAL)
+    features = settings.PROFILE_NUMBERS, settings.CATEGORICAL
+    model, _, scores = _risk_forest(everyone, settings.PROFILE_RISK, shape, *features)
     return _write(model, scores, output)
 
 
@@ -63,8 +64,8 @@ def fit_wide_risk(
     spark: SparkSession, transactions: str, profiles: str, output: str, shape: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Train the risk forest of loan decisions on the 26 ledger features and the profiles' labels."""
-    labels = read_profiles(spark, profiles, ["risk_label"]).where(risk.has_label()).select("customer_id", "risk_label")
-    labelled = _wide_features_with(labels, transactions)
+    labels = read_profiles(spark, profiles, ["risk_label"]).select("customer_id", "risk_label")
+    labelled = _wide_features_with(labels.where(risk.has_label()), transactions)
     shown = [F.col("total_transactions").cast("bigint")]
     model, _, scores = _risk_forest(labelled, settings.WIDE_RISK, shape, settings.WIDE_FEATURES, shown=shown)
     return _write(model, scores, output)

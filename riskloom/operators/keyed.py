@@ -47,21 +47,33 @@ def with_group_facts(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> D
 
 
 def join_evenly(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(facts, key, how)`` for an inner, left, semi or anti join. Both sides should be cheap to read.
+    """An inner, left, semi or anti join that no hot key of ``rows`` can skew. Both sides should be cheap to read.
 
-    Facts that measure small enough are broadcast. Otherwise every key with more rows than an even partition
-    would get is salted into as many parts as it needs, and its facts are copied to each part. Fewer keys
-    than there are partitions can be that hot, which bounds the list of them that is broadcast.
+    Facts that measure small enough are broadcast; otherwise the keys are counted for a ``salted_join``.
     """
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(key), how)
+    return salted_join(rows, facts, checkpoint(rows.groupBy(*key).agg(F.count("*").alias("_rows"))), how)
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, sizes: DataFrame, how: str = "inner") -> DataFrame:
+    """A shuffle join on the columns of ``sizes`` but its last, which holds about how many ``rows`` a key has.
+
+    A key with more rows than an even partition would get is salted into as many parts as it needs, and its
+    facts are copied to each part. Fewer keys than there are partitions can be that hot, which bounds the list
+    of them that is broadcast. ``sizes`` should be stored, and may leave out rare keys.
+    """
+    *key, size = sizes.columns
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = checkpoint(rows.groupBy(F.xxhash64(*key).alias("_key")).count())
-    share = max(1, (counts.agg(F.sum("count")).first()[0] or 0) / partitions)
-    hot = counts.where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_parts"))
+    total, largest = sizes.agg(F.sum(size), F.max(size)).first()
+    share = max(1, (total or 0) / partitions)
+    if (largest or 0) <= share:
+        return rows.join(facts, key, how)
+    hot = sizes.where(F.col(size) > share).groupBy(F.xxhash64(*key).alias("_key"))
+    hot = F.broadcast(hot.agg(F.ceil(F.sum(size) / share).alias("_parts")))
 
     def with_parts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*key)).join(F.broadcast(hot), "_key", "left")
+        return side.withColumn("_key", F.xxhash64(*key)).join(hot, "_key", "left")
 
     parts = F.coalesce("_parts", F.lit(1))
     salted = with_parts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_salt"))

@@ -22,7 +22,7 @@ from tests.support import QUERIES, assert_matches_sql, assert_rows, frame, pairw
 from tests.test_training import RFM, newton_probabilities
 
 # Ids made up to be hard on a CSV writer.
-AWKWARD_IDS = ["", " padded ", "a,b", 'say "hi"', '"', '""', "two\nlines", "cr\rlf\r\n", "\r", "back\\", "#1", "NULL", "é余"]
+AWKWARD_IDS = ["", " pad ", "a,b", 'say "hi"', '"', '""', "a\nb", "cr\rlf\r\n", "\r", "back\\", "#1", "NULL", "é余"]
 
 
 def test_a_moment_sees_only_strictly_earlier_transactions(spark, either_size):
@@ -79,7 +79,7 @@ def test_the_wide_forests_effects_add_up_for_each_customer_and_category(spark, t
     drivers = scoring.find_risk_drivers(spark, path_of(tiny, "wallet_txns"), tiny, str(tmp_path), *forest)
     rows = Table(spark, f"{tmp_path}/effects").read().toPandas()
     gaps = rows.risk_probability - rows.base_value
-    np.testing.assert_allclose(rows[[f"{name}_effect" for name in settings.WIDE_FEATURES]].sum(axis=1), gaps, atol=1e-12)
+    np.testing.assert_allclose(rows.filter(regex="_effect$").sum(axis=1), gaps, atol=1e-12)
     expected = gaps.groupby(np.where(rows.risk_probability > 0.5, "High Risk", "Low Risk")).mean()
     assert_rows(drivers.groupBy("risk_category").sum("mean_effect"), expected.items())
 

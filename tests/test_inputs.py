@@ -29,7 +29,8 @@ def test_a_stored_ledger_without_times_comes_back_with_a_warning(spark, tiny, tm
 
 
 def test_jobs_refuse_a_ledger_without_amounts_before_they_write(spark, tiny, tmp_path):
-    path, output = changed_copy(spark, tiny, "wallet_txns", tmp_path, lambda rows: rows.drop("amount")), tmp_path / "out"
+    path = changed_copy(spark, tiny, "wallet_txns", tmp_path, lambda rows: rows.drop("amount"))
+    output = tmp_path / "out"
     outcomes = path_of(tiny, "prediction_log"), path_of(tiny, "outcome_feedback")
     for job, inputs in {
         customers.build_aggregates: (),
@@ -61,7 +62,8 @@ def test_csv_tables_are_typed_by_header_name(spark, tmp_path):
 
 
 def test_a_users_own_target_column_is_learned(spark, tiny, tmp_path):
-    profiles = changed_copy(spark, tiny, "customer_profiles", tmp_path, lambda rows: rows.selectExpr("*", "70 AS limit"))
+    limited = ["*", "70 AS limit"]
+    profiles = changed_copy(spark, tiny, "customer_profiles", tmp_path, lambda rows: rows.selectExpr(limited))
     inputs = spark, path_of(tiny, "wallet_txns"), profiles, str(tmp_path / "out")
     scores = fitting.fit_loan_amount(*inputs, "limit", ForestSettings(trees=2))
     assert_rows(scores.select("limit", "predicted_amount").distinct(), [(70.0, 70.0)])
