@@ -1,7 +1,6 @@
 """What all streaming jobs share: file sources, exact deduplication and running into tables."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
-from riskloom.runtime import local_frame, scratch
+from riskloom.runtime import local_frame, preferring, scratch
 from riskloom.sources import files
 from riskloom.sources.readers import (
     blank_if_unreadable,
@@ -102,7 +101,8 @@ def run(
     spark, progress = stream.sparkSession, f"{output}/_progress"
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_free).trigger(**trigger)
-    with _state_settings(spark):
+    # A query copies the session's settings as it starts, so they are only needed for that moment.
+    with preferring(spark, STATE_SETTINGS):
         query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
@@ -110,16 +110,3 @@ def run(
         query.stop()
     if not files.holds(spark, progress, "commits/*"):
         write_and_free(local_frame(spark, [], stream.schema), 0)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are only needed for that moment."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
