@@ -136,11 +136,13 @@ def _plain_doc(target: Callable) -> str:
     return inspect.getdoc(target).replace("``", "")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Customer risk analytics on Apache Spark.")
+def build_parser(
+    jobs: Sequence[Callable] = JOBS, name: str = "riskloom", purpose: str = "Customer risk analytics on Apache Spark."
+) -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
+    parser = argparse.ArgumentParser(prog=name, description=purpose)
     commands = parser.add_subparsers(metavar="command", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = _plain_doc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
@@ -151,9 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command. A missing input, a missing model or unusable data ends it with status 1."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job = options["job"]
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas, settings
 from riskloom.models import learners
-from riskloom.models.preparation import fit_terms
+from riskloom.models.preparation import fit_terms_without_gaps
 from riskloom.operators import customers, evaluation, monitoring, roc, segments, split
 from riskloom.runtime import checkpoint, together
 from riskloom.sources.readers import read_table, read_transactions
@@ -47,7 +47,8 @@ def learn_from_outcomes(
     known = customers.rfm_before(ledger, settled, "served_at")
     sets = checkpoint(split.last_held_out(known, ["served_at", "prediction_id"]))
     train = sets.where(split.is_train())
-    model = learners.fit_logistic(train, fit_terms(train, settings.RFM), "outcome", settings.LOGISTIC_REGRESSION)
+    terms = fit_terms_without_gaps(train, settings.RFM)
+    model = learners.fit_logistic(train, terms, "outcome", settings.LOGISTIC_REGRESSION)
     scored = sets.withColumn("new_probability", model.probability())
     probabilities = {"served_auc": F.col("risk_probability"), "new_auc": F.col("new_probability")}
     areas, (rows, bad, held_out) = together(

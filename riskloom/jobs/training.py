@@ -9,7 +9,7 @@ from riskloom import schemas, settings
 from riskloom.jobs.scoring import answer_with
 from riskloom.models import learners
 from riskloom.models.model import Model
-from riskloom.models.preparation import fit_terms
+from riskloom.models.preparation import fit_terms_without_gaps
 from riskloom.operators import customers, roc, segments, split, versions
 from riskloom.runtime import checkpoint, log, pinned, together
 from riskloom.sources.readers import read_requests, read_transactions
@@ -120,7 +120,7 @@ def _train(rfm: DataFrame, output: str, recipe: Recipe) -> TrainingRun:
     with pinned(segments.proxy_labels(rfm, clusters)) as labelled:
         sets = split.stratified_split(labelled, "customer_id", "risk_label", recipe.test_share, recipe.seed)
         train = sets.where(split.is_train())
-        terms = fit_terms(train, settings.RFM)
+        terms = fit_terms_without_gaps(train, settings.RFM)
         shape = learners.ForestSettings(recipe.trees, recipe.depth, seed=recipe.seed)
         logistic, (forest, importances) = together(
             rfm.sparkSession,

@@ -7,6 +7,7 @@ expressions, so use one with ``rows.transform(step.apply)``.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -143,3 +144,10 @@ def fit_transformed_terms(train: DataFrame, inputs: Sequence[Term], categorical:
         return replace(term, feature=source.feature, transform=source.transform)
 
     return tuple(map(restored, fit_terms(train.withColumns(values), list(names), categorical)))
+
+
+def fit_terms_without_gaps(train: DataFrame, numeric: Sequence[str]) -> tuple[Term, ...]:
+    """``fit_terms`` for numbers of which ``train`` misses none, so that scaling needn't wait for the medians."""
+    fits = (partial(fit, train, numeric) for fit in (Imputer.fit_median, Scaler.fit))
+    imputer, scaler = together(train.sparkSession, *fits)
+    return scaler.terms(imputer.fills)
