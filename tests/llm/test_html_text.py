@@ -53,6 +53,7 @@ def test_very_deep_and_wide_pages_keep_their_text(opening):
 
 
 def test_rows_keep_their_other_columns(spark):
-    pages = frame(spark, [(1, "<p>a", 0), (1, "<p>a", 0), (None, None, 0), (3, "", 0)], "id long, html string, text int")
+    rows = [(1, "<p>a", 0), (1, "<p>a", 0), (None, None, 0), (3, "", 0)]
+    pages = frame(spark, rows, "id long, html string, text int")
     assert_rows(extract_text(pages), [(1, "<p>a", "a"), (1, "<p>a", "a"), (None, None, None), (3, "", "")])
     assert extract_text(pages.where("false")).isEmpty()

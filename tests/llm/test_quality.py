@@ -21,7 +21,7 @@ def plain_measures(text: str) -> tuple[int, ...]:
 
 
 def test_measures_follow_their_definitions(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c A b c", "x a b c y a b c z", prose(1, 30_000) + " end" + " a b" * 9000]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c A b c", "x a b c y a b c z", prose(1, 30_000) + " a b" * 9000]
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = by_id(quality.judge(documents(spark, texts), report=report))
     assert [tuple(row[name] for name in report) for row in judged] == [plain_measures(text or "") for text in texts]
