@@ -11,7 +11,7 @@ import base64
 import os
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise, takewhile
 
@@ -54,6 +54,19 @@ class Vocabulary:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as entries:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, entries)}, pattern)
 
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text that starts and ends between pre-tokens."""
+        try:
+            return self.encoder.encode_to_numpy(text).view(np.int32)
+        except ValueError:
+            # The library's pattern matcher gives up on a million characters of white space in a row.
+            pre_tokens = (match[0] for match in regex.finditer(self.pattern, text))
+            return np.concatenate(list(map(self._unsplitting.encode_to_numpy, pre_tokens))).view(np.int32)
+
+    @cached_property
+    def _unsplitting(self) -> tiktoken.Encoding:
+        return replace(self, pattern="(?s).+").encoder
+
     @cached_property
     def encoder(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
@@ -174,9 +187,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(pieces: DataFrame, shared: Broadcast) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.encoder
         for block in blocks(batches):
-            ids = [encoder.encode_to_numpy(text).view(np.int32) for text in block["text"].to_pylist()]
+            ids = list(map(shared.value.ids, block["text"].to_pylist()))
             yield block.drop_columns("text").append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
 
     return pieces.mapInArrow(merge, f"{pieces.drop('text').schema.toDDL()}, token_ids array<int>")

@@ -40,6 +40,11 @@ def test_scans_that_never_resynchronise_are_not_trusted(spark, vocabulary):
     assert_encodes_as_whole_texts(spark, in_threes, texts, chunk_chars=30, overlap_chars=20)
 
 
+def test_a_million_line_feeds_are_encoded_too(vocabulary):
+    pair, single, letter = (vocabulary.ranks[token] for token in (b"\n\n", b"\n", b"a"))
+    assert vocabulary.ids("\n" * 1_200_001 + "a").tolist() == [pair] * 600_000 + [single, letter]
+
+
 def test_decoding_concatenates_raw_bytes(spark, vocabulary):
     half = vocabulary.ranks[b"\xc3"]
     lists = [[half], [half, vocabulary.ranks[b"\xa9"]], [], None, [half, 10**6], [-1], [None]]
