@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import logistic
 from riskloom.functions.values import constant, quoted
-from riskloom.models.trees import Explainer, LeafIndex, Leaves, Tree, as_matrix
+from riskloom.models.shapley import Explainer
+from riskloom.models.trees import LeafIndex, Leaves, Tree, as_matrix
 
 _CATEGORIES_PER_LOOKUP = 64
 # What a term can make of its feature before anything else, as SQL.

@@ -1,7 +1,6 @@
 """Learning from outcomes, ranking risk drivers and publishing CSV, against plain computations."""
 
 import csv
-import math
 from datetime import datetime, timedelta
 
 import numpy as np

@@ -14,7 +14,8 @@ from riskloom.jobs import preparation as jobs
 from riskloom.models import preparation
 from riskloom.models.model import Model, Term
 from riskloom.models.preparation import Imputer, OneHotEncoder, Scaler, fit_terms
-from riskloom.models.trees import Explainer, LeafIndex, Leaves, Tree
+from riskloom.models.shapley import Explainer
+from riskloom.models.trees import LeafIndex, Leaves, Tree
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.saved_models import ModelNotFoundError, load_model, load_step, save_models, save_step
 from tests.support import assert_rows, frame, write_parquet
