@@ -38,7 +38,7 @@ def _unsettled(edges: DataFrame) -> DataFrame:
 
 
 def _as_stars(edges: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
             held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
@@ -49,7 +49,7 @@ def _as_stars(edges: DataFrame) -> DataFrame:
         if count:
             yield _stars(np.hstack(held))
 
-    return edges.mapInArrow(contract, "node long, root long")
+    return edges.mapInArrow(flatten, "node long, root long")
 
 
 def _stars(edges: np.ndarray) -> pa.RecordBatch:

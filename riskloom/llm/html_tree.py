@@ -78,7 +78,7 @@ def parse(html: str) -> Element:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    at = int(html.startswith("﻿"))
+    at = int(html.startswith("\ufeff"))
     while found := _MARKUP.search(html, at):
         if found.start() > at:
             yield "text", _decoded(html[at : found.start()]), ""

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "One",
     "two WORDS",
-    "Élan ÉLAN naïve İstanbul 東京 😀 joined too\x1cand\x00more",
+    "Élan ÉLAN naïve İstanbul 東京 😀\u00a0joined\u2003too\x1cand\x00more",
     "it's  we'll\n\n  don't <|endoftext|> 12345 #tag <b>&|</b>\r\n",
     "same line\nsame line\n\n\nsame line \nsame line",
 ]

@@ -7,7 +7,7 @@ from riskloom.llm import bpe
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 
-AWKWARD = ["'ll", "'s", "'", " ", "  ", "\n", " \n", " ", "a", "The", "12", "!?", "é", "東", "😀"]
+AWKWARD = ["'ll", "'s", "'", " ", "  ", "\n", " \n", "\u00a0", "a", "The", "12", "!?", "é", "東", "😀"]
 
 
 @pytest.fixture(scope="module")

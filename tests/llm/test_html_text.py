@@ -27,7 +27,7 @@ LAYOUTS = {
     "hidden items end too": ("<ul><li hidden>a<li>b</ul><table><td hidden>c<td>d</table>", "* b\n\nd"),
     "closed details": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "awkward markup": ("<a title='1 > 0' href=/x>a</a> < b </nope> <3 <svg><path/></svg>c<p class=\"cut", "a < b <3 c"),
-    "absurd references": ("&#0000000065;&#" + "9" * 5000 + ";", "A�"),
+    "absurd references": ("&#0000000065;&#" + "9" * 5000 + ";", "A\ufffd"),
 }
 TAGS = "p div b ul ol li table tr td th tbody caption pre dl dd h1 br a select option blockquote".split()
 

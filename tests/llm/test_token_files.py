@@ -46,7 +46,7 @@ def test_one_wide_id_escapes_instead_of_widening_its_neighbours():
 
 def test_remembered_words_give_the_ids_of_whole_texts():
     chance, tokenizer = random.Random(0), ByteLevelTokenizer.load()
-    parts = ["'ll", "'", " ", "  ", "\n", " ", " ", "\x1c", "a", "The", "12", "!?", "é", "😀"]
+    parts = ["'ll", "'", " ", "  ", "\n", "\u00a0", "\u2003", "\x1c", "a", "The", "12", "!?", "é", "😀"]
     texts = [text or "" for text in ODD_TEXTS] + ["".join(chance.choices(parts, k=size)) for size in range(200)]
     for batch in (texts[:100], texts, texts, [""]):
         encoded = tokenizer.encode(Ragged.of_bytes(pa.array(batch)))
