@@ -13,7 +13,6 @@ bytes before it, and its place within its word. Equal events are counted and pre
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -106,13 +105,10 @@ class Counters:
     contexts: tuple[Context, ...]
     seen: np.ndarray
 
-    @cached_property
-    def log_odds(self) -> np.ndarray:
-        return _log_odds(self.seen[:, 0], self.seen[:, 1])
-
-    @cached_property
-    def levels(self) -> np.ndarray:
-        return _level(self.seen[:, 0] + self.seen[:, 1])
+    def model(self, parameters: np.ndarray) -> "LanguageModel":
+        """All that scoring needs of the counters, with the learned ``parameters``."""
+        zeros, ones = self.seen.T
+        return LanguageModel(self.contexts, _log_odds(zeros, ones), _level(zeros + ones), parameters)
 
     def learn(self, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Predict counted events a few at a time, and after each few step the parameters down the gradient.
@@ -139,20 +135,30 @@ class Counters:
             usage += np.bincount(used, np.tile(weight.ravel(), len(inputs) + 1), len(parameters))
         return parameters, usage
 
-    def code_lengths(self, texts: Ragged, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Each counter's log odds and level of confidence, and the parameters of the mixer and its probability map."""
+
+    contexts: tuple[Context, ...]
+    log_odds: np.ndarray
+    levels: np.ndarray
+    parameters: np.ndarray
+
+    def code_lengths(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bits that it costs and the bytes that were predicted."""
         coded = events(texts, self.contexts)
         distinct = pc.dictionary_encode(pa.array(coded.values))
-        terms = self.terms(distinct.dictionary.to_numpy(), parameters)
+        terms = self.terms(distinct.dictionary.to_numpy())
         rows = np.append(distinct.indices.to_numpy(), len(distinct.dictionary))
         lengths, costs = coded.lengths, np.zeros(len(texts))
         for some in np.array_split(np.argsort(-lengths), -(-len(texts) // _TEXTS_AT_ONCE)):
             costs[some] = _read(terms, rows, coded.offsets[some], lengths[some])
         return costs, lengths
 
-    def terms(self, codes: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    def terms(self, codes: np.ndarray) -> np.ndarray:
         """By term, event and bit, the log odds in favour of the actual bit; one more event of zeros is padding."""
-        weights, corrections = np.split(parameters.astype(np.float32), [len(self.contexts) * _LEVELS * 8])
+        weights, corrections = np.split(self.parameters.astype(np.float32), [len(self.contexts) * _LEVELS * 8])
         weights, signs = weights.reshape(len(self.contexts), -1), (2 * _BITS - 1).astype(np.float32)
         terms = np.zeros((len(self.contexts) + 1, len(codes) + 1, 8), np.float32)
         for start in range(0, len(codes), _EVENTS_AT_ONCE):

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEYS_AT_ONCE = 1 << 21
+KEYS_AT_ONCE = 1 << 20
 
 Counts = tuple[pa.Array, pa.Array]
 
@@ -31,8 +31,10 @@ def total_counts(
         for keys, counts in count(batches):
             held.append(pa.record_batch({key: keys, "n": counts}))
             if sum(map(len, held)) >= KEYS_AT_ONCE:
-                yield from summed(held)
-                held = []
+                held = summed(held)
+                if sum(map(len, held)) >= KEYS_AT_ONCE // 2:
+                    yield from held
+                    held = []
         if held:
             yield from summed(held)
 

@@ -6,16 +6,14 @@ and the shards' parameters are averaged by use. Only tables of a fixed size ever
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import context_mixing
-from riskloom.llm.context_mixing import CONTEXTS, MAX_ORDER, Context, Counters
+from riskloom.llm.context_mixing import CONTEXTS, MAX_ORDER, Context, Counters, LanguageModel
 from riskloom.llm.counting import Counts, tally, total_counts
 from riskloom.llm.documents import text_bytes
 from riskloom.llm.sharing import share
@@ -26,14 +24,6 @@ EVENTS_PER_SHARD = 1 << 16
 _TEXT_AT_ONCE = 2 << 20
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The broadcast ``Counters``, and the parameters of the mixer and its probability map."""
-
-    counters: Broadcast
-    parameters: np.ndarray
-
-
 def train(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS) -> LanguageModel:
     """Learn from every whole text. A model that has seen no document spends eight bits on every byte."""
     if max(context.order for context in contexts) > MAX_ORDER:
@@ -44,8 +34,8 @@ def train(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS) -> LanguageMo
             yield tally(pa.array(context_mixing.events(Ragged.of_bytes(block["text"]), contexts).values.view(np.int64)))
 
     events = stored(total_counts(text_bytes(docs).select("text"), count_events, "event", "long"))
-    counters = share(docs.sparkSession, _counters(events, tuple(contexts)))
-    return LanguageModel(counters, _parameters(events, counters, contexts))
+    counters = _counters(events, tuple(contexts))
+    return counters.model(_parameters(events, counters))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -55,10 +45,11 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null or empty text is that mark alone. A score depends on no other scored document. Ids are taken as
     ``identified`` takes them, other columns are ignored, and an empty table gives an empty result.
     """
+    shared = share(docs.sparkSession, model)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _TEXT_AT_ONCE):
-            bits, size = model.counters.value.code_lengths(Ragged.of_bytes(block["text"]), model.parameters)
+            bits, size = shared.value.code_lengths(Ragged.of_bytes(block["text"]))
             scores = {"score": -bits * np.log10(2), "bits_per_byte": bits / size}
             yield pa.record_batch({"doc_id": block["doc_id"], **scores})
 
@@ -81,9 +72,11 @@ def _counters(events: DataFrame, contexts: tuple[Context, ...]) -> Counters:
     return Counters(contexts, seen.reshape(-1, 2))
 
 
-def _parameters(events: DataFrame, counters: Broadcast, contexts: Sequence[Context]) -> np.ndarray:
+def _parameters(events: DataFrame, counters: Counters) -> np.ndarray:
+    shared = share(events.sparkSession, counters)
+
     def learn(shard: pa.Table) -> pa.Table:
-        values, usage = counters.value.learn(shard["event"].to_numpy().view(np.uint64), shard["n"].to_numpy())
+        values, usage = shared.value.learn(shard["event"].to_numpy().view(np.uint64), shard["n"].to_numpy())
         used = np.flatnonzero(usage)
         return pa.table({"place": used, "value": values[used], "usage": usage[used]})
 
@@ -91,6 +84,8 @@ def _parameters(events: DataFrame, counters: Broadcast, contexts: Sequence[Conte
     shards = events.withColumn("shard", shard).groupBy("shard")
     learned = shards.applyInArrow(learn, "place long, value double, usage double")
     mean = (F.sum(F.col("value") * F.col("usage")) / F.sum("usage")).alias("value")
-    averaged, parameters = learned.groupBy("place").agg(mean).toArrow(), context_mixing.first_parameters(contexts)
+    averaged = learned.groupBy("place").agg(mean).toArrow()
+    shared.destroy()
+    parameters = context_mixing.first_parameters(counters.contexts)
     parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
     return parameters

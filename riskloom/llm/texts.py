@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 
 SPACE = 0x20
 BLOCK_BYTES = 1 << 20
-_ROW_OVERHEAD_BYTES = 16
 
 
 def alphabet(separators: bytes) -> bytes:
@@ -110,8 +109,10 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(sizes)])
 
 
-def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES, by: str = "text") -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of whole rows with about ``size`` bytes of text, which bounds working memory."""
     for batch in batches:
-        for start, stop in portions(pc.binary_length(batch[by]).to_numpy() + _ROW_OVERHEAD_BYTES, size):
+        for start, stop in portions(pc.binary_length(batch["text"]).to_numpy(), size):
+            # Arrow's pool would keep the peak of all earlier work in this worker beside the present one.
+            pa.default_memory_pool().release_unused()
             yield batch.slice(start, stop - start)

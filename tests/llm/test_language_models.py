@@ -17,7 +17,7 @@ TRAINING = [prose(seed, 300) for seed in range(40)]
 
 
 @pytest.fixture(scope="module")
-def model(spark) -> lm_scoring.LanguageModel:
+def model(spark) -> context_mixing.LanguageModel:
     return lm_scoring.train(documents(spark, TRAINING))
 
 
@@ -61,13 +61,13 @@ def test_the_mixer_adapts_within_a_text_and_not_across_texts(spark, model):
 def test_the_next_bytes_probabilities_sum_to_one(model):
     history = context_mixing.events(Ragged.of_bytes(pa.array([b"kalo mine"])), CONTEXTS).values[6]
     every_byte = (history & ~np.uint64(0xFF)) | np.arange(256, dtype=np.uint64)
-    log_odds = model.counters.value.terms(every_byte, model.parameters).sum(axis=0)[:-1]
+    log_odds = model.terms(every_byte).sum(axis=0)[:-1]
     assert (1 / (1 + np.exp(-log_odds))).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_the_model_does_not_depend_on_the_layout(spark, model, as_if_large):
     other = lm_scoring.train(documents(spark, TRAINING[::-1]).repartition(5))
-    assert np.array_equal(other.counters.value.seen, model.counters.value.seen)
+    assert np.array_equal(other.log_odds, model.log_odds)
     assert other.parameters == pytest.approx(model.parameters)
 
 
