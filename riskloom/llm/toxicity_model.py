@@ -31,6 +31,8 @@ _SIGNIFICANT = 9.0
 _SEARCHES = 3
 _STEPS_PER_SEARCH = 60
 _WINDOWS_PER_KIND = 16
+# The share of words that a training step shows by their spelling alone, as unseen forms will come.
+_WORD_DROPOUT = 0.15
 _RATE = 0.01
 _EMBEDDING_RATE = 0.02
 _WINDOWS_AT_ONCE = 384
@@ -138,17 +140,20 @@ def fit(texts: Ragged, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
         kinds = (worst[labels == 1], worst[labels == 0], harmless)
         for _ in range(_STEPS_PER_SEARCH):
             chosen = np.concatenate([random.choice(kind, _WINDOWS_PER_KIND) for kind in kinds])
-            optimiser.step(_learn_embeddings(model, windows, chosen, targets), _RATE / (1 + search))
+            optimiser.step(_learn_embeddings(model, windows, chosen, targets, random), _RATE / (1 + search))
     return model
 
 
-def _learn_embeddings(model: ToxicityModel, windows: Windows, chosen: np.ndarray, labels: np.ndarray) -> gru.Parameters:
+def _learn_embeddings(
+    model: ToxicityModel, windows: Windows, chosen: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> gru.Parameters:
     """Step the embeddings down the gradient of some windows, and return the gradient of the network."""
     numbers = windows.words(chosen)
     used = np.unique(numbers[numbers >= 0])
     local = np.where(numbers >= 0, np.searchsorted(used, numbers), len(used))
     words = windows.lexicon.cut(windows.lexicon.offsets[used], windows.lexicon.offsets[used + 1])
     word_rows, gram_rows = model.rows(words)
+    word_rows *= random.random(len(word_rows)) >= _WORD_DROPOUT
     vectors = np.pad(model.embed(words, word_rows, gram_rows), ((0, 1), (0, 0)))
     by_name, d_inputs = gru.gradients(model.network, _inputs(vectors, local), numbers >= 0, labels)
 
