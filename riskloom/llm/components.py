@@ -22,7 +22,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = _as_stars(links.toDF("node", "root"))
     while True:
-        edges = checkpoint(_as_stars(edges.repartition("node").sortWithinPartitions("node")))
+        edges = checkpoint(_as_stars(edges.repartition("node")))
         unsettled = checkpoint(_unsettled(edges))
         if unsettled.isEmpty():
             return edges
@@ -38,6 +38,8 @@ def _unsettled(edges: DataFrame) -> DataFrame:
 
 
 def _as_stars(edges: DataFrame) -> DataFrame:
+    """Sorting makes a repeated task give the same stars; parts of two different sets might not hold together."""
+
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
@@ -49,7 +51,7 @@ def _as_stars(edges: DataFrame) -> DataFrame:
         if count:
             yield _stars(np.hstack(held))
 
-    return edges.mapInArrow(flatten, "node long, root long")
+    return edges.sortWithinPartitions("node", "root").mapInArrow(flatten, "node long, root long")
 
 
 def _stars(edges: np.ndarray) -> pa.RecordBatch:
