@@ -6,7 +6,7 @@ Equal windows have equal anchors. Consecutive windows with one anchor form a seg
 anchor go to the same collection, whose transform and common prefixes (see ``bwt``) say which windows repeat.
 
 Text moves only where there is something to find. An anchor that occurs once holds no repeat. Copies of a
-segment, known by 128 bits of hash, are one string with a count, and an anchor whose segments all have copies
+segment, known by anchor and digest, are one string with a count, and an anchor whose segments all have copies
 is repeated throughout. That leaves the places where repeats begin and end. An anchor with too many distinct
 segments for one collection has its windows dealt out singly and counted.
 """
@@ -23,13 +23,15 @@ from riskloom.llm import bwt
 from riskloom.llm.documents import let, text_bytes
 from riskloom.llm.hashing import gram_hashes, window_minima
 from riskloom.llm.texts import Ragged, blocks, ranges
-from riskloom.operators.keyed import broadcast_if_small, join_evenly
-from riskloom.runtime import stored, work_folder
+from riskloom.operators.keyed import broadcast_if_small, salted_join
+from riskloom.runtime import preferring, stored, work_folder
 
 MIN_BYTES = 200
 CROWDED_ANCHOR = 2048
 COLLECTION_BYTES = 1 << 20
 _HASHED_AT_ONCE = 1 << 16
+# Every step is stored, after which its shuffle files would only fill the executors' disks.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SEGMENT = ["anchor", "digest"]
 
 
@@ -42,7 +44,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_anchor:
     empty table gives an empty result.
     """
     texts = text_bytes(docs)
-    spans = stored(_merged(_repeated(texts, min_bytes, crowded_anchor)))
+    with preferring(docs.sparkSession, _FREE_SHUFFLES):
+        spans = stored(_merged(_repeated(texts, min_bytes, crowded_anchor)))
     marked = texts.join(broadcast_if_small(spans), "doc_id", "left")
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc_id",
@@ -53,24 +56,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_anchor:
 
 
 def _repeated(texts: DataFrame, min_bytes: int, crowded_anchor: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of ranges that together cover all repeated windows."""
+    """``doc_id``, ``start`` and ``stop`` of ranges that together cover all repeated windows.
+
+    Every table here grows with the corpus, so none is broadcast, and each join is salted by counts at hand.
+    """
     segments = stored(_segments(texts, min_bytes, -(-min_bytes // 3)))
     sightings = segments.groupBy("anchor").agg(F.sum(F.col("echoed").cast("int") + 1).alias("n"))
-    shared = stored(sightings.where(F.col("n") > 1).select("anchor"))
-    candidates = stored(join_evenly(segments.drop("echoed"), shared, ["anchor"], "left_semi"))
+    shared = stored(sightings.where(F.col("n") > 1))
+    candidates = stored(salted_join(segments.drop("echoed"), shared, shared, "left_semi"))
 
     example = [F.first(name).alias(name) for name in ("doc_id", "offset", "size")]
     distinct = stored(candidates.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *example))
     anchors = distinct.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.count("*").alias("segments"))
     undecided = stored(anchors.where(F.col("fewest") == 1).drop("fewest"))
-    pieces = stored(_with_text(join_evenly(distinct, undecided, ["anchor"]), texts))
+    pieces = stored(_with_text(salted_join(distinct, undecided, undecided), texts))
 
     is_crowded = F.col("segments") > crowded_anchor
     copied = distinct.where(F.col("copies") > 1).select(*_SEGMENT, F.lit(0), "size")
     found = _search(pieces.where(~is_crowded), min_bytes).union(copied)
     if not undecided.where(is_crowded).isEmpty():
         found = found.union(_count_windows(pieces.where(is_crowded), min_bytes))
-    placed = join_evenly(candidates.drop("size"), stored(found), _SEGMENT)
+    placed = salted_join(candidates.drop("size"), stored(found), distinct.select(*_SEGMENT, "copies"))
     return placed.select("doc_id", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
 
 
@@ -117,7 +123,7 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     def cut(text: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("text", text.substr(one["offset"] + 1, one["size"])))
 
-    holders = texts.join(broadcast_if_small(wanted), "doc_id")
+    holders = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi").join(wanted, "doc_id")
     return holders.select(F.inline(let(F.col("text"), cut))).drop("offset", "size")
 
 
@@ -149,8 +155,8 @@ def _count_windows(pieces: DataFrame, min_bytes: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.length("text") - min_bytes)).alias("start")
     window = F.xxhash64(F.substring("text", F.col("start") + 1, min_bytes)).alias("window")
     windows = stored(pieces.repartition("digest").select("*", starts).select(*_SEGMENT, "copies", "start", window))
-    counts = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n"))
-    repeated = join_evenly(windows, stored(counts.where(F.col("n") > 1).drop("n")), ["anchor", "window"], "left_semi")
+    counts = stored(windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where(F.col("n") > 1))
+    repeated = salted_join(windows, counts, counts, "left_semi")
     return repeated.select(*_SEGMENT, "start", F.col("start") + min_bytes)
 
 
