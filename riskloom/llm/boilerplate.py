@@ -8,7 +8,7 @@ A line is boilerplate on a host if more than a given share of that host's pages
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import WORD, lines
+from riskloom.llm.documents import WORD, let, lines
 from riskloom.operators.keyed import broadcast_if_small, join_evenly
 from riskloom.runtime import stored
 
@@ -37,21 +37,19 @@ def strip_boilerplate(
     like ``count_as`` replaced, and all others are kept; an empty table stays empty.
     """
     pages = docs.select(F.xxhash64(host).alias("host"), _page(host).alias("page"), "text")
-    worded = F.filter(lines(F.col("text")), lambda line: line.rlike(WORD))
-    occurrences = stored(pages.select("host", "page", F.explode(F.array_distinct(_hashes(worded))).alias("line")))
+    placed = pages.select("host", "page", F.inline(_hashed_lines(F.col("text"))))
+    occurrences = stored(placed.where(F.isnotnull("line")))
     boilerplate = stored(_frequent_lines(pages, occurrences, ratio, min_pages))
     dropped = stored(
         join_evenly(occurrences, boilerplate, ["host", "line"], "left_semi")
         .groupBy("page")
-        .agg(F.collect_set("line").alias("dropped"))
+        .agg(F.collect_set("position").alias("dropped"))
     )
     rows = docs.select(_page(host).alias("page"), F.struct("*").alias("row"))
-    text, hashes = F.col("row.text"), F.col("dropped")
-    rest = F.array_join(_among(text, hashes, False), "\n")
-    row = F.col("row").withField("text", F.when(hashes.isNull(), text).otherwise(rest))
+    text, positions = F.col("row.text"), F.col("dropped")
+    row = F.col("row").withField("text", F.when(positions.isNull(), text).otherwise(_without(text, positions)))
     if count_as:
-        count = F.when(hashes.isNull(), 0).otherwise(F.size(_among(text, hashes, True)))
-        row = row.withField(count_as, count.cast("long"))
+        row = row.withField(count_as, F.zeroifnull(F.array_size(positions)).cast("long"))
     stripped = rows.join(broadcast_if_small(dropped), "page", "left").select(row.alias("row")).select("row.*")
     return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
 
@@ -63,16 +61,30 @@ def _page(host: str) -> Column:
 
 def _frequent_lines(pages: DataFrame, occurrences: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     totals = stored(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
-    counts = occurrences.groupBy("host", "line").agg(F.count("*").alias("pages"))
+    counts = occurrences.where("is_first").groupBy("host", "line").agg(F.count("*").alias("pages"))
     repeated = stored(counts.where(F.col("pages") >= min_pages))
     shares = join_evenly(repeated, totals, ["host"])
     return shares.where(F.col("pages") / F.col("host_pages") > ratio).select("host", "line")
 
 
-def _hashes(texts: Column) -> Column:
-    return F.transform(texts, lambda text: F.xxhash64(text))
+def _hashed_lines(text: Column) -> Column:
+    """Each line's hash, null if it is blank, its position, and whether it is the first of its kind on the page."""
 
+    def hashed(line: Column, position: Column) -> Column:
+        return F.struct(F.when(line.rlike(WORD), F.xxhash64(line)).alias("line"), position.alias("position"))
 
-def _among(text: Column, hashes: Column, wanted: bool) -> Column:
-    """The lines whose hash is, or is not, one of ``hashes``."""
-    return F.filter(lines(text), lambda line: F.array_contains(hashes, F.xxhash64(line)) == wanted)
+    def marked(ordered: Column) -> Column:
+        def mark(own: Column, i: Column) -> Column:
+            return own.withField("is_first", ~own["line"].eqNullSafe(F.get(ordered, i - 1)["line"]))
+
+        return F.transform(ordered, mark)
+
+    return let(F.sort_array(F.transform(lines(text), hashed)), marked)
+
+
+def _without(text: Column, positions: Column) -> Column:
+    def others(every: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), positions)
+        return F.array_join(F.transform(kept, lambda position: every[position]), "\n")
+
+    return let(lines(text), others)

@@ -26,6 +26,12 @@ def test_rows_without_id_host_or_text_are_pages_too(spark):
     assert_rows(strip_boilerplate(frame(spark, pages, PAGES)), expected)
 
 
+def test_very_long_pages_keep_their_own_lines_in_order(spark):
+    pages = ["\n".join(f"shared {line}\n{own} {line}" for line in range(30_000)) for own in "abc"]
+    stripped = by_id(strip_boilerplate(documents(spark, pages)))
+    assert [row.text for row in stripped] == ["\n".join(page.split("\n")[1::2]) for page in pages]
+
+
 def test_character_counts_follow_the_text(spark):
     stripped = by_id(strip_boilerplate(documents(spark, [f"footer\npagé {i}" for i in range(3)])))
     assert [(row.text, row.n_chars) for row in stripped] == [(f"pagé {i}", 6) for i in range(3)]
