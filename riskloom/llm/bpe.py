@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from riskloom.llm.documents import identified
-from riskloom.llm.sharing import share
+from riskloom.llm.sharing import limit_batches, share
 from riskloom.llm.texts import blocks, portions
 from riskloom.operators.keyed import broadcast_if_small
 from riskloom.runtime import stored
@@ -63,6 +63,13 @@ class Vocabulary:
             pre_tokens = (match[0] for match in regex.finditer(self.pattern, text))
             return np.concatenate(list(map(self._unsplitting.encode_to_numpy, pre_tokens))).view(np.int32)
 
+    def bytes_of(self, id_lists: pa.Array) -> pa.Array:
+        """The bytes of each list's ids one after the other; null for a null list or an unknown id."""
+        ids, sizes = id_lists.flatten(), pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens))), ids, None)
+        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(known), mask=id_lists.is_null()), b"")
+
     @cached_property
     def _unsplitting(self) -> tiktoken.Encoding:
         return replace(self, pattern="(?s).+").encoder
@@ -79,10 +86,15 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    round_trip: bool = False,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids``, exactly as if each text were encoded in one go, without special tokens.
 
+    ``round_trip`` adds what ``decode`` would, without a second Python worker beside each encoding one.
     A null or empty text has no ids. If two chunks share no boundary, as inside a word longer than the overlap,
     the rest of that text is one piece. Ids are taken as ``identified`` takes them, other columns are ignored,
     and an empty table gives an empty result.
@@ -90,6 +102,7 @@ def encode(
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and at most as long as a chunk")
     shared = share(docs.sparkSession, vocabulary)
+    limit_batches(docs.sparkSession)
     texts = identified(docs).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > chunk_chars + overlap_chars
     short, long = (texts.where(side).withColumn("text", F.make_valid_utf8("text")) for side in (~is_long, is_long))
@@ -98,7 +111,7 @@ def encode(
     pieces = long.join(broadcast_if_small(cuts), "doc_id").mapInArrow(_cut, _PIECES)
     in_order = F.sort_array(F.collect_list(F.struct("start", "token_ids")))["token_ids"]
     reassembled = _encode(_dealt_out(pieces), shared).groupBy("doc_id").agg(F.flatten(in_order).alias("token_ids"))
-    return _encode(short, shared).unionByName(reassembled)
+    return _encode(short, shared, round_trip).unionByName(_decode(reassembled, shared) if round_trip else reassembled)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -107,19 +120,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The bytes need not be valid UTF-8. A null list, or one with an id outside the vocabulary, gives null.
     An input column named ``decoded`` is replaced.
     """
-    shared, encoded = share(encoded.sparkSession, vocabulary), encoded.drop("decoded")
+    return _decode(encoded.drop("decoded"), share(encoded.sparkSession, vocabulary))
+
 
+def _decode(encoded: DataFrame, shared: Broadcast) -> DataFrame:
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value.tokens
         for batch in batches:
             sizes = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
             for start, stop in portions(sizes, _IDS_AT_ONCE):
                 block = batch.slice(start, stop - start)
-                ids, missing = block["token_ids"].flatten(), block["token_ids"].is_null()
-                known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-                offsets = np.concatenate(([0], np.cumsum(sizes[start:stop]))).astype(np.int32)
-                parts = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=missing)
-                yield block.append_column("decoded", pc.binary_join(parts, b""))
+                yield block.append_column("decoded", shared.value.bytes_of(block["token_ids"]))
 
     return encoded.mapInArrow(concatenate, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
@@ -185,10 +195,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pieces(row["doc_id"], row["text"], list(pairwise([*proven, len(row["text"])])))
 
 
-def _encode(pieces: DataFrame, shared: Broadcast) -> DataFrame:
+def _encode(pieces: DataFrame, shared: Broadcast, round_trip: bool = False) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            ids = list(map(shared.value.ids, block["text"].to_pylist()))
-            yield block.drop_columns("text").append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
+            ids = pa.array(list(map(shared.value.ids, block["text"].to_pylist())), pa.list_(pa.int32()))
+            encoded = block.drop_columns("text").append_column("token_ids", ids)
+            yield encoded.append_column("decoded", shared.value.bytes_of(ids)) if round_trip else encoded
 
-    return pieces.mapInArrow(merge, f"{pieces.drop('text').schema.toDDL()}, token_ids array<int>")
+    schema = f"{pieces.drop('text').schema.toDDL()}, token_ids array<int>"
+    return pieces.mapInArrow(merge, f"{schema}, decoded binary" if round_trip else schema)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.sharing import limit_batches
 from riskloom.operators.keyed import broadcast_if_small
 from riskloom.runtime import checkpoint
 
@@ -29,7 +30,8 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def text_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the ``identified`` documents, the text as UTF-8 bytes and empty for null."""
+    """The ``identified`` documents as Python tasks take them: ``doc_id``, and ``text`` as bytes, empty for null."""
+    limit_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return identified(docs).select(F.col("doc_id").cast("long"), text.alias("text"))
 

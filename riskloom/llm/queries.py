@@ -98,8 +98,7 @@ def documents_without_boilerplate(spark: SparkSession, data: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, data: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(read_table(spark, data, "documents"), vocabulary), vocabulary)
+    decoded = bpe.encode(read_table(spark, data, "documents"), bpe.Vocabulary.load(), round_trip=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

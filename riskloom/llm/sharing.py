@@ -1,4 +1,4 @@
-"""What Python workers share with the application: models, vocabularies and folders."""
+"""What Python workers share with the application: batches, models, vocabularies and folders."""
 
 import pickle
 import re
@@ -9,6 +9,17 @@ from pyarrow.fs import FileSystem
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches from now on, unless the session has chosen a size.
+
+    A batch exists several times outside the executor's heap, and Spark's default allows 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 class _WithCode:
     def __init__(self, value: Any):

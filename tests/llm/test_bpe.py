@@ -17,7 +17,7 @@ def vocabulary() -> bpe.Vocabulary:
 
 def assert_encodes_as_whole_texts(spark, vocabulary: bpe.Vocabulary, texts: list, **sizes) -> None:
     whole = tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    rows = by_id(bpe.decode(bpe.encode(documents(spark, texts), vocabulary, **sizes), vocabulary))
+    rows = by_id(bpe.encode(documents(spark, texts), vocabulary, round_trip=True, **sizes))
     assert [row.token_ids for row in rows] == [whole.encode_ordinary(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
 
