@@ -41,8 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's BPE ids, and a digest of the bytes that they decode to, which equals its text's."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode(docs, bpe.Vocabulary.load(), round_trip=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", "token_ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
 
