@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.risk import has_label, loan_side
-from riskloom.functions.values import bin_of, constant, number, without_nan
+from riskloom.functions.values import bin_of, number, or_zero, without_nan
 from riskloom.operators.distribution import SERIES, as_text, fences, stack, value_counts
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, local_frame
 from riskloom.settings import HISTOGRAM_BINS, RFM
 
 PREVIEW_ROWS = 5
@@ -104,28 +104,33 @@ def label_profile(customers: DataFrame) -> DataFrame:
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson matrix in long form, from one wide aggregate. Each pair uses the rows that have both values.
+    """The Pearson matrix in long form, from one scan. Each pair uses the rows that have both values.
 
     A column that is constant among those rows has no correlation. Constancy is judged by min and max,
-    because a computed variance can be a rounding error above zero.
+    because a computed variance can be a rounding error above zero. Rows are unfolded into pairs only inside
+    generated code, ahead of the partial aggregate. One wide aggregate would be too large for code generation.
     """
-
-    def measured(a: int, b: int) -> str:
-        x, y = f"nvl2(c{b}, c{a}, NULL)", f"nvl2(c{a}, c{b}, NULL)"
-        pearson = "1D" if a == b else f"try_divide(covar_pop(c{a}, c{b}), stddev_pop({x}) * stddev_pop({y}))"
-        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-        return f"struct(count({x}) AS n, if({varies}, {pearson}, NULL) AS r) AS pair_{a}_{b}"
-
-    places = range(len(columns))
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
     numeric = rows.select([number(name).alias(f"c{index}") for index, name in enumerate(columns)])
-    one_row = numeric.selectExpr(*(measured(a, b) for a, b in combinations_with_replacement(places, 2)))
-    cells = (f"struct({a} AS a, {b} AS b, pair_{min(a, b)}_{max(a, b)} AS pair)" for a, b in product(places, places))
-    names = constant(list(columns), "array<string>")
-    return one_row.selectExpr(f"inline(array({', '.join(cells)}))").select(
-        names[F.col("a")].alias("column_a"),
-        names[F.col("b")].alias("column_b"),
-        F.col("pair.n").alias("pair_count"),
-        F.expr("if(abs(pair.r) > 1, signum(pair.r), pair.r) AS correlation"),
+    per_pair = ", ".join(f"struct({no} AS pair, c{a} AS x, c{b} AS y)" for no, (a, b) in enumerate(pairs))
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    measured = (
+        numeric.selectExpr(f"inline(array({per_pair}))")
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("n"), F.when(F.expr("min(x) < max(x) AND min(y) < max(y)"), pearson).alias("r"))
+    )
+    cells = [
+        {"pair": no, "column_a": columns[a], "column_b": columns[b]}
+        for no, pair in enumerate(pairs)
+        for a, b in sorted({pair, pair[::-1]})
+    ]
+    layout = schemas.struct(pair=schemas.INT, column_a=schemas.TEXT, column_b=schemas.TEXT)
+    within_bounds = F.expr("CASE WHEN column_a = column_b OR abs(r) > 1 THEN signum(r) ELSE r END")
+    return (
+        local_frame(rows.sparkSession, cells, layout)
+        .join(measured, "pair", "left")
+        .select("column_a", "column_b", or_zero("n").alias("pair_count"), within_bounds.alias("correlation"))
     )
 
 

@@ -66,9 +66,9 @@ def test_the_input_is_scanned_once(plan_of, name):
     assert plan_of(name).count("ReadSchema") == 1
 
 
-def test_correlations_are_unfolded_only_after_the_aggregate(plan_of):
-    operators = re.findall(r"^\(\d+\) (\w+)", plan_of("profile_correlations"), re.MULTILINE)
-    assert operators.count("Generate") == 1 and operators.index("Generate") > operators.index("Exchange")
+def test_correlations_shuffle_only_partial_moments(plan_of):
+    operators = " ".join(re.findall(r"^\(\d+\) (\w+)", plan_of("profile_correlations"), re.MULTILINE))
+    assert re.search("Generate (Filter |Project )*HashAggregate Exchange", operators)
 
 
 def test_a_large_delivery_never_shuffles_the_stored_ledger(spark, tiny, tmp_path, as_if_large):
