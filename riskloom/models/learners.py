@@ -1,4 +1,4 @@
-"""Distributed training with MLlib. Every fit ends as a ``Model``, the form that is saved and served."""
+"""Distributed training. Every fit ends as a ``Model``, the form that is saved and served."""
 
 import math
 from collections.abc import Iterator
@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,11 +25,10 @@ MAX_LOGISTIC_TERMS = 4096
 _SETTLED_STEP = 1e-6
 
 
-def _prepared(rows: DataFrame, terms: tuple[Term, ...], label: str, *keep: Column) -> DataFrame:
+def _vector(terms: tuple[Term, ...], label: str) -> Column:
     if not terms:
         raise ValueError(f"There are no feature values to learn {label} from")
-    features = array_to_vector(Model(settings.PREPARATION, terms).vector())
-    return rows.select(features.alias("features"), F.col(label).cast("double").alias("label"), *keep)
+    return Model(settings.PREPARATION, terms).vector()
 
 
 def fit_logistic(train: DataFrame, terms: tuple[Term, ...], label: str, name: str, balanced: bool = False) -> Model:
@@ -45,42 +43,51 @@ def fit_logistic(train: DataFrame, terms: tuple[Term, ...], label: str, name: st
     sizes = dict(counted.groupBy(label).agg(F.sum("_rows")).collect())
     if set(sizes) != {0, 1}:
         raise ValueError(f"A logistic regression needs rows of both {label} 0 and 1, not {sorted(sizes)}")
-    total, weight = sum(sizes.values()), F.col("_rows").cast("double")
+    weight = F.col("_rows").cast("double")
     if balanced:
-        total = 2 * min(sizes.values())
-        weight *= F.when(F.col(label) == 1, total / (2 * sizes[1])).otherwise(total / (2 * sizes[0]))
-    rows = counted.withColumn("_weight", weight)
-    fitted = LogisticRegression(
-        regParam=1 / total, standardization=False, maxIter=settings.LOGISTIC_MAX_ITERATIONS, weightCol="_weight"
-    ).fit(_prepared(rows, terms, label, F.col("_weight")))
-    coefficients = np.array([fitted.intercept, *fitted.coefficients.toArray()])
-    points = rows.select(Model(settings.PREPARATION, terms).vector(), label, "_weight").toDF("x", "y", "weight")
+        weight *= min(sizes.values()) / F.when(F.col(label) == 1, sizes[1]).otherwise(sizes[0])
+    points = counted.select(_vector(terms, label), label, weight).toDF("x", "y", "weight")
+    coefficients = _minimise_log_loss(points, len(terms) + 1)
+    intercept, *weights = np.round(coefficients, WEIGHT_DECIMALS).tolist()
+    return Model(name, tuple(replace(term, weight=weight) for term, weight in zip(terms, weights)), intercept)
+
+
+def _minimise_log_loss(points: DataFrame, size: int) -> np.ndarray:
+    """Newton's method, halving a step that overshoots.
+
+    It reaches the optimum in about a dozen passes. MLlib's solver takes hundreds, and stops some digits short.
+    """
+    best, least_loss, step = np.zeros(size), np.inf, np.zeros(size)
     for _ in range(settings.LOGISTIC_MAX_ITERATIONS):
-        step = _newton_step(points, coefficients)
-        coefficients -= step / max(1, np.abs(step).max())
+        loss, slope, curvature = _derivatives(points, best - step)
+        if loss > least_loss * (1 + 1e-12):
+            step /= 2
+            continue
+        best, least_loss, step = best - step, loss, np.linalg.solve(curvature, slope)
         if np.abs(step).max() < _SETTLED_STEP:
             break
-    intercept, *weights = np.round(coefficients, WEIGHT_DECIMALS).tolist()
-    return Model(name, tuple(replace(term, weight=weight) for term, weight in zip(terms, weights)), intercept)
+    return best - step
 
 
-def _newton_step(points: DataFrame, coefficients: np.ndarray) -> np.ndarray:
-    """MLlib's solver stops some digits short of the optimum. From there, a few Newton steps reach it."""
+def _derivatives(points: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalised loss with its gradient and Hessian, from one pass."""
+    size = len(coefficients)
 
-    def derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(coefficients) + 1, len(coefficients)))
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size * size)
         for batch in batches:
-            x, weight = np.insert(as_matrix(batch["x"]), 0, 1.0, axis=1), batch["weight"].to_numpy()
-            p = (1 + np.tanh(x @ coefficients / 2)) / 2
-            sums[0] += (weight * (p - batch["y"].to_numpy())) @ x
-            sums[1:] += (x.T * (weight * p * (1 - p))) @ x
+            x = np.insert(as_matrix(batch["x"]), 0, 1.0, axis=1)
+            y, weight, log_odds = batch["y"].to_numpy(), batch["weight"].to_numpy(), x @ coefficients
+            p, loss = (1 + np.tanh(log_odds / 2)) / 2, weight @ np.logaddexp(0, (1 - 2 * y) * log_odds)
+            sums += np.concatenate([[loss], (weight * (p - y)) @ x, ((x.T * (weight * p * (1 - p))) @ x).ravel()])
         yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-    partial = points.mapInArrow(derivatives, "place long, value double")
-    totals, sums = partial.groupBy("place").sum("value").toArrow(), np.zeros((len(coefficients) + 1, len(coefficients)))
-    sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    penalty = np.diag([0.0] + [1.0] * (len(coefficients) - 1))
-    return np.linalg.solve(sums[1:] + penalty, sums[0] + penalty @ coefficients)
+    totals = points.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value").toArrow()
+    sums = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), 1 + size + size * size)
+    [loss], slope, curvature = np.split(sums, [1, 1 + size])
+    penalty = np.diag([0.0] + [1.0] * (size - 1))
+    pull = penalty @ coefficients
+    return loss + pull @ coefficients / 2, slope + pull, curvature.reshape(size, size) + penalty
 
 
 @dataclass(frozen=True)
@@ -105,7 +112,7 @@ def fit_forest(
     MLlib draws its bootstrap samples per partition. Laying the customers out by their ids, in a number of
     partitions that follows from their count alone, gives the same forest on any cluster and file layout.
     """
-    size = customers.count()
+    features, size = array_to_vector(_vector(terms, label)), customers.count()
     laid_out = checkpoint(
         customers.select("customer_id", *features_of(terms), label)
         .repartition(_partitions_for(size), "customer_id")
@@ -119,7 +126,7 @@ def fit_forest(
         minInstancesPerNode=shape.leaf_size,
         cacheNodeIds=True,
         seed=shape.seed,
-    ).fit(_prepared(laid_out, terms, label))
+    ).fit(laid_out.select(features, F.col(label).cast("double")).toDF("features", "label"))
     importances = dict(zip((term.label for term in terms), fitted.featureImportances.toArray().tolist()))
     return Model(name, terms, trees=_trees_of(customers.sparkSession, fitted)), importances
 
