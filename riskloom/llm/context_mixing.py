@@ -33,8 +33,8 @@ _FITTING_RATE = 0.05
 _EVENTS_PER_STEP = 256
 _READING_RATE = 0.0005
 _BYTES_PER_STEP = 256
-_TEXTS_AT_ONCE = 16
-_EVENTS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 32
+_EVENTS_AT_ONCE = 1024
 # For every byte and each of its bits from the top: the bit, and a leading one with the bits before it.
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1
 _BYTE_NODES = (np.arange(256)[:, None] | 256) >> np.arange(8, 0, -1)
