@@ -68,6 +68,8 @@ MEASURES: Mapping[str, Callable[[Column], Column]] = {
     "n_dup_lines": lambda text: let(_worded_lines(text), lambda found: F.size(found) - F.size(F.array_distinct(found))),
     "n_repeat_words": lambda text: let(words(text), _words_in_repeated_phrases),
 }
+# Most rules relate something to these sizes, so they are measured once, ahead of the cascade.
+SIZES = ("n_words", "text_chars")
 
 
 @dataclass(frozen=True)
@@ -146,17 +148,18 @@ def judge(
 ) -> DataFrame:
     """Every row with ``kept``, ``rejected_by`` and the measures named in ``report``.
 
-    Reported measures are computed once for each row; the others only when the cascade reaches a rule that
-    needs them. ``rejected_by`` is the first rule that rejected, so it follows the measured order.
+    Reported measures and ``SIZES`` are computed once for each row; the others only when the cascade reaches a
+    rule that needs them. ``rejected_by`` is the first rule that rejected, so it follows the measured order.
     A null text is judged as an empty one. Rows are judged one by one, so ids and repeated rows don't matter.
     Input columns with the name of an added one are replaced; an empty table stays empty.
     """
-    cascade = estimate(docs, rules, report, sample_rows).order(rules)
+    ahead = list(dict.fromkeys([*report, *SIZES]))
+    cascade = estimate(docs, rules, ahead, sample_rows).order(rules)
     log.info("Rules in order of rejections per cost: %s", ", ".join(rule.name for rule in cascade))
-    verdict = let(F.col("known"), lambda known: _first_to_reject(cascade, _measures(known, report)))
+    verdict = let(F.col("known"), lambda known: _first_to_reject(cascade, _measures(known, ahead)))
     return (
         docs.drop(*report, "rejected_by", "kept")
-        .select(F.struct("*").alias("row"), _known(report).alias("known"))
+        .select(F.struct("*").alias("row"), _known(ahead).alias("known"))
         .withColumn("rejected_by", verdict)
         .select("row.*", *(f"known.{name}" for name in report), "rejected_by", F.isnull("rejected_by").alias("kept"))
     )
