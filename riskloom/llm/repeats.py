@@ -5,10 +5,11 @@ them. So every window of ``min_bytes`` is given an anchor, the least hash of the
 Equal windows have equal anchors. Consecutive windows with one anchor form a segment, and all segments of an
 anchor go to the same collection, whose transform and common prefixes (see ``bwt``) say which windows repeat.
 
-Text moves only where there is something to find. An anchor that occurs once holds no repeat. Copies of a
-segment, known by anchor and digest, are one string with a count, and an anchor whose segments all have copies
-is repeated throughout. That leaves the places where repeats begin and end. An anchor with too many distinct
-segments for one collection has its windows dealt out singly and counted.
+Text moves only where there is something to find: an anchor that occurs once holds no repeat. Copies of a
+segment, known by anchor and digest, enter the collection as one string whose suffixes carry their number, so a
+passage that a third of the corpus shares is indexed once. A window repeats if the suffixes of its LCP interval
+weigh more than one. An anchor with too many distinct segments for one collection has its windows dealt out
+singly and counted.
 """
 
 from collections.abc import Iterator
@@ -23,12 +24,12 @@ from riskloom.llm import bwt
 from riskloom.llm.documents import let, text_bytes
 from riskloom.llm.hashing import gram_hashes, window_minima
 from riskloom.llm.texts import Ragged, blocks, ranges
-from riskloom.operators.keyed import broadcast_if_small, salted_join
+from riskloom.operators.keyed import broadcast_if_small, join_evenly, salted_join
 from riskloom.runtime import preferring, stored, work_folder
 
 MIN_BYTES = 200
 CROWDED_ANCHOR = 2048
-COLLECTION_BYTES = 1 << 20
+COLLECTION_BYTES = 4 << 20
 _HASHED_AT_ONCE = 1 << 16
 # Every step is stored, after which its shuffle files would only fill the executors' disks.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -58,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_anchor:
 def _repeated(texts: DataFrame, min_bytes: int, crowded_anchor: int) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of ranges that together cover all repeated windows.
 
-    Every table here grows with the corpus, so none is broadcast, and each join is salted by counts at hand.
+    The tables of segments grow with the corpus, so none is broadcast, and their joins are salted by counts at hand.
     """
     segments = stored(_segments(texts, min_bytes, -(-min_bytes // 3)))
     sightings = segments.groupBy("anchor").agg(F.sum(F.col("echoed").cast("int") + 1).alias("n"))
@@ -67,14 +68,12 @@ def _repeated(texts: DataFrame, min_bytes: int, crowded_anchor: int) -> DataFram
 
     example = [F.first(name).alias(name) for name in ("doc_id", "offset", "size")]
     distinct = stored(candidates.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *example))
-    anchors = distinct.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.count("*").alias("segments"))
-    undecided = stored(anchors.where(F.col("fewest") == 1).drop("fewest"))
-    pieces = stored(_with_text(salted_join(distinct, undecided, undecided), texts))
-
-    is_crowded = F.col("segments") > crowded_anchor
-    copied = distinct.where(F.col("copies") > 1).select(*_SEGMENT, F.lit(0), "size")
-    found = _search(pieces.where(~is_crowded), min_bytes).union(copied)
-    if not undecided.where(is_crowded).isEmpty():
+    crowded = stored(distinct.groupBy("anchor").count().where(F.col("count") > crowded_anchor))
+    pieces = stored(_with_text(join_evenly(distinct, crowded, ["anchor"], "left"), texts))
+
+    is_crowded = F.isnotnull("count")
+    found = _search(pieces.where(~is_crowded), min_bytes)
+    if not crowded.isEmpty():
         found = found.union(_count_windows(pieces.where(is_crowded), min_bytes))
     placed = salted_join(candidates.drop("size"), stored(found), distinct.select(*_SEGMENT, "copies"))
     return placed.select("doc_id", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))

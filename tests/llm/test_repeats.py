@@ -69,3 +69,9 @@ def test_random_texts_over_two_letters(spark, monkeypatch, crowded_anchor):
     texts = ["".join(chance.choices("ab", k=size)) for size in range(0, 120, 3)]
     texts += [f"{prose(period, 3)}{(prose(period + 20, 5)[:period] * 13)[: 12 + period]}!" for period in range(1, 13)]
     assert_equals_brute_force(spark, texts, 12, crowded_anchor=crowded_anchor)
+
+
+def test_even_whole_copies_are_found_by_the_suffix_index(spark, monkeypatch):
+    search = repeats._search
+    monkeypatch.setattr(repeats, "_search", lambda pieces, size: search(pieces.where("false"), size))
+    assert [row.spans for row in by_id(repeats.remove_repeats(documents(spark, [prose(1, 90)] * 3)))] == [[]] * 3
