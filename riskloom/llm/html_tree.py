@@ -52,7 +52,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
-_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*+:\s*+none|visibility\s*+:\s*+(?:hidden|collapse))", re.IGNORECASE)
+_DECLARATION = re.compile(r"/\*.*?(?:\*/|\Z)|(?<![\w-])([\w-]++)\s*+:\s*+([\w-]++)\s*+(!\s*+important)?", re.DOTALL)
+_VISIBILITY = {"visible": True, "initial": True, "hidden": False, "collapse": False}
 # Browsers also stop nesting at some depth. Deeper elements hand their content to the last one that nested.
 MAX_DEPTH = 128
 
@@ -62,6 +63,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    visible: bool = True
 
 
 def parse(html: str) -> Element:
@@ -98,22 +100,31 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
 
 
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    closed_dialog = element.tag == "dialog" and "open" not in attributes
-    styled_away = "style" in attributes and _HIDING_STYLE.search(attributes["style"]) is not None
-    return element.tag in _UNSEEN or "hidden" in attributes or closed_dialog or styled_away
+def _style(element: Element) -> dict[str, str]:
+    """The keywords of an inline style. Of several for a property the last counts, unless another is important."""
+    if "style" not in element.attributes:
+        return {}
+    declared = _DECLARATION.findall(element.attributes["style"].lower())
+    return {name: value for name, value, _ in sorted(declared, key=lambda declaration: bool(declaration[2]))}
+
+
+def _is_hidden(element: Element, display: str | None) -> bool:
+    by_default = "hidden" in element.attributes or (element.tag == "dialog" and "open" not in element.attributes)
+    return element.tag in _UNSEEN or (display == "none" if display else by_default)
 
 
 class _Builder:
-    """The stack of open elements. A hidden element is open like any other, but never joins its parent."""
+    """The stack of open elements. A hidden element is open like any other, but never joins its parent.
+
+    One that is merely not ``visible`` keeps its place and loses its text, and an element inside it may show again.
+    """
 
     def __init__(self):
         self.stack = [Element("body")]
         self.depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
-        if text:
+        if text and self.stack[-1].visible:
             self.stack[-1].children.append(text)
 
     def start(self, tag: str, rest: str) -> None:
@@ -155,8 +166,9 @@ class _Builder:
         return True
 
     def _open(self, element: Element) -> None:
-        siblings = self.stack[-1].children
-        if not _is_hidden(element):
+        siblings, style = self.stack[-1].children, _style(element)
+        element.visible = _VISIBILITY.get(style.get("visibility"), self.stack[-1].visible)
+        if not _is_hidden(element, style.get("display")):
             if len(self.stack) <= MAX_DEPTH or element.tag in _VOID:
                 siblings.append(element)
             else:

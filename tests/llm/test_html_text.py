@@ -25,6 +25,11 @@ LAYOUTS = {
     "head and scripts": ('<head><title>t</title><style>p{}</style><script>"</p><p>"</script><p>a<!-- <p>b -->', "a"),
     "hidden elements": ("<p hidden>a<p>b<i style='color:red; DISPLAY : none'>c<b>d</b></i><template>e</template>", "b"),
     "hidden items end too": ("<ul><li hidden>a<li>b</ul><table><td hidden>c<td>d</table>", "* b\n\nd"),
+    "visible again": ("<p style='visibility:hidden'>a<b>b<i style='visibility: visible'>c</i></b><p>d", "c\n\nd"),
+    "invisible cells stay": ("<table><td style=visibility:hidden>a<td>b<tr><td>c<td>d</table>", "   b\nc  d"),
+    "invisible items count": ("<ol><li style=visibility:hidden>a<li>b</ol>", "2. b"),
+    "the last declaration": ("<p style='display:none;display:block'>a<p hidden style=display:flex>b", "a\n\nb"),
+    "important declarations": ("<p style='display:none !important;display:block'>a<p style='/*display:none*/'>b", "b"),
     "closed details": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "awkward markup": ("<a title='1 > 0' href=/x>a</a> < b </nope> <3 <svg><path/></svg>c<p class=\"cut", "a < b <3 c"),
     "absurd references": ("&#0000000065;&#" + "9" * 5000 + ";", "A\ufffd"),
