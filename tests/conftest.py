@@ -13,14 +13,17 @@ from tests.support import large_data_paths
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session whose zone has daylight saving and a half-hour offset, which no result may depend on."""
+    """A session whose zone has daylight saving and a half-hour offset, which no result may depend on.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
