@@ -20,10 +20,10 @@ from pyarrow import NativeFile
 from riskloom.llm.sharing import open_folder
 from riskloom.llm.texts import Ragged
 
-BLOCK_ENTRIES = 1 << 18
-_RUN_BITS = 24
-_RUN = (1 << _RUN_BITS) - 1
-_FIRST_KEYS = np.arange(256, dtype=np.uint32) << _RUN_BITS
+BLOCK_ENTRIES = 1 << 17
+_POSITION_BITS = 24
+_POSITION = (1 << _POSITION_BITS) - 1
+_FIRST_KEYS = np.arange(256, dtype=np.uint32) << _POSITION_BITS
 
 
 @dataclass(frozen=True)
@@ -111,14 +111,14 @@ class _Scan:
         owners = np.concatenate((self.waiting_owners, owners))
         padded = np.concatenate((self.carried, block, block[:1]))
         entries = padded[:-1]
-        runs = _Runs(entries.astype(np.uint8))
-        symbols, ranks, previous, following = runs.locate(marks)
+        occurrences = _Occurrences(entries)
+        symbols, ranks, previous, following = occurrences.locate(marks)
         up, down = previous >= 0, following >= 0
         self.symbols[owners], self.ranks[owners] = symbols, self.passed[symbols] + ranks
         self.above[owners[up]] = _least_lcp(padded, previous[up], marks[up]) + 1
         self.below[owners[down]] = _least_lcp(padded, marks[down], following[down]) + 1
 
-        counts, lasts = runs.summary()
+        counts, lasts = occurrences.summary()
         gaps = np.minimum.reduceat(entries, np.concatenate(([0], lasts[:-1] + 1)))
         self.carried = (gaps >> 8 << 8) | (entries[lasts] & 0xFF)
         self.passed += counts - (counts > 0)
@@ -133,35 +133,30 @@ class _Scan:
         return np.append(extended, newcomers), above, below
 
 
-class _Runs:
-    """A block's runs of equal symbols, sorted by symbol. A transform has far fewer runs than entries."""
+class _Occurrences:
+    """A block's positions, sorted by their symbol: each key holds a symbol above a position."""
 
-    def __init__(self, symbols: np.ndarray):
-        is_edge = np.ones(len(symbols) + 1, bool)
-        np.not_equal(symbols[1:], symbols[:-1], out=is_edge[1:-1])
-        self.symbols, self.edges = symbols, is_edge.nonzero()[0]
-        self.keys = symbols.take(self.edges[:-1]).astype(np.uint32) << _RUN_BITS
-        self.keys |= np.arange(len(self.keys), dtype=np.uint32)
+    def __init__(self, entries: np.ndarray):
+        self.entries, self.keys = entries, entries.astype(np.uint32)
+        self.keys <<= _POSITION_BITS
+        self.keys |= np.arange(len(entries), dtype=np.uint32)
         self.keys.sort()
-        self.firsts = np.concatenate((self.keys.searchsorted(_FIRST_KEYS), [len(self.keys)]))
-        self.before = np.zeros(len(self.edges), np.int64)
-        (self.edges[1:] - self.edges[:-1]).take(self.keys & _RUN).cumsum(out=self.before[1:])
+        self.firsts = np.concatenate((self.keys.searchsorted(_FIRST_KEYS), [len(entries)]))
 
     def locate(self, marks: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each mark's symbol, how often that came before, and its previous and next position or -1."""
-        symbols, runs = self.symbols[marks].astype(np.int64), self.edges.searchsorted(marks, side="right") - 1
-        slots = self.keys.searchsorted((symbols << _RUN_BITS | runs).astype(np.uint32))
-        first, last, depth = self.firsts[symbols], self.firsts[symbols + 1] - 1, marks - self.edges[runs]
-        earlier = np.where(slots > first, self.edges[(self.keys[slots - 1] & _RUN) + 1] - 1, -1)
-        later = np.where(slots < last, self.edges[self.keys.take(slots + 1, mode="clip") & _RUN], -1)
-        previous = np.where(depth > 0, marks - 1, earlier)
-        following = np.where(marks + 1 < self.edges[runs + 1], marks + 1, later)
-        return symbols, self.before[slots] - self.before[first] + depth, previous, following
+        symbols = self.entries[marks].astype(np.uint8)
+        in_order, slots = np.argsort(symbols, kind="stable"), np.empty_like(marks)
+        wanted = symbols.astype(np.uint32) << _POSITION_BITS | marks.astype(np.uint32)
+        slots[in_order] = self.keys.searchsorted(wanted[in_order])
+        first, last = self.firsts.take(symbols), self.firsts[1:].take(symbols) - 1
+        earlier, later = (self.keys.take(slots + step, mode="clip").astype(np.int64) & _POSITION for step in (-1, 1))
+        return symbols, slots - first, np.where(slots > first, earlier, -1), np.where(slots < last, later, -1)
 
     def summary(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each symbol occurs, and in ascending order the last positions of those that do."""
-        counts = self.before[self.firsts[1:]] - self.before[self.firsts[:-1]]
-        return counts, np.sort(self.edges[(self.keys[self.firsts[1:][counts > 0] - 1] & _RUN) + 1] - 1)
+        counts = np.diff(self.firsts)
+        return counts, np.sort(self.keys[self.firsts[1:][counts > 0] - 1].astype(np.int64) & _POSITION)
 
 
 def _least_lcp(padded: np.ndarray, after: np.ndarray, through: np.ndarray) -> np.ndarray:

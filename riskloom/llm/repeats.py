@@ -7,9 +7,9 @@ anchor go to the same collection, whose transform and common prefixes (see ``bwt
 
 Text moves only where there is something to find: an anchor that occurs once holds no repeat. Copies of a
 segment, known by anchor and digest, enter the collection as one string whose suffixes carry their number, so a
-passage that a third of the corpus shares is indexed once. A window repeats if the suffixes of its LCP interval
-weigh more than one. An anchor with too many distinct segments for one collection has its windows dealt out
-singly and counted.
+passage that a third of the corpus shares is indexed once. The passes over a string cost the square of its
+length, so the bytes of the anchor, in which its segments agree anyway, are cut out first. An anchor with too many
+distinct segments for one collection has its windows dealt out singly and counted.
 """
 
 from collections.abc import Iterator
@@ -61,26 +61,32 @@ def _repeated(texts: DataFrame, min_bytes: int, crowded_anchor: int) -> DataFram
 
     The tables of segments grow with the corpus, so none is broadcast, and their joins are salted by counts at hand.
     """
-    segments = stored(_segments(texts, min_bytes, -(-min_bytes // 3)))
-    sightings = segments.groupBy("anchor").agg(F.sum(F.col("echoed").cast("int") + 1).alias("n"))
+    anchor_bytes = -(-min_bytes // 3)
+    segments = stored(_segments(texts, min_bytes, anchor_bytes))
+    # If the last window starts after the anchor, the anchor recurs, and the segment may hold a repeat itself.
+    echoes = F.col("lead") < F.col("size") - min_bytes
+    sightings = segments.groupBy("anchor").agg(F.sum(echoes.cast("int") + 1).alias("n"))
     shared = stored(sightings.where(F.col("n") > 1))
-    candidates = stored(salted_join(segments.drop("echoed"), shared, shared, "left_semi"))
+    candidates = stored(salted_join(segments, shared, shared, "left_semi"))
 
-    example = [F.first(name).alias(name) for name in ("doc_id", "offset", "size")]
+    example = [F.first(name).alias(name) for name in ("doc_id", "offset", "size", "lead")]
     distinct = stored(candidates.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *example))
-    crowded = stored(distinct.groupBy("anchor").count().where(F.col("count") > crowded_anchor))
-    pieces = stored(_with_text(join_evenly(distinct, crowded, ["anchor"], "left"), texts))
-
-    is_crowded = F.isnotnull("count")
-    found = _search(pieces.where(~is_crowded), min_bytes)
-    if not crowded.isEmpty():
-        found = found.union(_count_windows(pieces.where(is_crowded), min_bytes))
-    placed = salted_join(candidates.drop("size"), stored(found), distinct.select(*_SEGMENT, "copies"))
+    kind = F.when(F.count("*") > crowded_anchor, "crowded").when(F.bool_or(echoes), "periodic").alias("kind")
+    unusual = stored(distinct.groupBy("anchor").agg(kind).dropna())
+    pieces = stored(_with_text(join_evenly(distinct, unusual, ["anchor"], "left"), texts))
+
+    kinds = {row.kind for row in unusual.select("kind").distinct().collect()}
+    found = _search(pieces.where(F.isnull("kind")), min_bytes, skipped=anchor_bytes - 1)
+    if "periodic" in kinds:
+        found = found.union(_search(pieces.where(F.col("kind") == "periodic"), min_bytes, skipped=0))
+    if "crowded" in kinds:
+        found = found.union(_count_windows(pieces.where(F.col("kind") == "crowded"), min_bytes))
+    placed = salted_join(candidates.drop("size", "lead"), stored(found), distinct.select(*_SEGMENT, "copies"))
     return placed.select("doc_id", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
 
 
 def _segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Runs of windows with one anchor. ``echoed`` says that the anchor recurs, so the run may hold a repeat itself."""
+    """Runs of windows with one anchor. ``lead`` is the number of a run's bytes before the anchor first starts."""
     width = min_bytes - anchor_bytes + 1
 
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -95,8 +101,6 @@ def _segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
         stops = np.minimum(np.append(firsts, changes[-1])[1:] + min_bytes - 1, data.offsets[owners + 1])
         whole = stops - firsts >= min_bytes
         firsts, owners, stops = firsts[whole], owners[whole], stops[whole]
-        echoes = np.flatnonzero(hashes[: len(minima[1:])] == minima[1:])
-        echoed = np.searchsorted(echoes, stops) > np.searchsorted(echoes, firsts)
         text = data.values.tobytes()
         digests = [xxhash.xxh3_64_intdigest(text[first:stop]) for first, stop in zip(firsts.tolist(), stops.tolist())]
         return pa.record_batch(
@@ -106,11 +110,11 @@ def _segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
                 "doc_id": block["doc_id"].to_numpy()[owners],
                 "offset": (firsts - data.offsets[owners]).astype(np.int32),
                 "size": (stops - firsts).astype(np.int32),
-                "echoed": echoed,
+                "lead": hashes[firsts[:, None] + np.arange(width)].argmin(axis=1).astype(np.int32),
             }
         )
 
-    schema = "anchor long, digest long, doc_id long, offset int, size int, echoed boolean"
+    schema = "anchor long, digest long, doc_id long, offset int, size int, lead int"
     return texts.mapInArrow(lambda batches: map(cut, blocks(batches, _HASHED_AT_ONCE)), schema)
 
 
@@ -126,25 +130,33 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.select(F.inline(let(F.col("text"), cut))).drop("offset", "size")
 
 
-def _search(pieces: DataFrame, min_bytes: int) -> DataFrame:
-    """The ranges of each segment that its collection's suffix array shows to be repeated."""
-    folder = work_folder(pieces.sparkSession)
+def _search(pieces: DataFrame, min_bytes: int, skipped: int) -> DataFrame:
+    """The ranges of each segment that its collection's suffix array shows to be repeated.
+
+    ``skipped`` bytes of the anchor, which must lie in all of a segment's windows, are not indexed. Windows are
+    equal if the rest of them falls in one LCP interval, and they had the same anchor at the same place.
+    """
+    folder, compared = work_folder(pieces.sparkSession), min_bytes - skipped
 
     def search(collection: pa.RecordBatch) -> pa.RecordBatch:
         strings = Ragged.of_bytes(collection["text"])
-        index = bwt.build(strings, min_bytes, folder)
-        counts = strings.lengths - min_bytes + 1
+        index = bwt.build(strings, compared, folder)
+        counts = strings.lengths - compared + 1
         windows = Ragged.of_lengths(ranges(strings.offsets[:-1], counts), counts)
-        intervals = np.cumsum(index.lcp < min_bytes)[index.ranks[windows.values]]
-        occurrences = np.bincount(intervals, collection["copies"].to_numpy()[windows.owners()])
-        repeated = occurrences[intervals] > 1
-        owners, starts = windows.owners()[repeated], windows.places()[repeated]
+        owners, starts = windows.owners(), windows.places()
+        intervals = np.cumsum(index.lcp < compared)[index.ranks[windows.values]]
+        anchors = np.unique_inverse(collection["anchor"].to_numpy()).inverse_indices[owners]
+        leads = collection["lead"].to_numpy()[owners] - starts if skipped else 0
+        equal = np.unique_inverse((intervals * len(strings) + anchors) * min_bytes + leads).inverse_indices
+        repeated = np.bincount(equal, collection["copies"].to_numpy()[owners])[equal] > 1
+        owners, starts = owners[repeated], starts[repeated]
         opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(starts, prepend=0) != 1)
         found = collection.select(_SEGMENT).take(owners[opens])
         found = found.append_column("start", pa.array(starts[opens], pa.int32()))
         return found.append_column("stop", pa.array(starts[np.roll(opens, -1)] + min_bytes, pa.int32()))
 
-    gathered = pieces.select(*_SEGMENT, "copies", "text").repartition("anchor").sortWithinPartitions("anchor")
+    text = F.overlay("text", F.lit(b""), F.col("lead") + 1, skipped).alias("text")
+    gathered = pieces.select(*_SEGMENT, "copies", "lead", text).repartition("anchor").sortWithinPartitions("anchor")
     schema = "anchor long, digest long, start int, stop int"
     return gathered.mapInArrow(lambda batches: map(search, _collections(batches)), schema)
 

@@ -71,7 +71,13 @@ def test_random_texts_over_two_letters(spark, monkeypatch, crowded_anchor):
     assert_equals_brute_force(spark, texts, 12, crowded_anchor=crowded_anchor)
 
 
+@pytest.mark.parametrize("size", [1, 9])
+def test_windows_that_differ_only_in_their_anchor_or_its_place(spark, size):
+    chance = random.Random(2)
+    assert_equals_brute_force(spark, ["".join(chance.choices("abc", k=10)) for _ in range(2000)] + ["z"], size)
+
+
 def test_even_whole_copies_are_found_by_the_suffix_index(spark, monkeypatch):
     search = repeats._search
-    monkeypatch.setattr(repeats, "_search", lambda pieces, size: search(pieces.where("false"), size))
+    monkeypatch.setattr(repeats, "_search", lambda pieces, size, skipped: search(pieces.where("false"), size, skipped))
     assert [row.spans for row in by_id(repeats.remove_repeats(documents(spark, [prose(1, 90)] * 3)))] == [[]] * 3
