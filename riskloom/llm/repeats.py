@@ -61,7 +61,7 @@ def _repeated(texts: DataFrame, min_bytes: int, crowded_anchor: int) -> DataFram
 
     The tables of segments grow with the corpus, so none is broadcast, and their joins are salted by counts at hand.
     """
-    anchor_bytes = -(-min_bytes // 3)
+    anchor_bytes = -(-min_bytes // 2)
     segments = stored(_segments(texts, min_bytes, anchor_bytes))
     # If the last window starts after the anchor, the anchor recurs, and the segment may hold a repeat itself.
     echoes = F.col("lead") < F.col("size") - min_bytes
@@ -71,16 +71,14 @@ def _repeated(texts: DataFrame, min_bytes: int, crowded_anchor: int) -> DataFram
 
     example = [F.first(name).alias(name) for name in ("doc_id", "offset", "size", "lead")]
     distinct = stored(candidates.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *example))
-    kind = F.when(F.count("*") > crowded_anchor, "crowded").when(F.bool_or(echoes), "periodic").alias("kind")
-    unusual = stored(distinct.groupBy("anchor").agg(kind).dropna())
-    pieces = stored(_with_text(join_evenly(distinct, unusual, ["anchor"], "left"), texts))
-
-    kinds = {row.kind for row in unusual.select("kind").distinct().collect()}
-    found = _search(pieces.where(F.isnull("kind")), min_bytes, skipped=anchor_bytes - 1)
-    if "periodic" in kinds:
-        found = found.union(_search(pieces.where(F.col("kind") == "periodic"), min_bytes, skipped=0))
-    if "crowded" in kinds:
-        found = found.union(_count_windows(pieces.where(F.col("kind") == "crowded"), min_bytes))
+    facts = (F.count("*") > crowded_anchor).alias("crowded"), F.bool_or(echoes).alias("periodic")
+    unusual = stored(distinct.groupBy("anchor").agg(*facts).where("crowded OR periodic"))
+    pieces = stored(_with_text(join_evenly(distinct, unusual, ["anchor"], "left").fillna(False), texts))
+
+    skipped = F.when(F.col("periodic"), 0).otherwise(anchor_bytes - 1)
+    found = _search(pieces.where(~F.col("crowded")).withColumn("skipped", skipped), min_bytes)
+    if not unusual.where("crowded").isEmpty():
+        found = found.union(_count_windows(pieces.where("crowded"), min_bytes))
     placed = salted_join(candidates.drop("size", "lead"), stored(found), distinct.select(*_SEGMENT, "copies"))
     return placed.select("doc_id", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
 
@@ -130,23 +128,24 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.select(F.inline(let(F.col("text"), cut))).drop("offset", "size")
 
 
-def _search(pieces: DataFrame, min_bytes: int, skipped: int) -> DataFrame:
+def _search(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """The ranges of each segment that its collection's suffix array shows to be repeated.
 
     ``skipped`` bytes of the anchor, which must lie in all of a segment's windows, are not indexed. Windows are
     equal if the rest of them falls in one LCP interval, and they had the same anchor at the same place.
     """
-    folder, compared = work_folder(pieces.sparkSession), min_bytes - skipped
+    folder = work_folder(pieces.sparkSession)
 
     def search(collection: pa.RecordBatch) -> pa.RecordBatch:
-        strings = Ragged.of_bytes(collection["text"])
-        index = bwt.build(strings, compared, folder)
-        counts = strings.lengths - compared + 1
+        strings, skipped = Ragged.of_bytes(collection["text"]), collection["skipped"].to_numpy()
+        index = bwt.build(strings, min_bytes, folder)
+        counts = strings.lengths + skipped - min_bytes + 1
         windows = Ragged.of_lengths(ranges(strings.offsets[:-1], counts), counts)
-        owners, starts = windows.owners(), windows.places()
-        intervals = np.cumsum(index.lcp < compared)[index.ranks[windows.values]]
+        owners, starts, ranks = windows.owners(), windows.places(), index.ranks[windows.values]
+        shortened, whole = (np.cumsum(index.lcp < min_bytes - gap)[ranks] for gap in (skipped.max(), 0))
+        intervals = np.where(skipped[owners], shortened, whole)
         anchors = np.unique_inverse(collection["anchor"].to_numpy()).inverse_indices[owners]
-        leads = collection["lead"].to_numpy()[owners] - starts if skipped else 0
+        leads = np.where(skipped[owners], collection["lead"].to_numpy()[owners] - starts, 0)
         equal = np.unique_inverse((intervals * len(strings) + anchors) * min_bytes + leads).inverse_indices
         repeated = np.bincount(equal, collection["copies"].to_numpy()[owners])[equal] > 1
         owners, starts = owners[repeated], starts[repeated]
@@ -155,8 +154,9 @@ def _search(pieces: DataFrame, min_bytes: int, skipped: int) -> DataFrame:
         found = found.append_column("start", pa.array(starts[opens], pa.int32()))
         return found.append_column("stop", pa.array(starts[np.roll(opens, -1)] + min_bytes, pa.int32()))
 
-    text = F.overlay("text", F.lit(b""), F.col("lead") + 1, skipped).alias("text")
-    gathered = pieces.select(*_SEGMENT, "copies", "lead", text).repartition("anchor").sortWithinPartitions("anchor")
+    text = F.overlay("text", F.lit(b""), F.col("lead") + 1, "skipped").alias("text")
+    strings = pieces.select(*_SEGMENT, "copies", "lead", "skipped", text)
+    gathered = strings.repartition("anchor").sortWithinPartitions("anchor")
     schema = "anchor long, digest long, start int, stop int"
     return gathered.mapInArrow(lambda batches: map(search, _collections(batches)), schema)
 
