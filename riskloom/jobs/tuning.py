@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from threading import Semaphore
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +45,20 @@ def tune_forest(
     """Choose the forest's size and depth by cross-validated ROC-AUC, and save the best on all customers.
 
     Trees are independent and grow level by level, so every setting is a part of the largest forest: one
-    fit per fold serves the whole grid. Writes ``trials``, and logs each as a run in ``registry``.
+    fit per fold serves the whole grid. Fits that are too large to be cached side by side take turns.
+    Writes ``trials``, and logs each as a run in ``registry``.
     """
     everyone = spread(read_profiles(spark, profiles, settings.LABELLED_RFM))
     labelled = checkpoint(everyone.where(risk.has_label()).select("customer_id", *settings.RFM, "risk_label"))
     folded = split.stratified_folds(labelled, "customer_id", "risk_label", FOLDS, seed)
     grid = [(trees, depth) for depth in sorted(depths) for trees in sorted(tree_counts)]
     shape = learners.ForestSettings(max(tree_counts), max(depths), leaf_size, seed=seed)
+    turn = Semaphore(learners.forests_at_once(labelled, shape))
 
     def largest_forest(train: DataFrame) -> Model:
         terms = fit_terms(train, settings.RFM)
-        return learners.fit_forest(train, terms, "risk_label", settings.RANDOM_FOREST, shape)[0]
+        with turn:
+            return learners.fit_forest(train, terms, "risk_label", settings.RANDOM_FOREST, shape)[0]
 
     def held_out_scores(fold: int) -> DataFrame:
         forest = largest_forest(folded.where(F.col("fold") != fold))

@@ -23,6 +23,10 @@ WEIGHT_DECIMALS = 10
 MAX_LOGISTIC_TERMS = 4096
 # A Newton step about squares the error, so after a step this small the rounded weights are final.
 _SETTLED_STEP = 1e-6
+# The share of the executors' cache that forests fitted side by side may take together.
+FOREST_CACHE_BYTES_PER_CORE = 512 << 20
+# While it fits, MLlib caches a row's bootstrap count and its nodes on three levels for every tree.
+_CACHED_BYTES_PER_ROW_AND_TREE = 18
 
 
 def _vector(terms: tuple[Term, ...], label: str) -> Column:
@@ -125,12 +129,21 @@ def fit_forest(
         featureSubsetStrategy=shape.features_per_split,
         minInstancesPerNode=shape.leaf_size,
         cacheNodeIds=True,
+        # By default every row's nodes are written out after the tenth level, even if none follows to read them.
+        checkpointInterval=-1,
         seed=shape.seed,
     ).fit(laid_out.select(features, F.col(label).cast("double")).toDF("features", "label"))
     importances = dict(zip((term.label for term in terms), fitted.featureImportances.toArray().tolist()))
     return Model(name, terms, trees=_trees_of(customers.sparkSession, fitted)), importances
 
 
+def forests_at_once(customers: DataFrame, shape: ForestSettings) -> int:
+    """How many forests on these customers can be fitted side by side without pushing each other's cache to disk."""
+    room = customers.sparkSession.sparkContext.defaultParallelism * FOREST_CACHE_BYTES_PER_CORE
+    needed = customers.count() * shape.trees * _CACHED_BYTES_PER_ROW_AND_TREE
+    return max(1, room // max(1, needed))
+
+
 def _partitions_for(rows: int) -> int:
     """Each partition sends statistics for every tree node, so their number doubles as the rows quadruple."""
     return 1 << math.isqrt(rows // 1500).bit_length()

@@ -189,6 +189,34 @@ def test_tuning_logs_every_trial_and_saves_the_best(spark, small, tmp_path):
     assert_rows(logged.select("entry_value"), zip(trials.mean_auc))
 
 
+def test_forests_too_large_to_cache_together_take_turns_with_the_same_results(spark, tmp_path, monkeypatch):
+    # The customers are made up for the test.
+    records = [
+        {"customer_id": f"c{no}", **dict(zip(RFM, figures)), "risk_label": int(figures[0] + noise > 0)}
+        for no, (noise, *figures) in enumerate(np.random.default_rng(3).normal(size=(300, 4)).tolist())
+    ]
+    profiles = write_parquet(tmp_path / "p.parquet", records, schemas.PROFILES)
+    fit_forest, running, at_once = learners.fit_forest, [], []
+
+    def watched_fit(*arguments):
+        running.append(arguments)
+        at_once.append(len(running))
+        fitted = fit_forest(*arguments)
+        running.pop()
+        return fitted
+
+    def tuned(output: str) -> tuple[list, list]:
+        trials = tuning.tune_forest(spark, profiles, output, tree_counts=(2, 4), depths=(2, 3))
+        saved = load_model(spark, f"{output}/models", settings.RANDOM_FOREST)
+        return sorted(trials.collect()), [(tree.feature.tolist(), tree.value.tolist()) for tree in saved.trees]
+
+    side_by_side = tuned(str(tmp_path / "roomy"))
+    monkeypatch.setattr(learners, "FOREST_CACHE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(learners, "fit_forest", watched_fit)
+    assert tuned(str(tmp_path / "tight")) == side_by_side
+    assert at_once == [1] * (tuning.FOLDS + 1)
+
+
 @pytest.fixture(scope="module")
 def run_folder(tmp_path_factory) -> str:
     return str(tmp_path_factory.mktemp("training"))
