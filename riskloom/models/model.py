portfolio_risk_drivers: explain trees branch by branch

Symptom: Explaining every customer's 26-feature forest score took 2206 CPU seconds per GB of input, 2053 of them in Python.
Evidence: The explaining stage took 97 task seconds for 100,305 customers, nearly all in the Shapley solver. It shared work only between rows that agree on every split of a tree, so almost every row was solved at every node.
Fix: Cut each tree into branches of a few splits, solve the rows that agree on a branch's splits once, and add up the branches. Effects are the same exact Shapley values, up to rounding in the last digit.
Effect: at 1 GB of input CPU 1154 -> 410 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 81 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4988 -> 1736 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 152 -> 45 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1118 -> 482 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 81 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -176,7 +176,8 @@ def _forest_effects(trees: Sequence[Tree]):
 
     @F.arrow_udf("array<double>")
     def forest_effects(vectors: pa.Array) -> pa.Array:
-        points = as_matrix(vectors)
+        # Every tree reads the batch column by column.
+        points = np.asfortranarray(as_matrix(vectors))
         effects = sum(explainer.effects(points) for explainer in forest) / len(forest)
         return pa.FixedSizeListArray.from_arrays(effects.ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
 

@@ -1,8 +1,8 @@
 """Exact Shapley values of a decision tree, for whole batches of rows inside Spark tasks."""
 
 import sys
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,19 +13,28 @@ from riskloom.models.trees import Tree, chunks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So many splits make at most 4,096 cells, well under the 10,000 rows of Spark's default Arrow batch.
+_SPLITS_PER_BRANCH = 12
+_UNTESTED = -np.inf, np.inf, 1.0
 
-class _Edges(NamedTuple):
-    """The edges down to one level: first all left ones, then the right ones of the same ``parents``.
 
-    Along its path an edge narrows the ``bounds`` of its feature, which it holds as they were before and after.
-    A row lies within none, one or both of these, and ``factors`` and ``slopes`` have a line for each case.
+class _Path(NamedTuple):
+    """The ``splits`` from the root to a leaf, and the leaf's ``value``.
+
+    For each feature that they test, ``box`` has a lower and an upper bound and the share of samples let through.
     """
 
-    parents: np.ndarray
+    splits: frozenset[int]
+    box: dict[int, tuple[float, float, float]]
+    value: float
+
+
+class _Branch(NamedTuple):
+    """The paths to some neighbouring leaves. ``boxes`` has a line per leaf and a column for each of ``features``."""
+
+    splits: np.ndarray
     features: np.ndarray
-    bounds: np.ndarray
-    factors: np.ndarray
-    slopes: np.ndarray
+    boxes: np.ndarray
     values: np.ndarray
 
 
@@ -35,62 +44,86 @@ class Explainer:
     A leaf's weight has one factor per feature of its path, which runs from the share of training rows let
     through, if the feature is unknown, to 0 or 1, if it is known. A Shapley value is the integral of the
     product's slope in one factor along that way (Owen, 1972): a polynomial, which Gauss-Legendre quadrature
-    integrates exactly. Products go down the tree and their sums come back up (Yu et al., "Linear TreeShap",
-    2022), so time and memory follow the number of nodes, however many features there are.
+    integrates exactly.
+
+    Effects add up over leaves, so the tree is explained branch by branch. With many features hardly two rows
+    agree on all splits of a tree, but a great many agree on the few splits of a branch.
     """
 
     def __init__(self, tree: Tree):
         self.tree = tree
 
     def effects(self, points: np.ndarray) -> np.ndarray:
-        """Rows on the same side of every threshold have the same effects, so each such cell is solved once."""
-        tree, cell = self.tree, np.zeros(len(points), dtype=np.intp)
-        for feature in np.unique(tree.feature[tree.is_split]):
-            cuts = np.unique(tree.threshold[tree.is_split & (tree.feature == feature)])
-            cell = pd.factorize(cell * (len(cuts) + 1) + np.searchsorted(cuts, points[:, feature]))[0]
-        example = np.zeros(cell.max() + 1, dtype=np.intp)
-        example[cell] = np.arange(len(points))
-        parts = chunks(len(example), len(tree.value))
-        return np.hstack([self._solve(points[example[part]].T) for part in parts]).T.take(cell, axis=0)
-
-    def _solve(self, columns: np.ndarray) -> np.ndarray:
-        product, way = np.ones((1, 1, 1)), []
-        for edges in self._levels:
-            value = columns[edges.features]
-            within = ((edges.bounds[:, 0] < value) & (value <= edges.bounds[:, 1])).view(np.uint8)
-            case = (within[0] + within[1]) + np.arange(0, 3 * len(value), 3)[:, None]
-            pairs = edges.factors.take(case.reshape(2, len(edges.parents), -1), axis=0)
-            pairs *= product[edges.parents]
-            product = pairs.reshape(*case.shape, -1)
-            way.append((edges, case, product))
-        effects, below = np.zeros(columns.shape), None
-        for edges, case, total in reversed(way):
-            total *= edges.values[:, None, None]
-            if below:
-                total[below[0]] = below[1]
-            gains = np.einsum("nrq,nrq->nr", total, edges.slopes.take(case, axis=0))
-            effects += (edges.features == np.arange(len(columns))[:, None]) @ gains
-            below = edges.parents, total[: len(edges.parents)] + total[len(edges.parents) :]
-        return effects
+        """Rows on the same side of a branch's splits get the same effects from it, so each such cell is solved once."""
+        columns = np.ascontiguousarray(points.T)
+        effects, rows = np.zeros(columns.shape), np.arange(len(points))
+        for branch in self._branches:
+            cell = self._cells(branch, columns)
+            example = np.zeros(cell.max() + 1, dtype=np.intp)
+            example[cell] = rows
+            parts = chunks(len(example), len(branch.values) * len(branch.features))
+            solved = np.hstack([self._solve(branch, columns[np.ix_(branch.features, example[part])]) for part in parts])
+            for feature, by_cell in zip(branch.features, solved):
+                effects[feature] += by_cell.take(cell)
+        return effects.T
+
+    def _cells(self, branch: _Branch, columns: np.ndarray) -> np.ndarray:
+        """Each row's cell, numbered from 0 among those that occur."""
+        cell = np.zeros(columns.shape[1], dtype=np.min_scalar_type(2 ** len(branch.splits)))
+        for feature, cut in zip(self.tree.feature[branch.splits], self.tree.threshold[branch.splits]):
+            cell = 2 * cell + (columns[feature] > cut)
+        return pd.factorize(cell)[0]
+
+    def _solve(self, branch: _Branch, columns: np.ndarray) -> np.ndarray:
+        """The effects of a branch's leaves on rows that are given as ``columns`` of its features."""
+        known, weights = self._quadrature
+        low, high, share = branch.boxes.transpose(2, 0, 1)[..., None]
+        outside = ((columns <= low) | (high < columns)).astype(float)
+        if_inside, if_outside = share + known * (1 - share), share * (1 - known)
+        # Summing logarithms lets one matrix product swap the factors of all features in which a row lies outside.
+        product = np.exp(np.log(if_outside / if_inside).mT @ outside)
+        scale = branch.values[:, None, None] * if_inside.prod(axis=1, keepdims=True) * weights
+        # Knowing a feature adds to a leaf's weight for a row inside its bounds, and takes from it for one outside.
+        gain, loss = scale * (1 - share) / if_inside, scale / (1 - known)
+        return (gain @ product).sum(axis=0) - np.einsum("lfr,lfr->fr", outside, (gain + loss) @ product)
 
     @cached_property
-    def _levels(self) -> list[_Edges]:
-        tree, nodes, found = self.tree, self.tree.levels(), []
-        longest_product = min(len(nodes) - 1, len(set(tree.feature[tree.is_split])))
-        roots, weights = np.polynomial.legendre.leggauss(max((longest_product + 1) // 2, 1))
-        paths = np.full((1, tree.feature.max() + 1, 3), (-np.inf, np.inf, 1.0))
-        for above, level in pairwise(nodes):
-            parents = np.flatnonzero(tree.is_split[above])
-            splits, own = np.tile(above[parents], 2), np.arange(len(level))
-            features, cuts, is_left = tree.feature[splits], tree.threshold[splits], own < len(parents)
-            paths = paths[np.tile(parents, 2)]
-            low, high, share = before = paths[own, features].T
-            low, high = np.where(is_left, low, np.maximum(low, cuts)), np.where(is_left, np.minimum(high, cuts), high)
-            both = np.array([before, (low, high, share * tree.samples[level] / tree.samples[splits])])
-            paths[own, features] = both[1].T
-            gain = np.array([[0, 1, 1], [0, 0, 1]])[:, None, :, None] - both[:, 2, :, None, None]
-            factor = both[:, 2, :, None, None] + (roots + 1) / 2 * gain
-            tables = factor[1] / factor[0], (gain[1] / factor[1] - gain[0] / factor[0]) * weights / 2
-            lines = (table.reshape(-1, len(roots)) for table in tables)
-            found.append(_Edges(parents, features, both[:, :2, :, None], *lines, tree.value[level]))
-        return found
+    def _quadrature(self) -> tuple[np.ndarray, np.ndarray]:
+        """Points on the way from unknown, 0, to known, 1, and their weights."""
+        longest_product = min(len(self.tree.levels()) - 1, max(len(branch.features) for branch in self._branches))
+        roots, weights = np.polynomial.legendre.leggauss((longest_product + 1) // 2)
+        return (roots + 1) / 2, weights / 2
+
+    @cached_property
+    def _branches(self) -> list[_Branch]:
+        """A branch takes in leaves while it has few splits, or none besides those of its longest path."""
+        found, paths, splits = [], [], frozenset()
+        for path in _paths(self.tree):
+            if len(splits | path.splits) > max(_SPLITS_PER_BRANCH, len(splits), len(path.splits)):
+                found.append(_branch(paths))
+                paths, splits = [], frozenset()
+            paths.append(path)
+            splits |= path.splits
+        return [*found, _branch(paths)] if splits else []
+
+
+def _paths(tree: Tree) -> Iterator[_Path]:
+    """The path to every leaf, from right to left."""
+    is_split, pending = tree.is_split, [(0, frozenset(), {})]
+    while pending:
+        node, splits, box = pending.pop()
+        if not is_split[node]:
+            yield _Path(splits, box, tree.value[node])
+            continue
+        feature, cut = tree.feature[node], tree.threshold[node]
+        low, high, share = box.get(feature, _UNTESTED)
+        for child, bounds in ((tree.left[node], (low, min(high, cut))), (tree.right[node], (max(low, cut), high))):
+            narrowed = *bounds, share * (tree.samples[child] / tree.samples[node])
+            pending.append((child, splits | {node}, box | {feature: narrowed}))
+
+
+def _branch(paths: Sequence[_Path]) -> _Branch:
+    splits, boxes, values = zip(*paths)
+    features = sorted(set().union(*boxes))
+    lines = [[box.get(feature, _UNTESTED) for feature in features] for box in boxes]
+    return _Branch(np.array(sorted(set().union(*splits))), np.array(features), np.array(lines), np.array(values))

@@ -16,6 +16,7 @@ from riskloom.models.model import Model, Term
 from riskloom.models.preparation import Imputer, OneHotEncoder, Scaler, fit_terms
 from riskloom.models.shapley import Explainer
 from riskloom.models.trees import LeafIndex, Leaves, Tree
+from riskloom.operators import customers, scoring
 from riskloom.sources.data_folder import path_of
 from riskloom.sources.saved_models import ModelNotFoundError, load_model, load_step, save_models, save_step
 from tests.support import assert_rows, frame, write_parquet
@@ -96,6 +97,44 @@ def test_explaining_a_hundred_full_trees_takes_little_memory():
     assert len(tree.value) == 2047 and peak < 100 * 2**20
 
 
+def test_rows_that_all_differ_still_share_the_work_of_explaining_them(monkeypatch):
+    chance = np.random.default_rng(4)
+    tree, points = random_tree(chance, 26, 6, branching=1), chance.uniform(-3, 3, (50_000, 26))
+    solve, solved = Explainer._solve, []
+    monkeypatch.setattr(Explainer, "_solve", lambda *given: solved.append(given[-1].shape[1]) or solve(*given))
+    effects = Explainer(tree).effects(points)
+    np.testing.assert_allclose(tree.value[0] + effects.sum(axis=1), predict([tree], points), atol=1e-12)
+    assert sum(solved) < len(points) / 4
+
+
+def test_a_path_of_a_hundred_splits_is_explained_and_unused_features_have_no_effect():
+    chance, nodes = np.random.default_rng(5), []
+    for level in range(100):
+        leaf = 2 * level + 1
+        nodes.append((level % 3, float(level), leaf, leaf + 1, 101 - level, 0.0))
+        nodes.append((0, 0.0, leaf, leaf, 1, chance.random()))
+    tree = Tree(*map(np.array, zip(*nodes, (0, 0.0, 200, 200, 1, 1.0))))
+    points = np.vstack([chance.integers(0, most, (6, 4)) for most in (10, 110)]).astype(float)
+    effects = Explainer(tree).effects(points)
+    np.testing.assert_allclose(effects, [shapley_by_permutations(tree, point) for point in points], atol=1e-12)
+    assert not effects[:, 3].any()
+
+
+def test_customers_with_missing_repeated_or_huge_transactions_are_explained_by_definition(spark):
+    chance, names = np.random.default_rng(6), ("total_transactions", "total_amount", "value_mean")
+    trees = tuple(random_tree(chance, 3, depth, branching=1) for depth in (0, 1, 6))
+    model = Model("forest", tuple(map(Term, names)), trees=trees)
+    rows = [(None, 5.0, 5.0), ("", None, None), ("nan", NAN, 2.0), ("huge", -math.inf, 1e300)]
+    rows += [("twice", 1.0, 1.0)] * 2
+    ledger = frame(spark, rows, "customer_id string, amount double, txn_value double").to(schemas.TRANSACTIONS)
+    points = {"": (1, 0, 0), "nan": (1, 0, 2), "huge": (1, -math.inf, 1e300), "twice": (2, 2, 1)}
+    expected = [(key, *np.mean([shapley_by_permutations(t, point) for t in trees], 0)) for key, point in points.items()]
+    explained = scoring.explain(customers.wide_features(ledger), model, "customer_id")
+    assert_rows(explained.select("customer_id", *(f"{name}_effect" for name in names)), expected)
+    nobody = scoring.explain(customers.wide_features(ledger.where(F.col("customer_id").isNull())), model)
+    assert scoring.risk_drivers(nobody, names).isEmpty()
+
+
 def test_saved_models_score_the_same_and_their_effects_add_up(spark, tmp_path):
     chance = np.random.default_rng(0)
     terms = (Term("x", None, 2.0, 1.0, 0.5, -0.7), Term("kind", "it's", 1.0, 0.25, 2.0, 0.3), Term("y", weight=1e-7))
